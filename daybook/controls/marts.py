@@ -1,16 +1,17 @@
 """Reconciliations: does every posted amount reach the turnover mart, and from there a balance?"""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.functions.money import minus, or_zero, total
+from daybook.functions.money import TOTAL, minus, or_zero, total
+from daybook.functions.sides import signed
 from daybook.operators.legs import SIDES, posting_legs
 from daybook.operators.runs import merge_runs, on_next_day
 from daybook.operators.skew import lookup
 from daybook.operators.versions import with_span
 from daybook.period import Period
 from daybook.plans.marts import Marts
-from daybook.sources.schemas import BALANCE_AMOUNTS
+from daybook.sources.schemas import BALANCE_AMOUNTS, MART_KEY
 
 
 def reconcile_turnover(postings: DataFrame, turnover: DataFrame, period: Period) -> DataFrame:
@@ -87,3 +88,29 @@ def carry_breaks(marts: Marts) -> DataFrame:
         .where(F.col("reason").isNotNull() & (F.col("on_date") < marts.period.last))
         .where("balance_out != 0 OR balance_out_rub != 0")
     )
+
+
+def rollforward_breaks(marts: Marts) -> DataFrame:
+    """The balance rows that do not follow from the previous day's balance and the day's turnover.
+
+    A reload does not cascade, so the day after a reloaded one is where stale balances begin.
+    ``expected_out`` and ``expected_out_rub`` are what the row should hold.
+    """
+    days = (
+        marts.daily_balances()
+        .unionByName(marts.opening_balances(), allowMissingColumns=True)
+        .join(marts.turnover, MART_KEY, "left")
+    )
+    by_day = Window.partitionBy("account_rk").orderBy("on_date")
+    follows = F.lag("on_date").over(by_day) == F.date_sub("on_date", 1)
+
+    def expected(suffix: str) -> Column:
+        brought = or_zero(F.when(follows, F.lag(f"balance_out{suffix}").over(by_day)))
+        net = or_zero(f"debet_amount{suffix}") - or_zero(f"credit_amount{suffix}")
+        return (brought + signed(F.col("side_sign"), net)).cast(TOTAL).alias(f"expected_out{suffix}")
+
+    return (
+        days.select(*MART_KEY, "balance_out", expected(""), "balance_out_rub", expected("_rub"))
+        .where(marts.period.holds("on_date"))
+        .where("NOT (balance_out <=> expected_out AND balance_out_rub <=> expected_out_rub)")
+    )

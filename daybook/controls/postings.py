@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.dates import arrival_delay
-from daybook.functions.money import TOTAL, or_zero
+from daybook.functions.money import TOTAL, or_zero, times
 from daybook.operators.legs import SIDES, posted_accounts
 from daybook.operators.reversals import REVERSAL_KEY, reversible
 from daybook.operators.skew import lookup, repeat_rows
@@ -38,7 +38,6 @@ def unbalanced_postings(ledger: Ledger) -> DataFrame:
 
 def repeated_postings(postings: DataFrame) -> DataFrame:
     """The postings that occur more than once, and by how much their copies inflate turnover."""
-    extra_copies = (F.col("copies") - 1).cast("decimal(14,0)")
     return (
         postings.groupBy(*POSTING_BODY.names)
         .agg(
@@ -48,7 +47,7 @@ def repeated_postings(postings: DataFrame) -> DataFrame:
             F.max("loaded_at").alias("last_loaded_at"),
         )
         .where("copies > 1")
-        .withColumns({f"excess_{side}": F.col(f"{side}_amount") * extra_copies for side in SIDES})
+        .withColumns({f"excess_{side}": times(F.col(f"{side}_amount"), F.col("copies") - 1) for side in SIDES})
     )
 
 

@@ -42,30 +42,35 @@ def minus(left: Column, right: Column) -> Column:
     return left.cast(_SUMMAND) - right.cast(_SUMMAND)
 
 
+def times(amount: Column, count: Column) -> Column:
+    """An amount of up to 21 whole digits times a number of rows, with all eight places."""
+    fraction, factor = amount % 1, count.cast("decimal(16,0)")
+    return plus(minus(amount, fraction).cast("decimal(21,0)") * factor, fraction * factor)
+
+
 def ratio(dividend: Column, divisor: Column) -> Column:
     """The quotient as a double, null if the divisor is 0."""
     return F.try_divide(dividend.cast("double"), divisor.cast("double"))
 
 
-def to_rub(amount: Column, rate: Column | str) -> Column:
-    """An amount times its rate, rounded once to eight places, halves away from zero."""
-    return (amount.cast(AMOUNT) * or_par(rate)).cast(_CONVERTED)
+def to_rub(amount: Column, rate: str) -> Column:
+    """An amount times its rate, rounded once to eight places, halves away from zero. A missing rate counts as 1."""
+    return F.coalesce((amount.cast(AMOUNT) * F.col(rate)).cast(_CONVERTED), amount.cast(_CONVERTED))
 
 
-def total_to_rub(amount: Column, rate: Column | str) -> Column:
+def total_to_rub(amount: Column, rate: str) -> Column:
     """Like ``to_rub`` for a total that may be too long to multiply in one piece."""
     fraction = amount % 1
     whole = minus(amount, fraction).cast(_WHOLE_UNITS)
     return plus(whole * or_par(rate), to_rub(fraction, rate))
 
 
-def is_oversized(amount: Column) -> Column:
-    """Whether an amount is too large for a mart; false for a null."""
-    return amount.isNotNull() & amount.try_cast(AMOUNT).isNull()
+def is_oversized(*names: str) -> Column:
+    """Whether any of the columns holds an amount too large for a mart."""
+    return F.expr(" OR ".join(f"(abs({name}) >= {10**15}) IS TRUE" for name in names))
 
 
 def storable(name: str) -> Column:
     """The column in the marts' amount type. An oversized value fails, in ANSI mode or not."""
-    amount = F.col(name)
-    failure = F.when(amount.isNotNull(), F.raise_error(f"{name} reaches 10^15 in magnitude"))
-    return F.coalesce(amount.try_cast(AMOUNT), failure).alias(name)
+    failure = f"CASE WHEN {name} IS NOT NULL THEN raise_error('{name} reaches 10^15 in magnitude') END"
+    return F.expr(f"coalesce(try_cast({name} AS {AMOUNT.simpleString()}), {failure})")

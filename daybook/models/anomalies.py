@@ -74,7 +74,7 @@ def score_postings(ledger: Ledger) -> DataFrame:
 def _size_surprise(bank_mean: float, bank_variance: float) -> Column:
     """How far the posting's size is from those of the account's other postings; 0 if it has none."""
     size = F.col("size")
-    others = F.coalesce(F.col("sizes") - 1, F.lit(0))
+    others = F.greatest(F.col("sizes") - 1, F.lit(0))
     total = F.coalesce(F.col("size_sum") - size, F.lit(0.0))
     scatter = F.coalesce(F.col("size_squares") - size * size - F.try_divide(total * total, others), F.lit(0.0))
     # The bank's mean and variance count as one more posting, which is all there is for a new account.

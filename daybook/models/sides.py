@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions.sides import ASSET
 from daybook.models.fitting import classify_accounts
-from daybook.operators.legs import SIDES, account_legs, on_side
+from daybook.operators.legs import SIDES, account_legs
 from daybook.operators.versions import version_spans
 from daybook.period import Period
 
@@ -25,7 +25,7 @@ def classify_sides(postings: DataFrame, accounts: DataFrame, day: date) -> DataF
         .agg(
             F.avg((F.weekday("oper_date") >= 5).cast("int")).alias("weekend_share"),
             *(F.count_if(F.col("side") == side).alias(f"{side}_legs") for side in SIDES),
-            *(F.avg(on_side(side, F.log1p(size))).alias(f"{side}_size") for side in SIDES),
+            *(F.avg(F.when(F.col("side") == side, F.log1p(size))).alias(f"{side}_size") for side in SIDES),
         )
     )
     credits, debits = F.col("credit_legs"), F.col("debet_legs")

@@ -19,7 +19,7 @@ def amount_columns(candidates: DataFrame) -> list[str]:
 
 def has_good_key(day: str = "on_date") -> Column:
     """Whether a candidate may be stored."""
-    return F.col(day).isNotNull() & F.col("account_rk").isNotNull() & (F.col("row_count") == 1)
+    return F.expr(f"{day} IS NOT NULL AND account_rk IS NOT NULL AND row_count = 1")
 
 
 def accepted(candidates: DataFrame, day: str = "on_date") -> DataFrame:

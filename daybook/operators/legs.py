@@ -34,19 +34,20 @@ def posted_accounts(postings: DataFrame, *kept: Column | str) -> DataFrame:
     return postings.select(*kept, F.explode(F.array("credit_account_rk", "debet_account_rk")).alias("account_rk"))
 
 
-def on_side(side: str, value: Column) -> Column:
-    """``value`` for the legs of one side, null for the others."""
-    return F.when(F.col("side") == side, value)
+def sided_legs(postings: DataFrame, *kept: str) -> DataFrame:
+    """Two rows per posting as in a ledger page: ``account_rk``, and its amount under its side's column."""
+    legs = "stack(2, credit_account_rk, credit_amount, NULL, debet_account_rk, NULL, debet_amount)"
+    return postings.selectExpr(*kept, f"{legs} AS (account_rk, credit_amount, debet_amount)")
 
 
 def dated_legs(postings: DataFrame) -> DataFrame:
-    """The legs that have both an account and a business day, the latter as ``on_date``."""
-    return account_legs(postings.where(F.col("oper_date").isNotNull()), F.col("oper_date").alias("on_date"))
+    """The sided legs that have both an account and a business day, the latter as ``on_date``."""
+    return sided_legs(postings, "oper_date AS on_date").where("on_date IS NOT NULL AND account_rk IS NOT NULL")
 
 
 def side_totals() -> list[Column]:
-    """Aggregates over legs: ``credit_amount`` and ``debet_amount``, 0 for a side without any."""
-    return [or_zero(F.sum(on_side(side, F.col("amount")))).alias(f"{side}_amount") for side in SIDES]
+    """Aggregates over sided legs: ``credit_amount`` and ``debet_amount``, 0 for a side without any."""
+    return [or_zero(F.sum(f"{side}_amount")).alias(f"{side}_amount") for side in SIDES]
 
 
 def account_day_totals(postings: DataFrame) -> DataFrame:
@@ -59,5 +60,5 @@ def account_day_totals(postings: DataFrame) -> DataFrame:
 
 
 def has_movement() -> Column:
-    """Whether either total of an account's day is other than 0."""
-    return (F.col("credit_amount") != 0) | (F.col("debet_amount") != 0)
+    """Whether the amount of either side is other than 0."""
+    return F.expr("credit_amount != 0 OR debet_amount != 0")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions.money import or_zero, plus
 from daybook.operators.skew import lookup
-from daybook.scratch import checkpointed
+from daybook.scratch import Scratch, checkpointed
 from daybook.session import shuffle_partitions
 
 _SKETCH_ACCURACY = 2_000
@@ -27,7 +27,8 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) ->
     sliced = _sorted_slices(rows, order)
     sizes = sliced.groupBy("_slice").agg(F.count("*").alias("_rows"), F.min("_serial").alias("_first"))
     shift = _before_slice("_rows", []) - F.col("_first") + 1
-    shifted = _join_slices(sliced, sizes.select("_slice", shift.alias("_shift")), [])
+    # One row per partition, so it is always small enough to broadcast.
+    shifted = sliced.join(F.broadcast(sizes.select("_slice", shift.alias("_shift"))), "_slice")
     return shifted.withColumn(name, F.col("_serial") + F.col("_shift")).drop("_slice", "_serial", "_shift")
 
 
@@ -40,23 +41,24 @@ def with_running_total(
     position: str | None = None,
 ) -> DataFrame:
     """Add the exact sum of ``value`` over the group up to and including each row, and optionally its position."""
-    sliced = _sorted_slices(rows, [*groups, *order])
-    totals = sliced.groupBy("_slice", *groups).agg(F.sum(value).alias("_total"), F.count("*").alias("_rows"))
-    earlier = totals.select(
-        "_slice",
-        *groups,
+    # Packed into a struct, null groups match each other in the join.
+    sliced = _sorted_slices(rows, [*groups, *order]).withColumn("_part", F.struct("_slice", *groups))
+    parts = sliced.groupBy("_slice", *groups).agg(F.sum(value).alias("_total"), F.count("*").alias("_rows"))
+    # Only a slice's first group can have earlier rows, so this has at most one row per partition.
+    continued = parts.select(
+        F.struct("_slice", *groups).alias("_part"),
         _before_slice("_total", groups).alias("_total_before"),
         _before_slice("_rows", groups).alias("_rows_before"),
-    )
+    ).where("_rows_before > 0")
     in_slice = Window.partitionBy("_slice", *groups).orderBy("_serial").rowsBetween(Window.unboundedPreceding, 0)
-    added = {name: plus(F.col("_total_before"), F.sum(value).over(in_slice))}
+    added = {name: plus(or_zero("_total_before"), F.sum(value).over(in_slice))}
     if position is not None:
-        added[position] = F.col("_rows_before") + F.row_number().over(in_slice)
+        added[position] = or_zero("_rows_before") + F.row_number().over(in_slice)
     return (
-        _join_slices(sliced, earlier, groups)
-        .repartitionById(shuffle_partitions(rows.sparkSession), "_slice")
+        sliced.repartitionById(shuffle_partitions(rows.sparkSession), "_slice")
+        .join(F.broadcast(continued), "_part", "left")
         .withColumns(added)
-        .drop("_slice", "_serial", "_total_before", "_rows_before")
+        .select(*rows.columns, *added)
     )
 
 
@@ -77,12 +79,13 @@ def exact_percentiles(rows: DataFrame, groups: Sequence[str], value: str, percen
     brackets = [(F.col("edges")[2 * i], F.col("edges")[2 * i + 1]) for i in range(len(percents))]
     edges_passed = reduce(add, ((number >= low).cast("int") + (number > high).cast("int") for low, high in brackets))
     bracketed = reduce(or_, (number.between(low, high) for low, high in brackets))
-    cells = (
-        lookup(values, checkpointed(sketches), ["group"], how="inner")
-        .groupBy("group", "row_count", edges_passed.alias("zone"), F.when(bracketed, F.col("value")).alias("kept"))
-        .agg(F.count("*").alias("rows"), F.min("value").alias("lowest"), F.max("value").alias("highest"))
-    )
-    ranked = with_running_total(cells, ["group"], ["lowest"], "rows", "rows_so_far")
+    with Scratch(rows.sparkSession) as scratch:
+        cells = (
+            lookup(values, scratch.table(sketches), ["group"], how="inner")
+            .groupBy("group", "row_count", edges_passed.alias("zone"), F.when(bracketed, F.col("value")).alias("kept"))
+            .agg(F.count("*").alias("rows"), F.min("value").alias("lowest"), F.max("value").alias("highest"))
+        )
+        ranked = with_running_total(cells, ["group"], ["lowest"], "rows", "rows_so_far")
 
     def percentile(n: int) -> Column:
         reached = F.col("rows_so_far").cast("long") * 100 >= F.col("row_count") * n
@@ -103,13 +106,3 @@ def _before_slice(column: str, groups: Sequence[str]) -> Column:
     """Over one row per slice and group: the sum for the group's earlier slices."""
     earlier = Window.partitionBy(*groups).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     return or_zero(F.sum(column).over(earlier))
-
-
-def _join_slices(sliced: DataFrame, per_slice: DataFrame, groups: Sequence[str]) -> DataFrame:
-    if not groups:
-        # One row per partition, so it is always small enough to broadcast.
-        return sliced.join(F.broadcast(per_slice), "_slice")
-    # Packed into a struct, null groups match each other.
-    group = F.struct(*groups)
-    packed = per_slice.withColumn("_group", group).drop(*groups)
-    return lookup(sliced.withColumn("_group", group), packed, ["_slice", "_group"]).drop("_group")

@@ -27,9 +27,8 @@ def lookup(
     Apart from the keys, the two sides must not share a column name.
     """
     aliases = {key: f"_lookup_{key}" for key in keys}
-    match = F.hash(*keys) == F.hash(*aliases.values())
-    for key, alias in aliases.items():
-        match &= F.col(key) == F.col(alias)
+    equalities = [f"{key} = {alias}" for key, alias in aliases.items()]
+    match = F.expr(" AND ".join([*equalities, f"hash({', '.join(aliases)}) = hash({', '.join(aliases.values())})"]))
     if condition is not None:
         match &= condition
     return rows.join(table.withColumnsRenamed(aliases), match, how).drop(*aliases.values())

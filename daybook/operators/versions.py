@@ -16,48 +16,29 @@ def version_spans(accounts: DataFrame, period: Period | None = None, *, open_end
     ``versions`` counts them; days without one are left out. ``currency_rk`` and ``side_sign``
     are those of the only version, and null if there are several.
 
-    Every version switches itself on at its start and off after its end, and the switches are
-    added up per day before the shuffle. So neither versions that last for centuries nor
-    millions of copies of one version make the result, or a join to it, any larger.
+    Spans never overlap, so neither versions that last for centuries nor millions of copies of
+    one version make the result, or a join to it, any larger.
     """
     start, end = F.col("data_actual_date"), version_end(open_ended=open_ended)
-    usable = accounts.where(start <= end)
     if period is not None:
-        usable = usable.where((start <= period.last) & (end >= period.first) & F.lit(bool(period)))
+        accounts = accounts.where((start <= period.last) & (end >= period.first))
         start, end = F.greatest(start, F.lit(period.first)), F.least(end, F.lit(period.last))
-
-    switches = F.array(
-        F.struct(start.alias("valid_from"), F.lit(1).alias("step")),
-        F.struct(F.date_add(end, 1).alias("valid_from"), F.lit(-1).alias("step")),
-    )
-    step = F.col("step")
-    changes = (
-        usable.select("account_rk", "currency_rk", "char_type", F.inline(switches))
-        .groupBy("account_rk", "valid_from")
-        .agg(
-            F.sum(step).alias("versions"),
-            F.sum(step * side_sign(F.col("char_type"))).alias("signs"),
-            F.sum(F.when(F.col("currency_rk").isNotNull(), step)).alias("currencies"),
-            # A key toggled on and off again cancels out, and unlike a sum this cannot overflow.
-            F.bit_xor("currency_rk").alias("currency_bits"),
-        )
-    )
-    timeline = account_timeline()
-    spans = changes.select(
+    versions = accounts.select(
         "account_rk",
-        "valid_from",
-        F.date_sub(F.lead("valid_from").over(timeline), 1).alias("valid_to"),
-        *(F.sum(name).over(timeline).alias(name) for name in ("versions", "signs", "currencies")),
-        F.bit_xor("currency_bits").over(timeline).alias("currency_bits"),
-    )
-    single = F.col("versions") == 1
-    return spans.where("versions > 0").select(
+        start.alias("valid_from"),
+        end.alias("valid_to"),
+        "currency_rk",
+        side_sign(F.col("char_type")).alias("side_sign"),
+    ).where("valid_from <= valid_to")
+
+    spans = _one_day_spans(versions) if period is not None and len(period) == 1 else _swept_spans(versions)
+    return spans.selectExpr(
         "account_rk",
         "valid_from",
         "valid_to",
         "versions",
-        F.when(single & (F.col("currencies") == 1), F.col("currency_bits")).alias("currency_rk"),
-        F.when(single & (F.col("signs") != 0), F.col("signs").cast("int")).alias("side_sign"),
+        "CASE WHEN versions = 1 THEN currency_rk END AS currency_rk",
+        "CASE WHEN versions = 1 THEN int(side_sign) END AS side_sign",
     )
 
 
@@ -70,3 +51,37 @@ def currency_spans(accounts: DataFrame, period: Period | None = None) -> DataFra
 def with_span(rows: DataFrame, spans: DataFrame, day: str, how: str = "left") -> DataFrame:
     """Add the columns of the account's span that holds the date in ``day``. Never multiplies rows."""
     return lookup(rows, spans, ["account_rk"], run_holds(F.col(day)), how).drop("valid_from", "valid_to")
+
+
+def _one_day_spans(versions: DataFrame) -> DataFrame:
+    return versions.groupBy("account_rk").agg(
+        F.count("*").alias("versions"), *(F.max(name).alias(name) for name in versions.columns[1:])
+    )
+
+
+def _swept_spans(versions: DataFrame) -> DataFrame:
+    """Every version switches itself on at its start and off after its end; the switches are added up per day.
+
+    While one version is on, the running totals are its own values. Currencies are totalled with
+    exclusive or, under which on and off cancel out too, and which unlike a sum cannot overflow.
+    """
+    switches = "stack(2, valid_from, 1, date_add(valid_to, 1), -1) AS (valid_from, step)"
+    changes = (
+        versions.selectExpr("account_rk", "currency_rk", "side_sign", switches)
+        .groupBy("account_rk", "valid_from")
+        .agg(
+            F.expr("sum(step) AS versions"),
+            F.expr("sum(step * side_sign) AS signs"),
+            F.expr("sum(CASE WHEN currency_rk IS NOT NULL THEN step END) AS currencies"),
+            F.expr("bit_xor(currency_rk) AS currency_bits"),
+        )
+    )
+    timeline = account_timeline()
+    return changes.select(
+        "account_rk",
+        "valid_from",
+        F.date_sub(F.lead("valid_from").over(timeline), 1).alias("valid_to"),
+        F.sum("versions").over(timeline).alias("versions"),
+        F.when(F.sum("currencies").over(timeline) == 1, F.bit_xor("currency_bits").over(timeline)).alias("currency_rk"),
+        F.nullifzero(F.sum("signs").over(timeline)).alias("side_sign"),
+    ).where("versions > 0")

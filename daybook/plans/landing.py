@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from daybook.functions.fields import parse_account, parse_amount, parse_date, split_fields
 from daybook.functions.money import total
-from daybook.operators.legs import CREDIT, posting_legs, side_totals
+from daybook.operators.legs import side_totals, sided_legs
 from daybook.operators.skew import lookup
 from daybook.scratch import Scratch
 from daybook.sources.day_table import DayTable
@@ -44,12 +44,12 @@ def land_postings(postings: DataFrame, path: str) -> DayTable:
 def landing_totals(postings: DataFrame) -> DataFrame:
     """Control totals per business day, from one scan."""
     per_account = (
-        posting_legs(postings, "oper_date", "loaded_at")
+        sided_legs(postings, "oper_date", "loaded_at")
         .groupBy("oper_date", "account_rk")
-        .agg(*side_totals(), F.count_if(F.col("side") == CREDIT).alias("postings"), F.max("loaded_at").alias("last"))
+        .agg(*side_totals(), F.count("*").alias("legs"), F.max("loaded_at").alias("last"))
     )
     return per_account.groupBy("oper_date").agg(
-        F.sum("postings").alias("posting_count"),
+        F.expr("sum(legs) div 2").alias("posting_count"),
         total("credit_amount").alias("credit_total"),
         total("debet_amount").alias("debet_total"),
         F.count("account_rk").alias("posted_accounts"),

@@ -16,7 +16,16 @@ from daybook.operators.balance import balance_runs, seed_candidates
 from daybook.operators.runs import spread_days
 from daybook.operators.turnover import turnover_candidates
 from daybook.period import Period, consecutive_periods
-from daybook.plans.staging import CheckedLoad, LoadError, Replacement, check_load, publish, store_quarantine
+from daybook.plans.staging import (
+    CheckedLoad,
+    LoadError,
+    Replacement,
+    check_load,
+    judged,
+    publish,
+    stage_load,
+    store_quarantine,
+)
 from daybook.scratch import Scratch
 from daybook.sources.day_table import DayTable
 from daybook.sources.ledger import Ledger
@@ -33,7 +42,7 @@ def seed_balances(
     days, and fail the seed if the mart holds their key already.
     """
     with Scratch(warehouse.spark) as scratch:
-        seed = check_load(scratch.table(seed_candidates(opening, rates, seed_date)), "seed", quarantine=quarantine)
+        seed = stage_load(seed_candidates(opening, rates, seed_date), "seed", scratch, quarantine=quarantine)
         other_days = set(seed.row_counts) - {seed_date}
         _reject_stored_keys(warehouse.balance, seed, other_days)
         warehouse.balance.replace(seed.rows.unionByName(warehouse.balance.read(other_days)), [seed_date])
@@ -147,7 +156,7 @@ def append_rows(mart: DayTable, rows: DataFrame) -> None:
     amounts = [F.max(name).alias(name) for name in mart.schema.names if name not in MART_KEY]
     with Scratch(mart.spark) as scratch:
         candidates = rows.groupBy(*MART_KEY).agg(*amounts, F.count("*").alias("row_count"))
-        added = check_load(scratch.table(candidates), "append")
+        added = stage_load(candidates, "append", scratch)
         _reject_stored_keys(mart, added, set(added.row_counts))
         mart.append(added.rows)
 
@@ -162,7 +171,7 @@ def _stage_turnover(scratch: Scratch, ledger: Ledger, days: Collection[date], qu
     span = Period(min(days), max(days))
     if set(days) != set(span):
         ledger = ledger.where(F.col("oper_date").isin(*days))
-    return check_load(scratch.table(turnover_candidates(ledger, span)), "turnover", quarantine=quarantine)
+    return stage_load(turnover_candidates(ledger, span), "turnover", scratch, quarantine=quarantine)
 
 
 def _stage_balances(
@@ -170,7 +179,7 @@ def _stage_balances(
 ) -> CheckedLoad:
     # Only the runs are staged. The dense daily rows are written once, straight into the mart.
     runs = balance_runs(accounts, turnover, warehouse.balance.read([period.eve]), period)
-    staged = scratch.table(runs.drop("currency_rk", "side_sign"))
+    staged = scratch.table(judged(runs.drop("currency_rk", "side_sign")))
     return check_load(spread_days(staged), "balance", quarantine=quarantine)
 
 

@@ -11,13 +11,14 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from daybook.controls.marts import rollforward_breaks
 from daybook.defaults import BUSINESS_DAY, FOLLOWING_WEEK, MONTH, MONTH_AND_WEEK, MONTH_CLOSED_AT, SEED_DATE
 from daybook.functions.dates import arrival_delay
 from daybook.operators.history import merge_account_updates, merge_rate_updates, repair_timeline
 from daybook.period import ONE_DAY, Period
 from daybook.plans import loads, restatements
 from daybook.plans.landing import LineIntake, land_postings, landing_totals
-from daybook.plans.marts import control_totals, side_by_side
+from daybook.plans.marts import Marts, control_totals, side_by_side
 from daybook.plans.staging import LoadError
 from daybook.scratch import fresh_path
 from daybook.sources.folders import write_table
@@ -92,11 +93,15 @@ def account_balance_day(
 
 def day_rerun(spark: SparkSession, data_dir: str, day: date = BUSINESS_DAY, period: Period = MONTH) -> DataFrame:
     """Load a month without one day's late postings, then reload that day alone; returns both marts."""
-    ledger = Ledger.read(spark, data_dir)
-    warehouse = _seeded(spark, data_dir, ledger, period)
-    loads.load_range(warehouse, ledger.where((F.col("oper_date") != day) | (arrival_delay() <= 0)), period)
-    loads.load_range(warehouse, ledger, Period.of(day))
-    return side_by_side(warehouse)
+    return side_by_side(_with_day_reloaded(spark, data_dir, day, period))
+
+
+def balance_rollforward_breaks(
+    spark: SparkSession, data_dir: str, day: date = BUSINESS_DAY, period: Period = MONTH
+) -> DataFrame:
+    """Reload one day of a month after its late postings; returns the stored balances that no longer follow."""
+    warehouse = _with_day_reloaded(spark, data_dir, day, period, quarantine=True)
+    return rollforward_breaks(Marts.stored(warehouse, read_source(spark, data_dir, "accounts"), period))
 
 
 def delete_date_slice(
@@ -222,7 +227,19 @@ def posting_lines_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return intake.receipt(lines)
 
 
-def _seeded(spark: SparkSession, data_dir: str, ledger: Ledger, period: Period) -> Warehouse:
+def _seeded(spark: SparkSession, data_dir: str, ledger: Ledger, period: Period, quarantine: bool = False) -> Warehouse:
     warehouse = new_warehouse(spark)
-    loads.seed_balances(warehouse, read_source(spark, data_dir, "opening"), ledger.rates, period.eve)
+    opening = read_source(spark, data_dir, "opening")
+    loads.seed_balances(warehouse, opening, ledger.rates, period.eve, quarantine=quarantine)
+    return warehouse
+
+
+def _with_day_reloaded(
+    spark: SparkSession, data_dir: str, day: date, period: Period, quarantine: bool = False
+) -> Warehouse:
+    ledger = Ledger.read(spark, data_dir)
+    warehouse = _seeded(spark, data_dir, ledger, period, quarantine)
+    known_at_first = ledger.where((F.col("oper_date") != day) | (arrival_delay() <= 0))
+    loads.load_range(warehouse, known_at_first, period, quarantine=quarantine)
+    loads.load_range(warehouse, ledger, Period.of(day), quarantine=quarantine)
     return warehouse

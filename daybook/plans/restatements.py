@@ -6,6 +6,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daybook.controls.loads import plan_reloads
 from daybook.functions.dates import wall_time
 from daybook.functions.money import TOTAL, or_par, or_zero, plus
 from daybook.operators.balance import balance_runs, seed_candidates
@@ -17,7 +18,7 @@ from daybook.operators.skew import lookup
 from daybook.operators.turnover import value_totals
 from daybook.period import Period
 from daybook.plans.loads import load_range
-from daybook.plans.staging import check_load
+from daybook.plans.staging import check_load, judged, stage_load
 from daybook.scratch import Scratch, checkpointed
 from daybook.sources.day_table import DayTable, days_in
 from daybook.sources.journal import Journal
@@ -42,12 +43,12 @@ def merge_postings(
     With ``period``, postings of other days are ignored.
     """
     journal = Journal(warehouse.spark, f"{warehouse.root}/turnover_merges", TURNOVER_CHANGES)
-    with Scratch(warehouse.spark) as scratch:
-        journal.run_once(
-            batch_name,
-            plan=lambda: _plan_merge(scratch, warehouse, batch, period, quarantine),
-            apply=lambda changes: _apply_merge(warehouse, changes),
-        )
+    journal.run_once(
+        batch_name,
+        plan=lambda: _plan_merge(warehouse, batch, period),
+        check=lambda changes: check_load(judged(_remaining(changes)), "turnover", quarantine=quarantine),
+        apply=lambda changes: _apply_merge(warehouse, changes),
+    )
     amounts = {name: F.when(F.col("action") != _DELETE, F.col(name)) for name in TURNOVER_AMOUNTS}
     return accepted(journal.changes(batch_name).withColumns(amounts))
 
@@ -81,6 +82,18 @@ def restate_late_postings(warehouse: Warehouse, ledger: Ledger, closed_at: datet
     return _differences(before, warehouse.balance.read(reopened), BALANCE_AMOUNTS)
 
 
+def refresh_stale_days(warehouse: Warehouse, ledger: Ledger, period: Period, *, quarantine: bool = False) -> Period:
+    """Reload, as one unit, the days that the warehouse's log shows to be missing or stale.
+
+    Returns the days whose balances were reloaded. Arrival times must be in UTC, as the log's are.
+    """
+    plan = plan_reloads(warehouse.log.read(), ledger.postings, period).collect()
+    reopened = period.from_earliest(day.on_date for day in plan if day.reload_balance)
+    stale_turnover = [day.on_date for day in plan if day.reload_turnover]
+    load_range(warehouse, ledger, reopened, turnover_days=stale_turnover, quarantine=quarantine)
+    return reopened
+
+
 def restate_rates(
     warehouse: Warehouse, ledger: Ledger, old_rates: DataFrame, opening: DataFrame, seed_date: date, period: Period
 ) -> DataFrame:
@@ -106,9 +119,7 @@ def restate_rates(
     return _differences(before, warehouse.turnover.read(days), roubles)
 
 
-def _plan_merge(
-    scratch: Scratch, warehouse: Warehouse, batch: Ledger, period: Period | None, quarantine: bool
-) -> DataFrame:
+def _plan_merge(warehouse: Warehouse, batch: Ledger, period: Period | None) -> DataFrame:
     postings = batch.postings if period is None else batch.postings.where(period.holds("oper_date"))
     days = days_in(postings, "oper_date")
     # Quarantined keys keep their totals too, so that they leave the quarantine if these return to 0.
@@ -125,15 +136,16 @@ def _plan_merge(
     )
     action = F.when(~has_movement(), _DELETE).when(F.col("old_credit").isNull(), "insert").otherwise("update")
     changed = totals.withColumn("action", action).drop("old_credit", "old_debet")
-    changes = scratch.table(value_totals(changed, batch.accounts, batch.rates, period))
-    check_load(changes.where(F.col("action") != _DELETE), "turnover", quarantine=quarantine)
-    return changes
+    return value_totals(changed, batch.accounts, batch.rates, period)
+
+
+def _remaining(changes: DataFrame) -> DataFrame:
+    return changes.where(F.col("action") != _DELETE)
 
 
 def _apply_merge(warehouse: Warehouse, changes: DataFrame) -> None:
     touched = changes.select("on_date", has_good_key().alias("good")).distinct().collect()
-    remaining = changes.where(F.col("action") != _DELETE)
-    keys = changes.select(*MART_KEY)
+    remaining, keys = _remaining(changes), changes.select(*MART_KEY)
     if mart_days := {day.on_date for day in touched if day.good}:
         warehouse.turnover.upsert(accepted(remaining), keys, mart_days)
     if quarantine_days := {day.on_date for day in touched if not day.good}:
@@ -145,7 +157,7 @@ def _reconvert_seed(
 ) -> None:
     """Convert the stored seed rows again, except those that the period's load has replaced."""
     with Scratch(warehouse.spark) as scratch:
-        seed = check_load(scratch.table(seed_candidates(opening, rates, seed_date)), "seed")
+        seed = stage_load(seed_candidates(opening, rates, seed_date), "seed", scratch)
         rows = seed.rows.where(~period.holds("on_date"))
         warehouse.balance.upsert(rows, rows.select(*MART_KEY), set(seed.row_counts).difference(period))
 

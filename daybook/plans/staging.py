@@ -5,18 +5,20 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
-from operator import or_
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.money import is_oversized
-from daybook.operators.keys import accepted, amount_columns, has_good_key, rejected
+from daybook.functions.money import AMOUNT, is_oversized
+from daybook.operators.keys import amount_columns, has_good_key, rejected
 from daybook.scratch import Scratch
 from daybook.sources.day_table import Day, DayTable
 from daybook.sources.warehouse import Warehouse
 
+_FIT = "fit"
+_BAD_KEY = "null or repeated keys"
+_OVERSIZED = "amounts of 10^15 or more"
+
 
 class LoadError(RuntimeError):
     """The sources give a mart a null key, a repeated key or an amount that it cannot hold."""
@@ -50,32 +52,41 @@ class Replacement:
         return replace(self, rows=stored if self.table.days().isdisjoint(self.days) else scratch.table(stored))
 
 
-def check_load(candidates: DataFrame, load_name: str, *, quarantine: bool = False) -> CheckedLoad:
-    """Count and check key candidates in one pass. Bad keys fail unless they are to be quarantined."""
-    good = has_good_key()
-    oversized = good & reduce(or_, (is_oversized(F.col(name)) for name in amount_columns(candidates)))
-    days = (
-        candidates.groupBy("on_date")
-        .agg(
-            F.count_if(good).alias("rows"),
-            F.count_if(~good).alias("bad_keys"),
-            F.min(F.when(~good, F.col("account_rk"))).alias("bad_keys_account"),
-            F.count_if(oversized).alias("oversized"),
-            F.min(F.when(oversized, F.col("account_rk"))).alias("oversized_account"),
-        )
+def judged(candidates: DataFrame) -> DataFrame:
+    """Key candidates as they are staged: in the marts' amount type, with ``oversized`` where an amount did not fit."""
+    amounts = amount_columns(candidates)
+    narrowed = {name: F.col(name).try_cast(AMOUNT) for name in amounts}
+    return candidates.withColumns({**narrowed, "oversized": is_oversized(*amounts)})
+
+
+def check_load(staged: DataFrame, load_name: str, *, quarantine: bool = False) -> CheckedLoad:
+    """Count and check judged candidates, reading no amount. Bad keys fail unless they are to be quarantined."""
+    verdict = F.when(~has_good_key(), _BAD_KEY).when(F.col("oversized"), _OVERSIZED).otherwise(_FIT)
+    tally = (
+        staged.groupBy("on_date", verdict.alias("verdict"))
+        .agg(F.count("*").alias("rows"), F.min("account_rk").alias("example"))
         .collect()
     )
-    if not quarantine:
-        _fail_on(days, "bad_keys", f"{load_name} load: null or repeated keys")
-    _fail_on(days, "oversized", f"{load_name} load: amounts of 10^15 or more")
+    fit, bad_keys, oversized = ([day for day in tally if day.verdict == kind] for kind in (_FIT, _BAD_KEY, _OVERSIZED))
+    if faulty := (oversized if quarantine else bad_keys or oversized):
+        first = min(faulty, key=lambda day: str(day.on_date))
+        raise LoadError(
+            f"{load_name} load: {first.verdict}: {sum(day.rows for day in faulty)} in all, "
+            f"such as (on_date, account_rk) = ({first.on_date}, {first.example})"
+        )
     return CheckedLoad(
         load_name,
-        accepted(candidates),
-        Counter({day.on_date: day.rows for day in days if day.rows}),
-        rejected(candidates, load_name) if any(day.bad_keys for day in days) else None,
+        rows=staged.where(has_good_key()).drop("row_count", "oversized"),
+        row_counts=Counter({day.on_date: day.rows for day in fit}),
+        set_aside=rejected(staged, load_name) if bad_keys else None,
     )
 
 
+def stage_load(candidates: DataFrame, load_name: str, scratch: Scratch, *, quarantine: bool = False) -> CheckedLoad:
+    """Write key candidates to ``scratch`` and check them there."""
+    return check_load(scratch.table(judged(candidates)), load_name, quarantine=quarantine)
+
+
 def publish(replacements: Sequence[Replacement], scratch: Scratch) -> None:
     """Apply all the replacements or none.
 
@@ -99,13 +110,3 @@ def store_quarantine(warehouse: Warehouse, load: CheckedLoad, days: Collection[D
         table.delete(days)
     else:
         table.replace(load.set_aside, days)
-
-
-def _fail_on(days: list[Row], fault: str, description: str) -> None:
-    faulty = [day for day in days if day[fault]]
-    if faulty:
-        first = min(faulty, key=lambda day: str(day.on_date))
-        raise LoadError(
-            f"{description}: {sum(day[fault] for day in faulty)} in all, "
-            f"such as (on_date, account_rk) = ({first.on_date}, {first[f'{fault}_account']})"
-        )

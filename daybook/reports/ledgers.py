@@ -5,10 +5,10 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.functions.money import TOTAL, minus, or_zero, plus
+from daybook.functions.money import TOTAL, minus, or_zero, plus, times, total
 from daybook.operators.legs import DEBET, account_legs, posted_accounts
 from daybook.operators.ordered import with_running_total
-from daybook.operators.skew import LEAST_BUSY_ROWS, busy_keys, lookup
+from daybook.operators.skew import LEAST_BUSY_ROWS, busy_keys, lookup, repeat_rows
 from daybook.operators.valuation import valued_postings
 from daybook.period import Period
 from daybook.sources.ledger import Ledger
@@ -43,13 +43,18 @@ def monetary_unit_sample(ledger: Ledger, period: Period, interval: Decimal = SAM
         raise ValueError("the sampling interval must be above 0")
     order = ["oper_date", "loaded_at", "debet_account_rk", "credit_account_rk", "debet_amount", "credit_amount"]
     valued = valued_postings(ledger, DEBET, period=period).select(*order, F.col("debet_rub").alias("value_rub"))
-    running, value = F.col("running_rub"), F.col("value_rub")
+    running, value, copies = F.col("running_rub"), F.col("value_rub"), F.col("copies")
 
-    def multiples(amount: Column) -> Column:
-        return F.call_function("div", amount, F.lit(interval).cast(TOTAL))
+    def hits(worth: Column) -> Column:
+        reached = [F.call_function("div", end, F.lit(interval).cast(TOTAL)) for end in (running, minus(running, worth))]
+        return reached[0] - reached[1]
 
+    # A sort cannot spread equal rows over tasks, so they are laid out as one and only then taken apart.
+    folded = valued.where(value > 0).groupBy(*valued.columns).agg(F.count("*").alias("copies"), total(value).alias("worth"))
+    struck = with_running_total(folded, [], order, "worth", "running_rub").where(hits(F.col("worth")) > 0)
     return (
-        with_running_total(valued.where(value > 0), [], order, "value_rub", "running_rub")
+        repeat_rows(struck, copies)
+        .withColumn("running_rub", minus(running, times(value, copies - F.col("copy_no"))))
         .select(
             running,
             "oper_date",
@@ -57,7 +62,7 @@ def monetary_unit_sample(ledger: Ledger, period: Period, interval: Decimal = SAM
             "credit_account_rk",
             "debet_amount",
             value.cast(TOTAL),
-            (multiples(running) - multiples(minus(running, value))).alias("hits"),
+            hits(value).alias("hits"),
         )
         .where("hits > 0")
     )

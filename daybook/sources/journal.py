@@ -1,15 +1,17 @@
 """Applying a batch exactly once to plain Parquet tables."""
 
 import re
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from daybook.sources.folders import entries, make_folder
-from daybook.sources.schemas import conform, no_rows
+from daybook.sources.folders import entries, make_folder, write_table
+from daybook.sources.schemas import conform
+
+ChangeHandler = Callable[[DataFrame], object]
 
 
 @dataclass(frozen=True)
@@ -24,27 +26,35 @@ class Journal:
     path: str
     schema: StructType
 
-    def run_once(self, batch: str, plan: Callable[[], DataFrame], apply: Callable[[DataFrame], None]) -> None:
-        """Record the changes from ``plan`` and ``apply`` them, unless the batch has been seen before."""
+    def run_once(
+        self, batch: str, plan: Callable[[], DataFrame], apply: ChangeHandler, check: ChangeHandler | None = None
+    ) -> None:
+        """Record the changes from ``plan`` and ``apply`` them, unless the batch has been seen before.
+
+        If ``check`` raises on the recorded changes, nothing is applied and the batch counts as unseen.
+        """
         if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", batch, re.ASCII):
             raise ValueError(f"a batch name takes only letters, digits, '_', '.' and '-', not {batch!r}")
-        planned = set(entries(self.spark, f"{self.path}/planned"))
+        planned = set(self._planned())
         for unfinished in planned.difference(entries(self.spark, f"{self.path}/applied")):
             self._apply(unfinished, apply)
         if batch in planned:
             return
-        writer = conform(plan(), self.schema).withColumn("batch", F.lit(batch)).write.partitionBy("batch")
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(f"{self.path}/changes")
-        make_folder(self.spark, f"{self.path}/planned/{batch}")
+        # Every attempt gets a folder of its own, so that nothing left by a failed one is ever read.
+        attempt = uuid.uuid4().hex
+        changes = write_table(conform(plan(), self.schema), f"{self.path}/changes/{attempt}")
+        if check is not None:
+            check(changes)
+        make_folder(self.spark, f"{self.path}/planned/{batch}={attempt}")
         self._apply(batch, apply)
 
     def changes(self, batch: str) -> DataFrame:
         """What a batch changed."""
-        folder = f"{self.path}/changes/batch={batch}"
-        if not entries(self.spark, folder):
-            return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(folder)
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/changes/{self._planned()[batch]}")
+
+    def _planned(self) -> dict[str, str]:
+        return dict(name.split("=") for name in entries(self.spark, f"{self.path}/planned"))
 
-    def _apply(self, batch: str, apply: Callable[[DataFrame], None]) -> None:
+    def _apply(self, batch: str, apply: ChangeHandler) -> None:
         apply(self.changes(batch))
         make_folder(self.spark, f"{self.path}/applied/{batch}")

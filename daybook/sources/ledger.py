@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.functions.dates import wall_time
-from daybook.sources.schemas import SOURCES, conform
+from daybook.sources.schemas import ACCOUNTS, POSTING_BODY, POSTINGS, RATES, SOURCES, conform
 
 
 def source_path(data_dir: str, name: str) -> str:
@@ -30,6 +30,12 @@ class Ledger:
     accounts: DataFrame
     rates: DataFrame
 
+    @classmethod
+    def of(cls, postings: DataFrame, accounts: DataFrame, rates: DataFrame) -> Ledger:
+        """Bring tables from any Spark source under the fixed schemas. The loads can do without ``loaded_at``."""
+        posting_schema = POSTINGS if "loaded_at" in map(str.lower, postings.columns) else POSTING_BODY
+        return cls(conform(postings, posting_schema), conform(accounts, ACCOUNTS), conform(rates, RATES))
+
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> Ledger:
         """Read the three tables from one folder."""

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from daybook.scratch import fresh_path
-from daybook.sources.ledger import read_source
+from daybook.sources.ledger import read_source, source_path
 from daybook.sources.schemas import SOURCES
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -30,12 +30,14 @@ def read_feed(spark: SparkSession, folder: str, name: str, files_per_batch: int
 def replay_source(spark: SparkSession, data_dir: str, name: str, batches: int = 3) -> DataFrame:
     """All rows of a stored source, unchanged, as a stream of about ``batches`` batches.
 
-    Spark delivers whole files, so the rows are first written out as enough of them.
+    Spark delivers whole files from a folder, so a source with too few is first written out as more.
     """
-    rows, folder = read_source(spark, data_dir, name), fresh_path(spark, "feed")
-    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
-    files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
-    return read_feed(spark, folder, name, max(round(files / batches), 1))
+    rows, folder = read_source(spark, data_dir, name), source_path(data_dir, name)
+    if len(rows.inputFiles()) < max(batches, 2):
+        folder = fresh_path(spark, "feed")
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
+    files = spark.read.schema(rows.schema).parquet(folder).inputFiles()
+    return read_feed(spark, folder, name, math.ceil(len(files) / batches))
 
 
 def start(
