@@ -41,8 +41,12 @@ def segment_accounts(postings: DataFrame, segments: int = 6, restarts: int = 3)
     """
     logarithms = array_to_vector(feature_array({name: F.log1p(name) for name in MEASURES})).alias("features")
     profiles = checkpointed(usage_profiles(postings).select("*", logarithms))
-    if profiles.isEmpty():
-        return profiles.select("account_rk", *MEASURES, F.lit(0).alias("segment"))
+    points = profiles.select(*MEASURES).distinct().take(segments + 1)
+    if len(points) <= segments:
+        # Nothing to cluster: each distinct profile is a segment, numbered by the profiles below it.
+        own = F.array(*MEASURES)
+        below = ((F.lit([float(value) for value in point]) < own).cast("int") for point in points)
+        return profiles.select("account_rk", *MEASURES, sum(below, F.lit(0)).alias("segment"))
     scaled = StandardScaler(withMean=True, inputCol="features", outputCol="scaled").fit(profiles).transform(profiles)
     method = KMeans(k=segments, featuresCol="scaled", predictionCol="segment", initSteps=3, maxIter=25, tol=0.02)
     best = min((method.setSeed(seed).fit(scaled) for seed in range(restarts)), key=lambda run: run.summary.trainingCost)
