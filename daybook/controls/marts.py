@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from daybook.functions.frames import before
 from daybook.functions.money import TOTAL, minus, or_zero, total
 from daybook.functions.sides import signed
 from daybook.operators.legs import SIDES, posting_legs
@@ -75,7 +76,7 @@ def carry_breaks(marts: Marts) -> DataFrame:
     runs = marts.runs.select(*columns).unionByName(opening.withColumnRenamed("on_date", "valid_to"))
 
     has_balance = F.col("balance_out").isNotNull()
-    later = Window.partitionBy("account_rk").orderBy(F.desc("valid_from")).rowsBetween(Window.unboundedPreceding, -1)
+    later = before(Window.partitionBy("account_rk").orderBy(F.desc("valid_from")))
     carried = on_next_day(has_balance)
     return (
         runs.select(

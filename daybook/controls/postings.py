@@ -20,14 +20,14 @@ def unbalanced_postings(ledger: Ledger) -> DataFrame:
     1 rouble or 1% of the larger.
     """
     imbalance = F.col("debet_rub") - F.col("credit_rub")
-    larger = F.greatest(F.abs("debet_rub"), F.abs("credit_rub"))
+    tolerance_in_kopecks = F.greatest(F.abs("debet_rub"), F.abs("credit_rub"), F.lit(100))
     same_currency = F.col("credit_currency_rk") == F.col("debet_currency_rk")
     fault = (
-        F.when(F.col("oper_date").isNull(), "no_date")
-        .when(F.col("credit_account_rk").isNull() | F.col("debet_account_rk").isNull(), "no_account")
-        .when(F.col("credit_amount").isNull() | F.col("debet_amount").isNull(), "no_amount")
-        .when(same_currency & (F.col("credit_amount") != F.col("debet_amount")), "amounts_differ")
-        .when((F.abs(imbalance) > 1) & (F.abs(imbalance) * 100 > larger), "value_differs")
+        F.when(F.isnull("oper_date"), "no_date")
+        .when(F.isnull("credit_account_rk") | F.isnull("debet_account_rk"), "no_account")
+        .when(F.isnull("credit_amount") | F.isnull("debet_amount"), "no_amount")
+        .when(same_currency, F.when(F.col("credit_amount") != F.col("debet_amount"), "amounts_differ"))
+        .when(F.abs(imbalance) * 100 > tolerance_in_kopecks, "value_differs")
     )
     return (
         valued_postings(ledger, *SIDES)

@@ -2,11 +2,11 @@
 
 from datetime import date
 from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daybook.functions.money import or_zero
 from daybook.functions.sides import ASSET_CODE, LIABILITY_CODE
 from daybook.operators.balance import seed_candidates
 from daybook.operators.keys import has_good_key
@@ -63,24 +63,29 @@ def quality_checks(ledger: Ledger, opening: DataFrame) -> DataFrame:
 def _check_source(
     name: str, rows: DataFrame, own_rules: dict[str, Column], account_columns: list[str], known: DataFrame
 ) -> DataFrame:
-    """All rules of one source in one scan. Copies are folded first and then weigh by their number."""
+    """All rules of one source. Copies are folded first and then weigh by their number."""
     copies = F.col("copies")
-    rules = {**{f"null_{column}": F.col(column).isNull() for column in rows.columns}, **own_rules}
-    failures = {"repeated_row": copies - 1, **{rule: F.when(broken, copies) for rule, broken in rules.items()}}
-    counts = (
+    rules = {**{f"null_{column}": F.isnull(column) for column in rows.columns}, **own_rules}
+    failures = (
         rows.groupBy(*rows.columns)
         .agg(F.count("*").alias("copies"))
-        .groupBy(*account_columns)
-        .agg(F.sum(copies).alias("total_rows"), *(F.sum(failed).alias(rule) for rule, failed in failures.items()))
+        .select(
+            copies.alias("total_rows"),
+            (copies - 1).alias("repeated_row"),
+            *(F.when(broken, copies).alias(rule) for rule, broken in rules.items()),
+        )
     )
     if account_columns:
-        for column in account_columns:
-            flagged = known.select(F.col("account_rk").alias(column), F.lit(True).alias(f"known_{column}"))
-            counts = lookup(counts, flagged, [column])
-        unknown = reduce(or_, (F.col(c).isNotNull() & F.col(f"known_{c}").isNull() for c in account_columns))
-        counts = counts.agg(
-            F.sum(F.when(unknown, F.col("total_rows"))).alias("unknown_account"),
-            *(F.sum(column).alias(column) for column in ["total_rows", *failures]),
-        )
-    listed = counts.fillna(0).unpivot("total_rows", None, "rule_name", "failed_rows")
+        failures = failures.unionByName(_unknown_accounts(rows, account_columns, known), allowMissingColumns=True)
+    counts = failures.agg(*(or_zero(F.sum(column)).alias(column) for column in failures.columns))
+    listed = counts.unpivot("total_rows", None, "rule_name", "failed_rows")
     return listed.select(F.lit(name).alias("source_name"), "rule_name", "failed_rows", "total_rows")
+
+
+def _unknown_accounts(rows: DataFrame, columns: list[str], known: DataFrame) -> DataFrame:
+    """A 1 for each row that names an unknown account. Only the account columns go through the joins."""
+    named = rows.select(*columns)
+    for column in columns:
+        named = lookup(named, known.selectExpr(f"account_rk AS {column}", f"true AS known_{column}"), [column])
+    unknown = " OR ".join(f"({column} IS NOT NULL AND known_{column} IS NULL)" for column in columns)
+    return named.where(unknown).select(F.lit(1).alias("unknown_account"))

@@ -48,6 +48,11 @@ def times(amount: Column, count: Column) -> Column:
     return plus(minus(amount, fraction).cast("decimal(21,0)") * factor, fraction * factor)
 
 
+def quotient(dividend: Column, divisor: Column) -> Column:
+    """How many whole times the divisor goes into the dividend, exactly."""
+    return F.call_function("div", dividend, divisor)
+
+
 def ratio(dividend: Column, divisor: Column) -> Column:
     """The quotient as a double, null if the divisor is 0."""
     return F.try_divide(dividend.cast("double"), divisor.cast("double"))

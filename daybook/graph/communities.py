@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from daybook.graph.components import regroup, relabel
 from daybook.graph.links import Adjacency, both_ways, payments
 from daybook.operators.skew import lookup
-from daybook.scratch import Scratch, checkpointed
+from daybook.scratch import Scratch, checkpointed, counted
 
 
-def communities(postings: DataFrame, levels: int = 3, sweeps: int = 4, resolution: float = 1.0) -> DataFrame:
+def communities(postings: DataFrame, levels: int = 3, sweeps: int = 3, resolution: float = 1.0) -> DataFrame:
     """Every account that dealt with another, with its community.
 
     ``community_rk`` is the community's smallest key and ``community_size`` its number of accounts.
@@ -28,9 +28,9 @@ def communities(postings: DataFrame, levels: int = 3, sweeps: int = 4, resolutio
         dealings = scratch.table(_merged(both_ways(payments(postings, F.lit(1).alias("weight")))))
         chance = resolution / (dealings.agg(F.sum("weight")).first()[0] or 1)
         links, groupings = dealings, []
-        for level in range(levels):
-            with Adjacency(links, scratch) as graph:
-                groupings.append(_move_nodes(graph, chance, range(level * sweeps, (level + 1) * sweeps), scratch))
+        for _ in range(levels):
+            with Adjacency(_with_degrees(links), scratch) as graph:
+                groupings.append(_move_nodes(graph, chance, sweeps, scratch))
             links = _merged(relabel(graph.links, groupings[-1]))
         membership = scratch.table(reduce(lambda upper, lower: regroup(lower, upper), reversed(groupings)))
         return checkpointed(_describe(dealings, membership))
@@ -40,50 +40,66 @@ def _merged(links: DataFrame) -> DataFrame:
     return links.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
 
 
-def _move_nodes(graph: Adjacency, chance: float, seeds: range, scratch: Scratch) -> DataFrame:
+def _with_degrees(links: DataFrame) -> DataFrame:
+    """The links with the ``degree`` of their target, and for every node an empty link to itself."""
+    degrees = links.groupBy("target").agg(F.sum("weight").alias("degree"))
+    return lookup(links, degrees, ["target"]).unionByName(degrees.selectExpr("*", "target AS source", "0L AS weight"))
+
+
+def _move_nodes(graph: Adjacency, chance: float, sweeps: int, scratch: Scratch) -> DataFrame:
     """Start with every node alone and let nodes move to the neighbouring ``group`` that suits them best."""
-    alone = graph.links.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
-    nodes = scratch.table(alone.withColumn("group", F.col("node")))
-    for seed in seeds:
-        nodes, restless = scratch.counted_table(_sweep(graph, nodes, chance, seed), F.col("restless"))
-        if not restless:
+    nodes = graph.links.where("source = target").selectExpr("source AS node", "degree", "source AS group").distinct()
+    for _ in range(sweeps):
+        nodes, moved = counted(scratch.table, _admit(checkpointed(_wishes(graph, nodes, chance)), chance), "moved")
+        if not moved:
             break
     return nodes.select("node", "group")
 
 
-def _sweep(graph: Adjacency, nodes: DataFrame, chance: float, seed: int) -> DataFrame:
-    nodes = lookup(nodes, nodes.groupBy("group").agg(F.sum("degree").alias("group_degree")), ["group"])
+def _wishes(graph: Adjacency, nodes: DataFrame, chance: float) -> DataFrame:
+    """Per node, the group that it would rather be in, if any, and the ``benefit`` of moving there.
+
+    A node hears of its neighbours' groups, and of its own over the link to itself.
+    """
+    groups = nodes.groupBy("group").agg(F.expr("sum(degree) AS group_degree"))
+    members = lookup(nodes.selectExpr("node AS account_rk", "group"), groups, ["group"])
     offers = (
-        graph.follow(nodes.selectExpr("node AS account_rk", "group AS offer", "group_degree AS offer_degree"))
-        .where("source != target")
-        .groupBy(F.col("target").alias("node"), "offer", "offer_degree")
-        .agg(F.sum("weight").alias("weight"))
+        graph.follow(members)
+        .groupBy("target", "degree", "group", "group_degree")
+        .agg(F.expr("sum(if(source = target, 0, weight)) AS weight"), F.expr("max(source = target) AS at_home"))
     )
-    at_home = F.col("offer") == F.col("group")
-    gain = F.when(~at_home, F.col("weight") - chance * F.col("degree") * F.col("offer_degree"))
-    # A hash, far smaller than one posting, settles ties the same way on every run.
-    gain += F.hash("node", "offer") * 1e-16
+    # A hash, worth far less than one posting, settles ties the same way on every run.
+    gain = f"weight - {chance:.17e} * degree * (group_degree - if(at_home, degree, 0)) + hash(target, group) * 1e-16"
     choices = (
-        lookup(offers, nodes, ["node"])
-        .groupBy("node")
+        offers.withColumn("gain", F.expr(gain))
+        .groupBy("target", "degree")
         .agg(
-            F.max_by("offer", gain).alias("offer"),
-            F.max_by("offer_degree", gain).alias("offer_degree"),
-            F.max(gain).alias("gain"),
-            F.sum(F.when(at_home, F.col("weight")).otherwise(0)).alias("home_weight"),
+            *(F.expr(f"max_by({name}, gain) AS best_{name}") for name in ("group", "group_degree", "gain")),
+            *(F.expr(f"max_by({name}, at_home) AS home_{name}") for name in ("group", "group_degree", "gain")),
         )
     )
-    home_gain = F.col("home_weight") - chance * F.col("degree") * (F.col("group_degree") - F.col("degree"))
-    restless = F.col("gain") > home_gain + 1e-6
-    # Nodes move at the same time, so two might swap groups for ever. A move to a larger group is
-    # always allowed, which settles that, and a move to a smaller one only now and then.
-    upward = F.array("offer_degree", "offer") > F.array("group_degree", "group")
-    moves = restless & (upward | (F.pmod(F.hash("node", F.lit(seed)), 3) == 0))
-    return nodes.join(choices, "node", "left").select(
-        "node", "degree", F.when(moves, F.col("offer")).otherwise(F.col("group")).alias("group"), restless.alias("restless")
+    # Nodes move at the same time, so two that dominate their groups might swap for ever. Such a
+    # node may only move to a larger group.
+    upward = "array(best_group_degree, best_group) > array(home_group_degree, home_group)"
+    wants = f"best_gain > home_gain + 1e-6 AND ({upward} OR home_group_degree > 2 * degree)"
+    return choices.selectExpr(
+        "target AS node",
+        "degree",
+        "home_group",
+        f"if({wants}, best_group, NULL) AS wish",
+        "best_gain - home_gain AS benefit",
     )
 
 
+def _admit(wishes: DataFrame, chance: float) -> DataFrame:
+    """Let each group's keenest applicant in, and those that still benefit if all the others join too."""
+    keenest = F.max(F.struct("benefit", "node")).alias("keenest")
+    queues = wishes.groupBy("wish").agg(keenest, F.sum("degree").alias("influx"))
+    moved = F.expr(f"node = keenest.node OR benefit > {chance:.17e} * degree * (influx - degree)")
+    decided = lookup(wishes, queues, ["wish"]).withColumn("moved", moved)
+    return decided.selectExpr("node", "degree", "if(moved, wish, home_group) AS group", "moved")
+
+
 def _describe(dealings: DataFrame, membership: DataFrame) -> DataFrame:
     internal = F.when(F.col("source") == F.col("target"), F.col("weight")).otherwise(0)
     accounts = (

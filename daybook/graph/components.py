@@ -7,13 +7,13 @@ takes only logarithmically many levels, and each level is cheaper than the last.
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.graph.links import both_ways, payments
 from daybook.operators.legs import posted_accounts
 from daybook.operators.skew import lookup
-from daybook.scratch import Scratch, checkpointed
+from daybook.scratch import Scratch, checkpointed, counted
 
 
 def components(postings: DataFrame) -> DataFrame:
@@ -21,10 +21,10 @@ def components(postings: DataFrame) -> DataFrame:
     accounts = posted_accounts(postings).dropna().distinct()
     with Scratch(postings.sparkSession) as scratch:
         levels = [accounts.select(F.col("account_rk").alias("node"), F.col("account_rk").alias("group"))]
-        links, remaining = scratch.counted_table(_undirected(payments(postings)))
+        links, remaining = counted(scratch.table, _undirected(payments(postings)))
         while remaining:
-            levels.append(scratch.table(_choose_groups(links, seed=len(levels))))
-            links, remaining = scratch.counted_table(_undirected(relabel(links, levels[-1])))
+            levels.append(checkpointed(_choose_groups(links, level=len(levels))))
+            links, remaining = counted(scratch.table, _undirected(relabel(links, levels[-1])))
         # From the smallest level down, so that the table of all accounts is joined only once.
         members = checkpointed(reduce(lambda upper, lower: regroup(lower, upper), reversed(levels)))
     groups = members.groupBy("group").agg(F.min("node").alias("component_rk"), F.count("*").alias("component_size"))
@@ -48,14 +48,15 @@ def regroup(lower: DataFrame, upper: DataFrame) -> DataFrame:
 
 
 def _undirected(links: DataFrame) -> DataFrame:
-    ends = [F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target")]
-    return links.where("source != target").select(*ends).distinct()
-
-
-def _choose_groups(links: DataFrame, seed: int) -> DataFrame:
-    def rank(node: str) -> Column:
-        return F.xxhash64(node, F.lit(seed))
-
-    best = both_ways(links).groupBy("source").agg(F.min_by("target", rank("target")).alias("target"))
-    group = F.when(rank("target") < rank("source"), F.col("target")).otherwise(F.col("source"))
-    return best.select(F.col("source").alias("node"), group.alias("group"))
+    between_two = links.where("source != target")
+    return between_two.selectExpr("least(source, target) AS source", "greatest(source, target) AS target").distinct()
+
+
+def _choose_groups(links: DataFrame, level: int) -> DataFrame:
+    lowest = F.expr(f"min_by(target, xxhash64(target, {level}))").alias("lowest")
+    nodes = both_ways(links).groupBy("source").agg(lowest, F.count("*").alias("neighbours"))
+    joins = f"xxhash64(lowest, {level}) < xxhash64(source, {level})"
+    if level % 2:
+        # This folds a star at once. On every level it would keep two lone nodes swapping for ever.
+        joins += " OR neighbours = 1"
+    return nodes.selectExpr("source AS node", f"if({joins}, lowest, source) AS group")

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.operators.skew import LEAST_BUSY_ROWS, busy_keys
-from daybook.scratch import Scratch
+from daybook.scratch import Scratch, counted
 from daybook.session import shuffle_partitions
 
 _LEAST_LINKS_PER_TASK = 25_000
@@ -24,9 +22,8 @@ def payments(postings: DataFrame, *kept: Column | str) -> DataFrame:
 
 def both_ways(links: DataFrame) -> DataFrame:
     """Every link, and its mirror image with the same other columns."""
-    mirrored = F.struct(F.col("target").alias("source"), F.col("source").alias("target"))
     others = [name for name in links.columns if name not in ("source", "target")]
-    return links.select(F.inline(F.array(F.struct("source", "target"), mirrored)), *others)
+    return links.selectExpr("stack(2, source, target, target, source) AS (source, target)", *others)
 
 
 class Adjacency:
@@ -37,25 +34,25 @@ class Adjacency:
     """
 
     def __init__(self, links: DataFrame, scratch: Scratch, least_hub_links: int = LEAST_BUSY_ROWS) -> None:
-        self.links, self.size = scratch.counted_table(links)
+        self.links, self.size = counted(scratch.table, links)
         tasks = shuffle_partitions(links.sparkSession)
         hub = busy_keys(self.links, "source", least_hub_links) if self.size >= least_hub_links else None
-        self._salts = F.lit(1) if hub is None else F.when(hub, tasks).otherwise(1)
-        self._salted = (
-            self.links.withColumn("_salt", F.pmod(F.hash("target"), self._salts))
-            .repartition(min(tasks, math.ceil((self.size + 1) / _LEAST_LINKS_PER_TASK)), "source", "_salt")
-            .sortWithinPartitions("source", "_salt")
-        )
+        self._salts = None if hub is None else F.when(hub, tasks).otherwise(1)
+        self._keys = ["source"] if hub is None else ["source", "_salt"]
+        salted = self.links if hub is None else self.links.withColumn("_salt", F.pmod(F.hash("target"), self._salts))
+        partitions = min(tasks, self.size // _LEAST_LINKS_PER_TASK + 1)
+        self._partitioned = salted.repartition(partitions, *self._keys).sortWithinPartitions(*self._keys)
 
     def follow(self, accounts: DataFrame) -> DataFrame:
         """Join one row per ``account_rk`` to the links that leave the account, which becomes ``source``."""
         sources = accounts.withColumnRenamed("account_rk", "source")
-        salted = sources.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._salts - 1)))
-        return self._salted.join(salted, ["source", "_salt"]).drop("_salt")
+        if self._salts is not None:
+            sources = sources.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._salts - 1)))
+        return self._partitioned.join(sources.hint("merge"), self._keys)
 
     def __enter__(self) -> Adjacency:
-        self._salted.persist()
+        self._partitioned.persist()
         return self
 
     def __exit__(self, *error: object) -> None:
-        self._salted.unpersist()
+        self._partitioned.unpersist()

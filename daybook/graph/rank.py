@@ -9,9 +9,7 @@ within a fraction ``e`` of the solution. That is the stopping rule, so the accur
 for each account and does not rest on a fixed number of iterations.
 """
 
-from functools import reduce
 from itertools import combinations_with_replacement
-from operator import add
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -38,23 +36,23 @@ def flow_rank(postings: DataFrame, damping: float = 0.85, tolerance: float = 0.0
     allowed_residual = tolerance / (2 + tolerance)
     with Scratch(postings.sparkSession) as scratch, Adjacency(shares, scratch) as graph:
         accounts = both_ways(graph.links).select(F.col("source").alias("account_rk")).distinct()
-        state = scratch.table(accounts.withColumns({"value": F.lit(0.0), "residual": F.lit(1.0)}))
+        state = checkpointed(accounts.withColumns({"value": F.lit(0.0), "residual": F.lit(1.0)}))
         worst_residual, total = (1.0 if graph.size else 0.0), 1.0
         while worst_residual > allowed_residual:
-            state, worst_residual, total = _extrapolate(_power_steps(graph, state, scratch))
-        return checkpointed(state.select("account_rk", (F.col("value") / total).alias("score")))
+            state, worst_residual, total = _extrapolate(_power_steps(graph, state))
+    return state.select("account_rk", (F.col("value") / total).alias("score"))
 
 
-def _power_steps(graph: Adjacency, state: DataFrame, scratch: Scratch) -> DataFrame:
+def _power_steps(graph: Adjacency, state: DataFrame) -> DataFrame:
     """Each account's value beside its residuals after 0, 1, 2, ... steps of power iteration."""
     residuals = state.select("account_rk", "residual")
     history = state.withColumnRenamed("residual", _RESIDUALS[0])
+    payee, passed_on = F.col("target").alias("account_rk"), F.expr("sum(residual * share)").alias("residual")
     for name in _RESIDUALS[1:]:
-        passed_on = F.sum(F.col("residual") * F.col("share")).alias("residual")
-        residuals = scratch.table(graph.follow(residuals).groupBy(F.col("target").alias("account_rk")).agg(passed_on))
+        residuals = checkpointed(graph.follow(residuals).groupBy(payee).agg(passed_on))
         history = history.unionByName(residuals.withColumnRenamed("residual", name), allowMissingColumns=True)
-    columns = [F.coalesce(F.sum(name), F.lit(0.0)).alias(name) for name in ("value", *_RESIDUALS)]
-    return scratch.table(history.groupBy("account_rk").agg(*columns))
+    columns = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("value", *_RESIDUALS)]
+    return checkpointed(history.groupBy("account_rk").agg(*columns))
 
 
 def _extrapolate(history: DataFrame) -> tuple[DataFrame, float, float]:
@@ -85,6 +83,6 @@ def _mix(weights: np.ndarray) -> tuple[Column, Column]:
     """The value and the residual of a weighted mean of the iterates. Each step adds its residual to the value."""
 
     def combination(factors: np.ndarray) -> Column:
-        return reduce(add, (F.col(name) * float(factor) for name, factor in zip(_RESIDUALS, factors, strict=True)))
+        return F.expr(" + ".join(f"{name} * {factor:.17e}" for name, factor in zip(_RESIDUALS, factors, strict=True)))
 
     return F.col("value") + combination(1 - np.cumsum(weights)), combination(weights)

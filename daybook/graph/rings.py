@@ -5,47 +5,50 @@ from pyspark.sql import functions as F
 
 from daybook.graph.links import both_ways, payments
 from daybook.operators.skew import lookup
-from daybook.scratch import checkpointed
+from daybook.scratch import Scratch, checkpointed
 
 
 def daily_rings(postings: DataFrame) -> DataFrame:
     """Each day's rings in the direction of payment, smallest key first, with the postings on their links.
 
     Pairing a hub's payers with its payees would be quadratic. Instead accounts are ranked by
-    their number of links that day, and each lists only the partners that outrank it. No such
-    list is longer than the square root of twice the day's links, and a hub's is nearly empty.
+    their number of links, and each lists only the day's partners that outrank it. No such list
+    is longer than the square root of twice the number of links, and a hub's is nearly empty.
     A ring is found once, where the lists at the two ends of its lowest link share an account.
     """
-    links = payments(postings.where(F.col("oper_date").isNotNull() & (F.col("debet_amount") > 0)), "oper_date")
-    links = checkpointed(_ranked(links.groupBy("oper_date", "source", "target").count()))
+    paid = payments(postings.where(F.col("oper_date").isNotNull() & (F.col("debet_amount") > 0)), "oper_date")
+    with Scratch(postings.sparkSession) as scratch:
+        links = scratch.table(paid.groupBy("oper_date", "source", "target").count())
+        partners = scratch.table(_higher_partners(links, scratch))
+        onward = partners.where("size(payees) > 0").selectExpr("oper_date", "account AS target", "payees")
+        back = partners.where("size(payers) > 0").selectExpr("oper_date", "account AS source", "payers")
+        listed = lookup(links, onward, ["oper_date", "target"], how="inner")
+        listed = lookup(listed, back, ["oper_date", "source"], how="inner")
+        return checkpointed(_closed_rings(listed))
+
+
+def _higher_partners(links: DataFrame, scratch: Scratch) -> DataFrame:
+    """Per day and ``account``, its ``payees`` and ``payers`` that outrank it, each with its number of postings."""
+    degrees = scratch.table(both_ways(links).groupBy("source").count())
+    for end in ("source", "target"):
+        links = lookup(links, degrees.toDF(end, f"{end}_links"), [end])
+    ranked = links.withColumn("upward", F.array("source_links", "source") < F.array("target_links", "target"))
+    return ranked.groupBy("oper_date", F.expr("if(upward, source, target)").alias("account")).agg(
+        F.expr("collect_list(struct(target AS account, count)) FILTER (WHERE upward)").alias("payees"),
+        F.expr("collect_list(struct(source AS account, count)) FILTER (WHERE NOT upward)").alias("payers"),
+    )
 
-    def partners(rows: DataFrame, own: str, other: str, role: str, name: str) -> DataFrame:
-        listed = F.collect_list(F.struct(F.col(other).alias("account"), "count"))
-        return rows.groupBy("oper_date", F.col(own).alias(role)).agg(listed.alias(name))
 
-    onward = partners(links.where("upward"), "source", "target", role="target", name="onward")
-    back = partners(links.where("NOT upward"), "target", "source", role="source", name="back")
-    listed = lookup(links, onward, ["oper_date", "target"], how="inner")
-    listed = lookup(listed, back, ["oper_date", "source"], how="inner")
-    rings = listed.withColumn("top", F.explode(F.array_intersect("onward.account", "back.account")))
+def _closed_rings(listed: DataFrame) -> DataFrame:
+    """One ring for each link and ``top`` account that its target pays and that pays its source."""
 
     def postings_with_top(name: str) -> Column:
         return F.element_at(F.col(name), F.array_position(F.col(f"{name}.account"), F.col("top")).cast("int"))["count"]
 
     members = ["source", "target", "top"]
     ring = F.least(*(F.array(*members[start:], *members[:start]) for start in range(3)))
-    return rings.select(
+    return listed.withColumn("top", F.explode(F.array_intersect("payees.account", "payers.account"))).select(
         "oper_date",
         *(ring[place].alias(f"{name}_account_rk") for place, name in enumerate(("first", "second", "third"))),
-        (F.col("count") + postings_with_top("onward") + postings_with_top("back")).alias("posting_count"),
+        (F.col("count") + postings_with_top("payees") + postings_with_top("payers")).alias("posting_count"),
     )
-
-
-def _ranked(links: DataFrame) -> DataFrame:
-    """The links whose ends both have a further link that day, with ``upward`` if the target outranks the source."""
-    degrees = both_ways(links).groupBy("oper_date", "source").count().where("count > 1")
-    ranked = links
-    for end in ("source", "target"):
-        ranked = lookup(ranked, degrees.toDF("oper_date", end, f"{end}_links"), ["oper_date", end], how="inner")
-    upward = F.array("source_links", "source") < F.array("target_links", "target")
-    return ranked.select(*links.columns, upward.alias("upward"))

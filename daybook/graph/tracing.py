@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from daybook.graph.links import Adjacency, both_ways, payments
 from daybook.period import Period
-from daybook.scratch import Scratch, checkpointed
+from daybook.scratch import Scratch, checkpointed, counted
 
 
 def trace_unknown_funds(postings: DataFrame, accounts: DataFrame, period: Period) -> DataFrame:
@@ -20,27 +20,28 @@ def trace_unknown_funds(postings: DataFrame, accounts: DataFrame, period: Period
         linked = both_ways(graph.links).select(F.col("source").alias("account_rk")).distinct()
         unknown = linked.join(accounts.select("account_rk").distinct(), "account_rk", "left_anti")
         start = {"first_reached": F.lit(period.first), "min_hops": F.lit(0), "improved": F.lit(True)}
-        reached, improved = scratch.counted_table(unknown.withColumns(start))
+        reached, improved = counted(checkpointed, unknown.withColumns(start))
         hops = 0
         while improved:
             hops += 1
-            reached, improved = scratch.counted_table(_one_more_transfer(graph, reached, hops), F.col("improved"))
-        return checkpointed(reached.where("min_hops > 0").drop("improved"))
+            reached, improved = counted(checkpointed, _one_more_transfer(graph, reached, hops), "improved")
+    return reached.where("min_hops > 0").drop("improved")
 
 
 def _one_more_transfer(graph: Adjacency, reached: DataFrame, hops: int) -> DataFrame:
     arrivals = (
         graph.follow(reached.where("improved").select("account_rk", "first_reached"))
         .where("oper_date >= first_reached")
-        .select(F.col("target").alias("account_rk"), F.col("oper_date").alias("arrival"), F.lit(hops).alias("min_hops"))
+        .selectExpr("target AS account_rk", "oper_date AS arrival", f"{hops} AS min_hops")
     )
-    earliest = F.least(F.min("first_reached"), F.min("arrival"))
     return (
         reached.unionByName(arrivals, allowMissingColumns=True)
         .groupBy("account_rk")
-        .agg(
-            earliest.alias("first_reached"),
-            F.min("min_hops").alias("min_hops"),
-            (~earliest.eqNullSafe(F.min("first_reached"))).alias("improved"),
+        .agg(*(F.min(name).alias(name) for name in ("first_reached", "arrival", "min_hops")))
+        .selectExpr(
+            "account_rk",
+            "least(first_reached, arrival) AS first_reached",
+            "min_hops",
+            "first_reached IS NULL OR arrival < first_reached AS improved",
         )
     )

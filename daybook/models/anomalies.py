@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from daybook.functions.money import TOTAL
 from daybook.operators.legs import DEBET
-from daybook.operators.skew import lookup
+from daybook.operators.skew import join_back, lookup
 from daybook.operators.valuation import valued_postings
-from daybook.scratch import checkpointed
+from daybook.scratch import Scratch, checkpointed
 from daybook.sources.ledger import Ledger
 from daybook.sources.schemas import POSTINGS
 
@@ -15,7 +15,7 @@ from daybook.sources.schemas import POSTINGS
 _PRIOR_POSTINGS = 5
 # Even a standing order may vary by about a tenth without being odd.
 _LEAST_SPREAD = 0.1
-_HOURS = 24
+_CELL = ["payer", "payee", "hour"]
 
 
 def score_postings(ledger: Ledger) -> DataFrame:
@@ -24,51 +24,62 @@ def score_postings(ledger: Ledger) -> DataFrame:
     Three habits of the debited account are learned: the size of its payments in roubles, the hour
     at which they arrive, and whom they go to. Each ``*_surprise`` is minus the logarithm of how
     likely the posting is under one habit, and the score is their sum. ``main_reason`` names the
-    largest. A posting is left out of the habits that judge it, so it cannot vouch for itself,
-    and an account with few postings is judged mostly by the habits of the whole bank.
+    largest. A posting is left out of the habits that it is compared with, so it cannot vouch
+    for itself. For an account with few postings, the habits of the whole bank fill in.
     """
-    value = F.col("debet_rub").cast("double")
+    # Packed into structs, missing accounts are a payer and a payee like any other.
     postings = checkpointed(
         valued_postings(ledger, DEBET).select(
-            *POSTINGS.names,
+            F.struct("debet_account_rk").alias("payer"),
+            F.struct("credit_account_rk").alias("payee"),
+            "oper_date",
+            "credit_amount",
+            "debet_amount",
+            "loaded_at",
             F.col("debet_rub").cast(TOTAL).alias("value_rub"),
-            F.log1p(F.abs(value)).alias("size"),
+            F.log1p(F.abs(F.col("debet_rub").cast("double"))).alias("size"),
             F.hour("loaded_at").alias("hour"),
         )
     )
-    size = F.col("size")
-    hour_counts = F.array(*(F.count_if(F.col("hour") == hour) for hour in range(_HOURS))).alias("hour_counts")
-    bank = postings.agg(
-        F.count("*").alias("postings"), F.avg(size).alias("mean"), F.var_pop(size).alias("variance"), hour_counts
-    ).first()
-
-    payer, payee = "debet_account_rk", "credit_account_rk"
-    habits = postings.groupBy(payer).agg(
-        F.count("*").alias("payments"),
-        F.count(size).alias("sizes"),
-        F.sum(size).alias("size_sum"),
-        F.sum(size * size).alias("size_squares"),
-        hour_counts,
+    bank = postings.selectExpr("count(*) AS postings", "avg(size) AS mean", "var_pop(size) AS variance").first()
+    with Scratch(postings.sparkSession) as scratch:
+        habits = checkpointed(_habits(postings, bank.postings, scratch))
+    scored = join_back(postings, habits, _CELL, "postings").select(
+        "*", "payer.*", "payee.*", _size_surprise(bank.mean or 0.0, bank.variance or 0.0).alias("amount_surprise")
+    )
+    parts = {name: F.col(f"{name}_surprise") for name in ("amount", "hour", "partner")}
+    largest = F.greatest(*parts.values())
+    return scored.select(
+        *POSTINGS.names,
+        "value_rub",
+        *parts.values(),
+        sum(parts.values()).alias("anomaly_score"),
+        F.coalesce(*(F.when(part == largest, name) for name, part in parts.items())).alias("main_reason"),
     )
-    pairs = postings.groupBy(payer, payee).agg(F.count("*").alias("pair_payments"))
-    pairs = lookup(pairs, pairs.groupBy(payee).agg(F.sum("pair_payments").alias("payee_receipts")), [payee])
 
-    def surprise(own_count: Column, bank_count: Column) -> Column:
-        bank_share = F.coalesce(bank_count, F.lit(1)) / max(bank.postings, 1)
-        others, all_others = (F.coalesce(count, F.lit(1)) - 1 for count in (own_count, F.col("payments")))
-        return F.log((all_others + _PRIOR_POSTINGS) / (others + _PRIOR_POSTINGS * bank_share))
 
-    surprises = {
-        "amount": _size_surprise(bank.mean or 0.0, bank.variance or 0.0),
-        "hour": surprise(F.get("hour_counts", "hour"), F.get(F.lit(bank.hour_counts), "hour")),
-        "partner": surprise(F.col("pair_payments"), F.col("payee_receipts")),
+def _habits(postings: DataFrame, bank_postings: int, scratch: Scratch) -> DataFrame:
+    """Per payer, payee and hour: the surprise of that hour and of that payee, and the sums of the payer's sizes."""
+    sums = {"sizes": "count(size)", "size_sum": "sum(size)", "size_squares": "sum(size * size)"}
+    totals = [F.expr(total).alias(name) for name, total in {"postings": "count(*)", **sums}.items()]
+    cells = scratch.table(postings.groupBy(*_CELL).agg(*totals))
+    tallies = {
+        "bank_at_hour": ["hour"],
+        "bank_to_payee": ["payee"],
+        "own_at_hour": ["payer", "hour"],
+        "own_to_payee": ["payer", "payee"],
     }
-    scored = lookup(lookup(postings, habits, [payer]), pairs, [payer, payee]).select(
-        *POSTINGS.names, "value_rub", *(column.alias(f"{name}_surprise") for name, column in surprises.items())
-    )
-    parts = {name: F.col(f"{name}_surprise") for name in surprises}
-    largest = F.greatest(*(F.struct(part.alias("part"), F.lit(name).alias("name")) for name, part in parts.items()))
-    return scored.withColumns({"anomaly_score": sum(parts.values()), "main_reason": largest["name"]})
+    payers = cells.groupBy("payer").agg(F.sum("postings").alias("own"), *(F.sum(name).alias(name) for name in sums))
+    counted = lookup(cells.drop(*sums), payers, ["payer"])
+    for name, keys in tallies.items():
+        counted = lookup(counted, cells.groupBy(*keys).agg(F.sum("postings").alias(name)), keys)
+
+    def surprise(habit: str) -> Column:
+        expected = F.col(f"own_{habit}") - 1 + _PRIOR_POSTINGS * F.col(f"bank_{habit}") / bank_postings
+        return F.log((F.col("own") - 1 + _PRIOR_POSTINGS) / expected)
+
+    surprises = [surprise("at_hour").alias("hour_surprise"), surprise("to_payee").alias("partner_surprise")]
+    return counted.select(*_CELL, "postings", *sums, *surprises)
 
 
 def _size_surprise(bank_mean: float, bank_variance: float) -> Column:

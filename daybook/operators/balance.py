@@ -5,8 +5,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from daybook.functions.frames import so_far
 from daybook.functions.money import or_zero, to_rub
-from daybook.functions.sides import signed
+from daybook.functions.sides import LIABILITY
 from daybook.operators.rates import interval_rates
 from daybook.operators.runs import account_timeline
 from daybook.operators.skew import lookup
@@ -41,51 +42,55 @@ def balance_runs(accounts: DataFrame, turnover: DataFrame, previous: DataFrame,
     side makes it null. After a day without a balance the account restarts from 0. Rouble
     balances add up rouble turnover and are never revalued.
 
-    Instead of looping over days, one window passes over what can change a balance: version
+    Instead of looping over days, one shuffle brings together what can change a balance: version
     boundaries and turnover. Idle days do not exist until ``spread_days`` fills them in.
     Each run also carries the ``currency_rk`` and ``side_sign`` of its account version.
     """
-    spans = _carry_spans(accounts, period).select(
-        "account_rk",
-        "valid_from",
-        F.struct("valid_to", "versions", "currency_rk", "side_sign", "carried_from").alias("span"),
+    spans = _carry_spans(accounts, period).selectExpr(
+        "account_rk", "valid_from", "struct(valid_to, versions, currency_rk, side_sign, carried_from) AS span"
     )
-    movements = turnover.select(
+    movements = turnover.selectExpr(
         "account_rk",
-        F.col("on_date").alias("valid_from"),
-        (or_zero("debet_amount") - or_zero("credit_amount")).alias("net"),
-        (or_zero("debet_amount_rub") - or_zero("credit_amount_rub")).alias("net_rub"),
+        "on_date AS valid_from",
+        "coalesce(debet_amount, 0) - coalesce(credit_amount, 0) AS net",
+        "coalesce(debet_amount_rub, 0) - coalesce(credit_amount_rub, 0) AS net_rub",
+        "true AS is_turnover",
     )
     # Dated on the first day, a balance is brought forward only if the account is valid then.
-    brought = previous.select(
-        "account_rk",
-        F.lit(period.first).alias("valid_from"),
-        F.col("balance_out").alias("brought"),
-        F.col("balance_out_rub").alias("brought_rub"),
+    brought = previous.selectExpr(
+        "account_rk", f"DATE '{period.first}' AS valid_from", "balance_out AS net", "balance_out_rub AS net_rub"
     )
     events = spans.unionByName(movements, allowMissingColumns=True).unionByName(brought, allowMissingColumns=True)
-    within_spans = events.withColumn("span", F.last("span", ignorenulls=True).over(account_timeline())).where(
-        "valid_from <= span.valid_to"
-    )
 
-    carry = Window.partitionBy("account_rk", "span.carried_from").orderBy("valid_from")
-    sign = F.col("span.side_sign")
+    spans_first = Window.partitionBy("account_rk").orderBy("valid_from", F.isnull("span"))
+    lowers = f"is_turnover AND span.side_sign = {LIABILITY}"
+    changes = (
+        events.withColumn("span", F.last("span", ignorenulls=True).over(so_far(spans_first)))
+        .where("valid_from <= span.valid_to")
+        .selectExpr(
+            "account_rk",
+            "valid_from",
+            "span.*",
+            f"if({lowers}, -net, net) AS change",
+            f"if({lowers}, -net_rub, net_rub) AS change_rub",
+        )
+    )
+    carry = Window.partitionBy("account_rk", "carried_from").orderBy("valid_from")
 
-    def closing(brought_forward: str, net: str) -> Column:
-        change = F.coalesce(brought_forward, signed(sign, F.col(net)))
-        return F.when(sign.isNotNull(), or_zero(F.sum(change).over(carry)))
+    def closing(change: str) -> Column:
+        return F.when(F.isnotnull("side_sign"), or_zero(F.sum(change).over(so_far(carry))))
 
-    runs = within_spans.select(
+    runs = changes.select(
         "account_rk",
         "valid_from",
-        F.least(F.date_sub(F.lead("valid_from").over(carry), 1), "span.valid_to").alias("valid_to"),
-        closing("brought", "net").alias("balance_out"),
-        closing("brought_rub", "net_rub").alias("balance_out_rub"),
-        "span.currency_rk",
-        "span.side_sign",
-        F.col("span.versions").alias("row_count"),
+        F.least(F.date_sub(F.lead("valid_from").over(carry), 1), "valid_to").alias("valid_to"),
+        closing("change").alias("balance_out"),
+        closing("change_rub").alias("balance_out_rub"),
+        "currency_rk",
+        "side_sign",
+        F.col("versions").alias("row_count"),
     )
-    # All events of one day see the same total; only the last of them gets a run with any days.
+    # Of several events on one day only the last, whose total includes them all, gets a run with any days.
     return runs.where("valid_from <= valid_to")
 
 
@@ -100,5 +105,5 @@ def _carry_spans(accounts: DataFrame, period: Period) -> DataFrame:
     return (
         version_spans(accounts, period, open_ended=False)
         .withColumn("carried_from", F.when(carried, None).otherwise(F.col("valid_from")))
-        .withColumn("carried_from", F.max("carried_from").over(timeline))
+        .withColumn("carried_from", F.max("carried_from").over(so_far(timeline)))
     )

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.dates import open_end
+from daybook.functions.frames import before
 from daybook.operators.runs import account_timeline, merge_runs
 from daybook.operators.skew import lookup
 from daybook.sources.schemas import ACCOUNTS, RATES
@@ -38,9 +39,7 @@ def merge_account_updates(accounts: DataFrame, updates: DataFrame) -> DataFrame:
 
     # One row per account and start, so copies of a version never meet in the window.
     starts = versions.groupBy(*ACCOUNT_VERSION_KEY).agg(F.max("is_update").alias("updated"))
-    later_starts = (
-        Window.partitionBy("account_rk").orderBy(F.desc("data_actual_date")).rowsBetween(Window.unboundedPreceding, -1)
-    )
+    later_starts = before(Window.partitionBy("account_rk").orderBy(F.desc("data_actual_date")))
     next_update = F.min(F.when(F.col("updated"), F.col("data_actual_date"))).over(later_starts)
     affected = starts.withColumn("next_update", next_update).where("updated OR next_update IS NOT NULL")
 
@@ -76,7 +75,7 @@ def repair_timeline(accounts: DataFrame) -> DataFrame:
         .agg(F.max(version).alias("version"))
     )
     timeline = account_timeline()
-    earlier_end = F.max("version.end").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
+    earlier_end = F.max("version.end").over(before(timeline))
     overlaps = (F.col("valid_from") <= earlier_end) | (F.lead("valid_from").over(timeline) <= F.col("version.end"))
     tangled = starts.withColumn("tangled", overlaps).where("tangled")
 

@@ -13,6 +13,7 @@ from operator import add, or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from daybook.functions.frames import before, so_far
 from daybook.functions.money import or_zero, plus
 from daybook.operators.skew import lookup
 from daybook.scratch import Scratch, checkpointed
@@ -50,7 +51,7 @@ def with_running_total(
         _before_slice("_total", groups).alias("_total_before"),
         _before_slice("_rows", groups).alias("_rows_before"),
     ).where("_rows_before > 0")
-    in_slice = Window.partitionBy("_slice", *groups).orderBy("_serial").rowsBetween(Window.unboundedPreceding, 0)
+    in_slice = so_far(Window.partitionBy("_slice", *groups).orderBy("_serial"))
     added = {name: plus(or_zero("_total_before"), F.sum(value).over(in_slice))}
     if position is not None:
         added[position] = or_zero("_rows_before") + F.row_number().over(in_slice)
@@ -104,5 +105,5 @@ def _sorted_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 
 def _before_slice(column: str, groups: Sequence[str]) -> Column:
     """Over one row per slice and group: the sum for the group's earlier slices."""
-    earlier = Window.partitionBy(*groups).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = before(Window.partitionBy(*groups).orderBy("_slice"))
     return or_zero(F.sum(column).over(earlier))

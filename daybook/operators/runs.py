@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from daybook.functions.frames import so_far
+
 
 def account_timeline() -> WindowSpec:
     """An account's runs in order of time."""
@@ -39,7 +41,7 @@ def merge_runs(runs: DataFrame, values: Sequence[str], *aggregates: Column) -> D
         continues &= F.col(name).eqNullSafe(F.lag(name).over(timeline))
     return (
         runs.withColumn("_start", F.when(~continues, F.col("valid_from")))
-        .withColumn("_start", F.max("_start").over(timeline))
+        .withColumn("_start", F.max("_start").over(so_far(timeline)))
         .groupBy("account_rk", "_start", *values)
         .agg(F.max("valid_to").alias("valid_to"), *aggregates)
         .withColumnRenamed("_start", "valid_from")

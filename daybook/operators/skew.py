@@ -34,6 +34,17 @@ def lookup(
     return rows.join(table.withColumnsRenamed(aliases), match, how).drop(*aliases.values())
 
 
+def join_back(rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
+    """Give ``rows`` the columns of their group, from a table that also counts each group's rows in ``size``.
+
+    The largest groups, as many as there are tasks, are broadcast, so their rows are never
+    shuffled. No other group can hold more than one task's share. Both tables are read twice.
+    """
+    largest = groups.orderBy(F.desc(size), *keys).limit(shuffle_partitions(rows.sparkSession))
+    others = rows.join(F.broadcast(largest.select(*keys)), list(keys), "left_anti")
+    return lookup(others, groups, keys).unionByName(rows.join(F.broadcast(largest), list(keys)))
+
+
 def repeat_rows(rows: DataFrame, times: Column, index: str = "copy_no") -> DataFrame:
     """Emit each row ``times`` times, numbered from 1 in ``index``.
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.dates import version_end
+from daybook.functions.frames import so_far
 from daybook.functions.sides import side_sign
 from daybook.operators.runs import account_timeline, merge_runs, run_holds
 from daybook.operators.skew import lookup
@@ -77,11 +78,12 @@ def _swept_spans(versions: DataFrame) -> DataFrame:
         )
     )
     timeline = account_timeline()
+    running = so_far(timeline)
     return changes.select(
         "account_rk",
         "valid_from",
         F.date_sub(F.lead("valid_from").over(timeline), 1).alias("valid_to"),
-        F.sum("versions").over(timeline).alias("versions"),
-        F.when(F.sum("currencies").over(timeline) == 1, F.bit_xor("currency_bits").over(timeline)).alias("currency_rk"),
-        F.nullifzero(F.sum("signs").over(timeline)).alias("side_sign"),
+        F.sum("versions").over(running).alias("versions"),
+        F.when(F.sum("currencies").over(running) == 1, F.bit_xor("currency_bits").over(running)).alias("currency_rk"),
+        F.nullifzero(F.sum("signs").over(running)).alias("side_sign"),
     ).where("versions > 0")

@@ -21,7 +21,7 @@ from daybook.plans.staging import (
     LoadError,
     Replacement,
     check_load,
-    judged,
+    narrowed,
     publish,
     stage_load,
     store_quarantine,
@@ -179,7 +179,7 @@ def _stage_balances(
 ) -> CheckedLoad:
     # Only the runs are staged. The dense daily rows are written once, straight into the mart.
     runs = balance_runs(accounts, turnover, warehouse.balance.read([period.eve]), period)
-    staged = scratch.table(judged(runs.drop("currency_rk", "side_sign")))
+    staged = scratch.table(narrowed(runs.drop("currency_rk", "side_sign")))
     return check_load(spread_days(staged), "balance", quarantine=quarantine)
 
 

@@ -18,7 +18,7 @@ from daybook.operators.skew import lookup
 from daybook.operators.turnover import value_totals
 from daybook.period import Period
 from daybook.plans.loads import load_range
-from daybook.plans.staging import check_load, judged, stage_load
+from daybook.plans.staging import check_load, narrowed, stage_load
 from daybook.scratch import Scratch, checkpointed
 from daybook.sources.day_table import DayTable, days_in
 from daybook.sources.journal import Journal
@@ -46,7 +46,7 @@ def merge_postings(
     journal.run_once(
         batch_name,
         plan=lambda: _plan_merge(warehouse, batch, period),
-        check=lambda changes: check_load(judged(_remaining(changes)), "turnover", quarantine=quarantine),
+        check=lambda changes: check_load(narrowed(_remaining(changes)), "turnover", quarantine=quarantine),
         apply=lambda changes: _apply_merge(warehouse, changes),
     )
     amounts = {name: F.when(F.col("action") != _DELETE, F.col(name)) for name in TURNOVER_AMOUNTS}

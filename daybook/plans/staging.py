@@ -52,15 +52,15 @@ class Replacement:
         return replace(self, rows=stored if self.table.days().isdisjoint(self.days) else scratch.table(stored))
 
 
-def judged(candidates: DataFrame) -> DataFrame:
+def narrowed(candidates: DataFrame) -> DataFrame:
     """Key candidates as they are staged: in the marts' amount type, with ``oversized`` where an amount did not fit."""
     amounts = amount_columns(candidates)
-    narrowed = {name: F.col(name).try_cast(AMOUNT) for name in amounts}
-    return candidates.withColumns({**narrowed, "oversized": is_oversized(*amounts)})
+    cast = {name: F.col(name).try_cast(AMOUNT) for name in amounts}
+    return candidates.withColumns({**cast, "oversized": is_oversized(*amounts)})
 
 
 def check_load(staged: DataFrame, load_name: str, *, quarantine: bool = False) -> CheckedLoad:
-    """Count and check judged candidates, reading no amount. Bad keys fail unless they are to be quarantined."""
+    """Count and check narrowed candidates, reading no amount. Bad keys fail unless they are to be quarantined."""
     verdict = F.when(~has_good_key(), _BAD_KEY).when(F.col("oversized"), _OVERSIZED).otherwise(_FIT)
     tally = (
         staged.groupBy("on_date", verdict.alias("verdict"))
@@ -84,7 +84,7 @@ def check_load(staged: DataFrame, load_name: str, *, quarantine: bool = False) -
 
 def stage_load(candidates: DataFrame, load_name: str, scratch: Scratch, *, quarantine: bool = False) -> CheckedLoad:
     """Write key candidates to ``scratch`` and check them there."""
-    return check_load(scratch.table(judged(candidates)), load_name, quarantine=quarantine)
+    return check_load(scratch.table(narrowed(candidates)), load_name, quarantine=quarantine)
 
 
 def publish(replacements: Sequence[Replacement], scratch: Scratch) -> None:

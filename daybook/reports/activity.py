@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.dates import valid_on
+from daybook.functions.frames import before
 from daybook.functions.money import TOTAL, minus, or_zero, total
 from daybook.operators.legs import CREDIT, DEBET, account_day_totals, dated_legs, has_movement
 
@@ -24,7 +25,7 @@ def aged_lots(postings: DataFrame, day: date) -> DataFrame:
         "(open_total > 0 AND net > 0) OR (open_total < 0 AND net < 0)"
     )
     amount = F.abs("net").cast(TOTAL)
-    in_newer_lots = or_zero(F.sum(amount).over(newest_first.rowsBetween(Window.unboundedPreceding, -1)))
+    in_newer_lots = or_zero(F.sum(amount).over(before(newest_first)))
     return lots.select(
         "account_rk",
         F.col("on_date").alias("lot_date"),

@@ -1,19 +1,18 @@
 """Reports that run through the postings one by one."""
 
-from decimal import Decimal
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.functions.money import TOTAL, minus, or_zero, plus, times, total
+from daybook.functions.money import TOTAL, minus, or_zero, plus, quotient, times
 from daybook.operators.legs import DEBET, account_legs, posted_accounts
 from daybook.operators.ordered import with_running_total
-from daybook.operators.skew import LEAST_BUSY_ROWS, busy_keys, lookup, repeat_rows
+from daybook.operators.skew import LEAST_BUSY_ROWS, busy_keys, join_back, lookup, repeat_rows
 from daybook.operators.valuation import valued_postings
 from daybook.period import Period
+from daybook.scratch import checkpointed
 from daybook.sources.ledger import Ledger
 
-SAMPLING_INTERVAL = Decimal(1_000_000)
+SAMPLING_INTERVAL = 1_000_000
 
 _MOMENT = ["account_rk", "oper_date", "loaded_at"]
 
@@ -26,71 +25,68 @@ def running_totals(postings: DataFrame, least_busy_legs: int = LEAST_BUSY_ROWS)
     and at least ``least_busy_legs``, is cut into slices that many tasks work on.
     """
     dated = postings.where(F.col("oper_date").isNotNull())
-    legs = account_legs(dated, "oper_date", "loaded_at").select(*_MOMENT, "side", "amount")
+    movement = or_zero(F.when(F.col("side") == DEBET, F.col("amount")).otherwise(-F.col("amount"))).cast(TOTAL)
+    legs = account_legs(dated, "oper_date", "loaded_at").select(*_MOMENT, "side", "amount", movement.alias("movement"))
     busy = busy_keys(posted_accounts(dated), "account_rk", least_busy_legs)
     if busy is None:
         return _totals_by_window(legs)
     return _totals_by_window(legs.where(~busy)).unionByName(_totals_by_slices(legs.where(busy)))
 
 
-def monetary_unit_sample(ledger: Ledger, period: Period, interval: Decimal = SAMPLING_INTERVAL) -> DataFrame:
+def monetary_unit_sample(ledger: Ledger, period: Period, interval: int = SAMPLING_INTERVAL) -> DataFrame:
     """A repeatable audit sample in which a posting's chance is in proportion to its rouble value.
 
-    The postings are laid end to end in a fixed order. One is drawn for each multiple of
-    ``interval`` that it covers, and ``hits`` counts these multiples.
+    The postings are laid end to end in a fixed order. One is drawn if it covers a multiple of
+    ``interval`` roubles, and ``hits`` counts these multiples.
     """
     if interval <= 0:
         raise ValueError("the sampling interval must be above 0")
     order = ["oper_date", "loaded_at", "debet_account_rk", "credit_account_rk", "debet_amount", "credit_amount"]
     valued = valued_postings(ledger, DEBET, period=period).select(*order, F.col("debet_rub").alias("value_rub"))
-    running, value, copies = F.col("running_rub"), F.col("value_rub"), F.col("copies")
-
-    def hits(worth: Column) -> Column:
-        reached = [F.call_function("div", end, F.lit(interval).cast(TOTAL)) for end in (running, minus(running, worth))]
-        return reached[0] - reached[1]
-
-    # A sort cannot spread equal rows over tasks, so they are laid out as one and only then taken apart.
-    folded = valued.where(value > 0).groupBy(*valued.columns).agg(F.count("*").alias("copies"), total(value).alias("worth"))
-    struck = with_running_total(folded, [], order, "worth", "running_rub").where(hits(F.col("worth")) > 0)
-    return (
-        repeat_rows(struck, copies)
-        .withColumn("running_rub", minus(running, times(value, copies - F.col("copy_no"))))
-        .select(
-            running,
-            "oper_date",
-            "debet_account_rk",
-            "credit_account_rk",
-            "debet_amount",
-            value.cast(TOTAL),
-            hits(value).alias("hits"),
-        )
-        .where("hits > 0")
+    running, value, worth = F.col("running_rub"), F.col("value_rub"), F.col("worth")
+
+    def multiples_up_to(amount: Column) -> Column:
+        # Dividing whole roubles as a long, while they fit one, is far cheaper than dividing decimals.
+        return F.coalesce(*(quotient(whole, F.lit(interval)) for whole in (amount.try_cast("long"), amount)))
+
+    def hits(length: Column) -> Column:
+        return multiples_up_to(running) - multiples_up_to(minus(running, length))
+
+    # A sort cannot spread equal rows over tasks, so a posting's copies are laid out as one stretch.
+    stretches = valued.groupBy(*valued.columns).agg(F.count("*").alias("copies"), F.sum(value).alias("worth"))
+    laid_out = with_running_total(stretches.where(worth > 0), [], order, "worth", "running_rub")
+    draws = repeat_rows(laid_out, F.least("copies", hits(worth)), index="draw")
+
+    # Copies worth the interval are all drawn; of smaller ones, those in which the multiples fall.
+    start = minus(running, worth)
+    into_stretch = minus((multiples_up_to(start) + F.col("draw")).cast("decimal(20,0)") * interval, start)
+    struck_copy = quotient(into_stretch, value) + (into_stretch % value > 0).cast("long")
+    drawn_copy = F.when(value >= interval, F.col("draw")).otherwise(struck_copy)
+    return draws.withColumn("running_rub", plus(start, times(value, drawn_copy))).select(
+        running,
+        "oper_date",
+        "debet_account_rk",
+        "credit_account_rk",
+        "debet_amount",
+        value.cast(TOTAL),
+        hits(value).alias("hits"),
     )
 
 
-def _movement() -> Column:
-    return or_zero(F.when(F.col("side") == DEBET, F.col("amount")).otherwise(-F.col("amount")))
-
-
 def _totals_by_window(legs: DataFrame) -> DataFrame:
     ever = Window.partitionBy("account_rk").orderBy("oper_date", "loaded_at")
     that_day = Window.partitionBy("account_rk", "oper_date").orderBy("loaded_at")
-    running = legs.withColumn("running_net", F.sum(_movement()).over(ever).cast(TOTAL))
-    return running.withColumn("day_net", F.sum(_movement()).over(that_day).cast(TOTAL))
+    running = legs.withColumn("running_net", F.sum("movement").over(ever))
+    return running.withColumn("day_net", F.sum("movement").over(that_day)).drop("movement")
 
 
 def _totals_by_slices(legs: DataFrame) -> DataFrame:
     # Tied legs are added up first, so even a bulk load with a single timestamp is one row here.
-    moments = legs.groupBy(*_MOMENT).agg(F.sum(_movement()).alias("net"))
+    moments = legs.groupBy(*_MOMENT).agg(F.sum("movement").alias("net"), F.count("*").alias("legs"))
+    running = with_running_total(moments, ["account_rk"], ["oper_date", "loaded_at"], "net", "running_net")
     account_day = ["account_rk", "oper_date"]
-    earlier_days = Window.partitionBy("account_rk").orderBy("oper_date").rowsBetween(Window.unboundedPreceding, -1)
-    brought = (
-        moments.groupBy(*account_day)
-        .agg(F.sum("net").alias("net"))
-        .select(*account_day, or_zero(F.sum("net").over(earlier_days)).alias("brought"))
-    )
-    within_day = with_running_total(moments, account_day, ["loaded_at"], "net", "day_net")
-    totals = lookup(within_day, brought, account_day).select(
-        *_MOMENT, plus(F.col("brought"), F.col("day_net")).alias("running_net"), "day_net"
+    brought = F.min_by(minus(F.col("running_net"), F.col("net")), "loaded_at").alias("brought")
+    totals = lookup(running, running.groupBy(*account_day).agg(brought), account_day).select(
+        *_MOMENT, "legs", "running_net", minus(F.col("running_net"), F.col("brought")).alias("day_net")
     )
-    return lookup(legs, totals, _MOMENT)
+    return join_back(legs.drop("movement"), checkpointed(totals), _MOMENT, "legs").drop("legs")

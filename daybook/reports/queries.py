@@ -105,7 +105,7 @@ def posting_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_sample(
-    spark: SparkSession, data_dir: str, interval: Decimal = ledgers.SAMPLING_INTERVAL, period: Period = MONTH
+    spark: SparkSession, data_dir: str, interval: int = ledgers.SAMPLING_INTERVAL, period: Period = MONTH
 ) -> DataFrame:
     """The monetary-unit sample of the period's postings."""
     return ledgers.monetary_unit_sample(Ledger.read(spark, data_dir), period, interval)

@@ -1,6 +1,6 @@
 """Reports on the turnover mart."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.money import TOTAL, ratio
@@ -9,22 +9,32 @@ from daybook.scratch import checkpointed
 from daybook.sources.schemas import MART_KEY
 
 
+def first_of_each_day(rows: DataFrame, order: list[Column], places: int) -> DataFrame:
+    """Each day's first rows with their ``place``. A task sends only its own first rows to the shuffle."""
+    place = F.row_number().over(Window.partitionBy("on_date").orderBy(*order))
+    return rows.withColumn("place", place).where(F.col("place") <= places)
+
+
 def daily_leaders(turnover: DataFrame, places: int = 20) -> DataFrame:
     """The accounts with the largest rouble turnover on each day, with their share and previous place.
 
-    No day passes through one task. Each task keeps only its own best rows of a day, and a
-    leader's previous place is found by counting the rows that were ahead of it then.
+    No day is ranked in full: a leader's previous place is the number of rows that were not behind it then.
     """
-    gross = checkpointed(turnover.select(*MART_KEY, gross_rub().alias("gross_rub")))
-    ranking = Window.partitionBy("on_date").orderBy(F.desc("gross_rub"), "account_rk")
-    leaders = gross.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= places)
+    # Whole roubles and the rest order rows as the wide decimal does, at a fraction of the cost per comparison.
+    amount = F.col("gross_rub")
+    parts = {"roubles": F.floor(amount).cast("long"), "rest": (amount - F.floor(amount)).cast("decimal(8,8)")}
+    gross = checkpointed(turnover.select(*MART_KEY, gross_rub().alias("gross_rub")).withColumns(parts))
+    leaders = checkpointed(first_of_each_day(gross, [F.desc("roubles"), F.desc("rest"), F.asc("account_rk")], places))
 
     # Both broadcasts hold at most ``places`` rows per day.
     eves = leaders.select(F.date_sub("on_date", 1).alias("on_date"), "account_rk")
-    marks = gross.join(F.broadcast(eves), MART_KEY).withColumnsRenamed({"account_rk": "leader", "gross_rub": "mark"})
+    marks = gross.join(F.broadcast(eves), MART_KEY).selectExpr(
+        "on_date", "account_rk AS leader", "roubles AS leader_roubles", "rest AS leader_rest"
+    )
+    ahead_within_the_rouble = "rest > leader_rest OR (rest = leader_rest AND account_rk <= leader)"
     previous = (
         gross.join(F.broadcast(marks), "on_date")
-        .where("gross_rub > mark OR (gross_rub = mark AND account_rk <= leader)")
+        .where(f"roubles > leader_roubles OR (roubles = leader_roubles AND ({ahead_within_the_rouble}))")
         .groupBy(F.date_add("on_date", 1).alias("on_date"), F.col("leader").alias("account_rk"))
         .agg(F.count("*").alias("previous_place"))
     )

@@ -8,8 +8,9 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.sources.folders import file_system, write_table
@@ -39,6 +40,14 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def counted(
+    keep: Callable[[DataFrame], DataFrame], rows: DataFrame, condition: str = "true"
+) -> tuple[DataFrame, int]:
+    """Keep ``rows`` with ``checkpointed`` or ``Scratch.table``, counting those that meet ``condition`` on the way."""
+    seen = Observation()
+    return keep(rows.observe(seen, F.count_if(F.expr(condition)).alias("rows"))), seen.get["rows"]
+
+
 class Scratch:
     """A folder of working tables that lasts for one ``with`` block.
 
@@ -54,12 +63,6 @@ class Scratch:
         """Write ``rows`` and return them as read back."""
         return write_table(rows, f"{self._folder}/{uuid.uuid4().hex}")
 
-    def counted_table(self, rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
-        """Like ``table``, also counting the rows, or those that meet ``condition``, as they are written."""
-        written = Observation()
-        count = F.count("*") if condition is None else F.count_if(condition)
-        return self.table(rows.observe(written, count.alias("rows"))), written.get["rows"]
-
     def __enter__(self) -> Scratch:
         return self
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from daybook.functions.dates import duration, time_slot
+from daybook.functions.frames import before
 from daybook.functions.money import TOTAL, total
 from daybook.sources.day_table import DayTable
 from daybook.sources.journal import Journal
@@ -67,7 +68,7 @@ class DebitBursts:
             total("debet_amount").alias("debet_amount"),
         )
         in_order = Window.partitionBy("account_rk").orderBy("first_loaded_at")
-        busy_until = F.max("last_loaded_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        busy_until = F.max("last_loaded_at").over(before(in_order))
         return (
             pieces.drop("slot")
             .unionByName(sessions.drop("last_day"))

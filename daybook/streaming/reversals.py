@@ -22,9 +22,9 @@ ALERTS = schema_of(**_KEY, original_loaded_at=TIME, reversal_loaded_at=TIME, arr
 
 
 class ReversalAlerts:
-    """One alert for each original and each exact reversal that arrives up to ``within`` after it, stored under ``root``.
+    """One alert for each original and each exact reversal that arrives up to ``within`` after it.
 
-    A pair is raised by the batch that delivers the second of its two rows, whichever that is.
+    An alert is stored under ``root`` by the batch that delivers the second of its two rows, whichever that is.
     """
 
     def __init__(self, spark: SparkSession, root: str, within: timedelta = timedelta(hours=72)) -> None:

@@ -192,8 +192,9 @@ def test_quarantine_lists_a_key_until_its_day_is_reloaded_without_the_fault(spar
     ids=["two quotes", "repeated row", "null date", "null account", "oversized"],
 )
 def test_a_faulty_seed_writes_nothing(spark, warehouse, opening, rates):
+    ledger = golden.ledger(spark, rates=rates)
     with pytest.raises(LoadError, match="seed load"):
-        loads.seed_balances(warehouse, golden.opening(spark, opening), golden.ledger(spark, rates=rates).rates, SEED_DATE)
+        loads.seed_balances(warehouse, golden.opening(spark, opening), ledger.rates, SEED_DATE)
     assert not warehouse.balance.days()
 
 

@@ -75,7 +75,8 @@ def test_sides_are_learned_from_the_training_accounts_alone(spark, medium_bank):
     assert held_out_auc(result, "is_asset", "asset_probability") >= 0.70
 
     opposite = F.translate("char_type", ASSET_CODE + LIABILITY_CODE, LIABILITY_CODE + ASSET_CODE)
-    swapped = accounts.withColumn("char_type", F.when(F.expr("account_rk % 5 = 0"), opposite).otherwise(F.col("char_type")))
+    held_out = F.col("account_rk") % 5 == 0
+    swapped = accounts.withColumn("char_type", F.when(held_out, opposite).otherwise(F.col("char_type")))
     assert_rows(classify_sides(postings, swapped, MONTH.last).drop("is_asset"), result.drop("is_asset"))
 
 

@@ -7,10 +7,11 @@ import pytest
 from daybook import Ledger, Period
 from daybook.catalog import QUERIES
 from daybook.defaults import MONTH
-from daybook.operators.turnover import turnover_mart
+from daybook.operators.turnover import gross_rub, turnover_mart
 from daybook.operators.valuation import valued_legs
 from daybook.plans.landing import land_postings
 from daybook.plans.marts import Marts
+from daybook.reports.turnover import first_of_each_day
 from daybook.specs import spec_sql
 from tests.results import assert_matches_sql, physical_plan
 from tests.tables import jan
@@ -61,7 +62,8 @@ def test_daily_balances_are_never_shuffled_and_nothing_is_broadcast_by_force(spa
 
 
 def test_each_task_keeps_only_its_own_leaders(spark, small_bank):
-    assert re.search("WindowGroupLimit.*Partial", physical_plan(QUERIES["top_accounts_daily"](spark, small_bank)))
+    leaders = first_of_each_day(turnover_mart(Ledger.read(spark, small_bank), MONTH), [gross_rub().desc()], 20)
+    assert re.search("WindowGroupLimit.*Partial", physical_plan(leaders))
 
 
 def test_a_hot_account_is_split_when_the_account_history_is_too_large_to_broadcast(spark, configure, unruly_bank):

@@ -53,7 +53,7 @@ def test_a_busy_accounts_ledger_is_the_same_when_cut_into_slices(spark, configur
 
 def test_the_hits_of_an_audit_sample_add_up_to_the_total_value(spark, configure, broken_bank):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    interval = Decimal("777777.77")
+    interval = 777_777
     sample = ledgers.monetary_unit_sample(Ledger.read(spark, broken_bank), MONTH, interval).collect()
     population = "SELECT debet_rub FROM $valued_postings WHERE debet_rub > 0 AND oper_date IN $month_days"
     values = [value for (value,) in sql_rows(broken_bank, population)]
@@ -104,7 +104,9 @@ def test_quantiles_are_amounts_that_lie_near_their_rank(spark, request, bank):
             assert first <= last and first - slack <= share * count <= last + slack
 
 
-def test_quantiles_keep_digits_that_a_double_would_lose(spark):
-    amount = Decimal("123456789012.12345678")
-    postings = table(spark, POSTING_BODY, [(jan(1), 1, 2, 1, amount)])
-    assert_rows(estimates.debit_quantiles(postings, table(spark, ACCOUNTS, [])), [(None, 1, *[amount] * 5)])
+@pytest.mark.parametrize("step", ["1", "0.00000001"], ids=["distinct doubles", "one double"])
+def test_quantiles_keep_digits_that_a_double_would_lose(spark, step):
+    amounts = [Decimal("123456789012.12345678") + number * Decimal(step) for number in range(5)]
+    postings = table(spark, POSTING_BODY, [(jan(1), 1, 2, 1, amount) for amount in amounts])
+    expected = (None, 5, *(amounts[place] for place in (0, 2, 4, 4, 4)))
+    assert_rows(estimates.debit_quantiles(postings, table(spark, ACCOUNTS, [])), [expected])

@@ -1,5 +1,7 @@
 """Every query that SQL can state exactly returns what its statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from daybook.catalog import QUERIES
@@ -38,29 +40,37 @@ OPEN_ENDED = {
 }
 STATED = sorted(set(QUERIES) - OPEN_ENDED)
 
+CASES = [
+    *(("small_bank", name) for name in STATED),
+    *(("unruly_bank" if name in STRICT else "broken_bank", name) for name in STATED),
+    *(("empty_bank", name) for name in sorted(QUERIES)),
+]
 
-def test_only_open_ended_queries_lack_a_statement():
-    assert set(QUERIES) - spec_names() == OPEN_ENDED
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected cases, running side by side: on tables this small one query keeps only one core busy."""
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_a_realistic_bank(spark, small_bank, name):
-    assert_matches_sql(QUERIES[name](spark, small_bank), small_bank, spec_sql(name))
+    def compare(data_dir, name):
+        result = QUERIES[name](spark, data_dir)
+        if name in OPEN_ENDED:
+            assert result.isEmpty()
+        else:
+            assert_matches_sql(result, data_dir, spec_sql(name))
 
+    selected = [item.callspec.params["case"] for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {(bank, name): pool.submit(compare, request.getfixturevalue(bank), name) for bank, name in selected}
+    pool.shutdown(cancel_futures=True)
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_rows(spark, unruly_bank, broken_bank, name):
-    data_dir = unruly_bank if name in STRICT else broken_bank
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, spec_sql(name))
+
+def test_only_open_ended_queries_lack_a_statement():
+    assert set(QUERIES) - spec_names() == OPEN_ENDED
 
 
-@pytest.mark.parametrize("name", sorted(QUERIES))
-def test_on_empty_sources(spark, empty_bank, name):
-    result = QUERIES[name](spark, empty_bank)
-    if name in OPEN_ENDED:
-        assert result.isEmpty()
-    else:
-        assert_matches_sql(result, empty_bank, spec_sql(name))
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_query_matches_its_statement(comparisons, case):
+    comparisons[case].result()
 
 
 @pytest.mark.parametrize("name", sorted(STRICT))

@@ -1,5 +1,6 @@
 """Streams give the same tables however rows are batched, and wherever a run stops."""
 
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 import pytest
@@ -68,7 +69,7 @@ def test_a_job_resumes_without_losing_or_doubling_rows(spark, broken_bank, tmp_p
 
 def test_the_turnover_stream_resumes_and_quarantines_repeated_keys(spark, broken_bank, warehouse, deliver_with_a_stop):
     static = Ledger.read(spark, broken_bank)
-    deliver_with_a_stop("postings", lambda feed: maintain_turnover(warehouse, Ledger(feed, static.accounts, static.rates)))
+    deliver_with_a_stop("postings", lambda feed: maintain_turnover(warehouse, replace(static, postings=feed)))
     assert_matches_sql(warehouse.turnover.read(), broken_bank, spec_sql("stream_turnover_mart"))
     assert_matches_sql(
         warehouse.quarantined().select("on_date", "account_rk", "credit_amount", "debet_amount"),
@@ -83,7 +84,7 @@ def test_the_balance_stream_resumes_without_seeding_again(spark, broken_bank, wa
 
     def start_job(feed):
         reopened = Warehouse(spark, warehouse.root)
-        return maintain_balances(reopened, Ledger(feed, static.accounts, static.rates), opening, MONTH)
+        return maintain_balances(reopened, replace(static, postings=feed), opening, MONTH)
 
     deliver_with_a_stop("postings", start_job)
     assert_matches_sql(warehouse.balance.read(), broken_bank, spec_sql("all_balances"))
@@ -110,6 +111,6 @@ def test_a_replay_delivers_every_row_once_in_several_batches(spark, broken_bank,
     postings.repartition(files).write.parquet(str(tmp_path / "postings.parquet"))
     batches = []
     replay = replay_source(spark, str(tmp_path), "postings")
-    start(replay, lambda batch, _: batches.append(rows_of(batch)), str(tmp_path / "checkpoint"), None).awaitTermination()
+    start(replay, lambda batch, _: batches.append(rows_of(batch)), str(tmp_path / "offsets"), None).awaitTermination()
     assert len(batches) == 3
     assert_rows([row for batch in batches for row in batch], postings)
