@@ -19,15 +19,16 @@ from daybook.plans.staging import LoadError
 from daybook.reports import balances, positions, turnover
 from daybook.session import build_session
 from daybook.sources.files import FORMATS, read_files, read_lines
+from daybook.sources.folders import exists
 from daybook.sources.ledger import Ledger
 from daybook.sources.schemas import SOURCES, SchemaError, conform
-from daybook.sources.warehouse import Warehouse
+from daybook.sources.warehouse import BALANCE_TABLE, Warehouse
 from daybook.streaming.feeds import read_feed
 from daybook.streaming.marts import maintain_balances
 
 
 class UsageError(ValueError):
-    """The options do not say where a source is."""
+    """The options do not lead to a source or to a warehouse."""
 
 
 @dataclass
@@ -41,13 +42,19 @@ class Run:
     def warehouse(self) -> Warehouse:
         return Warehouse(self.spark, self.options.warehouse)
 
+    @cached_property
+    def existing_warehouse(self) -> Warehouse:
+        if not exists(self.spark, f"{self.options.warehouse}/{BALANCE_TABLE}"):
+            raise UsageError(f"there is no warehouse in {self.options.warehouse}")
+        return self.warehouse
+
     @cached_property
     def ledger(self) -> Ledger:
         return Ledger.of(*map(self._table, ("postings", "accounts", "rates")))
 
     @cached_property
     def marts(self) -> Marts:
-        return Marts.stored(self.warehouse, self.source("accounts"), self.period)
+        return Marts.stored(self.existing_warehouse, self.source("accounts"), self.period)
 
     @property
     def period(self) -> Period:
@@ -62,7 +69,10 @@ class Run:
             return self.spark.table(tables[name])
         if self.options.sources is None:
             raise UsageError(f"give --sources or --table {name}=TABLE")
-        return read_files(self.spark, f"{self.options.sources}/{name}.{self.options.format}", self.options.format)
+        path = f"{self.options.sources}/{name}.{self.options.format}"
+        if not exists(self.spark, path):
+            raise UsageError(f"{path} does not exist")
+        return read_files(self.spark, path, self.options.format)
 
 
 STORED_REPORTS: dict[str, Callable[[Run], DataFrame]] = {
@@ -119,12 +129,12 @@ def _refresh(run: Run) -> None:
 
 def _restate(run: Run) -> DataFrame:
     """Restate a range for the postings that arrived after its close, and list the changed balances."""
-    return restatements.restate_late_postings(run.warehouse, run.ledger, run.options.closed_at, run.period)
+    return restatements.restate_late_postings(run.existing_warehouse, run.ledger, run.options.closed_at, run.period)
 
 
 def _withdraw(run: Run) -> None:
     """Remove a day or a range from both marts."""
-    loads.withdraw_days(run.warehouse, run.period)
+    loads.withdraw_days(run.existing_warehouse, run.period)
 
 
 def _follow(run: Run) -> None:
@@ -140,22 +150,22 @@ def _ingest(run: Run) -> None:
 
 def _listing(run: Run) -> DataFrame:
     """List the whole balance mart in order of day and account."""
-    return balances.numbered_listing(run.warehouse.balance.read())
+    return balances.numbered_listing(run.existing_warehouse.balance.read())
 
 
 def _statement(run: Run) -> DataFrame:
     """List one account's balances by day."""
-    return balances.statement(run.warehouse.balance.read(), run.options.account)
+    return balances.statement(run.existing_warehouse.balance.read(), run.options.account)
 
 
 def _log(run: Run) -> DataFrame:
     """List the load log, latest first."""
-    return run.warehouse.log.read().orderBy("id", ascending=False)
+    return run.existing_warehouse.log.read().orderBy("id", ascending=False)
 
 
 def _quarantined(run: Run) -> DataFrame:
     """List the keys that loads have set aside."""
-    return run.warehouse.quarantined()
+    return run.existing_warehouse.quarantined()
 
 
 def _report(run: Run) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from daybook.graph.components import regroup, relabel
 from daybook.graph.links import Adjacency, both_ways, payments
 from daybook.operators.skew import lookup
-from daybook.scratch import Scratch, checkpointed, counted
+from daybook.scratch import Scratch, checkpointed
 
 
 def communities(postings: DataFrame, levels: int = 3, sweeps: int = 3, resolution: float = 1.0) -> DataFrame:
@@ -50,8 +50,8 @@ def _move_nodes(graph: Adjacency, chance: float, sweeps: int, scratch: Scratch)
     """Start with every node alone and let nodes move to the neighbouring ``group`` that suits them best."""
     nodes = graph.links.where("source = target").selectExpr("source AS node", "degree", "source AS group").distinct()
     for _ in range(sweeps):
-        nodes, moved = counted(scratch.table, _admit(checkpointed(_wishes(graph, nodes, chance)), chance), "moved")
-        if not moved:
+        nodes = scratch.table(_admit(checkpointed(_wishes(graph, nodes, chance)), chance))
+        if nodes.where("moved").isEmpty():
             break
     return nodes.select("node", "group")
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from daybook.graph.links import both_ways, payments
 from daybook.operators.legs import posted_accounts
 from daybook.operators.skew import lookup
-from daybook.scratch import Scratch, checkpointed, counted
+from daybook.scratch import Scratch, checkpointed
 
 
 def components(postings: DataFrame) -> DataFrame:
@@ -21,10 +21,10 @@ def components(postings: DataFrame) -> DataFrame:
     accounts = posted_accounts(postings).dropna().distinct()
     with Scratch(postings.sparkSession) as scratch:
         levels = [accounts.select(F.col("account_rk").alias("node"), F.col("account_rk").alias("group"))]
-        links, remaining = counted(scratch.table, _undirected(payments(postings)))
-        while remaining:
+        links = scratch.table(_undirected(payments(postings)))
+        while not links.isEmpty():
             levels.append(checkpointed(_choose_groups(links, level=len(levels))))
-            links, remaining = counted(scratch.table, _undirected(relabel(links, levels[-1])))
+            links = scratch.table(_undirected(relabel(links, levels[-1])))
         # From the smallest level down, so that the table of all accounts is joined only once.
         members = checkpointed(reduce(lambda upper, lower: regroup(lower, upper), reversed(levels)))
     groups = members.groupBy("group").agg(F.min("node").alias("component_rk"), F.count("*").alias("component_size"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.operators.skew import LEAST_BUSY_ROWS, busy_keys
-from daybook.scratch import Scratch, counted
+from daybook.scratch import Scratch
 from daybook.session import shuffle_partitions
 
 _LEAST_LINKS_PER_TASK = 25_000
@@ -34,7 +34,8 @@ class Adjacency:
     """
 
     def __init__(self, links: DataFrame, scratch: Scratch, least_hub_links: int = LEAST_BUSY_ROWS) -> None:
-        self.links, self.size = counted(scratch.table, links)
+        self.links = scratch.table(links)
+        self.size = self.links.count()
         tasks = shuffle_partitions(links.sparkSession)
         hub = busy_keys(self.links, "source", least_hub_links) if self.size >= least_hub_links else None
         self._salts = None if hub is None else F.when(hub, tasks).otherwise(1)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from daybook.graph.links import Adjacency, both_ways, payments
 from daybook.period import Period
-from daybook.scratch import Scratch, checkpointed, counted
+from daybook.scratch import Scratch, checkpointed
 
 
 def trace_unknown_funds(postings: DataFrame, accounts: DataFrame, period: Period) -> DataFrame:
@@ -20,11 +20,10 @@ def trace_unknown_funds(postings: DataFrame, accounts: DataFrame, period: Period
         linked = both_ways(graph.links).select(F.col("source").alias("account_rk")).distinct()
         unknown = linked.join(accounts.select("account_rk").distinct(), "account_rk", "left_anti")
         start = {"first_reached": F.lit(period.first), "min_hops": F.lit(0), "improved": F.lit(True)}
-        reached, improved = counted(checkpointed, unknown.withColumns(start))
-        hops = 0
-        while improved:
+        reached, hops = checkpointed(unknown.withColumns(start)), 0
+        while not reached.where("improved").isEmpty():
             hops += 1
-            reached, improved = counted(checkpointed, _one_more_transfer(graph, reached, hops), "improved")
+            reached = checkpointed(_one_more_transfer(graph, reached, hops))
     return reached.where("min_hops > 0").drop("improved")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from daybook.session import shuffle_partitions
 
-LEAST_BUSY_ROWS = 10_000
+LEAST_BUSY_ROWS = 100_000
 
 _REPEATS_PER_CHUNK = 10_000
 _BUCKETS_PER_HEAVY_KEY = 32
@@ -78,11 +78,11 @@ def heavy_buckets(rows: DataFrame, key: str, share: float, groups: Sequence[str]
 
 
 def busy_keys(rows: DataFrame, key: str, least_rows: int = LEAST_BUSY_ROWS) -> Column | None:
-    """A test that every key with more than one task's share of ``rows`` passes; None if there is no such key.
+    """A test that every key with over half a task's share of ``rows`` passes; None if there is no such key.
 
     A few other keys pass it too. Keys with fewer than ``least_rows`` rows are not worth splitting.
     """
-    share = 1 / shuffle_partitions(rows.sparkSession)
+    share = 0.5 / shuffle_partitions(rows.sparkSession)
     heavy = heavy_buckets(rows.where(F.col(key).isNotNull()), key, share).where(F.col("bucket_rows") >= least_rows)
     buckets = [row.bucket for row in heavy.collect()]
     return key_bucket(key, share).isin(buckets) if buckets else None

@@ -19,10 +19,9 @@ from daybook.period import Period, consecutive_periods
 from daybook.plans.staging import (
     CheckedLoad,
     LoadError,
-    Replacement,
     check_load,
     narrowed,
-    publish,
+    restored_on_failure,
     stage_load,
     store_quarantine,
 )
@@ -92,11 +91,9 @@ def load_range(
         turnover = _stage_turnover(scratch, ledger, days, quarantine)
         all_turnover = turnover.rows.unionByName(warehouse.turnover.read(set(period).difference(days)))
         balance = _stage_balances(scratch, warehouse, ledger.accounts, all_turnover, period, quarantine)
-        replacements = [
-            Replacement(warehouse.turnover, days, turnover.rows),
-            Replacement(warehouse.balance, period, balance.rows),
-        ]
-        publish(replacements, scratch)
+        with restored_on_failure(warehouse.turnover, days, scratch):
+            warehouse.turnover.replace(turnover.rows, days)
+            warehouse.balance.replace(balance.rows, period)
         store_quarantine(warehouse, turnover, days)
         store_quarantine(warehouse, balance, period)
         counts.update({TURNOVER_TABLE: turnover.row_counts, BALANCE_TABLE: balance.row_counts})

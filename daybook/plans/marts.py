@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +15,7 @@ from daybook.operators.runs import spread_days
 from daybook.operators.turnover import gross_rub, turnover_mart
 from daybook.operators.versions import version_spans, with_span
 from daybook.period import Period
+from daybook.scratch import checkpointed
 from daybook.sources.ledger import Ledger, read_source
 from daybook.sources.schemas import BALANCE, BALANCE_AMOUNTS, MART_KEY, TURNOVER_AMOUNTS
 from daybook.sources.warehouse import BALANCE_TABLE, TURNOVER_TABLE, Warehouse
@@ -57,6 +58,10 @@ class Marts:
         """The derived marts of the sources in ``data_dir``, seeded on the eve of ``period``."""
         return cls.derived(Ledger.read(spark, data_dir), read_source(spark, data_dir, "opening"), period.eve, period)
 
+    def settled(self) -> Marts:
+        """The same marts with the runs computed once, for a report that passes over derived balances twice."""
+        return replace(self, runs=checkpointed(self.runs))
+
     def daily_balances(self) -> DataFrame:
         """The period's balance rows, with currency and side."""
         return spread_days(self.runs)

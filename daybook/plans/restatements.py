@@ -1,6 +1,7 @@
 """Correcting stored marts after late postings or corrected rates, touching only the days affected."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -18,7 +19,7 @@ from daybook.operators.skew import lookup
 from daybook.operators.turnover import value_totals
 from daybook.period import Period
 from daybook.plans.loads import load_range
-from daybook.plans.staging import check_load, narrowed, stage_load
+from daybook.plans.staging import check_load, narrowed, restored_on_failure, stage_load
 from daybook.scratch import Scratch, checkpointed
 from daybook.sources.day_table import DayTable, days_in
 from daybook.sources.journal import Journal
@@ -100,7 +101,7 @@ def restate_rates(
     """Bring marts that were loaded under ``old_rates`` in line with the ledger's rates.
 
     Turnover is reloaded for the days on which any applied rate differs, and balances from the
-    earliest of them. If the quotes of the seed date differ, so is the seed, and all balances.
+    earliest of them. If the quotes of the seed date differ, the seed and all balances are redone.
     Returns the turnover rows whose rouble amounts changed, with their old and new values.
     """
     applied = [
@@ -108,14 +109,13 @@ def restate_rates(
         for rates in (old_rates, ledger.rates)
     ]
     days = _days_that_differ(*applied)
-    reopened = period.from_earliest(days)
-    if _days_that_differ(*(interval_rates(rates, Period.of(seed_date)) for rates in (old_rates, ledger.rates))):
-        _reconvert_seed(warehouse, opening, ledger.rates, seed_date, period)
-        reopened = period
-
     roubles = ["credit_amount_rub", "debet_amount_rub"]
     before = _snapshot(warehouse.turnover, days, roubles)
-    load_range(warehouse, ledger, reopened, turnover_days=days)
+    if _days_that_differ(*(interval_rates(rates, Period.of(seed_date)) for rates in (old_rates, ledger.rates))):
+        with _seed_reconverted(warehouse, opening, ledger.rates, seed_date, period):
+            load_range(warehouse, ledger, period, turnover_days=days)
+    else:
+        load_range(warehouse, ledger, period.from_earliest(days), turnover_days=days)
     return _differences(before, warehouse.turnover.read(days), roubles)
 
 
@@ -152,14 +152,17 @@ def _apply_merge(warehouse: Warehouse, changes: DataFrame) -> None:
         warehouse.quarantine["turnover"].upsert(rejected(remaining, "turnover"), keys, quarantine_days)
 
 
-def _reconvert_seed(
+@contextmanager
+def _seed_reconverted(
     warehouse: Warehouse, opening: DataFrame, rates: DataFrame, seed_date: date, period: Period
-) -> None:
-    """Convert the stored seed rows again, except those that the period's load has replaced."""
+) -> Iterator[None]:
+    """Convert the seed rows stored outside ``period`` again, and take that back if the ``with`` block fails."""
     with Scratch(warehouse.spark) as scratch:
         seed = stage_load(seed_candidates(opening, rates, seed_date), "seed", scratch)
-        rows = seed.rows.where(~period.holds("on_date"))
-        warehouse.balance.upsert(rows, rows.select(*MART_KEY), set(seed.row_counts).difference(period))
+        rows, days = seed.rows.where(~period.holds("on_date")), set(seed.row_counts).difference(period)
+        with restored_on_failure(warehouse.balance, days, scratch):
+            warehouse.balance.upsert(rows, rows.select(*MART_KEY), days)
+            yield
 
 
 def _days_that_differ(old: DataFrame, new: DataFrame) -> set[date]:

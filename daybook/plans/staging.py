@@ -1,10 +1,9 @@
 """Check first, publish second: no stored day changes until every new row is known to be fit."""
 
-from __future__ import annotations
-
 from collections import Counter
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,24 +33,6 @@ class CheckedLoad:
     set_aside: DataFrame | None
 
 
-@dataclass(frozen=True)
-class Replacement:
-    """New content for some days of a table."""
-
-    table: DayTable
-    days: Collection[Day]
-    rows: DataFrame
-
-    def apply(self) -> None:
-        """Replace the days."""
-        self.table.replace(self.rows, self.days)
-
-    def inverse(self, scratch: Scratch) -> Replacement:
-        """The replacement that brings back what the days hold now."""
-        stored = self.table.read(self.days)
-        return replace(self, rows=stored if self.table.days().isdisjoint(self.days) else scratch.table(stored))
-
-
 def narrowed(candidates: DataFrame) -> DataFrame:
     """Key candidates as they are staged: in the marts' amount type, with ``oversized`` where an amount did not fit."""
     amounts = amount_columns(candidates)
@@ -87,19 +68,19 @@ def stage_load(candidates: DataFrame, load_name: str, scratch: Scratch, *, quara
     return check_load(scratch.table(narrowed(candidates)), load_name, quarantine=quarantine)
 
 
-def publish(replacements: Sequence[Replacement], scratch: Scratch) -> None:
-    """Apply all the replacements or none.
+@contextmanager
+def restored_on_failure(table: DayTable, days: Collection[Day], scratch: Scratch) -> Iterator[None]:
+    """If the ``with`` block raises, give ``days`` back the rows that they hold now.
 
-    Spark commits the days of one table together. If a later table fails, the earlier ones get
-    back the days that they held, which are copied aside for the purpose.
+    Spark commits the days of one table together. This extends that to a job with a second write.
     """
-    inverses = [replacement.inverse(scratch) for replacement in replacements[:-1]]
+    former = table.read(days)
+    if not table.days().isdisjoint(days):
+        former = scratch.table(former)
     try:
-        for replacement in replacements:
-            replacement.apply()
+        yield
     except Exception:
-        for inverse in inverses:
-            inverse.apply()
+        table.replace(former, days)
         raise
 
 

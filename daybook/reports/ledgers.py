@@ -21,7 +21,7 @@ def running_totals(postings: DataFrame, least_busy_legs: int = LEAST_BUSY_ROWS)
     """Every leg with its account's debits less credits so far: ever (``running_net``) and that day (``day_net``).
 
     Legs are in order of business day and arrival; tied legs all show the total after the last.
-    An ordinary account needs one shuffle. An account with more legs than one task's share,
+    An ordinary account needs one shuffle. An account with over half a task's share of the legs,
     and at least ``least_busy_legs``, is cut into slices that many tasks work on.
     """
     dated = postings.where(F.col("oper_date").isNotNull())
@@ -53,8 +53,9 @@ def monetary_unit_sample(ledger: Ledger, period: Period, interval: int = SAMPLIN
         return multiples_up_to(running) - multiples_up_to(minus(running, length))
 
     # A sort cannot spread equal rows over tasks, so a posting's copies are laid out as one stretch.
-    stretches = valued.groupBy(*valued.columns).agg(F.count("*").alias("copies"), F.sum(value).alias("worth"))
-    laid_out = with_running_total(stretches.where(worth > 0), [], order, "worth", "running_rub")
+    copies = valued.where(value > 0).groupBy(*valued.columns)
+    stretches = copies.agg(F.count("*").alias("copies"), F.sum(value).alias("worth"))
+    laid_out = with_running_total(stretches, [], order, "worth", "running_rub")
     draws = repeat_rows(laid_out, F.least("copies", hits(worth)), index="draw")
 
     # Copies worth the interval are all drawn; of smaller ones, those in which the multiples fall.

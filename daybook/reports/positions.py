@@ -102,8 +102,8 @@ def concentration(marts: Marts) -> DataFrame:
 
 def daily_percentiles(marts: Marts) -> DataFrame:
     """The exact 10th, 50th, 90th and 99th percentile of the rouble balances per day and side."""
-    runs = checkpointed(marts.runs.select("valid_from", "valid_to", _side().alias("side"), "balance_out_rub"))
-    return exact_percentiles(spread_days(runs), ["on_date", "side"], "balance_out_rub", PERCENTS).select(
+    balances = marts.daily_balances().withColumn("side", _side())
+    return exact_percentiles(balances, ["on_date", "side"], "balance_out_rub", PERCENTS).select(
         "on_date",
         "side",
         F.col("row_count").alias("account_count"),

@@ -23,7 +23,7 @@ from daybook.sources.ledger import Ledger, read_source
 
 def balance_listing(spark: SparkSession, data_dir: str, period: Period = MONTH) -> DataFrame:
     """The whole balance mart, ordered and numbered."""
-    return balances.numbered_listing(Marts.from_folder(spark, data_dir, period).all_balances())
+    return balances.numbered_listing(Marts.from_folder(spark, data_dir, period).settled().all_balances())
 
 
 def account_statement(
@@ -81,7 +81,7 @@ def balance_concentration(spark: SparkSession, data_dir: str, period: Period = M
 
 def balance_percentiles(spark: SparkSession, data_dir: str, period: Period = MONTH) -> DataFrame:
     """The daily distribution of rouble balances on each side."""
-    return positions.daily_percentiles(Marts.from_folder(spark, data_dir, period))
+    return positions.daily_percentiles(Marts.from_folder(spark, data_dir, period).settled())
 
 
 def top_accounts_daily(spark: SparkSession, data_dir: str, period: Period = MONTH) -> DataFrame:

@@ -6,11 +6,11 @@ from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from daybook.sources.folders import entries, make_folder
+from daybook.sources.folders import any_entry, entries, exists, make_folder
 from daybook.sources.schemas import conform, no_rows
 
 Day = date | None
@@ -50,13 +50,12 @@ class DayTable:
         wanted = self.days() if days is None else self.days().intersection(days)
         if not wanted:
             return no_rows(self.spark, self.schema)
-        folders = sorted(f"{self.path}/{self.day_column}={day or _NULL_PARTITION}" for day in wanted)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*folders).select(*self.schema.names)
+        return reader.parquet(*sorted(map(self._folder, wanted))).select(*self.schema.names)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to whatever their days hold."""
-        self._writer(self._by_day(rows)).mode("append").parquet(self.path)
+        self._writer(rows).mode("append").parquet(self.path)
 
     def replace(self, rows: DataFrame, days: Iterable[Day] = ()) -> None:
         """Make ``rows`` the content of their days, and empty those of ``days`` that have none.
@@ -64,14 +63,10 @@ class DayTable:
         Spark stages the new files and swaps them in only after the whole query has succeeded,
         so a failing query leaves the table as it was, and ``rows`` may read this table.
         """
-        rows = self._by_day(rows)
-        maybe_emptied = self.days().intersection(days)
-        written = Observation()
-        if maybe_emptied:
-            rows = rows.observe(written, F.collect_set(F.struct(self.day_column)).alias("days"))
+        witnesses = {day: any_entry(self.spark, self._folder(day)) for day in self.days().intersection(days)}
         self._overwrite(self._writer(rows))
-        if maybe_emptied:
-            self.delete(maybe_emptied - {row[0] for row in written.get["days"]})
+        # Spark touches only the days that it has rows for. One that still has an old file got none.
+        self.delete([day for day, file in witnesses.items() if file is None or exists(self.spark, file)])
 
     def upsert(self, rows: DataFrame, keys: DataFrame, days: Collection[Day]) -> None:
         """Drop the stored rows that match ``keys`` and add ``rows``. Only ``days`` are rewritten."""
@@ -80,7 +75,7 @@ class DayTable:
 
     def put_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Add rows under their ``batch_id``. Writing the same batch again does not double them."""
-        self._overwrite(self._writer(self._by_day(rows.withColumn("batch_id", F.lit(batch_id))), "batch_id"))
+        self._overwrite(self._writer(rows.withColumn("batch_id", F.lit(batch_id)), "batch_id"))
 
     def delete(self, days: Iterable[Day]) -> None:
         """Remove the rows of ``days`` from storage and keep all others."""
@@ -92,13 +87,14 @@ class DayTable:
                 table=self.spark.read.schema(self.schema).parquet(self.path),
             )
 
-    def _by_day(self, rows: DataFrame) -> DataFrame:
-        # Rebalancing gives a quiet day one file and splits a busy day over many tasks.
-        return conform(rows, self.schema).hint("rebalance", self.day_column)
+    def _folder(self, day: Day) -> str:
+        return f"{self.path}/{self.day_column}={day or _NULL_PARTITION}"
 
     def _writer(self, rows: DataFrame, *subpartitions: str) -> DataFrameWriter:
+        # Rebalancing gives a quiet day one file and splits a busy day over many tasks.
+        by_day = conform(rows, self.schema).hint("rebalance", self.day_column)
         partitions = [self.day_column, *subpartitions]
-        return rows.sortWithinPartitions(*partitions, *self.sorted_by).write.partitionBy(*partitions)
+        return by_day.sortWithinPartitions(*partitions, *self.sorted_by).write.partitionBy(*partitions)
 
     def _overwrite(self, writer: DataFrameWriter) -> None:
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)

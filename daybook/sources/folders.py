@@ -24,6 +24,18 @@ def entries(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(location)]
 
 
+def any_entry(spark: SparkSession, folder: str) -> str | None:
+    """The path of one thing inside a folder; None if it is empty."""
+    system, location = file_system(spark, folder)
+    return next((f"{folder}/{status.getPath().getName()}" for status in system.listStatus(location)), None)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    system, location = file_system(spark, path)
+    return system.exists(location)
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table and return it as read back. Fails if ``path`` exists."""
     rows.write.parquet(path)

@@ -57,7 +57,8 @@ class LoadLog:
 
     def last_id(self) -> int:
         """The highest id so far, 0 for an empty log."""
-        return self._events().agg(F.max("id")).first()[0] or 0
+        highest = self._events().select("id").orderBy(F.desc("id")).first()
+        return 0 if highest is None else highest.id
 
     def unfinished_days(self, table_name: str, period: Period) -> list[date]:
         """The days of ``period`` that were never loaded into the table, or whose latest load did not complete."""

@@ -91,3 +91,11 @@ def test_a_failed_load_ends_with_status_one_and_its_message(broken_bank, warehou
     run("load", *options, "--quarantine")
     run("quarantined", "--warehouse", warehouse.root)
     assert "repeated_key" in capsys.readouterr().out
+
+
+def test_mistyped_paths_are_reported_and_reading_creates_no_warehouse(warehouse, tmp_path, capsys):
+    typo = tmp_path / "typo"
+    assert main(["listing", "--warehouse", str(typo)]) == 1
+    assert "no warehouse" in capsys.readouterr().err and not typo.exists()
+    assert main(["load", "--sources", str(typo), "--warehouse", warehouse.root, *DAYS]) == 1
+    assert "postings.parquet does not exist" in capsys.readouterr().err

@@ -110,6 +110,15 @@ def test_restating_rates_gives_the_marts_of_a_fresh_load_seed_included(spark, wa
     assert warehouse.log.last_id() == last_id
 
 
+def test_a_rate_restatement_that_fails_leaves_the_seed_as_it_was(spark, warehouse):
+    ledger, opening = golden.ledger(spark), golden.opening(spark)
+    load_month(warehouse, ledger, opening, SEED_DATE, PERIOD)
+    faulty = golden.ledger(spark, accounts=ACCOUNTS * 2, rates=[(10, 51, SEED_DATE, jan(1))])
+    with pytest.raises(LoadError):
+        restate_rates(warehouse, faulty, ledger.rates, opening, SEED_DATE, PERIOD)
+    assert_rows(warehouse.balance.read(), golden.BALANCE)
+
+
 def test_refresh_reloads_from_the_first_day_that_a_load_has_not_seen(spark, warehouse):
     def ledger_of(postings):
         return replace(golden.ledger(spark), postings=table(spark, schemas.POSTINGS, postings))
