@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions.money import or_par, or_zero, ratio, total
 from daybook.operators.rates import daily_rates, interval_rates
-from daybook.operators.skew import lookup
+from daybook.operators.skew import broadcast_if_small, lookup
 from daybook.operators.turnover import gross_rub
 from daybook.operators.versions import version_spans, with_span
 from daybook.period import Period
@@ -46,7 +46,7 @@ def fallback_exposure(turnover: DataFrame, accounts: DataFrame, rates: DataFrame
         .otherwise("current")
     )
     return (
-        lookup(versioned, daily_rates(rates, period), _CURRENCY_DAY)
+        lookup(versioned, broadcast_if_small(daily_rates(rates, period), rates, len(period)), _CURRENCY_DAY)
         .groupBy("currency_rk", reason.alias("reason"))
         .agg(
             F.count("*").alias("turnover_rows"),

@@ -12,8 +12,8 @@ from daybook.operators.balance import seed_candidates
 from daybook.operators.keys import has_good_key
 from daybook.operators.legs import dated_legs, has_movement, side_totals
 from daybook.operators.runs import spread_days
-from daybook.operators.skew import lookup
-from daybook.operators.versions import version_spans, with_span
+from daybook.operators.skew import broadcast_if_small, lookup
+from daybook.operators.versions import SPANS_PER_VERSION, version_spans, with_span
 from daybook.period import Period
 from daybook.sources.ledger import Ledger
 from daybook.sources.schemas import MART_KEY
@@ -29,7 +29,8 @@ def key_violations(ledger: Ledger, opening: DataFrame, seed_date: date, period:
 
     # Only the legs that fall into an overlap need to be added up.
     legs = dated_legs(ledger.postings.where(period.holds("oper_date")))
-    overlapping = with_span(legs, faulty_spans(open_ended=True), "on_date", how="inner")
+    overlaps = broadcast_if_small(faulty_spans(open_ended=True), ledger.accounts, SPANS_PER_VERSION)
+    overlapping = with_span(legs, overlaps, "on_date", how="inner")
     violations = {
         "seed": seed_candidates(opening, ledger.rates, seed_date).where(~has_good_key()),
         "turnover": overlapping.groupBy(*MART_KEY, "row_count").agg(*side_totals()).where(has_movement()),
@@ -43,7 +44,7 @@ def key_violations(ledger: Ledger, opening: DataFrame, seed_date: date, period:
 
 def quality_checks(ledger: Ledger, opening: DataFrame) -> DataFrame:
     """Per source and rule, how many rows break it. Rules that nothing breaks are listed too."""
-    known = ledger.accounts.select("account_rk").distinct()
+    known = broadcast_if_small(ledger.accounts.select("account_rk").distinct(), ledger.accounts)
     reversed_dates = {"end_before_start": F.col("data_actual_end_date") < F.col("data_actual_date")}
     posting_rules = {
         "self_posting": F.col("credit_account_rk") == F.col("debet_account_rk"),

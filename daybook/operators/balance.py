@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from daybook.functions.frames import so_far
 from daybook.functions.money import or_zero, to_rub
 from daybook.functions.sides import LIABILITY
-from daybook.operators.rates import interval_rates
+from daybook.operators.rates import with_interval_rate
 from daybook.operators.runs import account_timeline
-from daybook.operators.skew import lookup
 from daybook.operators.versions import version_spans
 from daybook.period import Period
 from daybook.sources.schemas import MART_KEY
@@ -22,9 +21,8 @@ def seed_candidates(opening: DataFrame, rates: DataFrame, seed_date: date) -> Da
     Every row is converted by the quote of its own currency whose interval holds the seed date,
     and counts once for each such quote.
     """
-    quotes = interval_rates(rates, Period.of(seed_date)).drop("on_date")
     return (
-        lookup(opening, quotes, ["currency_rk"])
+        with_interval_rate(opening, rates, seed_date)
         .groupBy(*MART_KEY)
         .agg(
             F.sum("balance_out").alias("balance_out"),

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from daybook.functions.frames import before, so_far
 from daybook.functions.money import or_zero, plus
-from daybook.operators.skew import lookup
-from daybook.scratch import Scratch, checkpointed
+from daybook.operators.skew import broadcast_if_small, lookup
+from daybook.scratch import checkpointed
 from daybook.session import shuffle_partitions
 
 _SKETCH_ACCURACY = 2_000
@@ -80,13 +80,12 @@ def exact_percentiles(rows: DataFrame, groups: Sequence[str], value: str, percen
     brackets = [(F.col("edges")[2 * i], F.col("edges")[2 * i + 1]) for i in range(len(percents))]
     edges_passed = reduce(add, ((number >= low).cast("int") + (number > high).cast("int") for low, high in brackets))
     bracketed = reduce(or_, (number.between(low, high) for low, high in brackets))
-    with Scratch(rows.sparkSession) as scratch:
-        cells = (
-            lookup(values, scratch.table(sketches), ["group"], how="inner")
-            .groupBy("group", "row_count", edges_passed.alias("zone"), F.when(bracketed, F.col("value")).alias("kept"))
-            .agg(F.count("*").alias("rows"), F.min("value").alias("lowest"), F.max("value").alias("highest"))
-        )
-        ranked = with_running_total(cells, ["group"], ["lowest"], "rows", "rows_so_far")
+    cells = (
+        lookup(values, broadcast_if_small(checkpointed(sketches)), ["group"], how="inner")
+        .groupBy("group", "row_count", edges_passed.alias("zone"), F.when(bracketed, F.col("value")).alias("kept"))
+        .agg(F.count("*").alias("rows"), F.min("value").alias("lowest"), F.max("value").alias("highest"))
+    )
+    ranked = with_running_total(cells, ["group"], ["lowest"], "rows", "rows_so_far")
 
     def percentile(n: int) -> Column:
         reached = F.col("rows_so_far").cast("long") * 100 >= F.col("row_count") * n

@@ -1,8 +1,7 @@
 """The two ways of finding an exchange rate.
 
 Turnover uses the *latest quote* that starts on or before the day and ignores its end. The seed
-uses the quotes whose *interval* holds the day. No join here forces a broadcast: Spark chooses
-one while the rates are under its size threshold, and shuffles beyond it.
+uses the quotes whose *interval* holds the day.
 """
 
 from datetime import date
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions.dates import END_OF_TIME, open_end
 from daybook.operators.runs import run_days, run_holds, spread_days
-from daybook.operators.skew import lookup
+from daybook.operators.skew import broadcast_if_small, lookup
 from daybook.period import Period
 
 _LONGEST_SPREAD_STEP = 31
@@ -64,26 +63,31 @@ def with_rate(rows: DataFrame, rates: DataFrame, day: str, period: Period | None
     Otherwise only short steps are spread over their days. The few long ones, such as each
     currency's last, are matched by range, so a mistyped year cannot blow up the calendar.
     """
-
-    def by_day(steps: DataFrame) -> DataFrame:
-        calendar = spread_days(steps).select("currency_rk", F.col("on_date").alias(day), "reduced_course")
-        return lookup(rows, calendar, ["currency_rk", day])
-
     steps = rate_steps(rates)
     if period is not None:
-        return by_day(_clipped(steps, period))
+        return _with_daily_course(rows, day, _clipped(steps, period), rates, len(period))
 
     short = run_days() <= _LONGEST_SPREAD_STEP
-    long_steps = steps.where(~short).select(
-        "currency_rk", "valid_from", "valid_to", F.col("reduced_course").alias("_lasting_course")
-    )
+    rows = _with_daily_course(rows, day, steps.where(short), rates, _LONGEST_SPREAD_STEP)
+    lasting = steps.where(~short).selectExpr("currency_rk", "valid_from", "valid_to", "reduced_course AS _lasting")
     return (
-        lookup(by_day(steps.where(short)), long_steps, ["currency_rk"], run_holds(F.col(day)))
-        .withColumn("reduced_course", F.coalesce("reduced_course", "_lasting_course"))
-        .drop("valid_from", "valid_to", "_lasting_course")
+        lookup(rows, broadcast_if_small(lasting, rates), ["currency_rk"], run_holds(F.col(day)))
+        .withColumn("reduced_course", F.coalesce("reduced_course", "_lasting"))
+        .drop("valid_from", "valid_to", "_lasting")
     )
 
 
+def with_interval_rate(rows: DataFrame, rates: DataFrame, day: date) -> DataFrame:
+    """Add ``interval_rows`` and ``interval_course`` of each row's ``currency_rk`` on one day; null without a quote."""
+    quotes = interval_rates(rates, Period.of(day)).drop("on_date")
+    return lookup(rows, broadcast_if_small(quotes, rates), ["currency_rk"])
+
+
+def _with_daily_course(rows: DataFrame, day: str, steps: DataFrame, rates: DataFrame, longest_step: int) -> DataFrame:
+    calendar = spread_days(steps).selectExpr("currency_rk", f"on_date AS {day}", "reduced_course")
+    return lookup(rows, broadcast_if_small(calendar, rates, longest_step), ["currency_rk", day])
+
+
 def _clipped(runs: DataFrame, period: Period) -> DataFrame:
     touching = runs.where((F.col("valid_from") <= period.last) & (F.col("valid_to") >= period.first))
     return touching.withColumns(

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from daybook.session import shuffle_partitions
 
-LEAST_BUSY_ROWS = 100_000
+BROADCAST_ROWS_SETTING = "spark.daybook.maxBroadcastRows"
+LEAST_BUSY_ROWS = 10_000
 
+_DEFAULT_BROADCAST_ROWS = 2_000_000
 _REPEATS_PER_CHUNK = 10_000
 _BUCKETS_PER_HEAVY_KEY = 32
 
@@ -19,10 +21,9 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to ``table`` on ``keys`` in a way that lets Spark split a hot key.
 
-    Spark broadcasts ``table`` if its size is under the session's threshold and shuffles
-    otherwise. Adaptive execution then splits an oversized partition over many tasks, but only
-    if both sides were shuffled for this very join, and a table that was just grouped by the
-    key is not. Adding the hash of the key to the join makes sure that both are.
+    Unless ``table`` is broadcast, both sides are shuffled, and adaptive execution splits an
+    oversized partition over many tasks. It does so only if both were shuffled for this very join,
+    and a table that was just grouped by the key is not. Joining on the key's hash too sees to that.
 
     Apart from the keys, the two sides must not share a column name.
     """
@@ -34,6 +35,17 @@ def lookup(
     return rows.join(table.withColumnsRenamed(aliases), match, how).drop(*aliases.values())
 
 
+def broadcast_if_small(table: DataFrame, source: DataFrame | None = None, growth: int = 1) -> DataFrame:
+    """Mark ``table`` for broadcast if a count proves it small, and else leave it to be shuffled.
+
+    To save computing it twice, count a ``source`` of which it has at most ``growth`` rows per row.
+    Spark's own choice rests on file sizes, which a database table, for one, does not have.
+    """
+    source = table if source is None else source
+    most_rows = int(source.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(_DEFAULT_BROADCAST_ROWS)))
+    return F.broadcast(table) if source.count() * growth <= most_rows else table
+
+
 def join_back(rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
     """Give ``rows`` the columns of their group, from a table that also counts each group's rows in ``size``.
 

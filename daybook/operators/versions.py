@@ -7,9 +7,12 @@ from daybook.functions.dates import version_end
 from daybook.functions.frames import so_far
 from daybook.functions.sides import side_sign
 from daybook.operators.runs import account_timeline, merge_runs, run_holds
-from daybook.operators.skew import lookup
+from daybook.operators.skew import broadcast_if_small, lookup
 from daybook.period import Period
 
+# A version starts at most two spans: one with its start and one after its end.
+SPANS_PER_VERSION = 2
+
 
 def version_spans(accounts: DataFrame, period: Period | None = None, *, open_ended: bool) -> DataFrame:
     """Cut each account's history into runs of days on which the same versions hold.
@@ -44,9 +47,9 @@ def version_spans(accounts: DataFrame, period: Period | None = None, *, open_end
 
 
 def currency_spans(accounts: DataFrame, period: Period | None = None) -> DataFrame:
-    """The runs of days on which an account has one known currency; usually one per account."""
+    """The runs of days on which an account has one known currency, ready to be joined to postings."""
     known = version_spans(accounts, period, open_ended=True).where(F.col("currency_rk").isNotNull())
-    return merge_runs(known, ["currency_rk"])
+    return broadcast_if_small(merge_runs(known, ["currency_rk"]), accounts, SPANS_PER_VERSION)
 
 
 def with_span(rows: DataFrame, spans: DataFrame, day: str, how: str = "left") -> DataFrame:

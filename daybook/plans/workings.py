@@ -15,9 +15,8 @@ from daybook.functions.dates import arrival_delay, valid_on
 from daybook.functions.money import TOTAL, or_par, or_zero, to_rub, total
 from daybook.functions.sides import side_name, signed
 from daybook.operators.legs import CREDIT, DEBET, SIDES, account_day_totals, has_movement, posted_accounts
-from daybook.operators.rates import interval_rates, latest_rates, with_rate
+from daybook.operators.rates import latest_rates, with_interval_rate, with_rate
 from daybook.operators.runs import spread_days
-from daybook.operators.skew import lookup
 from daybook.operators.turnover import turnover_mart
 from daybook.operators.versions import version_spans, with_span
 from daybook.period import Period
@@ -73,8 +72,8 @@ def latest_rate_per_currency(spark: SparkSession, data_dir: str, day: date = BUS
 
 def join_rate_interval(spark: SparkSession, data_dir: str, seed_date: date = SEED_DATE) -> DataFrame:
     """Each opening row with the number and the highest course of the quotes whose interval holds the seed date."""
-    quotes = interval_rates(read_source(spark, data_dir, "rates"), Period.of(seed_date)).drop("on_date")
-    return lookup(read_source(spark, data_dir, "opening"), quotes, ["currency_rk"]).fillna({"interval_rows": 0})
+    opening, rates = (read_source(spark, data_dir, name) for name in ("opening", "rates"))
+    return with_interval_rate(opening, rates, seed_date).fillna({"interval_rows": 0})
 
 
 # From postings to turnover

@@ -8,7 +8,7 @@ from daybook.functions.sides import ASSET, LIABILITY, side_name, signed
 from daybook.operators.ordered import exact_percentiles, with_running_total
 from daybook.operators.rates import latest_rates, with_rate
 from daybook.operators.runs import spread_days
-from daybook.operators.skew import lookup
+from daybook.operators.skew import broadcast_if_small, lookup
 from daybook.operators.versions import version_spans, with_span
 from daybook.plans.marts import Marts
 from daybook.scratch import checkpointed
@@ -75,7 +75,8 @@ def revaluation(marts: Marts, rates: DataFrame) -> DataFrame:
     """Closing balances at the closing rate, and the unrealised gain over their historical rouble value."""
     closing = marts.closing_balances().where(F.col("balance_out").isNotNull())
     revalued = to_rub(F.col("balance_out"), "reduced_course")
-    return lookup(closing, latest_rates(rates, marts.period.last), ["currency_rk"]).select(
+    courses = broadcast_if_small(latest_rates(rates, marts.period.last), rates)
+    return lookup(closing, courses, ["currency_rk"]).select(
         "account_rk",
         _side().alias("side"),
         "currency_rk",

@@ -30,16 +30,19 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
     """Changes session settings for one test."""
-    former: dict[str, str] = {}
+    former: dict[str, str | None] = {}
 
     def change(settings: dict[str, str]) -> None:
         for name, value in settings.items():
-            former.setdefault(name, spark.conf.get(name))
+            former.setdefault(name, spark.conf.get(name, None))
             spark.conf.set(name, value)
 
     yield change
     for name, value in former.items():
-        spark.conf.set(name, value)
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture

@@ -16,7 +16,7 @@ from daybook.functions.sides import ASSET_CODE, LIABILITY_CODE
 from daybook.operators.history import merge_account_updates, repair_timeline
 from daybook.operators.ordered import exact_percentiles, with_position, with_running_total
 from daybook.operators.runs import spread_days
-from daybook.operators.skew import busy_keys, repeat_rows
+from daybook.operators.skew import busy_keys, join_back, repeat_rows
 from daybook.operators.turnover import turnover_mart
 from daybook.operators.versions import version_spans
 from daybook.plans import workings
@@ -122,6 +122,14 @@ def test_a_large_repeat_is_spread_over_tasks(spark):
     assert repeated.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 400_001 / 3
 
 
+def test_joining_back_spreads_a_hot_group_and_keeps_rows_without_one(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    rows = spark.range(9000, numPartitions=8).selectExpr("id", "IF(id % 3 = 0, -1, nullif(id, 1)) AS key")
+    joined = join_back(rows, rows.groupBy("key").count(), ["key"], "count")
+    assert_rows(joined.select("id", "count"), [(n, 3000 if n % 3 == 0 else None if n == 1 else 1) for n in range(9000)])
+    assert max(size for _, size in rows_of(joined.groupBy(F.spark_partition_id()).count())) < 1000
+
+
 def test_busy_keys_finds_a_hot_key_and_few_others(spark):
     keys = spark.range(60_000).selectExpr("IF(id % 3 = 0, 7, id) AS key")
     suspects = {key for (key,) in rows_of(keys.where(busy_keys(keys, "key")).distinct())}

@@ -7,6 +7,7 @@ import pytest
 from daybook import Ledger, Period
 from daybook.catalog import QUERIES
 from daybook.defaults import MONTH
+from daybook.operators.skew import BROADCAST_ROWS_SETTING, broadcast_if_small
 from daybook.operators.turnover import gross_rub, turnover_mart
 from daybook.operators.valuation import valued_legs
 from daybook.plans.landing import land_postings
@@ -18,6 +19,7 @@ from tests.tables import jan
 
 # No table counts as small, and a partition counts as skewed at a few kilobytes.
 AS_IF_HUGE = {
+    BROADCAST_ROWS_SETTING: "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -61,6 +63,20 @@ def test_daily_balances_are_never_shuffled_and_nothing_is_broadcast_by_force(spa
     assert not re.search("Broadcast|Cartesian|SinglePartition|Python", plan)
 
 
+@pytest.mark.parametrize(("source_rows", "broadcast"), [(50, True), (51, False)])
+def test_a_table_is_broadcast_only_up_to_the_checked_size(spark, configure, source_rows, broadcast):
+    configure({**AS_IF_HUGE, BROADCAST_ROWS_SETTING: "100"})
+    source = spark.range(source_rows)
+    joined = spark.range(1000).join(broadcast_if_small(source.union(source), source, growth=2), "id")
+    assert ("Broadcast" in physical_plan(joined)) == broadcast
+
+
+def test_postings_are_valued_without_a_shuffle_while_accounts_and_rates_are_few(spark, configure, small_bank):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = physical_plan(valued_legs(Ledger.read(spark, small_bank)))
+    assert plan.index("postings.parquet") < plan.index("Exchange")
+
+
 def test_each_task_keeps_only_its_own_leaders(spark, small_bank):
     leaders = first_of_each_day(turnover_mart(Ledger.read(spark, small_bank), MONTH), [gross_rub().desc()], 20)
     assert re.search("WindowGroupLimit.*Partial", physical_plan(leaders))
