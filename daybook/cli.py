@@ -1,5 +1,6 @@
 """The command line: one command per job. A failed load ends with status 1 and its message."""
 
+import inspect
 import sys
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
@@ -11,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daybook.catalog import QUERIES
 from daybook.controls import marts as mart_controls
+from daybook.controls.sources import key_violations
 from daybook.period import Period
 from daybook.plans import loads, restatements
-from daybook.plans.landing import LineIntake
+from daybook.plans.landing import LineIntake, land_postings
 from daybook.plans.marts import Marts
 from daybook.plans.staging import LoadError
 from daybook.reports import balances, positions, turnover
@@ -28,7 +30,7 @@ from daybook.streaming.marts import maintain_balances
 
 
 class UsageError(ValueError):
-    """The options do not lead to a source or to a warehouse."""
+    """The options lead to no source or warehouse, or do not fit the query."""
 
 
 @dataclass
@@ -94,6 +96,11 @@ STORED_REPORTS: dict[str, Callable[[Run], DataFrame]] = {
 }
 
 
+def _check(run: Run) -> DataFrame:
+    """List the null and repeated keys that would fail the seed or a load of the range."""
+    return key_violations(run.ledger, run.source("opening"), run.options.seed_date, run.period)
+
+
 def _seed(run: Run) -> None:
     """Put the opening snapshot into the balance mart."""
     opening, rates = run.source("opening"), run.source("rates")
@@ -132,6 +139,16 @@ def _restate(run: Run) -> DataFrame:
     return restatements.restate_late_postings(run.existing_warehouse, run.ledger, run.options.closed_at, run.period)
 
 
+def _merge(run: Run) -> DataFrame:
+    """Add a batch of postings to both stored marts of a range, once, and list the changed turnover."""
+    options, warehouse = run.options, run.existing_warehouse
+    postings = read_files(run.spark, options.postings, options.format)
+    batch = Ledger.of(postings, run.source("accounts"), run.source("rates"))
+    changes = restatements.merge_postings(warehouse, batch, options.batch, run.period, quarantine=options.quarantine)
+    restatements.carry_forward(warehouse, batch.accounts, changes, run.period)
+    return changes
+
+
 def _withdraw(run: Run) -> None:
     """Remove a day or a range from both marts."""
     loads.withdraw_days(run.existing_warehouse, run.period)
@@ -148,6 +165,16 @@ def _ingest(run: Run) -> None:
     LineIntake(run.spark, run.options.into).take_in(read_lines(run.spark, run.options.files))
 
 
+def _land(run: Run) -> None:
+    """Store the postings by business day, so that a daily load reads only its own day."""
+    land_postings(run.source("postings"), run.options.into)
+
+
+def _register(run: Run) -> None:
+    """Make the marts tables of a catalog database, or bring those up to date."""
+    run.existing_warehouse.register(run.options.database)
+
+
 def _listing(run: Run) -> DataFrame:
     """List the whole balance mart in order of day and account."""
     return balances.numbered_listing(run.existing_warehouse.balance.read())
@@ -175,7 +202,12 @@ def _report(run: Run) -> DataFrame:
 
 def _query(run: Run) -> DataFrame:
     """Run a ready-made query straight from a folder of Parquet sources."""
-    return QUERIES[run.options.name](run.spark, run.options.sources)
+    query, options = QUERIES[run.options.name], run.options
+    given = {"period": options.first and run.period, "day": options.day, "account_rk": options.account}
+    arguments = {name: value for name, value in given.items() if value is not None}
+    if unknown := arguments.keys() - inspect.signature(query).parameters.keys():
+        raise UsageError(f"{options.name} takes no {' or '.join(sorted(unknown))}")
+    return query(run.spark, options.sources, **arguments)
 
 
 def _source_table(text: str) -> tuple[str, str]:
@@ -207,6 +239,7 @@ def _parser() -> ArgumentParser:
         return added
 
     loading = (sources, warehouse, days, lenient)
+    command("check", _check, sources, days, seed, result)
     command("month", _month, *loading, seed).add_argument("--resume", action="store_true", help="skip finished days")
     command("seed", _seed, sources, warehouse, seed, lenient)
     command("turnover", _turnover, *loading)
@@ -215,6 +248,9 @@ def _parser() -> ArgumentParser:
     command("refresh", _refresh, *loading)
     restate = command("restate", _restate, sources, warehouse, days, result)
     restate.add_argument("--closed-at", type=datetime.fromisoformat, required=True, help="time of the close")
+    merge = command("merge", _merge, *loading, result)
+    merge.add_argument("--postings", required=True, help="file or folder with the batch")
+    merge.add_argument("--batch", required=True, help="name under which the batch is applied only once")
     command("withdraw", _withdraw, warehouse, days)
     follow = command("follow", _follow, sources, warehouse, days)
     follow.add_argument("--feed", required=True, help="folder in which Parquet files of postings arrive")
@@ -222,6 +258,8 @@ def _parser() -> ArgumentParser:
     ingest = command("ingest", _ingest)
     ingest.add_argument("--files", required=True, help="a text file, a folder or a pattern")
     ingest.add_argument("--into", required=True, help="folder of the typed postings and the malformed lines")
+    command("land", _land, sources).add_argument("--into", required=True, help="folder of the landed postings")
+    command("register", _register, warehouse).add_argument("--database", required=True)
     command("listing", _listing, warehouse, result)
     command("statement", _statement, warehouse, result).add_argument("--account", type=int, required=True)
     command("log", _log, warehouse, result)
@@ -230,6 +268,9 @@ def _parser() -> ArgumentParser:
     query = command("query", _query, result)
     query.add_argument("name", choices=sorted(QUERIES), metavar="name", help="one of: %(choices)s")
     query.add_argument("--sources", required=True, help="folder of the Parquet sources")
+    for option in ("--first", "--last", "--day"):
+        query.add_argument(option, type=date.fromisoformat, help="instead of the query's default")
+    query.add_argument("--account", type=int, help="instead of the query's default")
     return parser
 
 

@@ -33,11 +33,11 @@ class Adjacency:
     on top of a written table from which a lost partition is rebuilt.
     """
 
-    def __init__(self, links: DataFrame, scratch: Scratch, least_hub_links: int = LEAST_BUSY_ROWS) -> None:
+    def __init__(self, links: DataFrame, scratch: Scratch) -> None:
         self.links = scratch.table(links)
         self.size = self.links.count()
         tasks = shuffle_partitions(links.sparkSession)
-        hub = busy_keys(self.links, "source", least_hub_links) if self.size >= least_hub_links else None
+        hub = busy_keys(self.links, "source") if self.size >= LEAST_BUSY_ROWS else None
         self._salts = None if hub is None else F.when(hub, tasks).otherwise(1)
         self._keys = ["source"] if hub is None else ["source", "_salt"]
         salted = self.links if hub is None else self.links.withColumn("_salt", F.pmod(F.hash("target"), self._salts))

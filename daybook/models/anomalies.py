@@ -1,6 +1,6 @@
 """Scoring postings by how unlike the paying account's other postings they are."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.money import TOTAL
@@ -63,16 +63,19 @@ def _habits(postings: DataFrame, bank_postings: int, scratch: Scratch) -> DataFr
     sums = {"sizes": "count(size)", "size_sum": "sum(size)", "size_squares": "sum(size * size)"}
     totals = [F.expr(total).alias(name) for name, total in {"postings": "count(*)", **sums}.items()]
     cells = scratch.table(postings.groupBy(*_CELL).agg(*totals))
-    tallies = {
-        "bank_at_hour": ["hour"],
-        "bank_to_payee": ["payee"],
-        "own_at_hour": ["payer", "hour"],
-        "own_to_payee": ["payer", "payee"],
-    }
+
+    def tally(name: str, *keys: str) -> DataFrame:
+        return cells.groupBy(*keys).agg(F.sum("postings").alias(name))
+
     payers = cells.groupBy("payer").agg(F.sum("postings").alias("own"), *(F.sum(name).alias(name) for name in sums))
-    counted = lookup(cells.drop(*sums), payers, ["payer"])
-    for name, keys in tallies.items():
-        counted = lookup(counted, cells.groupBy(*keys).agg(F.sum("postings").alias(name)), keys)
+    # The window and the broadcast each hold one row per hour of the day.
+    counted = (
+        cells.drop(*sums)
+        .withColumn("own_to_payee", F.sum("postings").over(Window.partitionBy("payer", "payee")))
+        .join(F.broadcast(tally("bank_at_hour", "hour")), "hour")
+    )
+    counted = lookup(counted, tally("own_at_hour", "payer", "hour").join(payers, "payer"), ["payer", "hour"])
+    counted = lookup(counted, tally("bank_to_payee", "payee"), ["payee"])
 
     def surprise(habit: str) -> Column:
         expected = F.col(f"own_{habit}") - 1 + _PRIOR_POSTINGS * F.col(f"bank_{habit}") / bank_postings

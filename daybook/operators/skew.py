@@ -13,7 +13,7 @@ LEAST_BUSY_ROWS = 10_000
 
 _DEFAULT_BROADCAST_ROWS = 2_000_000
 _REPEATS_PER_CHUNK = 10_000
-_BUCKETS_PER_HEAVY_KEY = 32
+_BUCKETS_PER_FREQUENT_KEY = 32
 
 
 def lookup(
@@ -72,29 +72,35 @@ def repeat_rows(rows: DataFrame, times: Column, index: str = "copy_no") -> DataF
     return spread.withColumn(index, F.explode(F.sequence("_first", last))).drop("_times", "_first")
 
 
-def key_bucket(key: str, share: float) -> Column:
-    """The hash bucket of a key when looking for keys that hold ``share`` of the rows."""
-    return F.pmod(F.xxhash64(key), math.ceil(_BUCKETS_PER_HEAVY_KEY / share))
+def frequent_keys(rows: DataFrame, key: str, share: float, groups: Sequence[str] = ()) -> DataFrame:
+    """Per group, the keys with at least ``share`` of its rows, with ``key_rows`` and ``group_rows``. Nulls are ignored.
 
-
-def heavy_buckets(rows: DataFrame, key: str, share: float, groups: Sequence[str] = ()) -> DataFrame:
-    """Per group, each ``bucket`` that holds at least ``share`` of its rows: at most 1 / ``share``.
-
-    Every key with that share lies in one of them, beside a few percent of the other keys.
-    Counting a fixed number of buckets instead of keys keeps the shuffle small however many
-    keys there are (Fang et al., "Computing Iceberg Queries Efficiently", 1998).
+    A first pass counts a fixed number of hash buckets, and a second only the few keys in buckets
+    that reach the share. So the shuffles stay small however many keys there are
+    (Fang et al., "Computing Iceberg Queries Efficiently", 1998).
     """
-    counts = rows.groupBy(*groups, key_bucket(key, share).alias("bucket")).agg(F.count("*").alias("bucket_rows"))
-    totalled = counts.withColumn("group_rows", F.sum("bucket_rows").over(Window.partitionBy(*groups)))
-    return totalled.where(F.col("bucket_rows") >= F.col("group_rows") * share)
+    bucket = F.pmod(F.xxhash64(key), math.ceil(_BUCKETS_PER_FREQUENT_KEY / share))
+    keys = rows.where(F.col(key).isNotNull()).select(*groups, key, bucket.alias("_bucket"))
+    heavy_buckets = (
+        keys.groupBy(*groups, "_bucket")
+        .count()
+        .withColumn("group_rows", F.sum("count").over(Window.partitionBy(*groups)))
+        .where(F.col("count") >= F.col("group_rows") * share)
+    )
+    # At most 1 / share buckets per group.
+    return (
+        keys.join(F.broadcast(heavy_buckets), [*groups, "_bucket"])
+        .groupBy(*groups, key)
+        .agg(F.count("*").alias("key_rows"), F.max("group_rows").alias("group_rows"))
+        .where(F.col("key_rows") >= F.col("group_rows") * share)
+    )
 
 
 def busy_keys(rows: DataFrame, key: str, least_rows: int = LEAST_BUSY_ROWS) -> Column | None:
-    """A test that every key with over half a task's share of ``rows`` passes; None if there is no such key.
+    """A test for the keys with at least half a task's share of ``rows``; None if there is no such key.
 
-    A few other keys pass it too. Keys with fewer than ``least_rows`` rows are not worth splitting.
+    Keys with fewer than ``least_rows`` rows are not worth splitting.
     """
-    share = 0.5 / shuffle_partitions(rows.sparkSession)
-    heavy = heavy_buckets(rows.where(F.col(key).isNotNull()), key, share).where(F.col("bucket_rows") >= least_rows)
-    buckets = [row.bucket for row in heavy.collect()]
-    return key_bucket(key, share).isin(buckets) if buckets else None
+    frequent = frequent_keys(rows, key, share=0.5 / shuffle_partitions(rows.sparkSession))
+    busy = [row[key] for row in frequent.where(F.col("key_rows") >= least_rows).collect()]
+    return F.col(key).isin(busy) if busy else None

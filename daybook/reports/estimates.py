@@ -6,13 +6,13 @@ from pyspark.sql.types import BinaryType
 
 from daybook.operators.legs import DEBET, SIDES, posted_accounts
 from daybook.operators.ordered import exact_percentiles
-from daybook.operators.skew import heavy_buckets, key_bucket, lookup
+from daybook.operators.skew import frequent_keys, lookup
 from daybook.operators.valuation import with_currencies
 from daybook.scratch import Scratch, checkpointed
-from daybook.sources.day_table import DayTable
+from daybook.sources.day_table import DayTable, days_in
 from daybook.sources.schemas import DAY, LONG, schema_of
 
-ACTIVITY_SKETCHES = schema_of(oper_date=DAY, posting_count=LONG, accounts=BinaryType())
+ACTIVITY_SKETCHES = schema_of(month_start=DAY, oper_date=DAY, posting_count=LONG, accounts=BinaryType())
 QUANTILE_PERCENTS = (50, 90, 99)
 _QUANTILES = [f"p{percent}" for percent in QUANTILE_PERCENTS]
 
@@ -26,16 +26,17 @@ _EXACT_AS_DOUBLE = 10**7
 
 def store_activity_sketches(postings: DataFrame, path: str) -> DayTable:
     """Store one HyperLogLog sketch of the posted accounts per business day, replacing those days."""
-    sketches = (
+    sketches = checkpointed(
         posted_accounts(postings.where(F.col("oper_date").isNotNull()), "oper_date")
         .groupBy("oper_date")
         .agg(
             F.expr("count(*) div 2").alias("posting_count"),
             F.hll_sketch_agg("account_rk", _SKETCH_BITS).alias("accounts"),
         )
+        .withColumn("month_start", F.trunc("oper_date", "month"))
     )
-    table = DayTable(postings.sparkSession, path, ACTIVITY_SKETCHES, "oper_date").create()
-    table.replace(sketches)
+    table = DayTable(postings.sparkSession, path, ACTIVITY_SKETCHES, "month_start", ["oper_date"]).create()
+    table.upsert(sketches, sketches.select("oper_date"), days_in(sketches, "month_start"))
     return table
 
 
@@ -46,7 +47,7 @@ def active_accounts(sketches: DataFrame) -> DataFrame:
         return F.hll_sketch_estimate(F.hll_union_agg("accounts").over(window))
 
     # The last six days of a month also lend their sketches to the first week of the next.
-    months = F.array_distinct(F.array(F.trunc("oper_date", "month"), F.trunc(F.date_add("oper_date", 6), "month")))
+    months = F.array_distinct(F.array("month_start", F.trunc(F.date_add("oper_date", 6), "month")))
     week = Window.partitionBy("month").orderBy(F.unix_date("oper_date")).rangeBetween(-6, 0)
     return (
         sketches.withColumn("month", F.explode(months))
@@ -93,21 +94,10 @@ def debit_quantiles(postings: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def heavy_accounts(postings: DataFrame, share: float = 0.0015) -> DataFrame:
-    """The accounts named in at least ``share`` of the postings on a side, with their counts.
-
-    A first pass over hash buckets rules out nearly all accounts; a second counts the rest.
-    """
+    """The accounts named in at least ``share`` of the postings on a side, with their counts."""
     named = postings.select(*(F.col(f"{side}_account_rk").alias(side) for side in SIDES))
-    mentions = named.unpivot([], list(SIDES), "side", "account_rk").dropna()
-    # At most 1 / share buckets per side.
-    candidates = F.broadcast(heavy_buckets(mentions, "account_rk", share, ["side"]))
-    return (
-        mentions.withColumn("bucket", key_bucket("account_rk", share))
-        .join(candidates, ["side", "bucket"])
-        .groupBy("side", "account_rk")
-        .agg(F.count("*").alias("estimated_postings"), F.max("group_rows").alias("side_postings"))
-        .where(F.col("estimated_postings") >= F.col("side_postings") * share)
-    )
+    frequent = frequent_keys(named.unpivot([], list(SIDES), "side", "account_rk"), "account_rk", share, ["side"])
+    return frequent.withColumnsRenamed({"key_rows": "estimated_postings", "group_rows": "side_postings"})
 
 
 def _traced_to_amounts(summary: DataFrame, debits: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ def running_totals(postings: DataFrame, least_busy_legs: int = LEAST_BUSY_ROWS)
     """Every leg with its account's debits less credits so far: ever (``running_net``) and that day (``day_net``).
 
     Legs are in order of business day and arrival; tied legs all show the total after the last.
-    An ordinary account needs one shuffle. An account with over half a task's share of the legs,
+    An ordinary account needs one shuffle. An account with half a task's share of the legs,
     and at least ``least_busy_legs``, is cut into slices that many tasks work on.
     """
     dated = postings.where(F.col("oper_date").isNotNull())

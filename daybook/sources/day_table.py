@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from daybook.sources.folders import any_entry, entries, exists, make_folder
+from daybook.sources.folders import absolute_path, any_entry, entries, exists, make_folder
 from daybook.sources.schemas import conform, no_rows
 
 Day = date | None
@@ -39,6 +39,15 @@ class DayTable:
         make_folder(self.spark, self.path)
         return self
 
+    def register(self, name: str) -> None:
+        """Enter the table in Spark's catalog if it is absent there, and bring the catalog's list of days up to date."""
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({self.schema.toDDL()}) USING parquet "
+            f"PARTITIONED BY ({self.day_column}) LOCATION :path",
+            {"name": name, "path": absolute_path(self.spark, self.path)},
+        )
+        self.spark.sql("REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS", {"name": name})
+
     def days(self) -> set[Day]:
         """The days that hold rows, from one folder listing."""
         prefix = f"{self.day_column}="

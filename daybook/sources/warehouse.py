@@ -26,6 +26,12 @@ class Warehouse:
         self.quarantine = {name: DayTable(spark, f"{root}/quarantine/{name}", QUARANTINE) for name in LOAD_NAMES}
         self.log = LoadLog(spark, f"{root}/load_log")
 
+    def register(self, database: str) -> None:
+        """Make both marts tables of a catalog database, for SQL. Call it again after days are added or removed."""
+        self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
+        self.turnover.register(f"{database}.{TURNOVER_TABLE}")
+        self.balance.register(f"{database}.{BALANCE_TABLE}")
+
     def quarantined(self) -> DataFrame:
         """Every key that a load has set aside, with the load, the day and the reason."""
         return reduce(DataFrame.unionByName, (table.read() for table in self.quarantine.values()))

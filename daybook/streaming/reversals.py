@@ -18,7 +18,7 @@ from daybook.streaming.feeds import start
 
 _KEY = {"credit_account_rk": LONG, "debet_account_rk": LONG, "credit_amount": AMOUNT, "debet_amount": AMOUNT}
 ARRIVALS = schema_of(**_KEY, is_reversal=FLAG, loaded_at=TIME, copies=LONG, arrival_day=DAY, batch_id=LONG)
-ALERTS = schema_of(**_KEY, original_loaded_at=TIME, reversal_loaded_at=TIME, arrival_day=DAY, batch_id=LONG)
+ALERTS = schema_of(**_KEY, original_loaded_at=TIME, reversal_loaded_at=TIME, month_start=DAY, batch_id=LONG)
 
 
 class ReversalAlerts:
@@ -31,7 +31,7 @@ class ReversalAlerts:
         self._root = root
         self._within = within
         self._arrivals = DayTable(spark, f"{root}/arrivals", ARRIVALS, "arrival_day", ["is_reversal"]).create()
-        self._alerts = DayTable(spark, f"{root}/alerts", ALERTS, "arrival_day").create()
+        self._alerts = DayTable(spark, f"{root}/alerts", ALERTS, "month_start").create()
 
     def start(self, postings: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume watching a stream of postings."""
@@ -40,7 +40,7 @@ class ReversalAlerts:
 
     def read(self) -> DataFrame:
         """The alerts so far, with the accounts and amounts of the original."""
-        return self._alerts.read().drop("arrival_day", "batch_id")
+        return self._alerts.read().drop("month_start", "batch_id")
 
     def _raise_alerts(self, batch: DataFrame, batch_id: int) -> None:
         # Exact copies are matched as one row, and multiplied out only when the alerts are written.
@@ -66,7 +66,7 @@ class ReversalAlerts:
             F.explode(F.array(slot - 1, slot)).alias("slot"),
             F.col("loaded_at").alias("reversal_loaded_at"),
             F.col("copies").alias("reversals"),
-            "arrival_day",
+            F.trunc("arrival_day", "month").alias("month_start"),
         )
         arrived = F.col("original_loaded_at")
         in_time = F.col("reversal_loaded_at").between(arrived, arrived + duration(self._within))

@@ -5,8 +5,8 @@ from daybook.cli import STORED_REPORTS, main
 from daybook.plans.landing import LineIntake
 from daybook.sources import schemas
 from tests import golden
-from tests.results import assert_rows
-from tests.tables import jan, write_file, write_sources
+from tests.results import assert_rows, rows_of
+from tests.tables import jan, table, write_file, write_sources
 
 DAYS = ["--first", "2018-01-01", "--last", "2018-01-04"]
 SEED = ["--seed-date", "2017-12-31"]
@@ -99,3 +99,37 @@ def test_mistyped_paths_are_reported_and_reading_creates_no_warehouse(warehouse,
     assert "no warehouse" in capsys.readouterr().err and not typo.exists()
     assert main(["load", "--sources", str(typo), "--warehouse", warehouse.root, *DAYS]) == 1
     assert "postings.parquet does not exist" in capsys.readouterr().err
+
+
+def test_landed_postings_are_loaded_and_a_late_batch_is_merged_once(sources, warehouse, tmp_path):
+    timely = write_sources(tmp_path / "timely", {"postings": ARRIVED[3:]})
+    run("land", "--sources", timely, "--into", tmp_path / "landed")
+    write_file(tmp_path / "late.parquet", schemas.POSTINGS, ARRIVED[:3])
+    options = ["--sources", sources, "--warehouse", warehouse.root, *DAYS]
+    run("month", *options, *SEED, "--table", f"postings=parquet.`{tmp_path / 'landed'}`")
+    for _ in range(2):
+        run("merge", *options, "--postings", tmp_path / "late.parquet", "--batch", "late")
+    assert_rows(warehouse.turnover.read(), golden.TURNOVER)
+    assert_rows(warehouse.balance.read(), golden.BALANCE)
+
+
+def test_registered_marts_answer_sql_and_follow_withdrawn_days(spark, warehouse):
+    warehouse.balance.append(table(spark, schemas.BALANCE, golden.BALANCE))
+    statement = "SELECT balance_out FROM dm.dm_account_balance_f WHERE account_rk = 6 ORDER BY on_date"
+    run("register", "--warehouse", warehouse.root, "--database", "dm")
+    assert rows_of(spark.sql(statement)) == [(120,), (140,)]
+    run("withdraw", "--warehouse", warehouse.root, "--first", "2018-01-02")
+    run("register", "--warehouse", warehouse.root, "--database", "dm")
+    assert rows_of(spark.sql(statement)) == [(140,)]
+
+
+def test_a_query_takes_other_dates_and_accounts(spark, sources, tmp_path, capsys):
+    run("query", "account_statement", "--sources", sources, *DAYS, "--account", 1, "--output", tmp_path / "result")
+    assert_rows(spark.read.parquet(str(tmp_path / "result")), golden.BALANCE[:5])
+    assert main(["query", "posting_lateness", "--sources", sources, "--day", "2018-01-01"]) == 1
+    assert "takes no day" in capsys.readouterr().err
+
+
+def test_check_lists_the_keys_that_would_fail(spark, broken_bank, capsys):
+    run("check", "--sources", broken_bank, *SEED, *DAYS)
+    assert "|seed" in capsys.readouterr().out

@@ -130,10 +130,9 @@ def test_joining_back_spreads_a_hot_group_and_keeps_rows_without_one(spark, conf
     assert max(size for _, size in rows_of(joined.groupBy(F.spark_partition_id()).count())) < 1000
 
 
-def test_busy_keys_finds_a_hot_key_and_few_others(spark):
+def test_busy_keys_finds_a_hot_key_and_no_other(spark):
     keys = spark.range(60_000).selectExpr("IF(id % 3 = 0, 7, id) AS key")
-    suspects = {key for (key,) in rows_of(keys.where(busy_keys(keys, "key")).distinct())}
-    assert 7 in suspects and len(suspects) < 400
+    assert rows_of(keys.where(busy_keys(keys, "key")).distinct()) == [(7,)]
     assert busy_keys(spark.range(60_000), "id") is None
 
 
