@@ -10,12 +10,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.dates import END_OF_TIME, open_end
-from daybook.operators.runs import run_days, run_holds, spread_days
+from daybook.operators.runs import lookup_among_many_runs, spread_days
 from daybook.operators.skew import broadcast_if_small, lookup
 from daybook.period import Period
 
-_LONGEST_SPREAD_STEP = 31
-
 
 def rate_steps(rates: DataFrame) -> DataFrame:
     """Each currency's quotes as runs that last until the next quote starts.
@@ -60,21 +58,11 @@ def with_rate(rows: DataFrame, rates: DataFrame, day: str, period: Period | None
     """As-of join: add the latest ``reduced_course`` of each row's ``currency_rk`` on the date in ``day``.
 
     If the dates are known to lie in ``period``, this is one equi-join to the daily rates.
-    Otherwise only short steps are spread over their days. The few long ones, such as each
-    currency's last, are matched by range, so a mistyped year cannot blow up the calendar.
     """
-    steps = rate_steps(rates)
-    if period is not None:
-        return _with_daily_course(rows, day, _clipped(steps, period), rates, len(period))
-
-    short = run_days() <= _LONGEST_SPREAD_STEP
-    rows = _with_daily_course(rows, day, steps.where(short), rates, _LONGEST_SPREAD_STEP)
-    lasting = steps.where(~short).selectExpr("currency_rk", "valid_from", "valid_to", "reduced_course AS _lasting")
-    return (
-        lookup(rows, broadcast_if_small(lasting, rates), ["currency_rk"], run_holds(F.col(day)))
-        .withColumn("reduced_course", F.coalesce("reduced_course", "_lasting"))
-        .drop("valid_from", "valid_to", "_lasting")
-    )
+    if period is None:
+        return lookup_among_many_runs(rows, rate_steps(rates), "currency_rk", day, "reduced_course", source=rates)
+    calendar = daily_rates(rates, period).selectExpr("currency_rk", f"on_date AS {day}", "reduced_course")
+    return lookup(rows, broadcast_if_small(calendar, rates, len(period)), ["currency_rk", day])
 
 
 def with_interval_rate(rows: DataFrame, rates: DataFrame, day: date) -> DataFrame:
@@ -83,11 +71,6 @@ def with_interval_rate(rows: DataFrame, rates: DataFrame, day: date) -> DataFram
     return lookup(rows, broadcast_if_small(quotes, rates), ["currency_rk"])
 
 
-def _with_daily_course(rows: DataFrame, day: str, steps: DataFrame, rates: DataFrame, longest_step: int) -> DataFrame:
-    calendar = spread_days(steps).selectExpr("currency_rk", f"on_date AS {day}", "reduced_course")
-    return lookup(rows, broadcast_if_small(calendar, rates, longest_step), ["currency_rk", day])
-
-
 def _clipped(runs: DataFrame, period: Period) -> DataFrame:
     touching = runs.where((F.col("valid_from") <= period.last) & (F.col("valid_to") >= period.first))
     return touching.withColumns(

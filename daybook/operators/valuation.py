@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from daybook.functions.money import TOTAL, to_rub
 from daybook.operators.legs import posting_legs
 from daybook.operators.rates import with_rate
-from daybook.operators.versions import currency_spans, with_span
+from daybook.operators.versions import currency_lookup
 from daybook.period import Period
 from daybook.sources.ledger import Ledger
 
 
 def valued_legs(ledger: Ledger) -> DataFrame:
     """Both legs of every posting, each with the currency, rate and rouble value of its day."""
-    legs = with_span(posting_legs(ledger.postings, "oper_date"), currency_spans(ledger.accounts), "oper_date")
+    legs = posting_legs(ledger.postings, "oper_date").transform(currency_lookup(ledger.accounts))
     return with_rate(legs, ledger.rates, "oper_date").select(
         "oper_date",
         "side",
@@ -27,11 +27,10 @@ def valued_legs(ledger: Ledger) -> DataFrame:
 
 def with_currencies(postings: DataFrame, accounts: DataFrame, *sides: str, period: Period | None = None) -> DataFrame:
     """Add ``<side>_currency_rk``; it is null unless exactly one account version holds the day."""
-    spans = currency_spans(accounts, period)
+    with_currency = currency_lookup(accounts, period)
     for side in sides:
-        keyed = postings.withColumn("account_rk", F.col(f"{side}_account_rk"))
-        postings = with_span(keyed, spans, "oper_date").drop("account_rk")
-        postings = postings.withColumnRenamed("currency_rk", f"{side}_currency_rk")
+        keyed = with_currency(postings.withColumn("account_rk", F.col(f"{side}_account_rk")))
+        postings = keyed.drop("account_rk").withColumnRenamed("currency_rk", f"{side}_currency_rk")
     return postings
 
 

@@ -1,18 +1,23 @@
 """Point-in-time lookups in the account history."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.dates import version_end
 from daybook.functions.frames import so_far
 from daybook.functions.sides import side_sign
-from daybook.operators.runs import account_timeline, merge_runs, run_holds
+from daybook.operators.runs import account_timeline, lookup_among_many_runs, merge_runs, run_holds
 from daybook.operators.skew import broadcast_if_small, lookup
 from daybook.period import Period
 
 # A version starts at most two spans: one with its start and one after its end.
 SPANS_PER_VERSION = 2
 
+_MOST_SPANS_TO_SCAN = 400
+
 
 def version_spans(accounts: DataFrame, period: Period | None = None, *, open_ended: bool) -> DataFrame:
     """Cut each account's history into runs of days on which the same versions hold.
@@ -46,10 +51,21 @@ def version_spans(accounts: DataFrame, period: Period | None = None, *, open_end
     )
 
 
-def currency_spans(accounts: DataFrame, period: Period | None = None) -> DataFrame:
-    """The runs of days on which an account has one known currency, ready to be joined to postings."""
+def currency_lookup(accounts: DataFrame, period: Period | None = None) -> Callable[[DataFrame], DataFrame]:
+    """A step that gives legs the ``currency_rk`` of their ``account_rk`` on their ``oper_date``.
+
+    A leg is compared with each of its account's spans of one currency, and there is usually
+    only one. If an account has very many versions, a second join keeps that work small.
+    """
     known = version_spans(accounts, period, open_ended=True).where(F.col("currency_rk").isNotNull())
-    return broadcast_if_small(merge_runs(known, ["currency_rk"]), accounts, SPANS_PER_VERSION)
+    spans = merge_runs(known, ["currency_rk"])
+    versions = accounts.dropna(subset=["account_rk"]).groupBy("account_rk").count()
+    short_period = period is not None and len(period) <= _MOST_SPANS_TO_SCAN
+    if short_period or versions.where(F.col("count") * SPANS_PER_VERSION > _MOST_SPANS_TO_SCAN).isEmpty():
+        return partial(with_span, spans=broadcast_if_small(spans, accounts, SPANS_PER_VERSION), day="oper_date")
+    return lambda legs: lookup_among_many_runs(
+        legs, spans, "account_rk", "oper_date", "currency_rk", source=accounts, growth=SPANS_PER_VERSION
+    )
 
 
 def with_span(rows: DataFrame, spans: DataFrame, day: str, how: str = "left") -> DataFrame:

@@ -1,6 +1,7 @@
 """The building blocks against brute force, on random rows."""
 
 import math
+import re
 from datetime import timedelta
 from decimal import Decimal
 from itertools import accumulate
@@ -18,10 +19,10 @@ from daybook.operators.ordered import exact_percentiles, with_position, with_run
 from daybook.operators.runs import spread_days
 from daybook.operators.skew import busy_keys, join_back, repeat_rows
 from daybook.operators.turnover import turnover_mart
-from daybook.operators.versions import version_spans
+from daybook.operators.versions import currency_lookup, version_spans
 from daybook.plans import workings
-from daybook.sources.schemas import ACCOUNTS, LONG, MART_KEY, TURNOVER, schema_of
-from tests.results import assert_rows, in_order, rows_of
+from daybook.sources.schemas import ACCOUNTS, DAY, LONG, MART_KEY, TURNOVER, schema_of
+from tests.results import assert_rows, in_order, physical_plan, rows_of
 from tests.tables import jan, table
 
 VALUES = schema_of(id=LONG, kind=LONG, value=AMOUNT)
@@ -64,6 +65,21 @@ def test_spans_describe_the_versions_that_hold_each_day(spark, tangled_history,
     assert_rows(spread_days(version_spans(table(spark, ACCOUNTS, tangled_history), period, open_ended=False)), expected)
 
 
+def test_legs_find_their_currency_in_a_history_of_thousands_of_versions(spark):
+    random, history, start = Random(9), [], jan(1)
+    for _ in range(2000):
+        end = start + timedelta(days=random.choice([0, 0, 0, 1, 30, 31]))
+        history.append((1, random.choice([None, 10, 20]), ASSET_CODE, start, end))
+        start = end + timedelta(days=random.choice([0, 1, 1, 1, 2]))
+    holding = holding_versions(history)
+    legs = [(1, day) for day in Period(jan(1), start)]
+    found = table(spark, schema_of(account_rk=LONG, oper_date=DAY), legs).transform(
+        currency_lookup(table(spark, ACCOUNTS, history))
+    )
+    assert re.search(r"Join \[account_rk#\w+, oper_date", physical_plan(found))
+    assert_rows(found, [(*leg, holding[leg][0][1] if len(holding.get(leg, [])) == 1 else None) for leg in legs])
+
+
 def test_repair_gives_each_day_its_winner_and_is_stable(spark, tangled_history):
     repaired = rows_of(repair_timeline(table(spark, ACCOUNTS, tangled_history)))
     winners = {
