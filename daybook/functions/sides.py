@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The two valid values of char_type. They are Cyrillic letters; Latin look-alikes do not count.
+# The two valid values of char_type: "А" for an asset and "П" for a liability. They are spelled by
+# name so that a Latin look-alike cannot slip in.
 ASSET_CODE = "\N{CYRILLIC CAPITAL LETTER A}"
 LIABILITY_CODE = "\N{CYRILLIC CAPITAL LETTER PE}"
 

@@ -11,9 +11,12 @@ SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # One load generates more classes than the default 100, which would be compiled anew for every day or batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Listing the days of a month or two is not worth a job of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "64",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
