@@ -11,6 +11,13 @@ DOTTED_DATE = r"\A([0-9]{2})\.([0-9]{2})\.([0-9]{4})\z"
 ACCOUNT = r"\A[0-9]{1,18}\z"
 DECIMAL = r"\A-?[0-9]{1,15}([.,][0-9]{1,8})?\z"
 BYTE_ORDER_MARK_OR_CARRIAGE_RETURN = r"\A\x{FEFF}|\r\z"
+BLANK_LINE = r"\A\x{FEFF}? *+\r?\z"
+HEADER_LINE = r"(?i)\A\x{FEFF}? *+oper_date *+(;|\r?\z)"
+
+
+def filler_kind(line: Column) -> Column:
+    """'blank' or 'header' for a line that is not meant to hold a posting, else null."""
+    return F.when(line.isNull() | line.rlike(BLANK_LINE), "blank").when(line.rlike(HEADER_LINE), "header")
 
 
 def split_fields(line: Column) -> Column:

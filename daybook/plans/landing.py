@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from daybook.functions.fields import parse_account, parse_amount, parse_date, split_fields
+from daybook.functions.fields import filler_kind, parse_account, parse_amount, parse_date, split_fields
 from daybook.functions.money import total
 from daybook.operators.legs import side_totals, sided_legs
 from daybook.operators.skew import lookup
@@ -67,12 +67,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
     typed = fields.withColumns({name: parse(F.col(f"{name}_text")) for name, (parse, _) in _FIELDS.items()})
 
-    first, count = F.col("oper_date_text"), F.size("fields")
-    status = (
-        F.when(F.col("line_text").isNull() | ((count == 1) & (first == "")), "blank")
-        .when(first.rlike(r"(?i)\Aoper_date\z"), "header")
-        .when(count != len(_FIELDS), "field_count")
-    )
+    status = filler_kind(F.col("line_text")).when(F.size("fields") != len(_FIELDS), "field_count")
     for name, (_, fault) in _FIELDS.items():
         status = status.when((F.col(f"{name}_text") != "") & F.col(name).isNull(), fault)
     values = [F.when(F.col("status") == OK, F.col(name)).alias(name) for name in _FIELDS]
@@ -104,7 +99,7 @@ class LineIntake:
 
     def receipt(self, lines: DataFrame) -> DataFrame:
         """What became of every line: the stored ones, and the blank and header lines among ``lines``."""
-        skipped = parse_lines(lines).where(F.col("status").isin(*HARMLESS)).drop("line_text")
-        stored = self.postings.read().withColumn("status", F.lit(OK))
+        skipped = lines.select(*LINE_KEY, filler_kind(F.col("line_text")).alias("status")).dropna(subset=["status"])
         malformed = self.malformed().select(*LINE_KEY, F.col("reason").alias("status"))
-        return skipped.unionByName(stored).unionByName(malformed, allowMissingColumns=True)
+        stored = self.postings.read().withColumn("status", F.lit(OK))
+        return skipped.unionByName(malformed).unionByName(stored, allowMissingColumns=True)

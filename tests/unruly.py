@@ -160,6 +160,7 @@ def _posting_lines(random: Random) -> list[tuple]:
     amounts += ["1.", ".5", "1e3", "9" * 16, "0.123456789", "1 000", "1\n", "1\r"]
     mark = "\N{ZERO WIDTH NO-BREAK SPACE}"
     lines = [None, "", "  ", "\r", "\r\r", mark, mark * 2, ";;;;", ";;;", ";" * 60_000, "oper_date", '"2018-02-08";;;;']
+    lines += [f"{mark} Oper_Date \r", f" {mark}", "\r ", "oper_date\r;", "oper_date\n", "oper_dates;;;;"]
     for _ in range(400):
         fields = [random.choice(pool) for pool in (dates, accounts, accounts, amounts, amounts)]
         lines.append(random.choice(["", "", mark]) + ";".join(fields) + random.choice(["", "", "", "\r", "\r", ";"]))
