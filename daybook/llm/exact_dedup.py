@@ -65,14 +65,19 @@ def exact_duplicates(documents: DataFrame, history: History | None = None, shard
     members = found.where("winner IS NOT NULL").withColumn("indexed", F.lit(True))
     others = found.where("winner IS NULL").drop("winner").withColumn("indexed", F.lit(False))
     resolved = members.unionByName(checkpointed(lookup(others, _winners(others), ["digest"])))
-
-    texts = documents.select("doc_id", "text")
-    _compare_bytes(resolved, texts if history is None else texts.union(history.documents.select("doc_id", "text")))
+    own_winner = F.col("serial") == F.col("winner.serial")
+    resolved = resolved.withColumn("kept", own_winner if history is None else own_winner & ~F.col("indexed"))
+
+    if history is None:
+        _compare_bytes(resolved, documents, documents)
+    else:
+        _compare_bytes(resolved.where("indexed"), documents, history.documents)
+        _compare_bytes(resolved.where("NOT indexed"), documents, documents)
     return resolved.selectExpr(
         "key.doc_id",
         "winner.key.doc_id AS keep_id",
         "winner.group_size",
-        f"serial = winner.serial AND ({history is None} OR NOT indexed) AS kept",
+        "kept",
         "lower(hex(digest)) AS text_sha256",
         "indexed",
         "key",
@@ -130,17 +135,16 @@ def _look_up(rows: DataFrame, index: DataFrame, shard_rows: int) -> DataFrame:
     return probes.groupBy("shard", "salt").cogroup(copies.groupBy("asked", "copy")).applyInArrow(_probe_shard, _FOUND)
 
 
-def _compare_bytes(resolved: DataFrame, documents: DataFrame) -> None:
-    """Follow the locators and compare the texts. Only those of repeats and their winners are paired up."""
-    pairs = checkpointed(resolved.selectExpr("key", "winner.key AS located").where("key != located").distinct())
-    involved = pairs.select(F.explode(F.array("key", "located")).alias("key"))
-    texts = (
-        documents.select(document_key(), text_or_empty().alias("text"))
-        .join(broadcast_if_small(involved.distinct(), pairs, growth=2), "key", "left_semi")
-        .dropDuplicates(["key"])
+def _compare_bytes(resolved: DataFrame, documents: DataFrame, winners: DataFrame) -> None:
+    """Follow the locators into ``winners`` and compare the texts. Only those of repeats are paired up."""
+    pairs = checkpointed(resolved.where("NOT kept").selectExpr("key", "winner.key AS located").distinct())
+    involved = pairs.select(F.explode(F.array("key", "located")).alias("key")).distinct()
+    involved = broadcast_if_small(involved, pairs, growth=2)
+    texts, originals = (
+        rows.select(document_key(), text_or_empty().alias("text")).join(involved, "key", "semi").dropDuplicates(["key"])
+        for rows in (documents, winners)
     )
-    originals = texts.selectExpr("key AS located", "text AS original")
-    paired = lookup(pairs.join(texts, "key", "left"), originals, ["located"])
+    paired = lookup(pairs.join(texts, "key", "left"), originals.toDF("located", "original"), ["located"])
     differing = paired.where(~_normalised(F.col("text")).eqNullSafe(_normalised(F.col("original"))))
     count, example = differing.agg(F.count("*"), F.min("located.doc_id")).first()
     if count:

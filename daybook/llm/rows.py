@@ -31,9 +31,9 @@ def whole_row() -> Column:
 def unpacked(rows: DataFrame, results: Mapping[str, Column]) -> DataFrame:
     """The columns inside ``row``, then ``results``, which replace any column of the same name."""
     carried = [name for name in rows.schema["row"].dataType.names if name.lower() not in results]
-    return rows.select(
-        *(F.col("row")[name].alias(name) for name in carried), *(value.alias(name) for name, value in results.items())
-    )
+    # In a single projection, a result's expression could bind to a carried column of the name that it uses.
+    computed = rows.select("row", *(value.alias(name) for name, value in results.items()))
+    return computed.select(*(F.col("row")[name].alias(name) for name in carried), *results)
 
 
 def fetch_documents(documents: DataFrame, wanted: DataFrame, also: Sequence[str] = ()) -> DataFrame:
