@@ -29,10 +29,11 @@ def connected_groups(links: DataFrame, block_links: int = BLOCK_LINKS) -> DataFr
 
     A task holds about ``block_links`` links at a time. A hub is shuffled once per block, not once per link.
     """
-    levels = []
+    # In a fixed order, a task that is run again cuts the same blocks.
+    links, levels = links.select("source", "target").sortWithinPartitions("source", "target"), []
     while True:
         contract = partial(_contract, seed=len(levels), block_links=block_links)
-        stars = links.select("source", "target").mapInArrow(contract, "node long, centre long, priority long")
+        stars = links.mapInArrow(contract, "node long, centre long, priority long")
         of_node = so_far(Window.partitionBy("node").orderBy("priority"))
         places = {"group": F.first("centre").over(of_node), "place": F.row_number().over(of_node)}
         stars = checkpointed(stars.withColumns(places).drop("priority"))
