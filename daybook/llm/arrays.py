@@ -10,11 +10,13 @@ import pyarrow.compute as pc
 _BATCH_BYTES = 2 << 20
 
 
-def small_batches(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about 2 MB of text, so that working memory does not depend on Spark's batch size."""
+def small_batches(
+    batches: Iterable[pa.RecordBatch], column: str = "text", size: int = _BATCH_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes of text, so that memory does not follow Spark's batch size."""
     for batch in batches:
         before = offsets_of(pc.binary_length(batch[column]).fill_null(0).to_numpy())[:-1]
-        for first, end in pairwise(run_bounds(before // _BATCH_BYTES).tolist()):
+        for first, end in pairwise(run_bounds(before // size).tolist()):
             yield batch.slice(first, end - first)
 
 
@@ -51,6 +53,11 @@ def flat_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The bytes of ``data``, cut at 64-bit ``offsets``: the reverse of ``flat_bytes``."""
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
 def scrambled(values: np.ndarray, seed: int = 0) -> np.ndarray:
     """A one-to-one hash of 64-bit integers: the output function of SplitMix64."""
     mixed = values.astype(np.uint64) + np.uint64((seed + 1) * 0x9E3779B97F4A7C15 % 2**64)

@@ -1,28 +1,42 @@
 """Cutting documents into pieces of token ids."""
 
+import codecs
 import json
 import os
-from collections.abc import Iterable, Iterator
-from itertools import chain, pairwise
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain, islice, pairwise
 from pathlib import Path
+from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import WhitespaceSplit
 
-from daybook.llm.arrays import flat_bytes, small_batches
+from daybook.llm.arrays import binary_array, flat_bytes, offsets_of, small_batches
 from daybook.llm.rows import text_or_empty
 from daybook.llm.words import Words
 
 ID_TYPE = np.dtype("<u4")
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
-_CACHED_WORDS = 750_000
+_BYTES_PER_VOCABULARY = 32 << 20
+_PIECES_PER_BATCH = 1024
 _WORDS_PER_CALL = 256
 
+# Latin and Cyrillic letters, which NFC leaves alone in any order and which are lower-cased one by one.
+_LETTERS = ascii_letters + "".join(filter(str.isalpha, map(chr, [*range(0xC0, 0x100), *range(0x400, 0x460)])))
+_PLAIN_WORD = f"^[{_LETTERS}]+[[:punct:]]*$"
+
+# The character that stands for each byte in a byte-level vocabulary. The space stays, to separate words.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SYMBOLS = "".join(
+    chr(0x100 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE and byte != 0x20 else byte) for byte in range(0x100)
+)
+
 # The settings of lower-casing tokenizers that drop white space, and so encode each word whatever surrounds it.
 _WORDWISE_SETTINGS = {
     "normalizer": {
@@ -68,24 +82,24 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int = 2048
         # Spark has given this task one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encoder = None
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, size=_BYTES_PER_VOCABULARY):
             encoder = encoder or Encoder(definition.value)
-            encoded = (ids + end for ids in encoder.encode(batch["text"]))
-            pieces = [
+            pieces = (
                 (row, number, ids[first : first + piece_bytes])
-                for row, ids in enumerate(encoded)
+                for row, ids in enumerate(ids + end for ids in encoder.encode(batch["text"]))
                 for number, first in enumerate(range(0, len(ids), piece_bytes))
-            ]
-            rows, numbers, contents = zip(*pieces, strict=True)
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"].take(pa.array(rows)),
-                    "piece": pa.array(numbers, pa.int32()),
-                    "start": np.array(numbers) * capacity,
-                    "length": [len(ids) // ID_TYPE.itemsize for ids in contents],
-                    "ids": pa.array(contents, pa.binary()),
-                }
             )
+            while some := list(islice(pieces, _PIECES_PER_BATCH)):
+                rows, numbers, contents = zip(*some, strict=True)
+                yield pa.record_batch(
+                    {
+                        "doc_id": batch["doc_id"].take(pa.array(rows)),
+                        "piece": pa.array(numbers, pa.int32()),
+                        "start": np.array(numbers) * capacity,
+                        "length": [len(ids) // ID_TYPE.itemsize for ids in contents],
+                        "ids": pa.array(contents, pa.binary()),
+                    }
+                )
 
     return documents.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")).mapInArrow(cut, _PIECES)
 
@@ -109,48 +123,55 @@ class Encoder:
             self._final_ids = np.array([i for token, i in settings["model"]["vocab"].items() if token.endswith(suffix)])
             self._merges_only = Tokenizer(self._tokenizer.model)
             self._merges_only.pre_tokenizer = WhitespaceSplit()
-            self._known: dict[bytes, bytes] = {}
 
-    def encode(self, texts: pa.Array) -> list[bytes]:
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
         """The packed ids of each non-null text."""
+        parts = (part["text"] for part in small_batches([pa.record_batch({"text": texts})]))
         if not self._wordwise:
-            return self._encode_whole(texts.cast(pa.large_binary()).to_pylist())
-        words = Words(texts)
-        vocabulary = words.distinct()
-        if len(self._known) > _CACHED_WORDS:
-            self._known.clear()
-        self._learn([word for word in vocabulary if word not in self._known])
-        data, offsets = flat_bytes(pa.array(map(self._known.get, vocabulary), pa.large_binary()).take(words.ids))
-        return [data[first:end].tobytes() for first, end in pairwise(offsets[words.bounds].tolist())]
-
-    def _learn(self, words: list[bytes]) -> None:
-        known = self._known
-        parts = list(map(_stem_and_mark, words))
-        new = [part for part in set(chain.from_iterable(parts)) if part not in known]
-        letters, others = [part for part in new if part.isalpha()], [part for part in new if not part.isalpha()]
-        known.update(zip(letters, self._encode_letters(letters), strict=True))
-        known.update(zip(others, self._encode_whole(others), strict=True))
-        known.update(zip(words, [known[stem] + known[mark] for stem, mark in parts], strict=True))
-
-    def _encode_whole(self, texts: list[bytes]) -> list[bytes]:
-        packed = []
-        for first in range(0, len(texts), _WORDS_PER_CALL):
-            some = [text.decode(errors="replace") for text in texts[first : first + _WORDS_PER_CALL]]
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            packed += [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
-        return packed
-
-    def _encode_letters(self, words: list[bytes]) -> list[bytes]:
-        """Words of a-z pass the normaliser and the splitter unchanged, and each ends in one word-final token."""
-        lines = (b" ".join(words[i : i + _WORDS_PER_CALL]).decode() for i in range(0, len(words), _WORDS_PER_CALL))
+            yield from chain.from_iterable(self._encode_whole(part).to_pylist() for part in parts)
+            return
+        split = [(words.vocabulary, words.ids.astype(np.int32), words.bounds) for words in map(Words, parts)]
+        encoded = _once_each(self._encode_words, pa.concat_arrays([vocabulary for vocabulary, _, _ in split]))
+        for vocabulary, word_ids, bounds in split:
+            data, offsets = flat_bytes(encoded.take(word_ids))
+            yield from (data[first:end].tobytes() for first, end in pairwise(offsets[bounds].tolist()))
+            encoded = encoded[len(vocabulary) :]
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """The splitter parts a plain word into its letters and its closing marks, and both recur in other words."""
+        is_plain = pc.match_substring_regex(words.view(pa.large_string()), _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        plain = words.filter(is_plain).view(pa.large_string())
+        letters = _once_each(self._encode_letters, pc.utf8_lower(pc.ascii_rtrim(plain, punctuation)))
+        marks = _once_each(self._encode_whole, pc.utf8_ltrim(plain, _LETTERS))
+        joined = pc.binary_join_element_wise(letters, marks, pa.scalar(b"", pa.large_binary()))
+        places = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
+        return pa.concat_arrays([joined, self._encode_whole(words.filter(~is_plain))]).take(places)
+
+    def _encode_whole(self, texts: pa.Array) -> pa.Array:
+        encoded = [
+            encoding.ids
+            for some in _calls(texts)
+            for encoding in self._tokenizer.encode_batch_fast(
+                [text.decode(errors="replace") for text in some], add_special_tokens=False
+            )
+        ]
+        offsets = offsets_of(np.array([len(ids) * ID_TYPE.itemsize for ids in encoded], np.int64))
+        return binary_array(np.fromiter(chain.from_iterable(encoded), ID_TYPE), offsets)
+
+    def _encode_letters(self, words: pa.Array) -> pa.Array:
+        """Lower-case letters pass the normaliser and the splitter unchanged, and end in one word-final token."""
+        lines = (codecs.charmap_decode(b" ".join(some), "strict", _BYTE_SYMBOLS)[0] for some in _calls(words))
         encodings = (self._merges_only.encode_batch_fast([line], add_special_tokens=False)[0] for line in lines)
         ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), ID_TYPE)
-        ends = (np.flatnonzero(np.isin(ids, self._final_ids, kind="table")) + 1) * ID_TYPE.itemsize
-        packed = ids.tobytes()
-        return [packed[first:end] for first, end in pairwise([0, *ends.tolist()])]
+        ends = np.flatnonzero(np.isin(ids, self._final_ids, kind="table")) + 1
+        return binary_array(ids, np.append(0, ends * ID_TYPE.itemsize))
+
+
+def _once_each(encode: Callable[[pa.Array], pa.Array], texts: pa.Array) -> pa.Array:
+    distinct = texts.dictionary_encode()
+    return encode(distinct.dictionary).take(distinct.indices)
 
 
-def _stem_and_mark(word: bytes) -> tuple[bytes, bytes]:
-    """Two parts that encode to the word's ids, and are more likely to be known than the word."""
-    stem, mark = (word[:-1], word[-1:]) if word[-1] in b".,;:!?" and word[-2:-1].isalpha() else (word, b"")
-    return stem.lower() if stem.isalpha() else stem, mark
+def _calls(texts: pa.Array) -> Iterator[list[bytes]]:
+    values = texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
+    return (values[first : first + _WORDS_PER_CALL] for first in range(0, len(values), _WORDS_PER_CALL))

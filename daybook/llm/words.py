@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from daybook.llm.arrays import flat_bytes, offsets_of
+from daybook.llm.arrays import binary_array, flat_bytes, offsets_of
 
 _BASE = 0x9E3779B97F4A7C15
 
@@ -25,8 +25,7 @@ class Words:
         edges = np.flatnonzero(np.diff(solid, prepend=False))
         self.starts, self.ends = edges[::2].copy(), edges[1::2].copy()
         self.bounds = np.searchsorted(self.starts, self.text_starts)
-        buffers = [None, pa.py_buffer(offsets_of(self.ends - self.starts)), pa.py_buffer(self.data[solid])]
-        encoded = pa.Array.from_buffers(pa.large_binary(), len(self.starts), buffers).dictionary_encode()
+        encoded = binary_array(self.data[solid], offsets_of(self.ends - self.starts)).dictionary_encode()
         self.vocabulary = encoded.dictionary
         self.ids = encoded.indices.to_numpy().astype(np.int64)
 

@@ -20,7 +20,7 @@ from tests.llm.corpus import frame, keeps_extra_columns, odd_documents, prose, r
 from tests.results import assert_rows, rows_of
 
 PIECES = "piece_id long, length long"
-AWKWARD = [*"aJsTΣİß9'.,!< \n\x1c\x85\u00a0\u0301\u030c\u2003😀\0", "'ll", "word", "<|endoftext|>", "<|ENDOFTEXT|>"]
+AWKWARD = [*"aJsTΣİßÉíÿ×ЁЯ9'.,!< \n\x1c\x85\u00a0\u0301\u030c\u2003😀\0", "'ll", "<|endoftext|>", "<|ENDOFTEXT|>"]
 
 
 @cache
@@ -76,6 +76,13 @@ def test_the_encoder_gives_the_tokenizers_own_ids(name, texts):
     assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+def test_every_letter_and_mark_of_the_first_alphabets_is_encoded_as_the_tokenizer_does():
+    tokenizer, encoder = tokenizer_and_encoder("word_bpe_49k.json")
+    text = " ".join(f"{symbol} a{symbol} {symbol}{symbol}a," for symbol in map(chr, range(0x500)))
+    (ids,) = encoder.encode(pa.array([text]))
+    assert np.frombuffer(ids, ID_TYPE).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 @settings(deadline=None, max_examples=200)
 @given(st.integers(1, 30).flatmap(lambda n: st.tuples(st.just(n), st.lists(st.integers(1, n), min_size=1, max_size=7))))
 def test_the_optimum_lies_between_the_bound_and_best_fit(case):
