@@ -12,26 +12,32 @@ from pyspark.sql import functions as F
 
 from daybook.graph.components import regroup, relabel
 from daybook.graph.links import Adjacency, both_ways, payments
+from daybook.operators.legs import posted_accounts
 from daybook.operators.skew import lookup
 from daybook.scratch import Scratch, checkpointed
 
 
-def communities(postings: DataFrame, levels: int = 3, sweeps: int = 3, resolution: float = 1.0) -> DataFrame:
-    """Every account that dealt with another, with its community.
+def communities(postings: DataFrame, resolution: float = 1.0, tolerance: float = 1e-4) -> DataFrame:
+    """Every posted account with its community; one that dealt with no other is a community of its own.
 
     ``community_rk`` is the community's smallest key and ``community_size`` its number of accounts.
-    ``internal_share`` is the part of the account's ``posting_count`` that stays within it.
-    On each of ``levels``, nodes move between communities for up to ``sweeps`` passes, and each
-    community then becomes one node. A higher ``resolution`` gives smaller communities.
+    ``internal_share`` is the part of the account's ``posting_count`` with others that stays within it.
+    Nodes move between communities until a pass raises modularity by no more than ``tolerance``. Each
+    community then becomes one node of the next level, until a level merges nothing. A higher
+    ``resolution`` gives smaller communities.
     """
     with Scratch(postings.sparkSession) as scratch:
         dealings = scratch.table(_merged(both_ways(payments(postings, F.lit(1).alias("weight")))))
-        chance = resolution / (dealings.agg(F.sum("weight")).first()[0] or 1)
-        links, groupings = dealings, []
-        for _ in range(levels):
+        weight = dealings.agg(F.sum("weight")).first()[0] or 1
+        accounts = posted_accounts(postings).dropna().distinct()
+        links, groupings = dealings, [accounts.selectExpr("account_rk AS node", "account_rk AS group")]
+        while True:
             with Adjacency(_with_degrees(links), scratch) as graph:
-                groupings.append(_move_nodes(graph, chance, sweeps, scratch))
-            links = _merged(relabel(graph.links, groupings[-1]))
+                grouping = _move_nodes(graph, resolution / weight, tolerance * weight, scratch)
+            if grouping is None:
+                break
+            groupings.append(grouping)
+            links = _merged(relabel(graph.links, grouping))
         membership = scratch.table(reduce(lambda upper, lower: regroup(lower, upper), reversed(groupings)))
         return checkpointed(_describe(dealings, membership))
 
@@ -46,14 +52,22 @@ def _with_degrees(links: DataFrame) -> DataFrame:
     return lookup(links, degrees, ["target"]).unionByName(degrees.selectExpr("*", "target AS source", "0L AS weight"))
 
 
-def _move_nodes(graph: Adjacency, chance: float, sweeps: int, scratch: Scratch) -> DataFrame:
-    """Start with every node alone and let nodes move to the neighbouring ``group`` that suits them best."""
+def _move_nodes(graph: Adjacency, chance: float, least_gain: float, scratch: Scratch) -> DataFrame | None:
+    """Start with every node alone and let nodes move to the neighbouring ``group`` that suits them best.
+
+    Returns the best grouping that a pass reached, or None if none beats the lone nodes.
+    """
     nodes = graph.links.where("source = target").selectExpr("source AS node", "degree", "source AS group").distinct()
-    for _ in range(sweeps):
-        nodes = scratch.table(_admit(checkpointed(_wishes(graph, nodes, chance)), chance))
-        if nodes.where("moved").isEmpty():
-            break
-    return nodes.select("node", "group")
+    best, best_fit = None, None
+    while True:
+        wishes = checkpointed(_wishes(graph, nodes, chance))
+        # What all nodes gain from their groups is the modularity, but for a constant and a factor.
+        fit, restless = wishes.agg(F.sum("home_fit"), F.count("wish")).first()
+        if best_fit is not None and fit > best_fit:
+            best = nodes.select("node", "group")
+        if not restless or (best_fit is not None and fit <= best_fit + least_gain):
+            return best
+        nodes, best_fit = scratch.table(_admit(wishes, chance)), fit
 
 
 def _wishes(graph: Adjacency, nodes: DataFrame, chance: float) -> DataFrame:
@@ -69,13 +83,13 @@ def _wishes(graph: Adjacency, nodes: DataFrame, chance: float) -> DataFrame:
         .agg(F.expr("sum(if(source = target, 0, weight)) AS weight"), F.expr("max(source = target) AS at_home"))
     )
     # A hash, worth far less than one posting, settles ties the same way on every run.
-    gain = f"weight - {chance:.17e} * degree * (group_degree - if(at_home, degree, 0)) + hash(target, group) * 1e-16"
     choices = (
-        offers.withColumn("gain", F.expr(gain))
+        offers.withColumn("fit", F.expr(f"weight - {chance:.17e} * degree * (group_degree - if(at_home, degree, 0))"))
+        .withColumn("gain", F.expr("fit + hash(target, group) * 1e-16"))
         .groupBy("target", "degree")
         .agg(
             *(F.expr(f"max_by({name}, gain) AS best_{name}") for name in ("group", "group_degree", "gain")),
-            *(F.expr(f"max_by({name}, at_home) AS home_{name}") for name in ("group", "group_degree", "gain")),
+            *(F.expr(f"max_by({name}, at_home) AS home_{name}") for name in ("group", "group_degree", "gain", "fit")),
         )
     )
     # Nodes move at the same time, so two that dominate their groups might swap for ever. Such a
@@ -86,6 +100,7 @@ def _wishes(graph: Adjacency, nodes: DataFrame, chance: float) -> DataFrame:
         "target AS node",
         "degree",
         "home_group",
+        "home_fit",
         f"if({wants}, best_group, NULL) AS wish",
         "best_gain - home_gain AS benefit",
     )
@@ -97,17 +112,18 @@ def _admit(wishes: DataFrame, chance: float) -> DataFrame:
     queues = wishes.groupBy("wish").agg(keenest, F.sum("degree").alias("influx"))
     moved = F.expr(f"node = keenest.node OR benefit > {chance:.17e} * degree * (influx - degree)")
     decided = lookup(wishes, queues, ["wish"]).withColumn("moved", moved)
-    return decided.selectExpr("node", "degree", "if(moved, wish, home_group) AS group", "moved")
+    return decided.selectExpr("node", "degree", "if(moved, wish, home_group) AS group")
 
 
 def _describe(dealings: DataFrame, membership: DataFrame) -> DataFrame:
     internal = F.when(F.col("source") == F.col("target"), F.col("weight")).otherwise(0)
     accounts = (
         relabel(dealings.withColumn("account_rk", F.col("source")), membership)
-        .groupBy("account_rk", F.col("source").alias("group"))
+        .groupBy("account_rk")
         .agg(F.sum("weight").alias("posting_count"), (F.sum(internal) / F.sum("weight")).alias("internal_share"))
     )
     groups = membership.groupBy("group").agg(F.min("node").alias("community_rk"), F.count("*").alias("community_size"))
-    return lookup(accounts, groups, ["group"]).select(
+    members = membership.withColumnRenamed("node", "account_rk").join(accounts, "account_rk", "left")
+    return lookup(members.fillna({"posting_count": 0}), groups, ["group"]).select(
         "account_rk", "community_rk", "community_size", "posting_count", "internal_share"
     )

@@ -14,9 +14,22 @@ TRAIN = "train"
 TEST = "test"
 UNLABELLED = "unlabelled"
 
+# Fits stop when they have converged, long before this. Reaching it is an error.
+MOST_ITERATIONS = 1_000
+
 _HELD_OUT_ONE_IN = 5
 
 
+class ConvergenceError(RuntimeError):
+    """An optimiser ran out of iterations before it converged."""
+
+
+def require_convergence(method: str, iterations: int, limit: int) -> None:
+    """Raise if a fit used up all its iterations."""
+    if iterations >= limit:
+        raise ConvergenceError(f"{method} did not converge in {limit} iterations")
+
+
 def feature_array(features: Mapping[str, Column]) -> Column:
     """The features as one array column called ``features``; a missing value is 0."""
     return F.array(*(F.coalesce(value.cast("double"), F.lit(0.0)) for value in features.values())).alias("features")
@@ -51,5 +64,7 @@ def classify_accounts(accounts: DataFrame, features: Mapping[str, Column], label
     if positives in (0, size):
         score = F.lit((positives + 1) / (size + 2))
     else:
-        score = 1 / (1 + F.exp(-linear_score(LogisticRegression(regParam=0.003, maxIter=30, tol=1e-4).fit(training))))
+        model = LogisticRegression(regParam=0.003, maxIter=MOST_ITERATIONS, tol=1e-4).fit(training)
+        require_convergence("logistic regression", model.summary.totalIterations, MOST_ITERATIONS)
+        score = 1 / (1 + F.exp(-linear_score(model)))
     return examples.select("account_rk", label, "data_split", score.alias(probability))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.money import or_zero, ratio
-from daybook.models.fitting import feature_array
+from daybook.models.fitting import MOST_ITERATIONS, feature_array, require_convergence
 from daybook.operators.legs import SIDES, account_legs
 from daybook.scratch import checkpointed
 
@@ -48,6 +48,8 @@ def segment_accounts(postings: DataFrame, segments: int = 6, restarts: int = 3)
         below = ((F.lit([float(value) for value in point]) < own).cast("int") for point in points)
         return profiles.select("account_rk", *MEASURES, sum(below, F.lit(0)).alias("segment"))
     scaled = StandardScaler(withMean=True, inputCol="features", outputCol="scaled").fit(profiles).transform(profiles)
-    method = KMeans(k=segments, featuresCol="scaled", predictionCol="segment", initSteps=3, maxIter=25, tol=0.02)
-    best = min((method.setSeed(seed).fit(scaled) for seed in range(restarts)), key=lambda run: run.summary.trainingCost)
+    method = KMeans(k=segments, featuresCol="scaled", predictionCol="segment", initSteps=3, tol=0.02)
+    runs = [method.setMaxIter(MOST_ITERATIONS).setSeed(seed).fit(scaled) for seed in range(restarts)]
+    require_convergence("k-means", max(run.summary.numIter for run in runs), MOST_ITERATIONS)
+    best = min(runs, key=lambda run: run.summary.trainingCost)
     return best.transform(scaled).select("account_rk", *MEASURES, "segment")

@@ -6,9 +6,9 @@ from pyspark.sql.types import BinaryType
 
 from daybook.operators.legs import DEBET, SIDES, posted_accounts
 from daybook.operators.ordered import exact_percentiles
-from daybook.operators.skew import frequent_keys, lookup
+from daybook.operators.skew import frequent_keys
 from daybook.operators.valuation import with_currencies
-from daybook.scratch import Scratch, checkpointed
+from daybook.scratch import checkpointed
 from daybook.sources.day_table import DayTable, days_in
 from daybook.sources.schemas import DAY, LONG, schema_of
 
@@ -18,10 +18,6 @@ _QUANTILES = [f"p{percent}" for percent in QUANTILE_PERCENTS]
 
 # 2^15 registers: at most 32 KB per day, with a standard error of 0.6%.
 _SKETCH_BITS = 15
-# A rank error of at most one row in 4,000.
-_QUANTILE_ACCURACY = 4_000
-# Below this, an amount with eight places has at most 15 digits and survives being a double.
-_EXACT_AS_DOUBLE = 10**7
 
 
 def store_activity_sketches(postings: DataFrame, path: str) -> DayTable:
@@ -66,24 +62,13 @@ def active_accounts(sketches: DataFrame) -> DataFrame:
 def debit_quantiles(postings: DataFrame, accounts: DataFrame) -> DataFrame:
     """The median, 90th and 99th percentile of debit amounts per currency, each an amount that occurs.
 
-    A sketch estimates them in one pass. It holds doubles, though, so a large estimate may have
-    lost digits and is traced back to its amount. If several amounts fit, the percentiles are
-    found exactly instead.
+    A sketch brackets each percentile, and a second pass picks the amount inside the bracket. The sketch
+    alone would not do, since it holds doubles and a long amount loses digits as one.
     """
     debits = with_currencies(postings.where(F.col("debet_amount").isNotNull()), accounts, DEBET).select(
         F.col("debet_currency_rk").alias("currency_rk"), "debet_amount"
     )
-    sketch = F.percentile_approx("debet_amount", [percent / 100 for percent in QUANTILE_PERCENTS], _QUANTILE_ACCURACY)
-    summary = debits.groupBy("currency_rk").agg(
-        F.count("*").alias("row_count"),
-        F.min("debet_amount").alias("lowest"),
-        F.max("debet_amount").alias("highest"),
-        *(sketch[place].alias(name) for place, name in enumerate(_QUANTILES)),
-    )
-    with Scratch(postings.sparkSession) as scratch:
-        summary = checkpointed(_traced_to_amounts(scratch.table(summary), debits))
-    if not summary.where(" OR ".join(f"{name} IS NULL" for name in _QUANTILES)).isEmpty():
-        summary = exact_percentiles(debits, ["currency_rk"], "debet_amount", QUANTILE_PERCENTS)
+    summary = exact_percentiles(debits, ["currency_rk"], "debet_amount", QUANTILE_PERCENTS)
     return summary.select(
         "currency_rk",
         F.col("row_count").alias("posting_count"),
@@ -98,20 +83,3 @@ def heavy_accounts(postings: DataFrame, share: float = 0.0015) -> DataFrame:
     named = postings.select(*(F.col(f"{side}_account_rk").alias(side) for side in SIDES))
     frequent = frequent_keys(named.unpivot([], list(SIDES), "side", "account_rk"), "account_rk", share, ["side"])
     return frequent.withColumnsRenamed({"key_rows": "estimated_postings", "group_rows": "side_postings"})
-
-
-def _traced_to_amounts(summary: DataFrame, debits: DataFrame) -> DataFrame:
-    """Replace each large estimate by the one amount that is the same as a double, or by null."""
-    amount = F.col("debet_amount")
-    # Packed into a struct, the null currency matches itself.
-    group = F.struct("currency_rk").alias("group")
-    large = debits.where((amount >= _EXACT_AS_DOUBLE) | (amount <= -_EXACT_AS_DOUBLE)).select(group, amount)
-    estimates = summary.select(group, *_QUANTILES).where(F.greatest(*map(F.abs, _QUANTILES)) >= _EXACT_AS_DOUBLE)
-
-    def only_match(name: str) -> Column:
-        match = F.when(amount.cast("double") == F.col(name).cast("double"), amount)
-        return F.when(F.min(match) == F.max(match), F.min(match)).alias(f"{name}_traced")
-
-    traced = lookup(large, estimates, ["group"], how="inner").groupBy("group").agg(*map(only_match, _QUANTILES))
-    amounts = {name: F.expr(f"if(abs({name}) < {_EXACT_AS_DOUBLE}, {name}, {name}_traced)") for name in _QUANTILES}
-    return summary.select("*", group).join(traced, "group", "left").withColumns(amounts)

@@ -1,4 +1,4 @@
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations, pairwise, permutations
 from random import Random
 
@@ -20,6 +20,7 @@ from tests.results import assert_rows, rows_of, sql_rows
 from tests.tables import jan, table
 
 PAYMENTS = "SELECT debet_account_rk, credit_account_rk FROM postings WHERE debet_account_rk <> credit_account_rk"
+POSTED_ACCOUNTS = "SELECT unnest([debet_account_rk, credit_account_rk]) FROM postings EXCEPT SELECT NULL"
 
 
 def postings_of(spark, payments):
@@ -44,6 +45,31 @@ def modularity(payments, community):
     return within / len(payments) - sum((count / (2 * len(payments))) ** 2 for count in ends.values())
 
 
+def louvain(payments):
+    """Communities from moving one node at a time, then doing the same with the communities as nodes."""
+    neighbours = defaultdict(Counter)
+    for payer, payee in payments:
+        neighbours[payer][payee] += 1
+        neighbours[payee][payer] += 1
+    degree = {node: links.total() for node, links in neighbours.items()}
+    group, size, moved = {node: node for node in degree}, Counter(degree), True
+    while moved:
+        moved = False
+        for node in sorted(degree):
+            size[group[node]] -= degree[node]
+            ties = Counter({group[node]: 0})
+            for other, weight in neighbours[node].items():
+                ties[group[other]] += weight * (other != node)
+            gains = {option: 2 * len(payments) * tie - degree[node] * size[option] for option, tie in ties.items()}
+            best = max(gains, key=gains.get)
+            moved, group[node] = moved or best != group[node], best
+            size[best] += degree[node]
+    if len(set(group.values())) == len(group):
+        return group
+    merged = louvain([(group[payer], group[payee]) for payer, payee in payments])
+    return {node: merged[community] for node, community in group.items()}
+
+
 def test_a_long_chain_is_one_component_and_a_lone_account_another(spark):
     payments = [*pairwise(range(300)), (1000, 1000), (1001, None)]
     expected = [*((account, 0, 300) for account in range(300)), (1000, 1000, 1), (1001, 1001, 1)]
@@ -100,9 +126,11 @@ def test_planted_communities_are_found_although_a_hub_deals_with_everyone(spark)
     assert all(row.community_size in (8, 9) and row.internal_share > 0.5 for row in found)
 
 
-def test_communities_of_a_realistic_bank_are_far_tighter_than_chance(spark, medium_bank):
+def test_communities_of_a_realistic_bank_hold_every_account_and_rival_sequential_louvain(spark, medium_bank):
     found = communities(read_source(spark, medium_bank, "postings")).select("account_rk", "community_rk")
-    assert modularity(sql_rows(medium_bank, PAYMENTS), dict(rows_of(found))) > 0.4
+    payments = sql_rows(medium_bank, PAYMENTS)
+    assert_rows(found.select("account_rk"), sql_rows(medium_bank, POSTED_ACCOUNTS))
+    assert modularity(payments, dict(rows_of(found))) >= 0.98 * modularity(payments, louvain(payments)) > 0.5
 
 
 def test_a_hubs_links_are_spread_over_tasks_and_all_followed(spark, configure):

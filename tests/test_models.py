@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from daybook import read_source
 from daybook.defaults import FOLLOWING_WEEK, MONTH
 from daybook.functions.sides import ASSET_CODE, LIABILITY_CODE
-from daybook.models import queries
+from daybook.models import fitting, queries, segments
 from daybook.models.anomalies import score_postings
 from daybook.models.forecast import forecast_debits
 from daybook.models.inactivity import predict_inactivity
@@ -129,3 +129,11 @@ def test_planted_oddities_get_the_highest_scores_for_the_right_reasons(spark):
     ledger = replace(golden.ledger(spark, accounts=[]), postings=table(spark, POSTINGS, postings))
     oddest = score_postings(ledger).orderBy(F.desc("anomaly_score")).limit(3)
     assert_rows(oddest.select("debet_account_rk", "main_reason"), [(1, "amount"), (2, "hour"), (3, "partner")])
+
+
+@pytest.mark.parametrize("query", [queries.account_segments, queries.account_side_classifier])
+def test_a_fit_that_runs_out_of_iterations_raises(spark, small_bank, monkeypatch, query):
+    for module in (fitting, segments):
+        monkeypatch.setattr(module, "MOST_ITERATIONS", 1)
+    with pytest.raises(fitting.ConvergenceError):
+        query(spark, small_bank)
