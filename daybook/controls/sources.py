@@ -10,11 +10,12 @@ from daybook.functions.money import or_zero
 from daybook.functions.sides import ASSET_CODE, LIABILITY_CODE
 from daybook.operators.balance import seed_candidates
 from daybook.operators.keys import has_good_key
-from daybook.operators.legs import dated_legs, has_movement, side_totals
+from daybook.operators.legs import account_day_totals, dated_legs, has_movement, side_totals
 from daybook.operators.runs import spread_days
-from daybook.operators.skew import broadcast_if_small, lookup
-from daybook.operators.versions import SPANS_PER_VERSION, version_spans, with_span
+from daybook.operators.skew import broadcast_if_small, is_small, lookup
+from daybook.operators.versions import version_spans, with_span
 from daybook.period import Period
+from daybook.scratch import checkpointed
 from daybook.sources.ledger import Ledger
 from daybook.sources.schemas import MART_KEY
 
@@ -27,10 +28,13 @@ def key_violations(ledger: Ledger, opening: DataFrame, seed_date: date, period:
         counted = spans.select("account_rk", "valid_from", "valid_to", F.col("versions").alias("row_count"))
         return counted.where(~has_good_key("valid_from"))
 
-    # Only the legs that fall into an overlap need to be added up.
-    legs = dated_legs(ledger.postings.where(period.holds("oper_date")))
-    overlaps = broadcast_if_small(faulty_spans(open_ended=True), ledger.accounts, SPANS_PER_VERSION)
-    overlapping = with_span(legs, overlaps, "on_date", how="inner")
+    # Few overlaps pick out their legs during the scan. With many, the legs are added up before the shuffle.
+    postings = ledger.postings.where(period.holds("oper_date"))
+    overlaps = checkpointed(faulty_spans(open_ended=True))
+    if is_small(overlaps):
+        overlapping = with_span(dated_legs(postings), F.broadcast(overlaps), "on_date", how="inner")
+    else:
+        overlapping = with_span(account_day_totals(postings), overlaps, "on_date", how="inner")
     violations = {
         "seed": seed_candidates(opening, ledger.rates, seed_date).where(~has_good_key()),
         "turnover": overlapping.groupBy(*MART_KEY, "row_count").agg(*side_totals()).where(has_movement()),

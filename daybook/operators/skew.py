@@ -11,7 +11,7 @@ from daybook.session import shuffle_partitions
 BROADCAST_ROWS_SETTING = "spark.daybook.maxBroadcastRows"
 LEAST_BUSY_ROWS = 10_000
 
-_DEFAULT_BROADCAST_ROWS = 2_000_000
+_DEFAULT_BROADCAST_ROWS = "2000000"
 _REPEATS_PER_CHUNK = 10_000
 _BUCKETS_PER_FREQUENT_KEY = 32
 
@@ -41,9 +41,12 @@ def broadcast_if_small(table: DataFrame, source: DataFrame | None = None, growth
     To save computing it twice, count a ``source`` of which it has at most ``growth`` rows per row.
     Spark's own choice rests on file sizes, which a database table, for one, does not have.
     """
-    source = table if source is None else source
-    most_rows = int(source.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(_DEFAULT_BROADCAST_ROWS)))
-    return F.broadcast(table) if source.count() * growth <= most_rows else table
+    return F.broadcast(table) if is_small(table if source is None else source, growth) else table
+
+
+def is_small(rows: DataFrame, growth: int = 1) -> bool:
+    """Whether ``growth`` times as many rows may be broadcast."""
+    return rows.count() * growth <= int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, _DEFAULT_BROADCAST_ROWS))
 
 
 def join_back(rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str) -> DataFrame:

@@ -14,7 +14,7 @@ from daybook.defaults import BUSINESS_DAY, MONTH, SEED_DATE
 from daybook.functions.dates import arrival_delay, valid_on
 from daybook.functions.money import TOTAL, or_par, or_zero, to_rub, total
 from daybook.functions.sides import side_name, signed
-from daybook.operators.legs import CREDIT, DEBET, SIDES, account_day_totals, has_movement, posted_accounts
+from daybook.operators.legs import CREDIT, DEBET, SIDES, account_day_totals, dated_legs, has_movement, posted_accounts
 from daybook.operators.rates import latest_rates, with_interval_rate, with_rate
 from daybook.operators.runs import spread_days
 from daybook.operators.turnover import turnover_mart
@@ -115,9 +115,9 @@ def join_rate_asof(spark: SparkSession, data_dir: str, period: Period = MONTH) -
 def join_turnover_sides(spark: SparkSession, data_dir: str, period: Period = MONTH) -> DataFrame:
     """Credit sum, debit sum and course on one row per posted account-day, each null where there is none."""
     ledger = Ledger.read(spark, data_dir).where(period.holds("oper_date"))
-    credits, debits = (_side_sums(ledger.postings, side).dropna(subset=["account_rk"]) for side in SIDES)
+    sums = (F.sum(f"{side}_amount").cast(TOTAL).alias(f"{side}_amount") for side in SIDES)
     spans = version_spans(ledger.accounts, period, open_ended=True)
-    versioned = with_span(credits.join(debits, MART_KEY, "full"), spans, "on_date")
+    versioned = with_span(dated_legs(ledger.postings).groupBy(*MART_KEY).agg(*sums), spans, "on_date")
     rated = with_rate(versioned, ledger.rates, "on_date", period)
     return rated.select(*MART_KEY, "credit_amount", "debet_amount", "reduced_course")
 

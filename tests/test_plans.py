@@ -1,8 +1,10 @@
 """The shape of the physical plans: what makes the jobs hold up on a large cluster."""
 
 import re
+import shutil
 
 import pytest
+from pyspark.sql import functions as F
 
 from daybook import Ledger, Period
 from daybook.catalog import QUERIES
@@ -13,6 +15,7 @@ from daybook.operators.valuation import valued_legs
 from daybook.plans.landing import land_postings
 from daybook.plans.marts import Marts
 from daybook.reports.turnover import first_of_each_day
+from daybook.sources.schemas import POSTING_BODY
 from daybook.specs import spec_sql
 from tests.results import assert_matches_sql, physical_plan
 from tests.tables import jan
@@ -33,6 +36,26 @@ def full_plan_text(configure):
     configure({"spark.sql.maxMetadataStringLength": "2000"})
 
 
+@pytest.fixture(scope="module")
+def hot_bank(spark, small_bank, tmp_path_factory):
+    """The small bank in several files, with one account on both sides of most postings."""
+    folder = tmp_path_factory.mktemp("hot")
+    for name in ("accounts", "rates", "opening"):
+        shutil.copy(f"{small_bank}/{name}.parquet", folder)
+    hot = {name: F.expr(f"if(pmod(hash(loaded_at), 4) > 0, 10007, {name})") for name in POSTING_BODY.names[1:3]}
+    postings = Ledger.read(spark, small_bank).postings.withColumns(hot)
+    postings.repartition(8).write.parquet(str(folder / "postings.parquet"))
+    return str(folder)
+
+
+def executed_plans(spark):
+    """The final plans of the session's latest executions by number, those behind checkpoints included."""
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    executions = spark._jsparkSession.sharedState().statusStore().executionsList().takeRight(30)
+    latest = (executions.apply(place) for place in range(executions.size()))
+    return {execution.executionId(): execution.physicalPlanDescription() for execution in latest}
+
+
 def scans(result, source):
     return [line for line in physical_plan(result).splitlines() if "FileScan" in line and f"/{source}.parquet" in line]
 
@@ -56,7 +79,7 @@ def test_a_statement_reads_only_its_account(spark, small_bank):
         assert scans(statement, source) and all("account_rk,13631)" in scan for scan in scans(statement, source))
 
 
-def test_daily_balances_are_never_shuffled_and_nothing_is_broadcast_by_force(spark, configure, small_bank):
+def test_idle_days_are_filled_in_last_and_nothing_is_broadcast_by_force(spark, configure, small_bank):
     configure(AS_IF_HUGE)
     plan = physical_plan(Marts.from_folder(spark, small_bank, MONTH).daily_balances())
     assert plan.index("Generate explode(sequence") < plan.index("Exchange")
@@ -90,6 +113,39 @@ def test_a_hot_account_is_split_when_the_account_history_is_too_large_to_broadca
     assert re.search(r"Join\(skew=true\) \[account_rk", physical_plan(legs))
 
 
+def test_few_overlaps_are_broadcast_however_many_accounts_there_are(spark, configure, small_bank):
+    configure({**AS_IF_HUGE, BROADCAST_ROWS_SETTING: "50"})
+    assert Ledger.read(spark, small_bank).accounts.count() > 50
+    plan = physical_plan(QUERIES["check_mart_keys"](spark, small_bank))
+    assert "BroadcastHashJoin [account_rk" in plan[: plan.index("postings.parquet")].rpartition("Exchange")[2]
+
+
+def test_with_many_overlaps_legs_are_added_up_before_any_shuffle(spark, configure, small_bank):
+    configure(AS_IF_HUGE)
+    plan = physical_plan(QUERIES["check_mart_keys"](spark, small_bank))
+    assert "partial_sum" in plan[: plan.index("postings.parquet")].rpartition("Exchange")[2]
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "approx_amount_quantiles",
+        "audit_sample",
+        "counterparty_netting",
+        "currency_flow_matrix",
+        "double_entry_check",
+        "posting_anomaly_scores",
+        "source_quality_checks",
+    ],
+)
+def test_every_query_that_looks_up_single_postings_splits_a_hot_account(spark, configure, hot_bank, name):
+    configure(AS_IF_HUGE)
+    earlier = executed_plans(spark)
+    QUERIES[name](spark, hot_bank).write.format("noop").mode("overwrite").save()
+    plans = [plan for number, plan in executed_plans(spark).items() if number not in earlier]
+    assert re.search(r"Join\(skew=true\) \[\w*account_rk", "".join(plans))
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -97,6 +153,7 @@ def test_a_hot_account_is_split_when_the_account_history_is_too_large_to_broadca
         "account_updates_merge",
         "audit_sample",
         "balance_percentiles",
+        "check_mart_keys",
         "circular_flows",
         "double_entry_check",
         "funds_trace",
