@@ -14,7 +14,8 @@ from daybook.catalog import QUERIES
 from daybook.controls import marts as mart_controls
 from daybook.controls.sources import key_violations
 from daybook.period import Period
-from daybook.plans import loads, restatements
+from daybook.plans import loads, merges, restatements
+from daybook.plans.deliveries import Delivery, StoredSources, load_delivery
 from daybook.plans.landing import LineIntake, land_postings
 from daybook.plans.marts import Marts
 from daybook.plans.staging import LoadError
@@ -130,13 +131,25 @@ def _month(run: Run) -> None:
 
 
 def _refresh(run: Run) -> None:
-    """Reload the days that the load log shows to be missing or stale."""
+    """Reload the days that are missing, stale or withdrawn."""
     restatements.refresh_stale_days(run.warehouse, run.ledger, run.period, quarantine=run.options.quarantine)
 
 
 def _restate(run: Run) -> DataFrame:
     """Restate a range for the postings that arrived after its close, and list the changed balances."""
-    return restatements.restate_late_postings(run.existing_warehouse, run.ledger, run.options.closed_at, run.period)
+    warehouse, closed_at, quarantine = run.existing_warehouse, run.options.closed_at, run.options.quarantine
+    return restatements.restate_late_postings(warehouse, run.ledger, closed_at, run.period, quarantine=quarantine)
+
+
+def _deliver(run: Run) -> None:
+    """Take in delivered postings, files, account changes and rates, restate the marts and load the new days."""
+    options = run.options
+    sources = StoredSources(run.spark, f"{options.warehouse}/sources")
+    sources.start_from(run.ledger)
+    paths = {name: getattr(options, name) for name in ("postings", "account_updates", "rate_updates")}
+    parts = {name: read_files(run.spark, path, options.format) for name, path in paths.items() if path}
+    delivery = Delivery(options.delivery, posting_lines=options.files and read_lines(run.spark, options.files), **parts)
+    load_delivery(run.warehouse, sources, delivery, run.source("opening"), options.seed_date, options.last)
 
 
 def _merge(run: Run) -> DataFrame:
@@ -144,13 +157,13 @@ def _merge(run: Run) -> DataFrame:
     options, warehouse = run.options, run.existing_warehouse
     postings = read_files(run.spark, options.postings, options.format)
     batch = Ledger.of(postings, run.source("accounts"), run.source("rates"))
-    changes = restatements.merge_postings(warehouse, batch, options.batch, run.period, quarantine=options.quarantine)
-    restatements.carry_forward(warehouse, batch.accounts, changes, run.period)
+    changes = merges.merge_postings(warehouse, batch, options.batch, run.period, quarantine=options.quarantine)
+    merges.carry_forward(warehouse, batch.accounts, changes, run.period)
     return changes
 
 
 def _withdraw(run: Run) -> None:
-    """Remove a day or a range from both marts."""
+    """Remove a day or a range from both marts, and log it as withdrawn."""
     loads.withdraw_days(run.existing_warehouse, run.period)
 
 
@@ -166,8 +179,8 @@ def _ingest(run: Run) -> None:
 
 
 def _land(run: Run) -> None:
-    """Store the postings by business day, so that a daily load reads only its own day."""
-    land_postings(run.source("postings"), run.options.into)
+    """Add a delivery to the postings stored by business day, keeping each day's earlier deliveries."""
+    land_postings(run.source("postings"), run.options.into, run.options.delivery, replace=run.options.replace)
 
 
 def _register(run: Run) -> None:
@@ -246,7 +259,13 @@ def _parser() -> ArgumentParser:
     command("balances", _balances, *loading)
     command("load", _load, *loading)
     command("refresh", _refresh, *loading)
-    restate = command("restate", _restate, sources, warehouse, days, result)
+    deliver = command("deliver", _deliver, sources, warehouse, seed)
+    deliver.add_argument("--last", type=date.fromisoformat, required=True, help="last day to load")
+    deliver.add_argument("--delivery", required=True, help="name under which the postings are added only once")
+    deliver.add_argument("--files", help="text files of postings")
+    for option in ("--postings", "--account-updates", "--rate-updates"):
+        deliver.add_argument(option, help="file or folder with this part of the delivery")
+    restate = command("restate", _restate, *loading, result)
     restate.add_argument("--closed-at", type=datetime.fromisoformat, required=True, help="time of the close")
     merge = command("merge", _merge, *loading, result)
     merge.add_argument("--postings", required=True, help="file or folder with the batch")
@@ -258,7 +277,10 @@ def _parser() -> ArgumentParser:
     ingest = command("ingest", _ingest)
     ingest.add_argument("--files", required=True, help="a text file, a folder or a pattern")
     ingest.add_argument("--into", required=True, help="folder of the typed postings and the malformed lines")
-    command("land", _land, sources).add_argument("--into", required=True, help="folder of the landed postings")
+    land = command("land", _land, sources)
+    land.add_argument("--into", required=True, help="folder of the landed postings")
+    land.add_argument("--delivery", help="name under which the postings are added only once; by default their checksum")
+    land.add_argument("--replace", action="store_true", help="drop the earlier postings of the delivered days")
     command("register", _register, warehouse).add_argument("--database", required=True)
     command("listing", _listing, warehouse, result)
     command("statement", _statement, warehouse, result).add_argument("--account", type=int, required=True)

@@ -9,5 +9,7 @@ MONTH = Period(date(2018, 1, 1), date(2018, 1, 31))
 MONTH_CLOSED_AT = datetime(2018, 2, 1)
 FOLLOWING_WEEK = Period(date(2018, 2, 1), date(2018, 2, 7))
 MONTH_AND_WEEK = Period(MONTH.first, FOLLOWING_WEEK.last)
+LAST_DELIVERED_DAY = date(2018, 2, 9)
 BUSINESS_DAY = date(2018, 1, 16)
+WITHDRAWN_DAY = date(2018, 1, 17)
 STATEMENT_ACCOUNT = 13631

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from daybook.functions.money import storable
 from daybook.sources.schemas import BALANCE_AMOUNTS, QUARANTINE, TURNOVER_AMOUNTS, conform
 
+OVERSIZED = "oversized_amount"
+
 
 def amount_columns(candidates: DataFrame) -> list[str]:
     """The mart amounts among the columns."""
@@ -29,10 +31,9 @@ def accepted(candidates: DataFrame, day: str = "on_date") -> DataFrame:
 
 
 def rejected(candidates: DataFrame, load_name: str) -> DataFrame:
-    """The candidates with bad keys as quarantine records, with the amounts that they hold back."""
+    """Candidates that a mart cannot take as quarantine records, with the reason and the amounts held back."""
     null_key = F.col("on_date").isNull() | F.col("account_rk").isNull()
-    records = candidates.where(~has_good_key()).withColumns(
-        {"load_name": F.lit(load_name), "reason": F.when(null_key, "null_key").otherwise("repeated_key")}
-    )
+    reason = F.when(null_key, "null_key").when(F.col("row_count") != 1, "repeated_key").otherwise(OVERSIZED)
+    records = candidates.withColumns({"load_name": F.lit(load_name), "reason": reason})
     absent = set(QUARANTINE.names) - set(records.columns)
     return conform(records.withColumns(dict.fromkeys(absent, F.lit(None))), QUARANTINE)

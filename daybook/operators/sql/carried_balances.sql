@@ -1,4 +1,4 @@
--- The balances from 1 January to 7 February 2018, worked out one day after another, without bad keys.
+-- The balances from 1 January to 9 February 2018, worked out one day after another, without bad keys.
 WITH RECURSIVE movements AS MATERIALIZED (
     SELECT d.*,
            sign * (coalesce(debet_amount, 0) - coalesce(credit_amount, 0)) AS movement,

@@ -56,6 +56,9 @@ class Period:
         return (self.first + offset * ONE_DAY for offset in range(len(self)))
 
 
+NO_DAYS = Period(date.max, date.min)
+
+
 def consecutive_periods(days: Iterable[date]) -> list[Period]:
     """Group days into the fewest periods that cover exactly them, earliest first."""
     periods: list[Period] = []

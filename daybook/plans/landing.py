@@ -9,9 +9,9 @@ from daybook.functions.money import total
 from daybook.operators.legs import side_totals, sided_legs
 from daybook.operators.skew import lookup
 from daybook.scratch import Scratch
-from daybook.sources.day_table import DayTable
+from daybook.sources.day_table import DayTable, days_in
 from daybook.sources.folders import make_folder
-from daybook.sources.schemas import LONG, POSTING_BODY, POSTINGS, TEXT, schema_of
+from daybook.sources.schemas import LONG, POSTING_BODY, POSTINGS, TEXT, conform, schema_of
 
 LINE_KEY = ["file_name", "line_no"]
 TYPED_LINES = StructType([*schema_of(file_name=TEXT, line_no=LONG), *POSTING_BODY])
@@ -30,14 +30,27 @@ _FIELDS = {
 }
 
 
-def land_postings(postings: DataFrame, path: str) -> DayTable:
-    """Store postings by business day, so that a daily load reads only its own day.
+def landed_postings(spark: SparkSession, path: str) -> DayTable:
+    """The table of postings by business day and delivery, whose name is in ``batch_id``."""
+    return DayTable(spark, path, StructType([*POSTINGS, *schema_of(batch_id=TEXT)]), "oper_date").create()
 
-    Each day in ``postings`` replaces the stored one, so landing a delivery twice changes
-    nothing. Postings without a date are kept in a partition of their own.
+
+def land_postings(postings: DataFrame, path: str, delivery: str | None = None, *, replace: bool = False) -> DayTable:
+    """Add a delivery to the postings stored by business day, so that a daily load reads only its own day.
+
+    A day's earlier deliveries stay, unless ``replace`` is set. Landing a ``delivery`` twice changes nothing;
+    without a name, it is known by its content. Postings without a date are kept in a partition of their own.
     """
-    table = DayTable(postings.sparkSession, path, POSTINGS, "oper_date").create()
-    table.replace(postings)
+    table, postings = landed_postings(postings.sparkSession, path), conform(postings, POSTINGS)
+    if delivery is None:
+        checksum = F.sum(F.xxhash64(F.struct("*").cast("string")).cast("decimal(38,0)"))
+        delivery = "content-{}-{}".format(*postings.agg(F.count("*"), checksum).first())
+    with Scratch(table.spark) as scratch:
+        if replace:
+            # Nothing is removed until the whole delivery has been read.
+            postings = scratch.table(postings)
+            table.delete(days_in(postings, "oper_date"))
+        table.put_batch(postings, delivery)
     return table
 
 

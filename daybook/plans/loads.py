@@ -3,10 +3,11 @@
 A load replaces every one of its days, even with no rows, and leaves all other days alone, so
 it can be run again at will. It does not cascade to later days. A null or repeated key fails
 it, or with ``quarantine=True`` is set aside. An amount of 10^15 or more always fails it.
-A failed load changes no stored day, is logged with its message, and raises.
+A failed load is logged with its message, puts back whatever it had written, and raises.
 """
 
 from collections.abc import Collection
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -15,16 +16,9 @@ from pyspark.sql import functions as F
 from daybook.operators.balance import balance_runs, seed_candidates
 from daybook.operators.runs import spread_days
 from daybook.operators.turnover import turnover_candidates
-from daybook.period import Period, consecutive_periods
-from daybook.plans.staging import (
-    CheckedLoad,
-    LoadError,
-    check_load,
-    narrowed,
-    restored_on_failure,
-    stage_load,
-    store_quarantine,
-)
+from daybook.period import NO_DAYS, Period, consecutive_periods
+from daybook.plans.merges import settle
+from daybook.plans.staging import CheckedLoad, LoadError, Publication, check_load, narrowed, stage_load
 from daybook.scratch import Scratch
 from daybook.sources.day_table import DayTable
 from daybook.sources.ledger import Ledger
@@ -32,6 +26,14 @@ from daybook.sources.schemas import MART_KEY
 from daybook.sources.warehouse import BALANCE_TABLE, TURNOVER_TABLE, Warehouse
 
 
+@dataclass(frozen=True)
+class Seed:
+    """The key candidates of an opening snapshot, and the date whose quotes converted them."""
+
+    candidates: DataFrame
+    on_date: date
+
+
 def seed_balances(
     warehouse: Warehouse, opening: DataFrame, rates: DataFrame, seed_date: date, *, quarantine: bool = False
 ) -> None:
@@ -40,34 +42,25 @@ def seed_balances(
     The seed date's stored rows are replaced. Snapshot rows of other dates are added to their
     days, and fail the seed if the mart holds their key already.
     """
-    with Scratch(warehouse.spark) as scratch:
-        seed = stage_load(seed_candidates(opening, rates, seed_date), "seed", scratch, quarantine=quarantine)
+    settle(warehouse)
+    with Publication(warehouse) as publication:
+        candidates = seed_candidates(opening, rates, seed_date)
+        seed = stage_load(candidates, "seed", publication.scratch, quarantine=quarantine)
         other_days = set(seed.row_counts) - {seed_date}
         _reject_stored_keys(warehouse.balance, seed, other_days)
-        warehouse.balance.replace(seed.rows.unionByName(warehouse.balance.read(other_days)), [seed_date])
-        store_quarantine(warehouse, seed, [seed_date])
+        rows = seed.rows.unionByName(warehouse.balance.read(other_days))
+        publication.publish(warehouse.balance, replace(seed, rows=rows), {seed_date, *other_days})
+        warehouse.mark_seeded(seed_date)
 
 
 def load_turnover(warehouse: Warehouse, ledger: Ledger, days: Collection[date], *, quarantine: bool = False) -> None:
     """Load the turnover mart for a ``Period`` or any other collection of days."""
-    if not days:
-        return
-    with warehouse.log.recording({TURNOVER_TABLE: days}) as counts, Scratch(warehouse.spark) as scratch:
-        turnover = _stage_turnover(scratch, ledger, days, quarantine)
-        warehouse.turnover.replace(turnover.rows, days)
-        store_quarantine(warehouse, turnover, days)
-        counts[TURNOVER_TABLE] = turnover.row_counts
+    reload_marts(warehouse, ledger.accounts, turnover_of_days(ledger, days), days, NO_DAYS, quarantine=quarantine)
 
 
 def load_balances(warehouse: Warehouse, accounts: DataFrame, period: Period, *, quarantine: bool = False) -> None:
     """Load the balance mart from the stored turnover and the stored balances of the day before."""
-    if not period:
-        return
-    with warehouse.log.recording({BALANCE_TABLE: period}) as counts, Scratch(warehouse.spark) as scratch:
-        balance = _stage_balances(scratch, warehouse, accounts, warehouse.turnover.read(period), period, quarantine)
-        warehouse.balance.replace(balance.rows, period)
-        store_quarantine(warehouse, balance, period)
-        counts[BALANCE_TABLE] = balance.row_counts
+    reload_marts(warehouse, accounts, None, NO_DAYS, period, quarantine=quarantine)
 
 
 def load_range(
@@ -82,21 +75,66 @@ def load_range(
 
     With ``turnover_days``, turnover is loaded for those days only and taken as stored for the rest.
     """
-    days = period if turnover_days is None else sorted(set(turnover_days).intersection(period))
-    if not days:
-        load_balances(warehouse, ledger.accounts, period, quarantine=quarantine)
+    days = period if turnover_days is None else set(turnover_days).intersection(period)
+    reload_marts(warehouse, ledger.accounts, turnover_of_days(ledger, days), days, period, quarantine=quarantine)
+
+
+def reload_marts(
+    warehouse: Warehouse,
+    accounts: DataFrame,
+    candidates: DataFrame | None,
+    days: Collection[date],
+    period: Period,
+    *,
+    seed: Seed | None = None,
+    quarantine: bool = False,
+) -> None:
+    """Make ``candidates`` the turnover of ``days`` and load the balances of ``period``, as one logged unit.
+
+    With ``seed``, the snapshot's rows outside ``period`` are stored too, in place of any with their keys.
+    """
+    if not (days or period or seed):
         return
-    loads = {TURNOVER_TABLE: days, BALANCE_TABLE: period}
-    with warehouse.log.recording(loads) as counts, Scratch(warehouse.spark) as scratch:
-        turnover = _stage_turnover(scratch, ledger, days, quarantine)
-        all_turnover = turnover.rows.unionByName(warehouse.turnover.read(set(period).difference(days)))
-        balance = _stage_balances(scratch, warehouse, ledger.accounts, all_turnover, period, quarantine)
-        with restored_on_failure(warehouse.turnover, days, scratch):
-            warehouse.turnover.replace(turnover.rows, days)
-            warehouse.balance.replace(balance.rows, period)
-        store_quarantine(warehouse, turnover, days)
-        store_quarantine(warehouse, balance, period)
-        counts.update({TURNOVER_TABLE: turnover.row_counts, BALANCE_TABLE: balance.row_counts})
+    loads = {TURNOVER_TABLE: sorted(days), BALANCE_TABLE: period}
+    with Publication(warehouse) as publication, warehouse.log.recording(loads) as counts:
+        settle(warehouse)
+        scratch, staged = publication.scratch, []
+        turnover = warehouse.turnover.read(set(period).difference(days)) if period else None
+        previous = warehouse.balance.read([period.eve]) if period else None
+        if seed is not None:
+            load, seed_days = _stage_seed(warehouse, seed, period, scratch, quarantine)
+            staged.append((warehouse.balance, load, seed_days))
+            if period and period.eve in seed_days:
+                previous = load.rows.where(F.col("on_date") == period.eve)
+        if days:
+            load = stage_load(candidates, "turnover", scratch, quarantine=quarantine)
+            staged.append((warehouse.turnover, load, days))
+            counts[TURNOVER_TABLE] = load.row_counts
+            if period:
+                turnover = turnover.unionByName(load.rows.where(period.holds("on_date")))
+        if period:
+            # Only the runs are staged. The dense daily rows are written once, straight into the mart.
+            runs = balance_runs(accounts, turnover, previous, period).drop("currency_rk", "side_sign")
+            load = check_load(spread_days(scratch.table(narrowed(runs))), "balance", quarantine=quarantine)
+            staged.append((warehouse.balance, load, period))
+            counts[BALANCE_TABLE] = load.row_counts
+
+        if seed is not None:
+            publication.replace(warehouse.quarantine["seed"], None, warehouse.quarantine["seed"].days())
+        for mart, load, replaced in staged:
+            publication.publish(mart, load, replaced)
+    if seed is not None:
+        warehouse.mark_seeded(seed.on_date)
+
+
+def turnover_of_days(ledger: Ledger, days: Collection[date]) -> DataFrame | None:
+    """The turnover candidates of any days, from one scan of their postings; None for no days."""
+    if not days:
+        return None
+    span = Period(min(days), max(days))
+    if set(days) != set(span):
+        ledger = ledger.where(F.col("oper_date").isin(*days))
+    return turnover_candidates(ledger, span)
 
 
 def load_month(
@@ -123,29 +161,31 @@ def resume_month(
     quarantine: bool = False,
 ) -> None:
     """Finish a month's load that stopped, loading only the days that the log does not show as finished."""
-    seed_once(warehouse, opening, ledger.rates, seed_date, period, quarantine=quarantine)
-    load_turnover(warehouse, ledger, warehouse.log.unfinished_days(TURNOVER_TABLE, period), quarantine=quarantine)
-    resume_balances(warehouse, ledger.accounts, period, quarantine=quarantine)
+    unfinished = warehouse.log.unfinished_days(TURNOVER_TABLE, period)
+    load_turnover(warehouse, ledger, unfinished, quarantine=quarantine)
+    resume_balances(warehouse, ledger, opening, seed_date, period, quarantine=quarantine)
 
 
-def seed_once(
+def resume_balances(
     warehouse: Warehouse,
+    ledger: Ledger,
     opening: DataFrame,
-    rates: DataFrame,
     seed_date: date,
     period: Period,
     *,
     quarantine: bool = False,
 ) -> None:
-    """Seed the balances, unless the seed date is stored or a load of ``period``, which comes after it, is logged."""
-    if seed_date not in warehouse.balance.days() and warehouse.log.read().where(period.holds("on_date")).isEmpty():
-        seed_balances(warehouse, opening, rates, seed_date, quarantine=quarantine)
+    """Load the unfinished balance days of ``period``, each stretch continuing from the finished day before it.
 
-
-def resume_balances(warehouse: Warehouse, accounts: DataFrame, period: Period, *, quarantine: bool = False) -> None:
-    """Load the unfinished balance days of ``period``, each stretch continuing from the finished day before it."""
-    for missing in consecutive_periods(warehouse.log.unfinished_days(BALANCE_TABLE, period)):
-        load_balances(warehouse, accounts, missing, quarantine=quarantine)
+    If the mart was never seeded, no balance counts as finished: the seed and all days are loaded as one unit.
+    The ledger's postings are not read.
+    """
+    if warehouse.is_seeded() or seed_date in warehouse.balance.days():
+        for missing in consecutive_periods(warehouse.log.unfinished_days(BALANCE_TABLE, period)):
+            load_balances(warehouse, ledger.accounts, missing, quarantine=quarantine)
+    else:
+        seed = Seed(seed_candidates(opening, ledger.rates, seed_date), seed_date)
+        reload_marts(warehouse, ledger.accounts, None, NO_DAYS, period, seed=seed, quarantine=quarantine)
 
 
 def append_rows(mart: DayTable, rows: DataFrame) -> None:
@@ -159,25 +199,23 @@ def append_rows(mart: DayTable, rows: DataFrame) -> None:
 
 
 def withdraw_days(warehouse: Warehouse, days: Collection[date]) -> None:
-    """Remove days from both marts. Later balances stay as they were."""
-    warehouse.turnover.delete(days)
-    warehouse.balance.delete(days)
-
-
-def _stage_turnover(scratch: Scratch, ledger: Ledger, days: Collection[date], quarantine: bool) -> CheckedLoad:
-    span = Period(min(days), max(days))
-    if set(days) != set(span):
-        ledger = ledger.where(F.col("oper_date").isin(*days))
-    return stage_load(turnover_candidates(ledger, span), "turnover", scratch, quarantine=quarantine)
-
-
-def _stage_balances(
-    scratch: Scratch, warehouse: Warehouse, accounts: DataFrame, turnover: DataFrame, period: Period, quarantine: bool
-) -> CheckedLoad:
-    # Only the runs are staged. The dense daily rows are written once, straight into the mart.
-    runs = balance_runs(accounts, turnover, warehouse.balance.read([period.eve]), period)
-    staged = scratch.table(narrowed(runs.drop("currency_rk", "side_sign")))
-    return check_load(spread_days(staged), "balance", quarantine=quarantine)
+    """Remove days from both marts and the quarantine, and log them as withdrawn. Later balances stay as they were."""
+    settle(warehouse)
+    warehouse.log.withdraw({TURNOVER_TABLE: days, BALANCE_TABLE: days})
+    with Publication(warehouse) as publication:
+        for table in (warehouse.turnover, warehouse.balance, *warehouse.quarantine.values()):
+            publication.replace(table, None, days)
+
+
+def _stage_seed(
+    warehouse: Warehouse, seed: Seed, period: Period, scratch: Scratch, quarantine: bool
+) -> tuple[CheckedLoad, set[date]]:
+    """The new content of the seed's days outside ``period``, and those days."""
+    staged = scratch.table(narrowed(seed.candidates))
+    load = check_load(staged, "seed", quarantine=quarantine)
+    days = {seed.on_date, *load.row_counts, *load.set_aside_days}.difference(period, [None])
+    others = warehouse.balance.read(days - {seed.on_date}).join(staged, MART_KEY, "left_anti")
+    return replace(load, rows=load.rows.where(~period.holds("on_date")).unionByName(others)), days
 
 
 def _reject_stored_keys(mart: DayTable, load: CheckedLoad, days: set[date]) -> None:

@@ -88,6 +88,24 @@ def side_by_side(warehouse: Warehouse) -> DataFrame:
     return both.select(*MART_KEY, *flags, *TURNOVER_AMOUNTS, *BALANCE_AMOUNTS)
 
 
+def mart_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each key of two states of ``side_by_side`` as it is now, with ``action`` insert, delete, update or keep."""
+    action = (
+        F.when(~F.col("was_stored"), "insert")
+        .when(~(F.col("in_turnover") | F.col("in_balance")), "delete")
+        .when(F.col(TURNOVER_TABLE) | F.col(BALANCE_TABLE), "update")
+        .otherwise("keep")
+    )
+    return _compared(before, after).select(*MART_KEY, action.alias("action"), *after.columns[len(MART_KEY) :])
+
+
+def changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per mart and day, how many rows were added, removed or changed between two states of ``side_by_side``."""
+    counts = (F.count_if(name).alias(name) for name in (TURNOVER_TABLE, BALANCE_TABLE))
+    days = _compared(before, after).groupBy("on_date").agg(*counts)
+    return days.unpivot("on_date", None, "table_name", "changed_rows")
+
+
 def control_totals(warehouse: Warehouse, period: Period | None = None) -> DataFrame:
     """``row_count`` and ``total_rub`` per mart and stored day, or per day of ``period``, empty days too."""
     amounts = {
@@ -103,3 +121,13 @@ def control_totals(warehouse: Warehouse, period: Period | None = None) -> DataFr
         .groupBy("table_name", "on_date")
         .agg(F.count("account_rk").alias("row_count"), total("rub").alias("total_rub"))
     )
+
+
+def _compared(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The later state of every key, with ``was_stored`` and, under each mart's name, whether its row differs."""
+    former = before.select(*MART_KEY, *(F.col(name).alias(f"old_{name}") for name in before.columns[len(MART_KEY) :]))
+    flags = ["in_turnover", "in_balance", "old_in_turnover", "old_in_balance"]
+    columns = {TURNOVER_TABLE: ["in_turnover", *TURNOVER_AMOUNTS], BALANCE_TABLE: ["in_balance", *BALANCE_AMOUNTS]}
+    differs = {mart: ~F.expr(" AND ".join(f"old_{c} <=> {c}" for c in names)) for mart, names in columns.items()}
+    both = former.join(after, MART_KEY, "full").fillna(False, subset=flags)
+    return both.withColumns({**differs, "was_stored": F.expr("old_in_turnover OR old_in_balance")})

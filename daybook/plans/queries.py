@@ -11,16 +11,27 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from daybook.controls.loads import plan_reloads
 from daybook.controls.marts import rollforward_breaks
-from daybook.defaults import BUSINESS_DAY, FOLLOWING_WEEK, MONTH, MONTH_AND_WEEK, MONTH_CLOSED_AT, SEED_DATE
-from daybook.functions.dates import arrival_delay
+from daybook.defaults import (
+    BUSINESS_DAY,
+    FOLLOWING_WEEK,
+    LAST_DELIVERED_DAY,
+    MONTH,
+    MONTH_AND_WEEK,
+    MONTH_CLOSED_AT,
+    SEED_DATE,
+    WITHDRAWN_DAY,
+)
+from daybook.functions.dates import arrival_delay, wall_time
 from daybook.operators.history import merge_account_updates, merge_rate_updates, repair_timeline
 from daybook.period import ONE_DAY, Period
-from daybook.plans import loads, restatements
+from daybook.plans import loads, merges, restatements
+from daybook.plans.deliveries import Delivery, StoredSources, load_delivery
 from daybook.plans.landing import LineIntake, land_postings, landing_totals
-from daybook.plans.marts import Marts, control_totals, side_by_side
+from daybook.plans.marts import Marts, changed_rows, control_totals, mart_changes, side_by_side
 from daybook.plans.staging import LoadError
-from daybook.scratch import fresh_path
+from daybook.scratch import checkpointed, fresh_path
 from daybook.sources.folders import write_table
 from daybook.sources.ledger import Ledger, read_source
 from daybook.sources.warehouse import Warehouse
@@ -179,7 +190,7 @@ def turnover_late_merge(spark: SparkSession, data_dir: str, period: Period = MON
     ledger = Ledger.read(spark, data_dir)
     warehouse = new_warehouse(spark)
     loads.load_turnover(warehouse, ledger.where(arrival_delay() <= 0), period)
-    return restatements.merge_postings(warehouse, ledger.where(arrival_delay() > 0), "late-postings", period)
+    return merges.merge_postings(warehouse, ledger.where(arrival_delay() > 0), "late-postings", period)
 
 
 def balance_late_restatement(
@@ -202,6 +213,48 @@ def rate_update_restatement(spark: SparkSession, data_dir: str, period: Period =
     return restatements.restate_rates(warehouse, corrected, ledger.rates, opening, period.eve, period)
 
 
+def stale_days_refresh(
+    spark: SparkSession, data_dir: str, day: date = WITHDRAWN_DAY, period: Period = MONTH
+) -> DataFrame:
+    """Rebuild the marts that the given log describes, withdraw a day and refresh; returns what each day gained."""
+    ledger = Ledger.read(spark, data_dir)
+    warehouse = _as_logged(spark, data_dir, ledger, period)
+    loads.withdraw_days(warehouse, [day])
+    before, last_earlier_id = checkpointed(side_by_side(warehouse)), warehouse.log.last_id()
+    restatements.refresh_stale_days(warehouse, ledger, period)
+
+    key = ["table_name", "on_date"]
+    reloaded = warehouse.log.read().where(F.col("id") > last_earlier_id).select(*key, F.lit(True).alias("reloaded"))
+    return (
+        control_totals(warehouse, period)
+        .join(reloaded, key, "left")
+        .join(changed_rows(before, side_by_side(warehouse)), key, "left")
+        .fillna({"reloaded": False, "changed_rows": 0})
+        .select(*key, "reloaded", "changed_rows", "row_count", "total_rub")
+    )
+
+
+def deliveries_to_marts(
+    spark: SparkSession,
+    data_dir: str,
+    period: Period = MONTH,
+    closed_at: datetime = MONTH_CLOSED_AT,
+    day: date = LAST_DELIVERED_DAY,
+) -> DataFrame:
+    """Close a month, then take in all that was delivered since and load through ``day``; returns what changed."""
+    ledger, opening = Ledger.read(spark, data_dir), read_source(spark, data_dir, "opening")
+    warehouse = new_warehouse(spark)
+    sources = StoredSources(spark, f"{warehouse.root}/sources")
+    sources.start_from(ledger.known_at(closed_at))
+    loads.load_month(warehouse, ledger.known_at(closed_at), opening, period.eve, period, quarantine=True)
+    before = checkpointed(side_by_side(warehouse))
+
+    others = (read_source(spark, data_dir, name) for name in ("posting_lines", "account_updates", "rate_updates"))
+    delivery = Delivery("since-close", ledger.postings.where(F.col("loaded_at") >= wall_time(closed_at)), *others)
+    load_delivery(warehouse, sources, delivery, opening, period.eve, day)
+    return mart_changes(before, side_by_side(warehouse))
+
+
 def account_updates_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the account history with its pending updates merged in, and return it."""
     accounts, updates = (read_source(spark, data_dir, name) for name in ("accounts", "account_updates"))
@@ -215,7 +268,7 @@ def account_timeline_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def postings_land_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the postings by business day; returns control totals taken from the stored table."""
-    landed = land_postings(read_source(spark, data_dir, "postings"), fresh_path(spark, "postings"))
+    landed = land_postings(read_source(spark, data_dir, "postings"), fresh_path(spark, "postings"), "all")
     return landing_totals(landed.read())
 
 
@@ -234,6 +287,24 @@ def _seeded(spark: SparkSession, data_dir: str, ledger: Ledger, period: Period,
     return warehouse
 
 
+def _as_logged(spark: SparkSession, data_dir: str, ledger: Ledger, period: Period) -> Warehouse:
+    """The given log, and the marts that its loads left: each day has the postings that had arrived by its load."""
+    log = read_source(spark, data_dir, "load_log")
+    # One row per day of the period.
+    plan = checkpointed(plan_reloads(log, ledger.postings.limit(0), period).withColumnRenamed("on_date", "oper_date"))
+    seen = ledger.postings.join(F.broadcast(plan), "oper_date").where("loaded_at <= turnover_loaded_at")
+    rebuilt = _seeded(spark, data_dir, ledger, period)
+    loads.load_range(rebuilt, replace(ledger, postings=seen.select(*ledger.postings.columns)), period)
+
+    warehouse, days = new_warehouse(spark), plan.collect()
+    warehouse.log.adopt(log)
+    warehouse.turnover.append(rebuilt.turnover.read())
+    never_loaded = {day.oper_date for day in days if day.balance_loaded_at is None}
+    warehouse.balance.append(rebuilt.balance.read(rebuilt.balance.days() - never_loaded))
+    warehouse.mark_seeded(period.eve)
+    return warehouse
+
+
 def _with_day_reloaded(
     spark: SparkSession, data_dir: str, day: date, period: Period, quarantine: bool = False
 ) -> Warehouse:

@@ -1,7 +1,6 @@
 """Correcting stored marts after late postings or corrected rates, touching only the days affected."""
 
-from collections.abc import Collection, Iterator
-from contextlib import contextmanager
+from collections.abc import Collection
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -9,67 +8,26 @@ from pyspark.sql import functions as F
 
 from daybook.controls.loads import plan_reloads
 from daybook.functions.dates import wall_time
-from daybook.functions.money import TOTAL, or_par, or_zero, plus
-from daybook.operators.balance import balance_runs, seed_candidates
-from daybook.operators.keys import accepted, has_good_key, rejected
-from daybook.operators.legs import account_day_totals, has_movement
+from daybook.functions.money import or_par
+from daybook.operators.balance import seed_candidates
+from daybook.operators.keys import has_good_key
 from daybook.operators.rates import daily_rates, interval_rates
 from daybook.operators.runs import spread_days
-from daybook.operators.skew import lookup
 from daybook.operators.turnover import value_totals
+from daybook.operators.versions import version_spans
 from daybook.period import Period
-from daybook.plans.loads import load_range
-from daybook.plans.staging import check_load, narrowed, restored_on_failure, stage_load
-from daybook.scratch import Scratch, checkpointed
+from daybook.plans.loads import Seed, load_range, reload_marts, turnover_of_days
+from daybook.plans.merges import settle, stored_totals
+from daybook.scratch import checkpointed
 from daybook.sources.day_table import DayTable, days_in
-from daybook.sources.journal import Journal
 from daybook.sources.ledger import Ledger
-from daybook.sources.schemas import BALANCE_AMOUNTS, DAY, LONG, MART_KEY, TEXT, TURNOVER_AMOUNTS, schema_of
-from daybook.sources.warehouse import Warehouse
+from daybook.sources.schemas import BALANCE_AMOUNTS, MART_KEY
+from daybook.sources.warehouse import BALANCE_TABLE, TURNOVER_TABLE, Warehouse
 
-TURNOVER_CHANGES = schema_of(
-    on_date=DAY, account_rk=LONG, action=TEXT, **dict.fromkeys(TURNOVER_AMOUNTS, TOTAL), row_count=LONG
-)
-_DELETE = "delete"
 
-
-def merge_postings(
-    warehouse: Warehouse, batch: Ledger, batch_name: str, period: Period | None = None, *, quarantine: bool = False
+def restate_late_postings(
+    warehouse: Warehouse, ledger: Ledger, closed_at: datetime, period: Period, *, quarantine: bool = False
 ) -> DataFrame:
-    """Add a batch of postings to the stored turnover, without reading any earlier posting.
-
-    Returns the rows that the batch changed, with ``action`` 'insert', 'update' or 'delete' and
-    the new amounts. Rouble amounts are rounded anew from the new totals, so the mart ends up as
-    if it had been loaded from all postings at once. A ``batch_name`` is only ever applied once.
-    With ``period``, postings of other days are ignored.
-    """
-    journal = Journal(warehouse.spark, f"{warehouse.root}/turnover_merges", TURNOVER_CHANGES)
-    journal.run_once(
-        batch_name,
-        plan=lambda: _plan_merge(warehouse, batch, period),
-        check=lambda changes: check_load(narrowed(_remaining(changes)), "turnover", quarantine=quarantine),
-        apply=lambda changes: _apply_merge(warehouse, changes),
-    )
-    amounts = {name: F.when(F.col("action") != _DELETE, F.col(name)) for name in TURNOVER_AMOUNTS}
-    return accepted(journal.changes(batch_name).withColumns(amounts))
-
-
-def carry_forward(warehouse: Warehouse, accounts: DataFrame, changes: DataFrame, period: Period) -> None:
-    """Recompute the stored balances of the accounts whose turnover is in ``changes``, from the first such day on.
-
-    Balances with a bad key stay left out. Doing this twice is harmless.
-    """
-    reopened = period.from_earliest(days_in(changes, "on_date"))
-    if not reopened:
-        return
-    with Scratch(warehouse.spark) as scratch:
-        touched = scratch.table(changes.select("account_rk").distinct())
-        inputs = (accounts, warehouse.turnover.read(reopened), warehouse.balance.read([reopened.eve]))
-        runs = balance_runs(*(lookup(rows, touched, ["account_rk"], how="left_semi") for rows in inputs), reopened)
-        warehouse.balance.upsert(spread_days(accepted(runs, "valid_from")), touched, reopened)
-
-
-def restate_late_postings(warehouse: Warehouse, ledger: Ledger, closed_at: datetime, period: Period) -> DataFrame:
     """Reopen a period for the postings that arrived from ``closed_at`` on.
 
     Turnover is reloaded for the days of those postings, and balances from the earliest of them.
@@ -79,93 +37,76 @@ def restate_late_postings(warehouse: Warehouse, ledger: Ledger, closed_at: datet
     days = days_in(late, "oper_date")
     reopened = period.from_earliest(days)
     before = _snapshot(warehouse.balance, reopened, BALANCE_AMOUNTS)
-    load_range(warehouse, ledger, reopened, turnover_days=days)
+    load_range(warehouse, ledger, reopened, turnover_days=days, quarantine=quarantine)
     return _differences(before, warehouse.balance.read(reopened), BALANCE_AMOUNTS)
 
 
 def refresh_stale_days(warehouse: Warehouse, ledger: Ledger, period: Period, *, quarantine: bool = False) -> Period:
-    """Reload, as one unit, the days that the warehouse's log shows to be missing or stale.
+    """Reload, as one unit, the days that are missing, stale or withdrawn, and the balances after them.
 
+    A day is also missing if a mart lacks it although the sources give it rows, whatever the log says.
     Returns the days whose balances were reloaded. Arrival times must be in UTC, as the log's are.
     """
     plan = plan_reloads(warehouse.log.read(), ledger.postings, period).collect()
-    reopened = period.from_earliest(day.on_date for day in plan if day.reload_balance)
-    stale_turnover = [day.on_date for day in plan if day.reload_turnover]
-    load_range(warehouse, ledger, reopened, turnover_days=stale_turnover, quarantine=quarantine)
+    turnover_days = {day.on_date for day in plan if day.reload_turnover}
+    turnover_days |= warehouse.log.withdrawn_days(TURNOVER_TABLE, period)
+    if absent := set(period) - turnover_days - warehouse.turnover.days():
+        turnover_days |= days_in(turnover_of_days(ledger, absent).where(has_good_key()), "on_date")
+
+    balance_days = turnover_days | {day.on_date for day in plan if day.reload_balance}
+    balance_days |= warehouse.log.withdrawn_days(BALANCE_TABLE, period)
+    if absent := set(period).difference(period.from_earliest(balance_days), warehouse.balance.days()):
+        spans = version_spans(ledger.accounts, period, open_ended=False)
+        valid = spans.where("versions = 1 AND account_rk IS NOT NULL").select("valid_from", "valid_to").distinct()
+        balance_days |= absent & days_in(spread_days(valid), "on_date")
+
+    reopened = period.from_earliest(balance_days)
+    load_range(warehouse, ledger, reopened, turnover_days=turnover_days, quarantine=quarantine)
     return reopened
 
 
 def restate_rates(
-    warehouse: Warehouse, ledger: Ledger, old_rates: DataFrame, opening: DataFrame, seed_date: date, period: Period
+    warehouse: Warehouse,
+    ledger: Ledger,
+    old_rates: DataFrame,
+    opening: DataFrame,
+    seed_date: date,
+    period: Period,
+    *,
+    quarantine: bool = False,
 ) -> DataFrame:
-    """Bring marts that were loaded under ``old_rates`` in line with the ledger's rates.
+    """Bring marts that were loaded under ``old_rates`` in line with the ledger's rates. No posting is read.
 
-    Turnover is reloaded for the days on which any applied rate differs, and balances from the
-    earliest of them. If the quotes of the seed date differ, the seed and all balances are redone.
-    Returns the turnover rows whose rouble amounts changed, with their old and new values.
+    The stored totals are converted again on the days on which any applied rate differs, and balances
+    reloaded from the earliest of them. If the quotes of the seed date differ, the seed and all balances
+    are redone. Returns the turnover rows whose rouble amounts changed, with their old and new values.
     """
-    applied = [
-        daily_rates(rates, period).select("currency_rk", "on_date", or_par("reduced_course").alias("course"))
-        for rates in (old_rates, ledger.rates)
-    ]
-    days = _days_that_differ(*applied)
+    settle(warehouse)
+    days = days_with_other_rates(old_rates, ledger.rates, period)
     roubles = ["credit_amount_rub", "debet_amount_rub"]
     before = _snapshot(warehouse.turnover, days, roubles)
-    if _days_that_differ(*(interval_rates(rates, Period.of(seed_date)) for rates in (old_rates, ledger.rates))):
-        with _seed_reconverted(warehouse, opening, ledger.rates, seed_date, period):
-            load_range(warehouse, ledger, period, turnover_days=days)
-    else:
-        load_range(warehouse, ledger, period.from_earliest(days), turnover_days=days)
+    seed, reopened = None, period.from_earliest(days)
+    if seed_quotes_differ(old_rates, ledger.rates, seed_date):
+        seed, reopened = Seed(seed_candidates(opening, ledger.rates, seed_date), seed_date), period
+    revalued = value_totals(stored_totals(warehouse, days), ledger.accounts, ledger.rates, period)
+    reload_marts(warehouse, ledger.accounts, revalued, days, reopened, seed=seed, quarantine=quarantine)
     return _differences(before, warehouse.turnover.read(days), roubles)
 
 
-def _plan_merge(warehouse: Warehouse, batch: Ledger, period: Period | None) -> DataFrame:
-    postings = batch.postings if period is None else batch.postings.where(period.holds("oper_date"))
-    days = days_in(postings, "oper_date")
-    # Quarantined keys keep their totals too, so that they leave the quarantine if these return to 0.
-    old_totals = [*MART_KEY, F.col("credit_amount").alias("old_credit"), F.col("debet_amount").alias("old_debet")]
-    in_mart, set_aside = (
-        table.read(days).select(*old_totals) for table in (warehouse.turnover, warehouse.quarantine["turnover"])
-    )
-    totals = (
-        account_day_totals(postings)
-        .where(has_movement())
-        .join(in_mart.unionByName(set_aside), MART_KEY, "left")
-        .withColumn("credit_amount", plus(F.col("credit_amount"), or_zero("old_credit")))
-        .withColumn("debet_amount", plus(F.col("debet_amount"), or_zero("old_debet")))
-    )
-    action = F.when(~has_movement(), _DELETE).when(F.col("old_credit").isNull(), "insert").otherwise("update")
-    changed = totals.withColumn("action", action).drop("old_credit", "old_debet")
-    return value_totals(changed, batch.accounts, batch.rates, period)
-
-
-def _remaining(changes: DataFrame) -> DataFrame:
-    return changes.where(F.col("action") != _DELETE)
-
-
-def _apply_merge(warehouse: Warehouse, changes: DataFrame) -> None:
-    touched = changes.select("on_date", has_good_key().alias("good")).distinct().collect()
-    remaining, keys = _remaining(changes), changes.select(*MART_KEY)
-    if mart_days := {day.on_date for day in touched if day.good}:
-        warehouse.turnover.upsert(accepted(remaining), keys, mart_days)
-    if quarantine_days := {day.on_date for day in touched if not day.good}:
-        warehouse.quarantine["turnover"].upsert(rejected(remaining, "turnover"), keys, quarantine_days)
-
-
-@contextmanager
-def _seed_reconverted(
-    warehouse: Warehouse, opening: DataFrame, rates: DataFrame, seed_date: date, period: Period
-) -> Iterator[None]:
-    """Convert the seed rows stored outside ``period`` again, and take that back if the ``with`` block fails."""
-    with Scratch(warehouse.spark) as scratch:
-        seed = stage_load(seed_candidates(opening, rates, seed_date), "seed", scratch)
-        rows, days = seed.rows.where(~period.holds("on_date")), set(seed.row_counts).difference(period)
-        with restored_on_failure(warehouse.balance, days, scratch):
-            warehouse.balance.upsert(rows, rows.select(*MART_KEY), days)
-            yield
-
-
-def _days_that_differ(old: DataFrame, new: DataFrame) -> set[date]:
+def days_with_other_rates(old: DataFrame, new: DataFrame, period: Period) -> set[date]:
+    """The days on which two tables of rates convert some currency's turnover differently."""
+    course = or_par("reduced_course").alias("course")
+    applied = (daily_rates(rates, period).select("currency_rk", "on_date", course) for rates in (old, new))
+    return days_that_differ(*applied)
+
+
+def seed_quotes_differ(old: DataFrame, new: DataFrame, seed_date: date) -> bool:
+    """Whether two tables of rates could give different seeds."""
+    return bool(days_that_differ(*(interval_rates(rates, Period.of(seed_date)) for rates in (old, new))))
+
+
+def days_that_differ(old: DataFrame, new: DataFrame) -> set[date]:
+    """The ``on_date`` of every row that only one of two tables without repeats has."""
     unmatched = old.unionByName(new).groupBy(*old.columns).count().where("count = 1")
     return days_in(unmatched, "on_date")
 

@@ -2,7 +2,7 @@
 
 from collections import Counter
 from collections.abc import Collection, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -31,6 +31,7 @@ class CheckedLoad:
     rows: DataFrame
     row_counts: Counter[Day]
     set_aside: DataFrame | None
+    set_aside_days: set[Day]
 
 
 def narrowed(candidates: DataFrame) -> DataFrame:
@@ -59,7 +60,8 @@ def check_load(staged: DataFrame, load_name: str, *, quarantine: bool = False) -
         load_name,
         rows=staged.where(has_good_key()).drop("row_count", "oversized"),
         row_counts=Counter({day.on_date: day.rows for day in fit}),
-        set_aside=rejected(staged, load_name) if bad_keys else None,
+        set_aside=rejected(staged.where(~has_good_key()), load_name) if bad_keys else None,
+        set_aside_days={day.on_date for day in bad_keys},
     )
 
 
@@ -68,26 +70,40 @@ def stage_load(candidates: DataFrame, load_name: str, scratch: Scratch, *, quara
     return check_load(scratch.table(narrowed(candidates)), load_name, quarantine=quarantine)
 
 
-@contextmanager
-def restored_on_failure(table: DayTable, days: Collection[Day], scratch: Scratch) -> Iterator[None]:
-    """If the ``with`` block raises, give ``days`` back the rows that they hold now.
+class Publication(ExitStack):
+    """The writes of one job. If its ``with`` block raises, every table gets back the rows that it had.
 
-    Spark commits the days of one table together. This extends that to a job with a second write.
+    Spark commits one write to one table. This extends that to all marts and quarantines of a job.
     """
-    former = table.read(days)
-    if not table.days().isdisjoint(days):
-        former = scratch.table(former)
-    try:
-        yield
-    except Exception:
-        table.replace(former, days)
-        raise
-
-
-def store_quarantine(warehouse: Warehouse, load: CheckedLoad, days: Collection[Day]) -> None:
-    """Make the load's quarantine for ``days`` list exactly the keys that it set aside."""
-    table = warehouse.quarantine[load.load_name]
-    if load.set_aside is None:
-        table.delete(days)
-    else:
-        table.replace(load.set_aside, days)
+
+    def __init__(self, warehouse: Warehouse) -> None:
+        super().__init__()
+        self._warehouse = warehouse
+        self.scratch = self.enter_context(Scratch(warehouse.spark))
+
+    def publish(self, mart: DayTable, load: CheckedLoad, days: Collection[Day]) -> None:
+        """Make ``days`` of the mart hold exactly the load's rows, and its quarantine the keys that it set aside."""
+        self.replace(self._warehouse.quarantine[load.load_name], load.set_aside, {*days, *load.set_aside_days})
+        self.replace(mart, load.rows, days)
+
+    def replace(self, table: DayTable, rows: DataFrame | None, days: Collection[Day]) -> None:
+        """Make ``rows`` the content of ``days``; None empties them."""
+        self.enter_context(self._restored_on_failure(table, days))
+        if rows is None:
+            table.delete(days)
+        else:
+            table.replace(rows, days)
+
+    @contextmanager
+    def _restored_on_failure(self, table: DayTable, days: Collection[Day]) -> Iterator[None]:
+        files = table.files(days)
+        former = self.scratch.table(table.read(days)) if any(files.values()) else None
+        try:
+            yield
+        except Exception:
+            changed = [day for day, names in table.files(days).items() if names != files[day]]
+            if any(files[day] for day in changed):
+                table.replace(former)
+            if added := [day for day in changed if not files[day]]:
+                table.delete(added)
+            raise

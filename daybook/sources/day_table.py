@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from typing import Self
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +35,7 @@ class DayTable:
     day_column: str = "on_date"
     sorted_by: Sequence[str] = ()
 
-    def create(self) -> DayTable:
+    def create(self) -> Self:
         """Create the table if it is absent, keeping any stored rows."""
         make_folder(self.spark, self.path)
         return self
@@ -82,19 +83,26 @@ class DayTable:
         unchanged = self.read(days).join(keys, keys.columns, "left_anti")
         self.replace(unchanged.unionByName(conform(rows, self.schema)), days)
 
-    def put_batch(self, rows: DataFrame, batch_id: int) -> None:
+    def put_batch(self, rows: DataFrame, batch_id: int | str) -> None:
         """Add rows under their ``batch_id``. Writing the same batch again does not double them."""
         self._overwrite(self._writer(rows.withColumn("batch_id", F.lit(batch_id)), "batch_id"))
 
     def delete(self, days: Iterable[Day]) -> None:
         """Remove the rows of ``days`` from storage and keep all others."""
+        if not (stored := self.days().intersection(days)):
+            return
         blanks = ", ".join(["NULL"] * (len(self.schema) - 1))
-        for day in self.days().intersection(days):
+        table = self.spark.read.schema(self.schema).parquet(self.path)
+        batches = ", batch_id" if "batch_id" in self.schema.names else ""
+        for day in stored:
             value = "NULL" if day is None else f"DATE '{day}'"
-            self.spark.sql(
-                f"INSERT OVERWRITE {{table}} PARTITION ({self.day_column} = {value}) SELECT {blanks} WHERE false",
-                table=self.spark.read.schema(self.schema).parquet(self.path),
-            )
+            partition = f"PARTITION ({self.day_column} = {value}{batches})"
+            self.spark.sql(f"INSERT OVERWRITE {{table}} {partition} SELECT {blanks} WHERE false", table=table)
+
+    def files(self, days: Iterable[Day]) -> dict[Day, set[str]]:
+        """The names of each day's files. Every write gives new names."""
+        stored = self.days()
+        return {day: set(entries(self.spark, self._folder(day))) if day in stored else set() for day in days}
 
     def _folder(self, day: Day) -> str:
         return f"{self.path}/{self.day_column}={day or _NULL_PARTITION}"

@@ -35,10 +35,8 @@ class Journal:
         """
         if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", batch, re.ASCII):
             raise ValueError(f"a batch name takes only letters, digits, '_', '.' and '-', not {batch!r}")
-        planned = set(self._planned())
-        for unfinished in planned.difference(entries(self.spark, f"{self.path}/applied")):
-            self._apply(unfinished, apply)
-        if batch in planned:
+        self.finish(apply)
+        if batch in self._planned():
             return
         # Every attempt gets a folder of its own, so that nothing left by a failed one is ever read.
         attempt = uuid.uuid4().hex
@@ -48,6 +46,11 @@ class Journal:
         make_folder(self.spark, f"{self.path}/planned/{batch}={attempt}")
         self._apply(batch, apply)
 
+    def finish(self, apply: ChangeHandler) -> None:
+        """Apply the batch that a stopped job left recorded, if any. Whatever else writes the tables does this first."""
+        for unfinished in set(self._planned()).difference(entries(self.spark, f"{self.path}/applied")):
+            self._apply(unfinished, apply)
+
     def changes(self, batch: str) -> DataFrame:
         """What a batch changed."""
         return self.spark.read.schema(self.schema).parquet(f"{self.path}/changes/{self._planned()[batch]}")

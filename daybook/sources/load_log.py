@@ -22,6 +22,8 @@ from daybook.sources.schemas import LOAD_LOG, conform, no_rows
 STARTED = "started"
 COMPLETED = "completed"
 ERROR = "error"
+# Not a load: the day's earlier loads no longer count.
+WITHDRAWN = "withdrawn"
 
 
 @dataclass(frozen=True)
@@ -67,12 +69,20 @@ class LoadLog:
         finished = {row.on_date for row in latest.where(F.col("status") == COMPLETED).collect()}
         return [day for day in period if day not in finished]
 
+    def withdrawn_days(self, table_name: str, period: Period) -> set[date]:
+        """The days of ``period`` that were withdrawn from the table and have not been loaded since."""
+        loads = self.read().where((F.col("table_name") == table_name) & period.holds("on_date"))
+        outcomes = loads.where(F.col("status").isin(COMPLETED, WITHDRAWN))
+        latest = outcomes.groupBy("on_date").agg(F.max_by("status", "id").alias("status"))
+        return {row.on_date for row in latest.where(F.col("status") == WITHDRAWN).collect()}
+
     def start(self, days_by_table: Mapping[str, Iterable[date]]) -> list[Load]:
         """Record one started load per table and day, each under a new id."""
-        now, ids = _now(), count(self.last_id() + 1)
-        loads = [Load(next(ids), name, day, STARTED, now) for name, days in days_by_table.items() for day in days]
-        self._append(loads)
-        return loads
+        return self._record(days_by_table, STARTED)
+
+    def withdraw(self, days_by_table: Mapping[str, Iterable[date]]) -> None:
+        """Record that these days are to be loaded again."""
+        self._record(days_by_table, WITHDRAWN)
 
     @contextmanager
     def recording(self, days_by_table: Mapping[str, Iterable[date]]) -> Iterator[dict[str, Counter[date]]]:
@@ -97,12 +107,20 @@ class LoadLog:
             ]
         )
 
+    def _record(self, days_by_table: Mapping[str, Iterable[date]], status: str) -> list[Load]:
+        now, ids = _now(), count(self.last_id() + 1)
+        loads = [Load(next(ids), name, day, status, now) for name, days in days_by_table.items() for day in days]
+        self._append(loads)
+        return loads
+
     def _events(self) -> DataFrame:
         if not entries(self.spark, self.path):
             return no_rows(self.spark, LOAD_LOG)
         return self.spark.read.schema(LOAD_LOG).parquet(self.path)
 
     def _append(self, loads: list[Load]) -> None:
+        if not loads:
+            return
         records = pa.Table.from_pylist([asdict(load) for load in loads], to_arrow_schema(LOAD_LOG))
         # A single file, so that the records of one job appear together or not at all.
         self.spark.createDataFrame(records, LOAD_LOG).coalesce(1).write.mode("append").parquet(self.path)

@@ -1,12 +1,15 @@
 """The folder that holds the two marts, their quarantine and the load log."""
 
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.sources.day_table import DayTable
+from daybook.sources.folders import entries, make_folder
 from daybook.sources.load_log import LoadLog
-from daybook.sources.schemas import BALANCE, QUARANTINE, TURNOVER
+from daybook.sources.revised_table import RevisedTable
+from daybook.sources.schemas import BALANCE, MART_KEY, QUARANTINE, TURNOVER
 
 # The marts' names, in storage and in the load log.
 TURNOVER_TABLE = "dm_account_turnover_f"
@@ -14,6 +17,8 @@ BALANCE_TABLE = "dm_account_balance_f"
 
 LOAD_NAMES = ("seed", "turnover", "balance")
 
+_EMPTY_SEED = "empty"
+
 
 class Warehouse:
     """Opening a warehouse creates the marts if they are absent and keeps any stored rows."""
@@ -21,11 +26,22 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root
-        self.turnover = DayTable(spark, f"{root}/{TURNOVER_TABLE}", TURNOVER, sorted_by=["account_rk"]).create()
-        self.balance = DayTable(spark, f"{root}/{BALANCE_TABLE}", BALANCE, sorted_by=["account_rk"]).create()
+        self.turnover, self.balance = (
+            RevisedTable(spark, f"{root}/{name}", schema, sorted_by=["account_rk"], key=MART_KEY).create()
+            for name, schema in ((TURNOVER_TABLE, TURNOVER), (BALANCE_TABLE, BALANCE))
+        )
         self.quarantine = {name: DayTable(spark, f"{root}/quarantine/{name}", QUARANTINE) for name in LOAD_NAMES}
         self.log = LoadLog(spark, f"{root}/load_log")
 
+    def mark_seeded(self, seed_date: date) -> None:
+        """Record that a seed has been stored in full. It may have had no row for its own date."""
+        make_folder(self.spark, f"{self.root}/seeded/{seed_date if seed_date in self.balance.days() else _EMPTY_SEED}")
+
+    def is_seeded(self) -> bool:
+        """Whether a seed was stored in full and has not been withdrawn. The log says nothing about this."""
+        standing = {_EMPTY_SEED, *map(str, self.balance.days())}
+        return not standing.isdisjoint(entries(self.spark, f"{self.root}/seeded"))
+
     def register(self, database: str) -> None:
         """Make both marts tables of a catalog database, for SQL. Call it again after days are added or removed."""
         self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from daybook.operators.history import ACCOUNT_VERSION_KEY, latest_updates
-from daybook.sources.day_table import DayTable, days_in
+from daybook.sources.revised_table import RevisedTable
 from daybook.sources.schemas import DAY, LONG, TEXT, schema_of
 from daybook.streaming.feeds import start
 
@@ -24,12 +24,16 @@ class LatestVersions:
     """Per account and start date, the update with the highest id, stored under ``root``.
 
     Keeping the highest id gives the same result in any order and however often a row comes.
-    The table is partitioned by the year of the start, so old history is seldom rewritten.
+    So a batch only appends its own winners, and reads nothing. The table is partitioned by
+    the year of the start, so compaction seldom rewrites old history.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._root = root
-        self._versions = DayTable(spark, f"{root}/versions", LATEST_VERSIONS, "start_year", ["account_rk"]).create()
+        key = ["start_year", *ACCOUNT_VERSION_KEY]
+        self._versions = RevisedTable(
+            spark, f"{root}/versions", LATEST_VERSIONS, "start_year", ["account_rk"], key, newest_by="update_id"
+        ).create()
 
     def start(self, updates: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume applying a stream of account updates."""
@@ -41,5 +45,4 @@ class LatestVersions:
         return self._versions.read().drop("start_year")
 
     def _upsert(self, updates: DataFrame, batch_id: int) -> None:
-        stored = self._versions.read(days_in(updates, "start_year"))
-        self._versions.replace(latest_updates(updates.unionByName(stored), ACCOUNT_VERSION_KEY))
+        self._versions.revise(latest_updates(updates, ACCOUNT_VERSION_KEY).withColumn("removed", F.lit(False)))

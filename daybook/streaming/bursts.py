@@ -5,26 +5,30 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from daybook.functions.dates import duration, time_slot
 from daybook.functions.frames import before
 from daybook.functions.money import TOTAL, total
-from daybook.sources.day_table import DayTable
+from daybook.operators.skew import broadcast_if_small, lookup
+from daybook.scratch import Scratch
 from daybook.sources.journal import Journal
-from daybook.sources.schemas import DAY, LONG, TIME, schema_of
+from daybook.sources.revised_table import RevisedTable
+from daybook.sources.schemas import DAY, FLAG, LONG, TIME, schema_of
 from daybook.streaming.feeds import start
 
 SESSIONS = schema_of(
     last_day=DAY, account_rk=LONG, first_loaded_at=TIME, last_loaded_at=TIME, posting_count=LONG, debet_amount=TOTAL
 )
+_KEY = ["last_day", "account_rk", "first_loaded_at"]
 
 
 class DebitBursts:
     """Sessions of at least ``least_postings`` debits that each follow the last within ``pause``, stored under ``root``.
 
     All sessions are kept, the short ones too, because a late posting can lengthen one or bridge
-    two. They are partitioned by the day on which they end, and a batch rewrites only the days
-    from its earliest arrival on: for a feed in order, the current day.
+    two. They are partitioned by the day on which they end. A batch reads the days from its
+    earliest arrival on, and reopens and writes only its own accounts' sessions within the pause.
     """
 
     def __init__(
@@ -33,9 +37,11 @@ class DebitBursts:
         self._root = root
         self._pause = pause
         self._least_postings = least_postings
-        self._sessions = DayTable(spark, f"{root}/sessions", SESSIONS, "last_day").create()
-        self._bursts = DayTable(spark, f"{root}/bursts", SESSIONS, "last_day").create()
-        self._journal = Journal(spark, f"{root}/journal", SESSIONS)
+        self._sessions, self._bursts = (
+            RevisedTable(spark, f"{root}/{name}", SESSIONS, "last_day", ["account_rk"], _KEY).create()
+            for name in ("sessions", "bursts")
+        )
+        self._journal = Journal(spark, f"{root}/journal", StructType([*SESSIONS, *schema_of(removed=FLAG)]))
 
     def start(self, postings: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume watching a stream of postings."""
@@ -47,32 +53,45 @@ class DebitBursts:
         return self._bursts.read().drop("last_day")
 
     def _add(self, debits: DataFrame, batch_id: int) -> None:
-        earliest = debits.agg((F.min("loaded_at") - duration(self._pause)).cast("date")).first()[0] or date.max
-        reopened = {day for day in self._sessions.days() | self._bursts.days() if day >= earliest}
-
-        def store(sessions: DataFrame) -> None:
-            self._sessions.replace(sessions, reopened)
-            self._bursts.replace(sessions.where(F.col("posting_count") >= self._least_postings), reopened)
+        def store(changes: DataFrame) -> None:
+            self._sessions.revise(changes)
+            # Sessions only grow, so a short one never takes the place of a burst.
+            self._bursts.revise(changes.where(F.col("posting_count") >= self._least_postings))
 
-        self._journal.run_once(str(batch_id), lambda: self._extend(self._sessions.read(reopened), debits), store)
+        with Scratch(debits.sparkSession) as scratch:
+            self._journal.run_once(str(batch_id), lambda: self._changes(scratch.table(self._pieces(debits))), store)
 
-    def _extend(self, sessions: DataFrame, debits: DataFrame) -> DataFrame:
+    def _pieces(self, debits: DataFrame) -> DataFrame:
         # Debits within one slot as long as the pause always share a session. Adding them up first
         # leaves even the busiest account with one row per slot.
-        pieces = debits.groupBy(
-            F.col("debet_account_rk").alias("account_rk"), time_slot(F.col("loaded_at"), self._pause).alias("slot")
-        ).agg(
+        slot = time_slot(F.col("loaded_at"), self._pause).alias("slot")
+        pieces = debits.groupBy(F.col("debet_account_rk").alias("account_rk"), slot).agg(
             F.min("loaded_at").alias("first_loaded_at"),
             F.max("loaded_at").alias("last_loaded_at"),
             F.count("*").alias("posting_count"),
             total("debet_amount").alias("debet_amount"),
         )
+        return pieces.drop("slot")
+
+    def _changes(self, pieces: DataFrame) -> DataFrame:
+        """The sessions that the pieces start or extend, and as ``removed`` those that they absorb."""
+        reach = pieces.groupBy("account_rk").agg(
+            (F.min("first_loaded_at") - duration(self._pause)).alias("since"),
+            (F.max("last_loaded_at") + duration(self._pause)).alias("until"),
+        )
+        earliest = reach.agg(F.min("since").cast("date")).first()[0] or date.max
+        recent = self._sessions.read(day for day in self._sessions.days() if day >= earliest)
+        near = F.expr("last_loaded_at >= since AND first_loaded_at <= until")
+        reopened = lookup(recent, broadcast_if_small(reach, pieces), ["account_rk"], near, "left_semi")
+        merged = self._merge(pieces.unionByName(reopened.drop("last_day"))).select(*SESSIONS.names)
+        absorbed = reopened.join(merged, _KEY, "left_anti")
+        return merged.withColumn("removed", F.lit(False)).unionByName(absorbed.withColumn("removed", F.lit(True)))
+
+    def _merge(self, pieces: DataFrame) -> DataFrame:
         in_order = Window.partitionBy("account_rk").orderBy("first_loaded_at")
         busy_until = F.max("last_loaded_at").over(before(in_order))
         return (
-            pieces.drop("slot")
-            .unionByName(sessions.drop("last_day"))
-            .withColumn("after_pause", F.col("first_loaded_at") > busy_until + duration(self._pause))
+            pieces.withColumn("after_pause", F.col("first_loaded_at") > busy_until + duration(self._pause))
             .withColumn("session", F.count_if("after_pause").over(in_order))
             .groupBy("account_rk", "session")
             .agg(

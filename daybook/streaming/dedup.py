@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from daybook.operators.skew import broadcast_if_small
+from daybook.scratch import Scratch
 from daybook.sources.day_table import DayTable, days_in
 from daybook.sources.schemas import LONG, POSTING_BODY, schema_of
 from daybook.streaming.feeds import start
 
-LANDED_POSTINGS = StructType([*POSTING_BODY, *schema_of(batch_id=LONG)])
+LANDED_POSTINGS = StructType([*POSTING_BODY, *schema_of(fingerprint=LONG, batch_id=LONG)])
 
 
 class DistinctPostings:
@@ -17,7 +19,7 @@ class DistinctPostings:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._root = root
-        self._postings = DayTable(spark, f"{root}/postings", LANDED_POSTINGS, "oper_date").create()
+        self._postings = DayTable(spark, f"{root}/postings", LANDED_POSTINGS, "oper_date", ["fingerprint"]).create()
 
     def start(self, postings: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume landing a stream of postings."""
@@ -25,18 +27,26 @@ class DistinctPostings:
 
     def read(self) -> DataFrame:
         """The distinct postings so far."""
-        return self._postings.read().drop("batch_id")
+        return self._postings.read().drop("fingerprint", "batch_id")
 
     def _land(self, batch: DataFrame, batch_id: int) -> None:
-        # Copies share their business day, so only those days are read. The fingerprint merely
-        # keeps stored rows out of the shuffle; the comparison itself is on all columns.
-        fingerprint = F.xxhash64(*POSTING_BODY.names).alias("fingerprint")
-        earlier = self._postings.read(days_in(batch, "oper_date")).where(F.col("batch_id") < batch_id)
-        suspects = earlier.select("*", fingerprint).join(batch.select(fingerprint).distinct(), "fingerprint", "semi")
-        first_seen = (
-            batch.withColumn("batch_id", F.lit(batch_id))
-            .unionByName(suspects.drop("fingerprint"))
-            .groupBy(*POSTING_BODY.names)
-            .agg(F.min("batch_id").alias("batch_id"))
-        )
-        self._postings.put_batch(first_seen.where(F.col("batch_id") == batch_id), batch_id)
+        with Scratch(batch.sparkSession) as scratch:
+            new = scratch.table(batch.distinct().withColumn("fingerprint", F.xxhash64(*POSTING_BODY.names)))
+            suspects = self._suspects(new, batch_id).select(F.struct(*POSTING_BODY.names).alias("stored"))
+            # The fingerprint merely finds the suspects; the comparison itself is on all columns.
+            first_seen = new.join(suspects, F.struct(*POSTING_BODY.names) == F.col("stored"), "left_anti")
+            self._postings.put_batch(first_seen, batch_id)
+
+    def _suspects(self, new: DataFrame, batch_id: int) -> DataFrame:
+        """The stored postings that share a fingerprint with a new one.
+
+        Copies share their business day, so only the fingerprints of those days are probed. The other
+        columns are read only from the days and batches that have a hit.
+        """
+        fingerprints = broadcast_if_small(new.select("fingerprint"))
+        earlier = self._postings.read(days_in(new, "oper_date")).where(F.col("batch_id") < batch_id)
+        matches = earlier.join(fingerprints, "fingerprint", "left_semi")
+        hits = matches.select("oper_date", "batch_id").distinct().collect()
+        stored = self._postings.read({hit.oper_date for hit in hits})
+        in_batches = F.col("batch_id").isin(sorted({hit.batch_id for hit in hits}))
+        return stored.where(in_batches).join(fingerprints, "fingerprint", "left_semi")

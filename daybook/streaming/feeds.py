@@ -10,21 +10,46 @@ import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructField, StructType
 
 from daybook.scratch import fresh_path
+from daybook.sources.folders import entries
 from daybook.sources.ledger import read_source, source_path
-from daybook.sources.schemas import SOURCES
+from daybook.sources.schemas import SOURCES, conform
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+# By type, what Spark is told to read for a column that a file lacks. It would otherwise read nulls.
+_ABSENT = {
+    "long": "-8765432109876543219L",
+    "decimal": "-876543210987654.32109877BD",
+    "date": "DATE '-8765-04-03'",
+    "timestamp_ntz": "TIMESTAMP_NTZ '0008-07-06 05:04:03.210987'",
+    "string": "'absent 8765432109876543219'",
+}
+
 
 def read_feed(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """The files that arrive in ``folder``, as a stream under the fixed schema of the source ``name``."""
-    reader = spark.readStream.schema(SOURCES[name])
+    """The files that arrive in ``folder``, as a stream under the fixed schema of the source ``name``.
+
+    A missing column is an error, not nulls: ``SchemaError`` at once if the first file lacks it, and a
+    failure of the batch for any other file.
+    """
+    schema = SOURCES[name]
+    if any(not entry.startswith(("_", ".")) for entry in entries(spark, folder)):
+        conform(spark.read.parquet(folder), schema)
+    absent = {field.name: _ABSENT[field.dataType.typeName()] for field in schema}
+    marked = [StructField(field.name, field.dataType, True, {"EXISTS_DEFAULT": absent[field.name]}) for field in schema]
+    reader = spark.readStream.schema(StructType(marked))
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    checked = (
+        F.expr(f"if({column} = {mark}, raise_error('a file of the feed lacks the column {column}'), {column})")
+        for column, mark in absent.items()
+    )
+    return reader.parquet(folder).select(*checked).toDF(*schema.names)
 
 
 def replay_source(spark: SparkSession, data_dir: str, name: str, batches: int = 3) -> DataFrame:

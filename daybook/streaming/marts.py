@@ -1,47 +1,61 @@
 """Keeping the marts current as postings arrive, however late. A warehouse takes one such stream."""
 
-from dataclasses import replace
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from daybook.period import Period
-from daybook.plans.loads import resume_balances, seed_once
-from daybook.plans.restatements import carry_forward, merge_postings
+from daybook.plans.loads import resume_balances
+from daybook.plans.merges import carry_forward, conclude_merges, merge_postings
 from daybook.sources.ledger import Ledger
 from daybook.sources.warehouse import Warehouse
 from daybook.streaming.feeds import start
 
 
-def maintain_turnover(warehouse: Warehouse, feed: Ledger, every: str | None = None) -> StreamingQuery:
+@dataclass(frozen=True)
+class MartStream:
+    """A running query that keeps marts current. Each batch writes only the rows that it changes."""
+
+    query: StreamingQuery
+    warehouse: Warehouse
+
+    def awaitTermination(self) -> None:
+        """Wait until the feed is drained or the query is stopped, then compact the marts.
+
+        Raises ``LoadError`` if an amount is still 10^15 or more. Until then it waits in quarantine.
+        """
+        self.query.awaitTermination()
+        conclude_merges(self.warehouse)
+
+
+def maintain_turnover(warehouse: Warehouse, feed: Ledger, every: str | None = None) -> MartStream:
     """Merge each batch of the feed's streaming postings into the turnover mart, whatever their dates.
 
     Rows whose sides return to 0 are removed, and rows with a repeated key are quarantined.
     """
 
     def merge(postings: DataFrame, batch_id: int) -> None:
-        merge_postings(warehouse, replace(feed, postings=postings), f"stream-{batch_id}", quarantine=True)
+        merge_postings(warehouse, replace(feed, postings=postings), f"stream-{batch_id}", final=False)
 
-    return start(feed.postings, merge, _checkpoint(warehouse), every)
+    return MartStream(start(feed.postings, merge, _checkpoint(warehouse), every), warehouse)
 
 
 def maintain_balances(
     warehouse: Warehouse, feed: Ledger, opening: DataFrame, period: Period, every: str | None = None
-) -> StreamingQuery:
+) -> MartStream:
     """Keep both marts of ``period`` current, carrying each backdated posting through all later days.
 
-    On the first start, the seed is carried through the period without turnover. Each batch then
-    corrects the balances of its own accounts. Bad keys are quarantined.
+    On the first start, the seed is carried through the period with the turnover stored so far. Each batch
+    then corrects the balances of its own accounts. Bad keys are quarantined.
     """
-    seed_once(warehouse, opening, feed.rates, period.eve, period, quarantine=True)
-    resume_balances(warehouse, feed.accounts, period, quarantine=True)
+    resume_balances(warehouse, feed, opening, period.eve, period, quarantine=True)
 
     def merge(postings: DataFrame, batch_id: int) -> None:
-        batch = replace(feed, postings=postings)
-        changes = merge_postings(warehouse, batch, f"stream-{batch_id}", period, quarantine=True)
-        carry_forward(warehouse, feed.accounts, changes, period)
+        changes = merge_postings(warehouse, replace(feed, postings=postings), f"stream-{batch_id}", period, final=False)
+        carry_forward(warehouse, feed.accounts, changes, period, final=False)
 
-    return start(feed.postings, merge, _checkpoint(warehouse), every)
+    return MartStream(start(feed.postings, merge, _checkpoint(warehouse), every), warehouse)
 
 
 def _checkpoint(warehouse: Warehouse) -> str:

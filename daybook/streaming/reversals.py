@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from daybook.functions.dates import arrival_day, duration, time_slot
 from daybook.functions.money import AMOUNT
 from daybook.operators.reversals import REVERSAL_KEY, reversible
-from daybook.operators.skew import repeat_rows
+from daybook.operators.skew import broadcast_if_small, lookup, repeat_rows
 from daybook.period import ONE_DAY
 from daybook.sources.day_table import DayTable, days_in
 from daybook.sources.schemas import DAY, FLAG, LONG, TIME, schema_of
@@ -48,8 +48,13 @@ class ReversalAlerts:
         reach = math.ceil(self._within / ONE_DAY)
         days = {day + shift * ONE_DAY for day in days_in(batch, "arrival_day") for shift in range(-reach, reach + 1)}
         nearby = self._arrivals.read(days)
-        new = F.col("batch_id") == batch_id
-        pairs = self._pairs(nearby.where(new), nearby).unionByName(self._pairs(nearby.where(~new), nearby.where(new)))
+        new, earlier = nearby.where(F.col("batch_id") == batch_id), nearby.where(F.col("batch_id") < batch_id)
+
+        def earlier_partners(of: DataFrame) -> DataFrame:
+            return lookup(earlier, broadcast_if_small(of.select(*REVERSAL_KEY)), REVERSAL_KEY, how="left_semi")
+
+        reversals = new.unionByName(earlier_partners(new.where("NOT is_reversal")))
+        pairs = self._pairs(new, reversals).unionByName(self._pairs(earlier_partners(new.where("is_reversal")), new))
         self._alerts.put_batch(repeat_rows(pairs, F.col("originals") * F.col("reversals")), batch_id)
 
     def _pairs(self, originals: DataFrame, reversals: DataFrame) -> DataFrame:

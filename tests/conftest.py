@@ -52,12 +52,12 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
 
 @pytest.fixture(scope="session")
 def small_bank() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_bank() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -72,6 +72,20 @@ def broken_bank(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_sources(tmp_path_factory.mktemp("broken"), unruly_sources(seed=2, bad_keys=True))
 
 
+@pytest.fixture(scope="session")
+def delivering_bank(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The broken bank without the text lines whose amounts would overflow the marts."""
+    sources = unruly_sources(seed=2, bad_keys=True)
+    lines = [line for line in sources["posting_lines"] if "9" * 15 + "." not in (line[2] or "")]
+    return write_sources(tmp_path_factory.mktemp("delivering"), {**sources, "posting_lines": lines})
+
+
 @pytest.fixture(scope="session")
 def empty_bank(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_sources(tmp_path_factory.mktemp("empty"), {})
+
+
+def _data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)

@@ -1,8 +1,11 @@
+from argparse import Namespace
+
 import pytest
 
 from daybook import Warehouse
-from daybook.cli import STORED_REPORTS, main
+from daybook.cli import STORED_REPORTS, Run, main
 from daybook.plans.landing import LineIntake
+from daybook.plans.marts import Marts
 from daybook.sources import schemas
 from tests import golden
 from tests.results import assert_rows, rows_of
@@ -50,10 +53,11 @@ def test_results_are_printed_or_written(spark, loaded, tmp_path, capsys):
 
 
 @pytest.mark.parametrize("name", STORED_REPORTS)
-def test_every_report_runs_on_the_stored_marts(sources, loaded, name, capsys):
-    run("report", name, "--sources", sources, "--warehouse", loaded.root, *DAYS)
-    header = capsys.readouterr().out.splitlines()[1]
-    assert "account_rk" in header or "on_date" in header
+def test_every_report_on_the_stored_marts_equals_that_on_the_sources(spark, sources, loaded, name, tmp_path):
+    run("report", name, "--sources", sources, "--warehouse", loaded.root, *DAYS, "--output", tmp_path / "report")
+    derived = Run(spark, Namespace(sources=sources, table=[], format="parquet", first=jan(1), last=jan(4)))
+    derived.marts = Marts.from_folder(spark, sources, golden.PERIOD)
+    assert_rows(spark.read.parquet(str(tmp_path / "report")), STORED_REPORTS[name](derived))
 
 
 @pytest.mark.parametrize("file_format", ["csv", "json", "orc"])
@@ -69,7 +73,16 @@ def test_single_steps_read_other_formats_and_catalog_tables(spark, warehouse, tm
     assert_rows(warehouse.balance.read(), [row for row in golden.BALANCE if row[0] != jan(4)])
 
 
-def test_follow_builds_the_marts_from_a_feed(sources, warehouse, tmp_path):
+def test_deliver_adds_a_file_to_the_stored_sources_and_loads_both_marts(sources, warehouse, tmp_path):
+    (tmp_path / "late.csv").write_text("04.01.2018;2;;50;\n")
+    options = ["--last", "2018-01-04", "--delivery", "monday", "--files", tmp_path / "late.csv"]
+    run("deliver", "--sources", sources, "--warehouse", warehouse.root, *SEED, *options)
+    unchanged = [row for row in golden.BALANCE if row[:2] != (jan(4), 2)]
+    assert_rows(warehouse.balance.read(), [*unchanged, (jan(4), 2, 1250, 1250)])
+
+
+def test_follow_builds_the_marts_from_a_feed_and_seeds_whatever_the_log_holds(sources, warehouse, tmp_path):
+    warehouse.log.start({"dm_account_turnover_f": [jan(1)]})
     write_file(tmp_path / "feed" / "first.parquet", schemas.POSTINGS, ARRIVED)
     run("follow", "--sources", sources, "--feed", tmp_path / "feed", "--warehouse", warehouse.root, *DAYS)
     assert_rows(warehouse.balance.read(), golden.BALANCE)

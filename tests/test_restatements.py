@@ -11,7 +11,8 @@ from daybook.functions.sides import ASSET_CODE
 from daybook.operators.history import merge_rate_updates
 from daybook.plans.loads import load_month, load_turnover
 from daybook.plans.marts import Marts, side_by_side
-from daybook.plans.restatements import merge_postings, refresh_stale_days, restate_late_postings, restate_rates
+from daybook.plans.merges import merge_postings
+from daybook.plans.restatements import refresh_stale_days, restate_late_postings, restate_rates
 from daybook.plans.staging import LoadError
 from daybook.sources import schemas
 from daybook.sources.day_table import DayTable
@@ -53,7 +54,7 @@ def test_a_merge_that_stopped_is_finished_before_the_next(spark, warehouse, monk
         raise OSError("stopped")
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
-        patch.setattr(DayTable, "upsert", stop)
+        patch.setattr(DayTable, "_overwrite", stop)
         merge_postings(warehouse, golden.ledger(spark, POSTINGS[::2]), "first", PERIOD)
     merge_postings(warehouse, golden.ledger(spark, POSTINGS[1::2]), "second", PERIOD)
     merge_postings(warehouse, golden.ledger(spark, POSTINGS[::2]), "first", PERIOD)

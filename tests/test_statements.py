@@ -23,6 +23,7 @@ STRICT = {
     "opening_balance_seed",
     "range_load_rollback",
     "rate_update_restatement",
+    "stale_days_refresh",
     "turnover_backfill",
     "turnover_late_merge",
 }
@@ -39,10 +40,11 @@ OPEN_ENDED = {
     "turnover_forecast",
 }
 STATED = sorted(set(QUERIES) - OPEN_ENDED)
+DIRTY_BANKS = {**dict.fromkeys(STRICT, "unruly_bank"), "deliveries_to_marts": "delivering_bank"}
 
 CASES = [
     *(("small_bank", name) for name in STATED),
-    *(("unruly_bank" if name in STRICT else "broken_bank", name) for name in STATED),
+    *((DIRTY_BANKS.get(name, "broken_bank"), name) for name in STATED),
     *(("empty_bank", name) for name in sorted(QUERIES)),
 ]
 

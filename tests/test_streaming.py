@@ -3,13 +3,17 @@
 from dataclasses import replace
 from datetime import datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from daybook import Ledger, Warehouse, read_source
 from daybook.defaults import MONTH
+from daybook.functions.sides import ASSET_CODE
+from daybook.plans.staging import LoadError
+from daybook.sources import revised_table
 from daybook.sources.day_table import DayTable
-from daybook.sources.schemas import POSTINGS, SOURCES
+from daybook.sources.schemas import POSTINGS, SOURCES, SchemaError
 from daybook.specs import spec_sql
 from daybook.streaming.accounts import LatestVersions
 from daybook.streaming.bursts import DebitBursts
@@ -18,8 +22,9 @@ from daybook.streaming.feeds import read_feed, replay_source, start
 from daybook.streaming.marts import maintain_balances, maintain_turnover
 from daybook.streaming.monitor import FeedMonitor
 from daybook.streaming.reversals import ReversalAlerts
+from tests import golden
 from tests.results import assert_matches_sql, assert_rows, rows_of
-from tests.tables import jan, write_file
+from tests.tables import arrow_table, jan, write_file
 
 JOBS = {
     "stream_account_bursts": (DebitBursts, "postings"),
@@ -35,8 +40,9 @@ def deliver_with_a_stop(spark, broken_bank, tmp_path, monkeypatch):
     """Delivers a source in three interleaved files, each to a new run of a job.
 
     The second run stops right after its first write to a table, before Spark has recorded the
-    batch as done, so the third gets that batch again.
+    batch as done, so the third gets that batch again. A compaction falls in between.
     """
+    monkeypatch.setattr(revised_table, "REVISIONS_PER_COMPACTION", 3)
     overwrite = DayTable._overwrite
 
     def overwrite_and_stop(self, writer):
@@ -114,3 +120,70 @@ def test_a_replay_delivers_every_row_once_in_several_batches(spark, broken_bank,
     start(replay, lambda batch, _: batches.append(rows_of(batch)), str(tmp_path / "offsets"), None).awaitTermination()
     assert len(batches) == 3
     assert_rows([row for batch in batches for row in batch], postings)
+
+
+def debit(day, account, amount):
+    return jan(day), None, account, amount, amount, "2018-01-05 12:00"
+
+
+def follower(spark, warehouse, accounts):
+    """Starts the balance stream for so many accounts, whose currency is worth two roubles."""
+    versions = [(account, 10, ASSET_CODE, golden.LONG_AGO, golden.FAR_OFF) for account in range(accounts)]
+    static, opening = golden.ledger(spark, [], versions, [(10, 2, golden.LONG_AGO, None)]), golden.opening(spark, [])
+    return lambda feed: maintain_balances(warehouse, replace(static, postings=feed), opening, golden.PERIOD)
+
+
+@pytest.mark.parametrize("job", ["marts", "bursts", "versions"])
+def test_a_one_row_batch_writes_only_rows_of_its_account(spark, tmp_path, job):
+    root, feed = tmp_path / "job", tmp_path / "feed"
+    if job == "versions":
+        source, start_job = "account_updates", LatestVersions(spark, str(root)).start
+        rows = [(account, account, 10, ASSET_CODE, jan(1), None, "2018-01-05 12:00") for account in range(500)]
+    else:
+        source, rows = "postings", [debit(2, account, 1) for account in range(500)] * 5
+        bursts = DebitBursts(spark, str(root))
+        start_job = bursts.start if job == "bursts" else follower(spark, Warehouse(spark, str(root)), 500)
+
+    def files_written(name, batch):
+        earlier = set(root.rglob("*.parquet"))
+        write_file(feed / name, SOURCES[source], batch)
+        running = start_job(read_feed(spark, str(feed), source))
+        getattr(running, "query", running).awaitTermination()
+        return set(root.rglob("*.parquet")) - earlier
+
+    files_written("all.parquet", rows)
+    written = [pq.ParquetFile(file).read()["account_rk"] for file in files_written("one.parquet", [rows[7]])]
+    assert {account for column in written for account in column.to_pylist()} == {7}
+
+
+@pytest.mark.parametrize("files_per_batch", [3, 2, 1])
+def test_a_total_that_is_oversized_only_between_batches_does_not_fail(spark, warehouse, tmp_path, files_per_batch):
+    large = 3 * 10**14
+    for number, rows in enumerate([[debit(1, 0, large)], [debit(1, 0, large), debit(3, 0, 1)], [debit(1, 0, -large)]]):
+        write_file(tmp_path / "feed" / f"{number}.parquet", POSTINGS, rows)
+    feed = read_feed(spark, str(tmp_path / "feed"), "postings", files_per_batch)
+    follower(spark, warehouse, 1)(feed).awaitTermination()
+    assert_rows(warehouse.turnover.read().select("debet_amount_rub"), [(2 * large,), (2,)])
+    stored = spark.read.parquet(warehouse.balance.path)
+    assert_rows(stored.select("balance_out"), [(large,), (large,), (large + 1,), (large + 1,)])
+    assert warehouse.quarantined().isEmpty()
+
+
+@pytest.mark.parametrize(("second_day", "load_name"), [(1, "turnover"), (2, "balance")])
+def test_an_amount_that_stays_oversized_fails_the_drained_feed(spark, warehouse, tmp_path, second_day, load_name):
+    write_file(tmp_path / "feed" / "0.parquet", POSTINGS, [debit(day, 0, 3 * 10**14) for day in (1, second_day)])
+    with pytest.raises(LoadError, match=rf"{load_name} load: amounts of 10\^15"):
+        follower(spark, warehouse, 1)(read_feed(spark, str(tmp_path / "feed"), "postings")).awaitTermination()
+    assert warehouse.balance.days() == {jan(day) for day in range(1, second_day)}
+
+
+@pytest.mark.parametrize("column", ["oper_date", "debet_account_rk", "debet_amount", "loaded_at"])
+def test_a_file_without_a_column_is_refused_whenever_it_arrives(spark, tmp_path, column):
+    feed = tmp_path / "feed"
+    feed.mkdir()
+    opened_earlier = read_feed(spark, str(feed), "postings")
+    pq.write_table(arrow_table(POSTINGS, [debit(1, 1, 5)]).drop_columns(column), feed / "0.parquet")
+    with pytest.raises(SchemaError, match=column):
+        read_feed(spark, str(feed), "postings")
+    with pytest.raises(StreamingQueryException, match=f"lacks the column {column}"):
+        start(opened_earlier, lambda batch, _: batch.collect(), str(tmp_path / "offsets"), None).awaitTermination()
