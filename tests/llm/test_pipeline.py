@@ -1,7 +1,9 @@
+import shutil
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from daybook.llm.queries import read_table
@@ -26,10 +28,16 @@ def each_stage(spark, documents, data_dir):
         return dict(zip(STAGES, results, strict=True))
 
 
-def test_each_stage_decides_on_all_that_the_one_before_it_kept(spark, medium_bank, monkeypatch):
-    tables = [read_table(spark, medium_bank, "documents")]
+def test_each_stage_decides_on_all_that_the_one_before_it_kept(spark, medium_bank, tmp_path, monkeypatch):
+    documents = read_table(spark, medium_bank, "documents")
+    # The corpus's own near copies all differ in more than three bits, so closer ones are added.
+    edits = {"doc_id": F.col("doc_id") + 5000, "text": F.concat("text", F.lit(" end"))}
+    near_copies = documents.where("n_chars > 12000").withColumns(edits)
+    documents.union(near_copies).write.parquet(f"{tmp_path}/documents.parquet")
+    shutil.copy(f"{medium_bank}/labels.parquet", tmp_path)
+    tables = [read_table(spark, str(tmp_path), "documents")]
     monkeypatch.setattr(corpus_pipeline, "write_table", lambda *given: tables.append(write_table(*given)) or tables[-1])
-    packed = corpus_pipeline.run(spark, medium_bank)
+    packed = corpus_pipeline.run(spark, str(tmp_path))
     assert all(table.dtypes == tables[0].dtypes for table in tables[:5])
     raw, good, distinct, dissimilar, mixed = (set(rows_of(table)) for table in tables[:5])
     assert raw > good > distinct > dissimilar > mixed
