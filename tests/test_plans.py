@@ -38,11 +38,11 @@ def full_plan_text(configure):
 
 @pytest.fixture(scope="module")
 def hot_bank(spark, small_bank, tmp_path_factory):
-    """The small bank in several files, with one account on both sides of most postings."""
+    """The small bank in several files, with one account on each side of about half the postings."""
     folder = tmp_path_factory.mktemp("hot")
     for name in ("accounts", "rates", "opening"):
         shutil.copy(f"{small_bank}/{name}.parquet", folder)
-    hot = {name: F.expr(f"if(pmod(hash(loaded_at), 4) > 0, 10007, {name})") for name in POSTING_BODY.names[1:3]}
+    hot = {name: F.expr(f"if(hash(loaded_at, '{name}') > 0, 10007, {name})") for name in POSTING_BODY.names[1:3]}
     postings = Ledger.read(spark, small_bank).postings.withColumns(hot)
     postings.repartition(8).write.parquet(str(folder / "postings.parquet"))
     return str(folder)
