@@ -19,7 +19,8 @@ from daybook.llm.arrays import equal_groups, flat_bytes, offsets_of, owners, run
 from daybook.llm.best_fit import best_fit_decreasing, lower_bound
 from daybook.llm.rows import unpacked, whole_row
 from daybook.llm.tokenizing import ID_TYPE, token_pieces
-from daybook.operators.skew import repeat_rows
+from daybook.operators.ordered import with_position
+from daybook.operators.skew import broadcast_if_small, lookup, repeat_rows
 from daybook.scratch import checkpointed
 
 _TEAM_PARTITIONS = 4
@@ -54,8 +55,7 @@ def pack_pieces(
     certified, saved = [], math.inf
     while gaps > 1 and saved > min_gain * total:
         certified.append(packed.where("partition_sequences = partition_bound"))
-        team = F.pmod(F.xxhash64("partition", F.lit(len(certified))), math.ceil(gaps / _TEAM_PARTITIONS))
-        teams = packed.where("partition_sequences > partition_bound").withColumn("team", team).groupBy("team")
+        teams = _with_teams(packed.where("partition_sequences > partition_bound"), gaps, len(certified)).groupBy("team")
         packed = checkpointed(teams.applyInArrow(lambda table: _exchange(table, capacity), schema))
         before = contested
         after, gaps, contested = _tally(packed)
@@ -97,6 +97,13 @@ def _tally(packed: DataFrame) -> tuple[int, int, int]:
     return tuple(value or 0 for value in totals)
 
 
+def _with_teams(pieces: DataFrame, partitions: int, seed: int) -> DataFrame:
+    """Shuffle the partitions and deal them in turn, so that teams are equally large and no partition is alone."""
+    seats = with_position(pieces.select("partition").distinct(), [F.xxhash64("partition", F.lit(seed))], "seat")
+    teams = seats.select("partition", (F.col("seat") % math.ceil(partitions / _TEAM_PARTITIONS)).alias("team"))
+    return lookup(pieces, broadcast_if_small(teams), ["partition"], how="inner")
+
+
 def _pack_partition(pieces: pa.Table, capacity: int) -> pa.Table:
     pieces = pieces.sort_by("ticket")
     bins = best_fit_decreasing(pieces["length"].to_numpy(), capacity)
