@@ -4,6 +4,9 @@ On unit vectors a cosine threshold is a Euclidean radius. Each table buckets the
 quantised Gaussian projections, and exact cosines are computed within buckets. A pair counts only in the
 first table in which it meets, so tasks emit counts and stars, and pairs never leave them.
 
+Every table shuffles what it buckets. So the buckets are first filled with four-bit codes, whose known error
+proves that most vectors have no partner in any of them. Only the others travel in full, and no link is lost.
+
 Large groups are handled in three ways. Equal vectors are folded into one. A bucket that is too large is cut
 into tiles that meet two at a time. And vectors within half the threshold angle of a common centre all link
 with each other, so such a crowd is counted, not compared; it still meets all other vectors in its buckets.
@@ -12,7 +15,7 @@ with each other, so such a crowd is counted, not compared; it still meets all ot
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -23,6 +26,7 @@ from pyspark.sql import functions as F
 
 from daybook.llm.arrays import equal_groups, scrambled
 from daybook.llm.components import connected_groups, stars_of
+from daybook.llm.vector_codes import directions, encode, may_be_within
 from daybook.operators.skew import broadcast_if_small, lookup
 from daybook.scratch import checkpointed
 from daybook.session import shuffle_partitions
@@ -32,6 +36,7 @@ _LEAST_PROJECTIONS = 4
 _TILES_PER_CALL = 16
 _CROWD_SAMPLE, _LEAST_SAMPLED_MEMBERS = 2048, 4
 _NO_CROWD = -1
+_HASHED = {"buckets": "array<bigint>", "crowd": "bigint", "code": "binary", "error": "float"}
 
 
 @dataclass(frozen=True)
@@ -46,8 +51,7 @@ class HashTables:
     @staticmethod
     def tuned(vectors: int, threshold: float, recall: float, bucket_size: int, seed: int = 0) -> HashTables:
         """Enough projections to leave ``bucket_size`` unrelated vectors in a bucket, and tables for the recall."""
-        radius = math.sqrt(2 - 2 * threshold)
-        width = _WIDTH_IN_RADII * radius
+        width = _WIDTH_IN_RADII * _radius(threshold)
         unrelated = _collision_chance(width / math.sqrt(2))
         projections = max(_LEAST_PROJECTIONS, math.ceil(math.log(bucket_size / max(vectors, 1), unrelated)))
         missed = 1 - _collision_chance(_WIDTH_IN_RADII) ** projections
@@ -111,26 +115,31 @@ def _neighbours(distinct: DataFrame, threshold: float, recall: float, tile_size:
     sample = distinct.orderBy("digest").limit(_CROWD_SAMPLE).select("vector").toArrow()["vector"].combine_chunks()
     centres = _crowd_centres(sample, threshold, max(_LEAST_SAMPLED_MEMBERS, tile_size * len(sample) / max(count, 1)))
     vectors = distinct.select("node", "copies", "vector")
-    schema = vectors.selectExpr("*", "CAST(NULL AS array<bigint>) AS buckets", "CAST(NULL AS bigint) AS crowd").schema
+    schema = vectors.withColumns({name: F.lit(None).cast(kind) for name, kind in _HASHED.items()}).schema
     hash_vectors = partial(_hash, tables=tables, centres=centres, threshold=threshold)
     hashed = checkpointed(vectors.mapInArrow(hash_vectors, schema))
 
-    tasks = shuffle_partitions(distinct.sparkSession)
-    calls = max(tasks, math.ceil(count * tables.tables / (tile_size * _TILES_PER_CALL)))
-    compared = (
-        _meetings(hashed, tile_size)
-        .withColumn("call", F.pmod("meeting", F.lit(calls)))
-        .repartition(tasks, "call")
-        .groupBy("call")
-        .applyInArrow(lambda table: _compare(table, threshold), "node long, links long, centre long")
-    )
+    coded = _meetings(hashed, tile_size, "code", "error")
+    suspects = _hold(coded, count * tables.tables // tile_size, partial(_screen, threshold=threshold), "node long")
+    suspects = checkpointed(hashed.drop("code", "error").join(suspects.distinct(), "node", "semi"))
+    whole = _meetings(suspects, tile_size, "copies", "vector", F.slice("buckets", 1, F.col("table")).alias("earlier"))
+    compare = partial(_compare, threshold=threshold)
+    compared = _hold(whole, suspects.count() * tables.tables // tile_size, compare, "node long, links long, centre long")
+
     members = hashed.where(F.col("crowd") != _NO_CROWD)
     # There are fewer crowds than sampled vectors. Their centres get numbers that no node has.
     crowds = F.broadcast(members.groupBy("crowd").agg(F.sum("copies").alias("size")))
     return compared.union(members.join(crowds, "crowd").selectExpr("node", "size - copies", "-1 - crowd"))
 
 
-def _meetings(hashed: DataFrame, tile_size: int) -> DataFrame:
+def _hold(meetings: DataFrame, tiles: int, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Apply ``work`` to whole meetings, which fill about ``tiles`` tiles in all, a few tiles' worth at a time."""
+    tasks = shuffle_partitions(meetings.sparkSession)
+    calls = meetings.withColumn("call", F.pmod("meeting", F.lit(max(tasks, tiles // _TILES_PER_CALL))))
+    return calls.repartition(tasks, "call").groupBy("call").applyInArrow(lambda rows: work(rows), schema)
+
+
+def _meetings(hashed: DataFrame, tile_size: int, *carried: Column | str) -> DataFrame:
     """Each vector once for each ``meeting`` of its tile with a tile of the same bucket. ``side`` 0 meets itself."""
     entries = hashed.select("*", F.posexplode("buckets").alias("table", "bucket"))
     tiles_by_crowd = F.map_from_entries(F.collect_list(F.struct("crowd", F.ceil(F.col("count") / tile_size))))
@@ -161,12 +170,32 @@ def _meetings(hashed: DataFrame, tile_size: int) -> DataFrame:
         .select(
             F.xxhash64("bucket", F.least(own, partner), F.greatest(own, partner)).alias("meeting"),
             ((own > partner).cast("int") - (own < partner).cast("int")).alias("side"),
-            F.slice("buckets", 1, F.col("table")).alias("earlier"),
-            *("node", "copies", "crowd", "vector"),
+            *("node", "crowd", *carried),
         )
     )
 
 
+def _screen(rows: pa.Table, threshold: float) -> pa.Table:
+    """The nodes whose codes leave a link possible in one of these meetings."""
+    sides, nodes, crowds, errors = (rows[name].to_numpy() for name in ("side", "node", "crowd", "error"))
+    codes, suspect = rows["code"].combine_chunks(), np.zeros(len(rows), bool)
+    for members in equal_groups(rows["meeting"].to_numpy()):
+        if len(members) < 2:
+            continue
+        units, side, error = directions(codes.take(members)), sides[members], errors[members]
+        near, far = np.flatnonzero(side <= 0), np.flatnonzero(side >= 0)
+        left, right = may_be_within(_radius(threshold), units[near], error[near], units[far], error[far])
+        left, right = near[left], far[right]
+        due = _is_due(left, right, side, crowds[members])
+        suspect[members[left[due]]] = suspect[members[right[due]]] = True
+    return pa.table({"node": np.unique(nodes[suspect])})
+
+
+def _is_due(left: np.ndarray, right: np.ndarray, side: np.ndarray, crowd: np.ndarray) -> np.ndarray:
+    """Which pairs a meeting has to judge: each in one order only, and none inside a crowd."""
+    return ((left < right) | side.any()) & ((crowd[left] != crowd[right]) | (crowd[left] == _NO_CROWD))
+
+
 def _compare(rows: pa.Table, threshold: float) -> pa.Table:
     sides, nodes, copies, crowds = (rows[name].to_numpy() for name in ("side", "node", "copies", "crowd"))
     vectors, earlier = rows["vector"].combine_chunks(), rows["earlier"].combine_chunks()
@@ -178,8 +207,7 @@ def _compare(rows: pa.Table, threshold: float) -> pa.Table:
         near, far = np.flatnonzero(side <= 0), np.flatnonzero(side >= 0)
         left, right = np.nonzero(units[near] @ units[far].T >= threshold)
         left, right = near[left], far[right]
-        crowd = crowds[members]
-        new = ((left < right) | side.any()) & ((crowd[left] != crowd[right]) | (crowd[left] == _NO_CROWD))
+        new = _is_due(left, right, side, crowds[members])
         if new.any():
             for buckets in earlier.take(members).flatten().to_numpy().reshape(len(members), -1).T:
                 new &= buckets[left] != buckets[right]
@@ -198,14 +226,17 @@ def _hash(
     within_half = math.sqrt((1 + threshold) / 2) + 1e-9
     for batch in batches:
         buckets, crowds = np.empty((len(batch), tables.tables), np.int64), np.full(len(batch), _NO_CROWD)
+        codes, errors = np.empty(len(batch), object), np.empty(len(batch), np.float32)
         for members in equal_groups(batch["vector"].value_lengths().to_numpy()):
             units = _units(batch["vector"].take(members))
             buckets[members] = tables.buckets(units)
+            codes[members], errors[members] = encode(units)
             for number, centre in reversed(list(enumerate(centres))):
                 if len(centre) == units.shape[1]:
                     crowds[members[units @ centre >= within_half]] = number
         listed = pa.ListArray.from_arrays(np.arange(len(batch) + 1) * tables.tables, buckets.ravel())
-        yield batch.append_column("buckets", listed).append_column("crowd", pa.array(crowds))
+        added = [listed, crowds, pa.array(codes, pa.binary()), errors]
+        yield pa.record_batch([*batch.columns, *added], [*batch.schema.names, *_HASHED])
 
 
 def _crowd_centres(sample: pa.Array, threshold: float, least_members: float) -> list[np.ndarray]:
@@ -228,6 +259,11 @@ def _units(vectors: pa.Array) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
+def _radius(threshold: float) -> float:
+    """The distance between unit vectors whose cosine is ``threshold``."""
+    return math.sqrt(2 - 2 * threshold)
+
+
 def _collision_chance(ratio: float) -> float:
     """The chance that one projection puts two points into one step that is ``ratio`` times their distance."""
     return math.erf(ratio / math.sqrt(2)) - math.sqrt(2 / math.pi) / ratio * (1 - math.exp(-(ratio**2) / 2))

@@ -1,10 +1,12 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from daybook.llm.embedding_dedup import HashTables, embedding_groups
 from daybook.llm.queries import embedding_duplicates, read_table
+from daybook.llm.vector_codes import directions, encode, may_be_within
 from tests.llm.corpus import NOTHING_IS_SMALL, frame, reachable, with_extra_columns
 from tests.results import assert_rows, rows_of
 
@@ -32,6 +34,24 @@ def test_pairs_at_the_threshold_share_a_bucket_at_any_corpus_size(vectors):
     assert (tables.buckets(first) == tables.buckets(other)).mean() < max(2 * 512 / vectors, 1e-4)
 
 
+def possible_pairs(first, second):
+    (left, left_errors), (right, right_errors) = encode(first), encode(second)
+    left, right = directions(pa.array(left)), directions(pa.array(right))
+    return set(zip(*may_be_within(math.sqrt(0.1), left, left_errors, right, right_errors), strict=True))
+
+
+@pytest.mark.parametrize("dimension", [2, 3, 64, 769])
+@pytest.mark.parametrize("degrees_of_freedom", [1, 100])
+def test_codes_never_rule_out_a_pair_at_the_threshold_even_with_outlying_components(dimension, degrees_of_freedom):
+    first, other = units(np.random.default_rng(3).standard_t(degrees_of_freedom, (2, 500, dimension)))
+    across = units(other - (other * first).sum(axis=1, keepdims=True) * first)
+    assert possible_pairs(first, 0.95 * first + math.sqrt(1 - 0.95**2) * across) >= {(i, i) for i in range(500)}
+
+
+def test_codes_rule_out_unrelated_vectors():
+    assert not possible_pairs(*units(np.random.default_rng(4).normal(size=(2, 1000, 64))))
+
+
 def test_crowds_tiles_chains_and_copies_match_brute_force_when_nothing_is_broadcast(spark, configure):
     configure(NOTHING_IS_SMALL)
     random = np.random.default_rng(2)
