@@ -26,6 +26,7 @@ from daybook.operators.skew import lookup
 from daybook.session import shuffle_partitions
 
 _UNITS = "rank long, doc_id long, text_hash long, digest long, digest_tail int, start int, end int"
+_DIGEST, _OCCURRENCE = ("digest", "digest_tail"), ("doc_id", "text_hash", "start")
 
 
 def remove_repeated_lines(
@@ -44,17 +45,18 @@ def remove_repeated_lines(
 
     The earliest occurrence has the lowest integer ``rank``, then ``doc_id`` (nulls last for both), text hash
     and offset, so repeats inside one text go too. Null and empty texts stay as they are, and long ones are
-    read whole. Rows that agree in id and text are one document: each gets the same result. Other columns
-    are kept, unless they have a result's name. No rows give no rows.
+    read whole. Rows that agree in rank, id and text are one document: each gets the same result. ``rank``
+    must be deterministic. Other columns are kept, unless they have a result's name. No rows give no rows.
     """
     if min_line_words < 1 or (passage_words is not None and passage_words < 2):
         raise ValueError("a line needs at least one word and a passage at least two")
     ranks = (F.lit(0) if rank is None else rank).cast("long").alias("rank")
-    texts = documents.select(ranks, document_key(), text_or_empty().alias("text"))
+    key = document_key([] if rank is None else [ranks])
+    texts = documents.select(ranks, key, text_or_empty().alias("text"))
     find_units = partial(_units, min_line_words=min_line_words, passage_words=passage_words)
     units = texts.select("rank", "key.doc_id", "key.text_hash", "text").mapInArrow(find_units, _UNITS)
 
-    rows = lookup(documents.select(document_key(), whole_row()), _merged_spans(_later_occurrences(units)), ["key"])
+    rows = lookup(documents.select(key, whole_row()), _merged_spans(_later_occurrences(units)), ["key"])
     rows = rows.withColumn("spans", F.coalesce("spans", F.array()))
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
     results = {"text": _cut(F.col("row.text"), F.col("spans")), "removed_spans": F.col("spans")}
@@ -62,16 +64,32 @@ def remove_repeated_lines(
 
 
 def _later_occurrences(units: DataFrame) -> DataFrame:
-    """A knock-out in two steps, so that a unit found in every document is never sorted by one task."""
-    occurrence = F.struct("doc_id", "text_hash", "start")
+    """A knock-out in two steps and one shuffle: inside each partition, and then among the partitions' winners.
+
+    So a unit found in every document brings only one row per partition to the task that decides on it.
+    """
+    occurrence = F.struct(*_OCCURRENCE)
     order = [F.asc_nulls_last("rank"), F.asc_nulls_last("doc_id"), "text_hash", "start"]
-    heat = so_far(Window.partitionBy("digest", "digest_tail", "salt").orderBy(*order))
-    wins = F.first(occurrence).over(heat) == occurrence
-    salt = F.pmod(F.hash(occurrence), shuffle_partitions(units.sparkSession)) + 1
-    heats = units.withColumn("salt", salt).withColumn("wins", wins)
-    # The winners of all salts meet under salt 0; the others keep theirs, and have lost already.
-    final = heats.withColumn("salt", F.expr("if(wins, 0, salt)")).withColumn("wins", wins)
-    return final.where("salt != 0 OR NOT wins").select("doc_id", "text_hash", "start", "end")
+    heats = units.sortWithinPartitions(*_DIGEST, *order).mapInArrow(_mark_losers, f"{_UNITS}, lost boolean")
+    # Those that have lost already only pass through, spread over all tasks.
+    salt = F.when(F.col("lost"), F.pmod(F.hash(occurrence), shuffle_partitions(units.sparkSession)))
+    final = so_far(Window.partitionBy(*_DIGEST, salt).orderBy(*order))
+    decided = heats.withColumn("lost", F.col("lost") | (F.first(occurrence).over(final) != occurrence))
+    return decided.where("lost").select(*_OCCURRENCE, "end")
+
+
+def _mark_losers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of units sorted by digest and rank, mark those that are not their digest's first occurrence."""
+    carried = []
+    for batch in batches:
+        # A digest's units may go on in the next batch, so its winner is carried over.
+        units = pa.concat_batches([*carried, batch])
+        bounds = np.union1d(*(run_bounds(units[name].to_numpy()) for name in _DIGEST))
+        winners = bounds[owners(bounds)]
+        identity = [units["doc_id"].is_null().cast(pa.int8()), *(units[name].fill_null(0) for name in _OCCURRENCE)]
+        lost = np.any([part != part[winners] for part in map(np.asarray, identity)], axis=0)
+        yield batch.append_column("lost", pa.array(lost[len(carried) :]))
+        carried = [units.take(winners[-1:])]
 
 
 def _merged_spans(cuts: DataFrame) -> DataFrame:

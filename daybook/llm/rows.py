@@ -18,7 +18,7 @@ def text_or_empty() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
-def document_key(also: Sequence[str] = ()) -> Column:
+def document_key(also: Sequence[Column | str] = ()) -> Column:
     """The identity of a row, by its id, its text and the columns in ``also``. Keys sort by id, null ids last."""
     return F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64(text_or_empty(), *also)).cast(KEY_TYPE).alias("key")
 

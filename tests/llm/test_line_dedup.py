@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from daybook.llm.line_dedup import remove_repeated_lines
 from daybook.llm.queries import deduplicated_lines, read_table
 from tests.llm.corpus import frame, keeps_extra_columns, odd_documents, prose, records_of, with_extra_columns
-from tests.results import rows_of
+from tests.results import assert_rows, rows_of
 
 _random = Random(1)
 LINE, PASSAGE, SHORT_LINE = prose(_random, 20), prose(_random, 120), prose(_random, 19)
@@ -91,6 +91,16 @@ def test_lines_alone_match_a_loop_in_rank_order(spark):
     assert dict(rows_of(found.select("doc_id", "text"))) == expected
 
 
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_one_document_keeps_a_hot_line_however_partitions_and_batches_fall(spark, configure, partitions):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+    winners, losers = [(0, 1)] * 5, [(0, 9), (None, 1), (0, None), *((doc_id, 2) for doc_id in range(1, 30))]
+    rows = frame(spark, [(*row, "hot line") for row in winners + losers], "doc_id long, rank long, text string")
+    found = remove_repeated_lines(rows.repartition(partitions), 1, None, rank=F.col("rank"))
+    expected = [*((*row, "hot line") for row in winners), *((*row, "") for row in losers)]
+    assert_rows(found.select("doc_id", "rank", "text"), expected)
+
+
 def test_on_the_corpus_every_cut_repeats_earlier_text_and_every_long_repeat_is_cut(spark, small_bank):
     texts = dict(rows_of(read_table(spark, small_bank, "documents").select("doc_id", "text")))
     seen = {20: set(), 50: set()}
