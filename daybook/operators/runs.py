@@ -56,6 +56,18 @@ def spread_days(runs: DataFrame) -> DataFrame:
     return runs.withColumn("on_date", F.explode(F.sequence("valid_from", "valid_to"))).drop("valid_from", "valid_to")
 
 
+def spread_days_by_week(runs: DataFrame) -> DataFrame:
+    """``spread_days``, laid out for a table that is partitioned by day.
+
+    The runs are cut at the ends of weeks and shuffled; their days are filled in afterwards. So a task writes the
+    files of few days however long the period is, and adaptive execution splits a large week over many tasks.
+    """
+    mondays = F.expr("sequence(trunc(valid_from, 'week'), valid_to, INTERVAL 7 DAYS)")
+    weeks = runs.withColumn("_monday", F.explode(mondays)).hint("rebalance", "_monday")
+    cut = {"valid_from": F.greatest("valid_from", "_monday"), "valid_to": F.least("valid_to", F.date_add("_monday", 6))}
+    return spread_days(weeks.withColumns(cut).drop("_monday"))
+
+
 def lookup_among_many_runs(
     rows: DataFrame, runs: DataFrame, key: str, day: str, value: str, source: DataFrame, growth: int = 1
 ) -> DataFrame:

@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.operators.balance import balance_runs, seed_candidates
-from daybook.operators.runs import spread_days
+from daybook.operators.runs import spread_days, spread_days_by_week
 from daybook.operators.turnover import turnover_candidates
 from daybook.period import NO_DAYS, Period, consecutive_periods
 from daybook.plans.merges import settle
-from daybook.plans.staging import CheckedLoad, LoadError, Publication, check_load, narrowed, stage_load
+from daybook.plans.staging import CheckedLoad, LoadError, Publication, check_load, fit_rows, narrowed, stage_load
 from daybook.scratch import Scratch
 from daybook.sources.day_table import DayTable
 from daybook.sources.ledger import Ledger
@@ -113,10 +113,12 @@ def reload_marts(
             if period:
                 turnover = turnover.unionByName(load.rows.where(period.holds("on_date")))
         if period:
-            # Only the runs are staged. The dense daily rows are written once, straight into the mart.
+            # Only the runs are staged and shuffled. The dense daily rows are written once, straight into the mart.
             runs = balance_runs(accounts, turnover, previous, period).drop("currency_rk", "side_sign")
-            load = check_load(spread_days(scratch.table(narrowed(runs))), "balance", quarantine=quarantine)
-            staged.append((warehouse.balance, load, period))
+            runs = scratch.table(narrowed(runs))
+            load = check_load(spread_days(runs), "balance", quarantine=quarantine)
+            load = replace(load, rows=spread_days_by_week(fit_rows(runs, "valid_from")))
+            staged.append((replace(warehouse.balance, rebalances=False), load, period))
             counts[BALANCE_TABLE] = load.row_counts
 
         if seed is not None:

@@ -41,6 +41,11 @@ def narrowed(candidates: DataFrame) -> DataFrame:
     return candidates.withColumns({**cast, "oversized": is_oversized(*amounts)})
 
 
+def fit_rows(staged: DataFrame, day: str = "on_date") -> DataFrame:
+    """The narrowed candidates with a good key, without the columns that served the check."""
+    return staged.where(has_good_key(day)).drop("row_count", "oversized")
+
+
 def check_load(staged: DataFrame, load_name: str, *, quarantine: bool = False) -> CheckedLoad:
     """Count and check narrowed candidates, reading no amount. Bad keys fail unless they are to be quarantined."""
     verdict = F.when(~has_good_key(), _BAD_KEY).when(F.col("oversized"), _OVERSIZED).otherwise(_FIT)
@@ -58,7 +63,7 @@ def check_load(staged: DataFrame, load_name: str, *, quarantine: bool = False) -
         )
     return CheckedLoad(
         load_name,
-        rows=staged.where(has_good_key()).drop("row_count", "oversized"),
+        rows=fit_rows(staged),
         row_counts=Counter({day.on_date: day.rows for day in fit}),
         set_aside=rejected(staged.where(~has_good_key()), load_name) if bad_keys else None,
         set_aside_days={day.on_date for day in bad_keys},

@@ -30,7 +30,7 @@ def running_totals(postings: DataFrame, least_busy_legs: int = LEAST_BUSY_ROWS)
     busy = busy_keys(posted_accounts(dated), "account_rk", least_busy_legs)
     if busy is None:
         return _totals_by_window(legs)
-    return _totals_by_window(legs.where(~busy)).unionByName(_totals_by_slices(legs.where(busy)))
+    return _totals_by_window(legs.where(~busy)).unionByName(_totals_by_slices(checkpointed(legs.where(busy))))
 
 
 def monetary_unit_sample(ledger: Ledger, period: Period, interval: int = SAMPLING_INTERVAL) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
 from typing import Self
 
@@ -27,13 +27,17 @@ def days_in(rows: DataFrame, column: str) -> set[Day]:
 
 @dataclass(frozen=True)
 class DayTable:
-    """An ordinary partitioned Parquet folder; any engine can read it. One job writes at a time."""
+    """An ordinary partitioned Parquet folder; any engine can read it. One job writes at a time.
+
+    Rows are shuffled by day before they are written. Turn ``rebalances`` off for rows that are laid out already.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     day_column: str = "on_date"
     sorted_by: Sequence[str] = ()
+    rebalances: bool = field(default=True, kw_only=True)
 
     def create(self) -> Self:
         """Create the table if it is absent, keeping any stored rows."""
@@ -108,8 +112,9 @@ class DayTable:
         return f"{self.path}/{self.day_column}={day or _NULL_PARTITION}"
 
     def _writer(self, rows: DataFrame, *subpartitions: str) -> DataFrameWriter:
+        rows = conform(rows, self.schema)
         # Rebalancing gives a quiet day one file and splits a busy day over many tasks.
-        by_day = conform(rows, self.schema).hint("rebalance", self.day_column)
+        by_day = rows.hint("rebalance", self.day_column) if self.rebalances else rows
         partitions = [self.day_column, *subpartitions]
         return by_day.sortWithinPartitions(*partitions, *self.sorted_by).write.partitionBy(*partitions)
 

@@ -78,7 +78,7 @@ class RevisedTable(DayTable):
         self._compacted().delete(days)
 
     def _compacted(self) -> DayTable:
-        return DayTable(self.spark, self.path, self.schema, self.day_column, self.sorted_by)
+        return DayTable(self.spark, self.path, self.schema, self.day_column, self.sorted_by, rebalances=self.rebalances)
 
     def _generation(self) -> int:
         return max(map(int, entries(self.spark, f"{self.path}_revisions")), default=0)

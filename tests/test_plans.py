@@ -13,7 +13,9 @@ from daybook.operators.skew import BROADCAST_ROWS_SETTING, broadcast_if_small
 from daybook.operators.turnover import gross_rub, turnover_mart
 from daybook.operators.valuation import valued_legs
 from daybook.plans.landing import land_postings
+from daybook.plans.loads import load_balances
 from daybook.plans.marts import Marts
+from daybook.reports.ledgers import running_totals
 from daybook.reports.turnover import first_of_each_day
 from daybook.sources.schemas import POSTING_BODY
 from daybook.specs import spec_sql
@@ -86,6 +88,22 @@ def test_idle_days_are_filled_in_last_and_nothing_is_broadcast_by_force(spark, c
     assert not re.search("Broadcast|Cartesian|SinglePartition|Python", plan)
 
 
+def test_a_balance_load_fills_in_idle_days_after_its_last_shuffle(spark, small_bank, warehouse):
+    load_balances(warehouse, Ledger.read(spark, small_bank).accounts, MONTH)
+    (write,) = (plan for plan in executed_plans(spark).values() if warehouse.balance.path in plan and "Insert" in plan)
+    assert write.index("Generate explode(sequence(valid_from") < write.index("Exchange")
+    assert {len(names) for names in warehouse.balance.files(MONTH).values()} == {1}
+
+
+def test_the_legs_of_busy_accounts_are_read_from_the_postings_once(spark, hot_bank):
+    earlier = executed_plans(spark)
+    totals = running_totals(Ledger.read(spark, hot_bank).postings, least_busy_legs=1)
+    steps = [plan for number, plan in executed_plans(spark).items() if number not in earlier]
+    # One step finds the busy accounts and one sets their legs aside. The result scans for the other accounts.
+    assert sum("/postings.parquet" in plan for plan in steps) == 2 < len(steps)
+    assert len(scans(totals, "postings")) == 1
+
+
 @pytest.mark.parametrize(("source_rows", "broadcast"), [(50, True), (51, False)])
 def test_a_table_is_broadcast_only_up_to_the_checked_size(spark, configure, source_rows, broadcast):
     configure({**AS_IF_HUGE, BROADCAST_ROWS_SETTING: "100"})
