@@ -6,9 +6,9 @@ only the earliest occurrence stays.
 A unit is a whole line, or a stretch of words. Stretches are needed because a passage pasted into the
 middle of a paragraph leaves no two lines equal. They start where the words themselves say (winnowing:
 Schleimer, Wilkerson and Aiken, 2003), so two copies of a passage are cut alike wherever they stand.
+Units seldom end where a passage does, so each cut is then widened to the passage's first and last word.
 """
 
-import unicodedata
 from collections.abc import Iterable, Iterator
 from functools import partial
 
@@ -20,13 +20,18 @@ from pyspark.sql import functions as F
 
 from daybook.functions.frames import before, so_far
 from daybook.llm.arrays import owners, run_bounds, small_batches
+from daybook.llm.margins import Text, merged, normalised
 from daybook.llm.rows import document_key, text_or_empty, unpacked, whole_row
 from daybook.llm.words import Words, window_hashes
-from daybook.operators.skew import lookup
+from daybook.operators.skew import broadcast_if_small, lookup
+from daybook.scratch import checkpointed
 from daybook.session import shuffle_partitions
 
 _UNITS = "rank long, doc_id long, text_hash long, digest long, digest_tail int, start int, end int"
 _DIGEST, _OCCURRENCE = ("digest", "digest_tail"), ("doc_id", "text_hash", "start")
+_UNIT_SIDE = [*_DIGEST, "opens"]
+_CUT_TYPE = "struct<text: binary, spans: array<struct<start: int, end: int>>>"
+_CUT_ARROW = pa.struct({"text": pa.binary(), "spans": pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))})
 
 
 def remove_repeated_lines(
@@ -39,9 +44,11 @@ def remove_repeated_lines(
     white space that follows it along.
 
     Units are equal if their words are, after NFKC and case folding. Lines of fewer than ``min_line_words``
-    words are no units, since headings and stock phrases recur without being copies. Of any repeat of
-    ``passage_words`` words or more, all but fewer than half that many words at either end is cut, whatever
-    its line breaks; shorter repeats may be cut from just over half that length. None hashes lines only.
+    words are no units, since headings and stock phrases recur without being copies. Every repeat of
+    ``passage_words`` words or more is found, whatever its line breaks; shorter repeats may be found from just
+    over half that length. Each end of a cut then moves outwards for as long as the words agree with those
+    around the earliest occurrence of the unit there. Where that holds the whole passage, the whole passage
+    goes; otherwise fewer than half ``passage_words`` may stay at that end. None hashes and cuts lines only.
 
     The earliest occurrence has the lowest integer ``rank``, then ``doc_id`` (nulls last for both), text hash
     and offset, so repeats inside one text go too. Null and empty texts stay as they are, and long ones are
@@ -56,62 +63,110 @@ def remove_repeated_lines(
     find_units = partial(_units, min_line_words=min_line_words, passage_words=passage_words)
     units = texts.select("rank", "key.doc_id", "key.text_hash", "text").mapInArrow(find_units, _UNITS)
 
-    rows = lookup(documents.select(key, whole_row()), _merged_spans(_later_occurrences(units)), ["key"])
-    rows = rows.withColumn("spans", F.coalesce("spans", F.array()))
-    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
-    results = {"text": _cut(F.col("row.text"), F.col("spans")), "removed_spans": F.col("spans")}
-    return unpacked(rows, {**results, "removed_chars": removed})
-
-
-def _later_occurrences(units: DataFrame) -> DataFrame:
-    """A knock-out in two steps and one shuffle: inside each partition, and then among the partitions' winners.
-
-    So a unit found in every document brings only one row per partition to the task that decides on it.
+    contested = checkpointed(_contested(units))
+    edges = _edges(contested.where("lost"))
+    if passage_words is None:
+        edges = edges.withColumn("margin", F.lit(b""))
+    else:
+        reach = passage_words - _stretch_words(passage_words)
+        edges = _with_margins(checkpointed(edges), contested.where("NOT lost"), texts, reach)
+    listed = F.sort_array(F.collect_list(F.struct("place", "opens", "margin")))
+    rows = lookup(documents.select(key, whole_row()), edges.groupBy("key").agg(listed.alias("edges")), ["key"])
+
+    # Only texts with something to cut are sent to Python.
+    affected = F.when(F.col("edges").isNotNull(), F.col("row.text").cast("string").cast("binary"))
+    rows = rows.withColumn("cut", F.arrow_udf(_cut, _CUT_TYPE)(affected, "edges"))
+    spans = F.coalesce("cut.spans", F.array())
+    removed = F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    text = F.coalesce(F.col("cut.text").cast("string"), "row.text")
+    return unpacked(rows, {"text": text, "removed_spans": spans, "removed_chars": removed})
+
+
+def _contested(units: DataFrame) -> DataFrame:
+    """The later occurrences of each unit, which have ``lost``, and one row for the occurrence that they lost to.
+
+    It is a knock-out in two steps and one shuffle: inside each partition, and then among each partition's best
+    two. So a unit found in every document brings only two rows per partition to the task that decides on it.
     """
     occurrence = F.struct(*_OCCURRENCE)
     order = [F.asc_nulls_last("rank"), F.asc_nulls_last("doc_id"), "text_hash", "start"]
     heats = units.sortWithinPartitions(*_DIGEST, *order).mapInArrow(_mark_losers, f"{_UNITS}, lost boolean")
     # Those that have lost already only pass through, spread over all tasks.
     salt = F.when(F.col("lost"), F.pmod(F.hash(occurrence), shuffle_partitions(units.sparkSession)))
-    final = so_far(Window.partitionBy(*_DIGEST, salt).orderBy(*order))
-    decided = heats.withColumn("lost", F.col("lost") | (F.first(occurrence).over(final) != occurrence))
-    return decided.where("lost").select(*_OCCURRENCE, "end")
+    final = Window.partitionBy(*_DIGEST, "salt").orderBy(*order)
+    lost = F.col("lost") | (F.first(occurrence).over(so_far(final)) != occurrence)
+    challenged = F.lead(occurrence).over(final) != occurrence
+    key = F.struct(F.col("doc_id").isNull().alias("unnumbered"), "doc_id", "text_hash")
+    return (
+        heats.withColumn("salt", salt)
+        .withColumns({"lost": lost, "challenged": challenged})
+        .where("lost OR challenged")
+        .select(key.alias("key"), *_DIGEST, "start", "end", "lost")
+    )
 
 
 def _mark_losers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of units sorted by digest and rank, mark those that are not their digest's first occurrence."""
+    """Of units sorted by digest and rank, mark those that come after their digest's winner and runner-up."""
     carried = []
     for batch in batches:
-        # A digest's units may go on in the next batch, so its winner is carried over.
+        # A digest's units may go on in the next batch, so its winner and its last unit are carried over.
         units = pa.concat_batches([*carried, batch])
         bounds = np.union1d(*(run_bounds(units[name].to_numpy()) for name in _DIGEST))
         winners = bounds[owners(bounds)]
         identity = [units["doc_id"].is_null().cast(pa.int8()), *(units[name].fill_null(0) for name in _OCCURRENCE)]
-        lost = np.any([part != part[winners] for part in map(np.asarray, identity)], axis=0)
-        yield batch.append_column("lost", pa.array(lost[len(carried) :]))
-        carried = [units.take(winners[-1:])]
+        later = np.any([part != part[winners] for part in map(np.asarray, identity)], axis=0)
+        lost = later & np.append(False, later[:-1])
+        yield batch.append_column("lost", pa.array(lost[len(units) - len(batch) :]))
+        carried = [units.take([winners[-1], len(units) - 1])]
 
 
-def _merged_spans(cuts: DataFrame) -> DataFrame:
-    in_text = Window.partitionBy("doc_id", "text_hash").orderBy("start", "end")
-    opens = F.coalesce(F.col("start") > F.max("end").over(before(in_text)), F.lit(True))
-    key = F.struct(F.col("doc_id").isNull().alias("unnumbered"), "doc_id", "text_hash")
+def _edges(losers: DataFrame) -> DataFrame:
+    """Each ``place`` at which a run of overlapping units ``opens`` or closes, with the digest of the unit there."""
+    in_text = Window.partitionBy("key").orderBy("start", "end")
+    apart = F.coalesce(F.col("start") > F.max("end").over(before(in_text)), F.lit(True))
+
+    def edge(place: str, opens: bool) -> Column:
+        return F.struct(F.col(place).alias("place"), F.lit(opens).alias("opens"), *_DIGEST)
+
     return (
-        cuts.withColumn("opening", F.when(opens, F.col("start")))
-        .withColumn("opening", F.max("opening").over(so_far(in_text)))
-        .groupBy("doc_id", "text_hash", F.col("opening").alias("start"))
-        .agg(F.max("end").alias("end"))
-        .groupBy("doc_id", "text_hash")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
-        .select(key.alias("key"), "spans")
+        losers.withColumn("run", F.when(apart, F.col("start")))
+        .withColumn("run", F.max("run").over(so_far(in_text)))
+        .groupBy("key", "run")
+        .agg(F.array(F.min(edge("start", True)), F.max(edge("end", False))).alias("edges"))
+        .select("key", F.inline("edges"))
     )
 
 
-def _cut(text: Column, spans: Column) -> Column:
-    starts = F.concat(F.array(F.lit(0)), spans["end"])
-    ends = F.concat(spans["start"], F.array(F.length(text)))
-    pieces = F.zip_with(starts, ends, lambda start, end: F.substring(text, start + 1, end - start))
-    return F.when(F.size(spans) > 0, F.array_join(pieces, "")).otherwise(text)
+def _with_margins(edges: DataFrame, winners: DataFrame, texts: DataFrame, reach: int) -> DataFrame:
+    """The edges with the ``margin`` of their unit's winner, which is read once however many edges ask for it."""
+    asked = checkpointed(winners.join(edges.select(*_UNIT_SIDE).distinct(), list(_DIGEST)))
+    place = F.when(F.col("opens"), F.col("start")).otherwise(F.col("end")).alias("place")
+    by_text = asked.groupBy("key").agg(F.collect_list(F.struct(*_UNIT_SIDE, place)).alias("edges"))
+    holders = texts.join(broadcast_if_small(by_text, asked), "key").select(F.col("text").cast("binary"), "edges")
+    read = partial(_read_margins, reach=reach)
+    margins = holders.mapInArrow(read, "digest long, digest_tail int, opens boolean, margin binary")
+    return lookup(edges, margins, _UNIT_SIDE)
+
+
+def _read_margins(batches: Iterable[pa.RecordBatch], reach: int) -> Iterator[pa.RecordBatch]:
+    for batch in small_batches(batches):
+        margins = [
+            text.margin(edge["place"], edge["opens"], reach)
+            for text, edges in zip(map(Text, batch["text"].to_pylist()), batch["edges"].to_pylist(), strict=True)
+            for edge in edges
+        ]
+        sides = pa.RecordBatch.from_struct_array(batch["edges"].flatten()).select(_UNIT_SIDE)
+        yield sides.append_column("margin", pa.array(margins, pa.binary()))
+
+
+def _cut(texts: pa.Array, edges: pa.Array) -> pa.Array:
+    def cut(text: Text, own_edges: list[dict]) -> dict:
+        places = [text.widened(**edge) for edge in own_edges]
+        spans = merged(zip(places[::2], places[1::2], strict=True))
+        return {"text": text.without(spans), "spans": spans}
+
+    rows = zip(texts, edges, strict=True)
+    return pa.array([cut(Text(text.as_py()), own.as_py()) if text.is_valid else None for text, own in rows], _CUT_ARROW)
 
 
 def _units(
@@ -119,7 +174,7 @@ def _units(
 ) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         words = Words(batch["text"])
-        hashes = _digests(map(_normalised, words.distinct()))[words.ids]
+        hashes = _digests(map(normalised, words.distinct()))[words.ids]
         lines = words.line_bounds()
         units = np.stack([lines[:-1], lines[1:]], axis=1)[np.diff(lines) >= min_line_words]
         text_of_word = owners(words.bounds)
@@ -146,7 +201,7 @@ def _units(
 
 def _stretches(hashes: np.ndarray, text_of_word: np.ndarray, passage_words: int) -> np.ndarray:
     """Word ranges: inside every ``passage_words`` consecutive words of a text, the stretch with the lowest hash."""
-    width = passage_words // 2 + 1
+    width = _stretch_words(passage_words)
     choices = passage_words - width + 1
     rolling = window_hashes(hashes, width)
     lowest = (rolling >> 32 << 32) | np.arange(len(rolling), dtype=np.uint64)
@@ -165,10 +220,8 @@ def _stretches(hashes: np.ndarray, text_of_word: np.ndarray, passage_words: int)
     return np.stack([firsts[needed], firsts[needed] + width], axis=1)
 
 
-def _normalised(word: bytes) -> bytes:
-    if word.isascii():
-        return word.lower()
-    return unicodedata.normalize("NFKC", word.decode(errors="replace")).casefold().encode()
+def _stretch_words(passage_words: int) -> int:
+    return passage_words // 2 + 1
 
 
 def _digests(values: Iterable[bytes | np.ndarray]) -> np.ndarray:

@@ -6,7 +6,15 @@ from pyspark.sql import functions as F
 
 from daybook.llm.line_dedup import remove_repeated_lines
 from daybook.llm.queries import deduplicated_lines, read_table
-from tests.llm.corpus import frame, keeps_extra_columns, odd_documents, prose, records_of, with_extra_columns
+from tests.llm.corpus import (
+    NOTHING_IS_SMALL,
+    frame,
+    keeps_extra_columns,
+    odd_documents,
+    prose,
+    records_of,
+    with_extra_columns,
+)
 from tests.results import assert_rows, rows_of
 
 _random = Random(1)
@@ -19,6 +27,7 @@ DOCUMENTS = [
     (4, f"{prose(_random, 33)} {PASSAGE.replace(' ', chr(10), 70)} {prose(_random, 21)}"),
     (5, f"{SHORT_LINE}\n{prose(_random, 90)}"),
     (6, "again " * 500),
+    (7, "  ".join(["opening", *PASSAGE.upper().split()[:60], "inserted", *PASSAGE.split()[60:], "closing"])),
     *((100 + i, f"{prose(_random, i)} {text} {prose(_random, 9)}") for i, text in enumerate(FIFTY_WORDS)),
     *((200 + i, f"{prose(_random, 7)} {text} {prose(_random, i)}") for i, text in enumerate(FIFTY_WORDS)),
     *odd_documents(),
@@ -47,15 +56,21 @@ def test_first_occurrences_short_lines_and_odd_texts_are_left_alone(results):
         assert all(row["text"] == row["original"] and row["removed_spans"] == [] for row in of(results, doc_id))
 
 
-def test_a_passage_inside_other_text_is_cut_whatever_its_line_breaks(results):
+def test_a_passage_inside_other_text_is_cut_whole_whatever_its_line_breaks(results):
     (later,) = of(results, 4)
     (span,) = later["removed_spans"]
     cut = " ".join(later["original"][span["start"] : span["end"]].split())
-    assert " ".join(PASSAGE.split()[24:-24]) in cut and cut in PASSAGE
+    assert cut == PASSAGE
 
 
-def test_every_repeat_of_fifty_words_is_caught(results):
-    assert all(of(results, 200 + i)[0]["removed_chars"] for i in range(len(FIFTY_WORDS)))
+def test_every_repeat_of_fifty_words_is_cut_from_its_first_word_to_its_last(results):
+    for i, passage in enumerate(FIFTY_WORDS):
+        (later,) = of(results, 200 + i)
+        assert [later["original"][span["start"] : span["end"]].strip() for span in later["removed_spans"]] == [passage]
+
+
+def test_of_an_edited_copy_only_the_edits_stay(results):
+    assert of(results, 7)[0]["text"].split() == ["opening", "inserted", "closing"]
 
 
 def test_a_text_that_repeats_itself_shrinks(results):
@@ -103,7 +118,7 @@ def test_one_document_keeps_a_hot_line_however_partitions_and_batches_fall(spark
 
 def test_on_the_corpus_every_cut_repeats_earlier_text_and_every_long_repeat_is_cut(spark, small_bank):
     texts = dict(rows_of(read_table(spark, small_bank, "documents").select("doc_id", "text")))
-    seen = {20: set(), 50: set()}
+    seen, whole_passages = {20: {}, 50: {}}, 0
     for doc_id, spans in sorted(rows_of(deduplicated_lines(spark, small_bank).select("doc_id", "removed_spans"))):
         found = list(re.finditer(r"\S+", texts[doc_id], re.ASCII))
         words = [match[0].casefold() for match in found]
@@ -114,8 +129,21 @@ def test_on_the_corpus_every_cut_repeats_earlier_text_and_every_long_repeat_is_c
                 if (window := tuple(words[first : first + width])) in earlier:
                     repeated.update(range(first, first + width))
                     assert width == 20 or any(cut[first : first + width])
-                earlier.add(window)
+                    # No part of such a passage is older than the passage itself, so all of it must go.
+                    origin, place = earlier[window]
+                    if width == 50 and all(seen[20][window[i : i + 20]] == (origin, place + i) for i in range(31)):
+                        whole_passages += 1
+                        assert all(cut[first : first + width])
+                earlier.setdefault(window, (doc_id, first))
         assert {i for i, is_cut in enumerate(cut) if is_cut} <= repeated
+    assert whole_passages > 1000
+
+
+def test_a_hot_passage_is_cut_whole_when_nothing_is_broadcast(spark, configure):
+    configure(NOTHING_IS_SMALL)
+    documents = frame(spark, [(i, f"before{i} {PASSAGE} after{i}") for i in range(200)]).repartition(5)
+    expected = [(0, f"before0 {PASSAGE} after0"), *((i, f"before{i} after{i}") for i in range(1, 200))]
+    assert_rows(remove_repeated_lines(documents).select("doc_id", "text"), expected)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
