@@ -142,10 +142,13 @@ def _with_margins(edges: DataFrame, winners: DataFrame, texts: DataFrame, reach:
     asked = checkpointed(winners.join(edges.select(*_UNIT_SIDE).distinct(), list(_DIGEST)))
     place = F.when(F.col("opens"), F.col("start")).otherwise(F.col("end")).alias("place")
     by_text = asked.groupBy("key").agg(F.collect_list(F.struct(*_UNIT_SIDE, place)).alias("edges"))
-    holders = texts.join(broadcast_if_small(by_text, asked), "key").select(F.col("text").cast("binary"), "edges")
-    read = partial(_read_margins, reach=reach)
-    margins = holders.mapInArrow(read, "digest long, digest_tail int, opens boolean, margin binary")
-    return lookup(edges, margins, _UNIT_SIDE)
+    margins = (
+        lookup(texts, broadcast_if_small(by_text, asked), ["key"], how="inner")
+        .select(F.col("text").cast("binary"), "edges")
+        .mapInArrow(partial(_read_margins, reach=reach), "digest long, digest_tail int, opens boolean, margin binary")
+    )
+    # A winner that is a repeated row gives each of its margins several times.
+    return lookup(edges, margins.distinct(), _UNIT_SIDE)
 
 
 def _read_margins(batches: Iterable[pa.RecordBatch], reach: int) -> Iterator[pa.RecordBatch]:

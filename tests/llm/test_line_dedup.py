@@ -146,6 +146,12 @@ def test_a_hot_passage_is_cut_whole_when_nothing_is_broadcast(spark, configure):
     assert_rows(remove_repeated_lines(documents).select("doc_id", "text"), expected)
 
 
+def test_a_passage_is_cut_once_however_often_the_rows_on_either_side_are_repeated(spark):
+    first, later = (1, f"one {PASSAGE} two"), (2, f"three {PASSAGE} four")
+    found = remove_repeated_lines(frame(spark, [first, later] * 2)).select("doc_id", "text")
+    assert_rows(found, [first, (2, "three four")] * 2)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_tables_without_words_come_back_unchanged(spark, rows):
     assert sorted(rows_of(remove_repeated_lines(frame(spark, rows)))) == [(*row, [], 0) for row in rows]
