@@ -5,6 +5,7 @@ Everything goes to the shared folder that the cluster names in ``spark.checkpoin
 
 from __future__ import annotations
 
+import atexit
 import re
 import tempfile
 import uuid
@@ -15,13 +16,18 @@ from daybook.sources.folders import file_system, write_table
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder for intermediate results. Only a single-machine session may go without one."""
+    """The folder for intermediate results.
+
+    Only a single-machine session may go without one. It gets a temporary folder that lasts until Python exits.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="daybook-")
+        own_folder = tempfile.TemporaryDirectory(prefix="daybook-", ignore_cleanup_errors=True)
+        atexit.register(own_folder.cleanup)
+        folder = own_folder.name
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

@@ -109,6 +109,20 @@ def test_scratch_removes_its_own_folder_and_nothing_else(spark):
         assert kept.is_relative_to(urlparse(shared_folder(spark)).path)
 
 
+def test_only_a_folder_that_the_session_made_for_itself_goes_at_exit(monkeypatch, tmp_path):
+    at_exit = []
+    monkeypatch.setattr("daybook.scratch.atexit", SimpleNamespace(register=at_exit.append))
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
+    named, own = (
+        Path(shared_folder(SimpleNamespace(conf=settings, sparkContext=context)))
+        for settings in ({"spark.checkpoint.dir": str(tmp_path)}, {})
+    )
+    assert own.is_dir()
+    (clean_up,) = at_exit
+    clean_up()
+    assert named.is_dir() and not own.exists()
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     def cluster(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
