@@ -7,6 +7,7 @@ A unit is a whole line, or a stretch of words. Stretches are needed because a pa
 middle of a paragraph leaves no two lines equal. They start where the words themselves say (winnowing:
 Schleimer, Wilkerson and Aiken, 2003), so two copies of a passage are cut alike wherever they stand.
 Units seldom end where a passage does, so each cut is then widened to the passage's first and last word.
+A short line is no sign of a copied passage, so it is cut just as it stands.
 """
 
 from collections.abc import Iterable, Iterator
@@ -27,15 +28,16 @@ from daybook.operators.skew import broadcast_if_small, lookup
 from daybook.scratch import checkpointed
 from daybook.session import shuffle_partitions
 
-_UNITS = "rank long, doc_id long, text_hash long, digest long, digest_tail int, start int, end int"
+_UNITS = "rank long, doc_id long, text_hash long, digest long, digest_tail int, start int, end int, short boolean"
 _DIGEST, _OCCURRENCE = ("digest", "digest_tail"), ("doc_id", "text_hash", "start")
 _UNIT_SIDE = [*_DIGEST, "opens"]
 _CUT_TYPE = "struct<text: binary, spans: array<struct<start: int, end: int>>>"
 _CUT_ARROW = pa.struct({"text": pa.binary(), "spans": pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))})
+_LONG_LINE_WORDS = 20
 
 
 def remove_repeated_lines(
-    documents: DataFrame, min_line_words: int = 20, passage_words: int | None = 50, rank: Column | None = None
+    documents: DataFrame, min_line_words: int = 1, passage_words: int | None = 50, rank: Column | None = None
 ) -> DataFrame:
     """Every row of ``documents`` (``doc_id``, ``text``) with the later occurrences of repeated units cut out.
 
@@ -43,12 +45,14 @@ def remove_repeated_lines(
     points of the original text, from 0 and end exclusive; ``removed_chars`` is their total. A cut takes the
     white space that follows it along.
 
-    Units are equal if their words are, after NFKC and case folding. Lines of fewer than ``min_line_words``
-    words are no units, since headings and stock phrases recur without being copies. Every repeat of
+    Units are equal if their words are, after NFKC and case folding. Every line of ``min_line_words`` words
+    or more is a unit, so by default every line that is not blank. Every repeat of
     ``passage_words`` words or more is found, whatever its line breaks; shorter repeats may be found from just
     over half that length. Each end of a cut then moves outwards for as long as the words agree with those
     around the earliest occurrence of the unit there. Where that holds the whole passage, the whole passage
     goes; otherwise fewer than half ``passage_words`` may stay at that end. None hashes and cuts lines only.
+    The cut of a line that has under 20 words, and at most half ``passage_words``, does not move: the words
+    around a heading or a stock phrase agree by chance.
 
     The earliest occurrence has the lowest integer ``rank``, then ``doc_id`` (nulls last for both), text hash
     and offset, so repeats inside one text go too. Null and empty texts stay as they are, and long ones are
@@ -66,11 +70,14 @@ def remove_repeated_lines(
     contested = checkpointed(_contested(units))
     edges = _edges(contested.where("lost"))
     if passage_words is None:
-        edges = edges.withColumn("margin", F.lit(b""))
+        edges = _without_margins(edges)
     else:
         reach = passage_words - _stretch_words(passage_words)
-        edges = _with_margins(checkpointed(edges), contested.where("NOT lost"), texts, reach)
-    listed = F.sort_array(F.collect_list(F.struct("place", "opens", "margin")))
+        edges = checkpointed(edges)
+        movable = _with_margins(edges.where("NOT short"), contested.where("NOT lost AND NOT short"), texts, reach)
+        edges = movable.unionByName(_without_margins(edges.where("short")))
+    # Runs of one kind never overlap, so in this order each opening edge is followed by its closing one.
+    listed = F.sort_array(F.collect_list(F.struct("short", "place", "opens", "margin")))
     rows = lookup(documents.select(key, whole_row()), edges.groupBy("key").agg(listed.alias("edges")), ["key"])
 
     # Only texts with something to cut are sent to Python.
@@ -101,7 +108,7 @@ def _contested(units: DataFrame) -> DataFrame:
         heats.withColumn("salt", salt)
         .withColumns({"lost": lost, "challenged": challenged})
         .where("lost OR challenged")
-        .select(key.alias("key"), *_DIGEST, "start", "end", "lost")
+        .select(key.alias("key"), *_DIGEST, "start", "end", "short", "lost")
     )
 
 
@@ -121,8 +128,11 @@ def _mark_losers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _edges(losers: DataFrame) -> DataFrame:
-    """Each ``place`` at which a run of overlapping units ``opens`` or closes, with the digest of the unit there."""
-    in_text = Window.partitionBy("key").orderBy("start", "end")
+    """Each ``place`` at which a run of overlapping units ``opens`` or closes, with the digest of the unit there.
+
+    Short lines form runs of their own, or one at the end of a passage would keep that end from being widened.
+    """
+    in_text = Window.partitionBy("key", "short").orderBy("start", "end")
     apart = F.coalesce(F.col("start") > F.max("end").over(before(in_text)), F.lit(True))
 
     def edge(place: str, opens: bool) -> Column:
@@ -131,12 +141,16 @@ def _edges(losers: DataFrame) -> DataFrame:
     return (
         losers.withColumn("run", F.when(apart, F.col("start")))
         .withColumn("run", F.max("run").over(so_far(in_text)))
-        .groupBy("key", "run")
+        .groupBy("key", "short", "run")
         .agg(F.array(F.min(edge("start", True)), F.max(edge("end", False))).alias("edges"))
-        .select("key", F.inline("edges"))
+        .select("key", "short", F.inline("edges"))
     )
 
 
+def _without_margins(edges: DataFrame) -> DataFrame:
+    return edges.withColumn("margin", F.lit(b""))
+
+
 def _with_margins(edges: DataFrame, winners: DataFrame, texts: DataFrame, reach: int) -> DataFrame:
     """The edges with the ``margin`` of their unit's winner, which is read once however many edges ask for it."""
     asked = checkpointed(winners.join(edges.select(*_UNIT_SIDE).distinct(), list(_DIGEST)))
@@ -164,7 +178,7 @@ def _read_margins(batches: Iterable[pa.RecordBatch], reach: int) -> Iterator[pa.
 
 def _cut(texts: pa.Array, edges: pa.Array) -> pa.Array:
     def cut(text: Text, own_edges: list[dict]) -> dict:
-        places = [text.widened(**edge) for edge in own_edges]
+        places = [text.widened(edge["place"], edge["opens"], edge["margin"]) for edge in own_edges]
         spans = merged(zip(places[::2], places[1::2], strict=True))
         return {"text": text.without(spans), "spans": spans}
 
@@ -175,6 +189,7 @@ def _cut(texts: pa.Array, edges: pa.Array) -> pa.Array:
 def _units(
     batches: Iterable[pa.RecordBatch], min_line_words: int, passage_words: int | None
 ) -> Iterator[pa.RecordBatch]:
+    long_words = _LONG_LINE_WORDS if passage_words is None else min(_LONG_LINE_WORDS, _stretch_words(passage_words))
     for batch in small_batches(batches):
         words = Words(batch["text"])
         hashes = _digests(map(normalised, words.distinct()))[words.ids]
@@ -198,6 +213,7 @@ def _units(
                 "digest_tail": digests[:, 1].astype(np.int32),
                 "start": (starts - origins).astype(np.int32),
                 "end": (ends - origins).astype(np.int32),
+                "short": units[:, 1] - units[:, 0] < long_words,
             }
         )
 

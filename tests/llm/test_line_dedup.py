@@ -1,5 +1,6 @@
 import re
 from random import Random
+from unicodedata import normalize
 
 import pytest
 from pyspark.sql import functions as F
@@ -50,8 +51,28 @@ def test_a_line_is_cut_despite_case_and_spacing_and_offsets_count_code_points(re
     assert later["removed_spans"] == [{"start": 6, "end": 6 + len(LINE) + 3}]
 
 
-def test_first_occurrences_short_lines_and_odd_texts_are_left_alone(results):
-    for doc_id in (1, 3, 5, *range(100, 130), *range(9000, 9007)):
+def test_a_short_line_is_cut(results):
+    (later,) = of(results, 5)
+    assert later["removed_spans"] == [{"start": 0, "end": len(SHORT_LINE) + 1}]
+
+
+def test_a_short_line_takes_no_words_from_the_lines_around_it(spark):
+    first, later = (1, "ka lo\nmi\nnu pe"), (2, "ra lo\nMI\nnu si\nmi")
+    found = remove_repeated_lines(frame(spark, [first, later])).select("doc_id", "text")
+    assert_rows(found, [first, (2, "ra lo\nnu si\n")])
+
+
+def test_a_passage_is_cut_whole_although_its_short_lines_are_older_than_it(spark):
+    words = PASSAGE.split()
+    lines = [" ".join(words[first : first + 2]) for first in range(1, 119, 2)]
+    passage = "\n".join([words[0], *lines, words[-1]])
+    documents = [(1, "\n".join(reversed(lines))), (2, f"one {PASSAGE} two"), (3, f"three {passage} four")]
+    found = remove_repeated_lines(frame(spark, documents)).select("doc_id", "text")
+    assert_rows(found, [*documents[:2], (3, "three four")])
+
+
+def test_first_occurrences_and_odd_texts_are_left_alone(results):
+    for doc_id in (1, 3, *range(100, 130), *range(9000, 9007)):
         assert of(results, doc_id)
         assert all(row["text"] == row["original"] and row["removed_spans"] == [] for row in of(results, doc_id))
 
@@ -116,14 +137,37 @@ def test_one_document_keeps_a_hot_line_however_partitions_and_batches_fall(spark
     assert_rows(found.select("doc_id", "rank", "text"), expected)
 
 
+def later_lines(texts):
+    """For each document, the ranges of its lines that repeat an earlier line, without the white space around them."""
+    seen, later = set(), {doc_id: [] for doc_id in texts}
+    for doc_id, text in sorted(texts.items()):
+        for line in re.finditer(r"\S(.*\S)?", text, re.ASCII):
+            words = tuple(normalize("NFKC", word).casefold() for word in re.findall(r"\S+", line[0], re.ASCII))
+            if words in seen:
+                later[doc_id].append(range(*line.span()))
+            seen.add(words)
+    return later
+
+
+def test_on_the_corpus_no_later_occurrence_of_a_line_survives(spark, medium_bank):
+    later = later_lines(dict(rows_of(read_table(spark, medium_bank, "documents").select("doc_id", "text"))))
+    cuts = dict(rows_of(deduplicated_lines(spark, medium_bank).select("doc_id", "removed_spans")))
+    survives = [
+        not any(span["start"] <= line.start and line.stop <= span["end"] for span in cuts[doc_id])
+        for doc_id, lines in later.items()
+        for line in lines
+    ]
+    assert len(survives) > 100 and sum(survives) == 0
+
+
 def test_on_the_corpus_every_cut_repeats_earlier_text_and_every_long_repeat_is_cut(spark, small_bank):
     texts = dict(rows_of(read_table(spark, small_bank, "documents").select("doc_id", "text")))
-    seen, whole_passages = {20: {}, 50: {}}, 0
+    seen, whole_passages, later = {20: {}, 50: {}}, 0, later_lines(texts)
     for doc_id, spans in sorted(rows_of(deduplicated_lines(spark, small_bank).select("doc_id", "removed_spans"))):
         found = list(re.finditer(r"\S+", texts[doc_id], re.ASCII))
         words = [match[0].casefold() for match in found]
         cut = [any(span["start"] <= match.start() < span["end"] for span in spans) for match in found]
-        repeated = set()
+        repeated = {i for i, match in enumerate(found) if any(match.start() in line for line in later[doc_id])}
         for width, earlier in seen.items():
             for first in range(len(words) - width + 1):
                 if (window := tuple(words[first : first + width])) in earlier:
