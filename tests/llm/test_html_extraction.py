@@ -76,6 +76,20 @@ def test_boilerplate_without_any_marks_goes_by_repetition_alone(spark, configure
     )
 
 
+@pytest.mark.parametrize("stamp", ["", "<!-- delivery {} -->"], ids=["equal rows", "equal but for a comment"])
+def test_repeated_rows_count_once_towards_the_template_on_whole_and_split_hosts(spark, stamp):
+    random = Random(4)
+    appeal, pages, expected = prose(random, 12), [], []
+    # Delivered three times, 130 pages fit into one part and 140 do not.
+    for host, (size, appealing) in enumerate([(130, 65), (130, 64), (140, 70), (140, 69)]):
+        for i in range(size):
+            url, own = f"http://host{host}.test/{i}", [prose(random, 30), prose(random, 30)]
+            paragraphs = [own[0], appeal, own[1]] if i < appealing else own
+            pages += [(i, url, stamp.format(copy) + "<article><p>" + "<p>".join(paragraphs)) for copy in range(3)]
+            expected += [(url, "\n\n".join(own if 2 * appealing >= size else paragraphs))] * 3
+    assert_rows(extract_main_text(frame(spark, pages, PAGES)).select("url", "text"), expected)
+
+
 def test_a_host_of_near_copies_keeps_its_articles(spark):
     random = Random(2)
     paragraphs = [prose(random, 40) for _ in range(4)]
