@@ -16,7 +16,8 @@ from daybook.scratch import fresh_path
 from daybook.sources.folders import write_table
 
 # No document is drawn twice, so that a corpus that was just deduplicated stays so.
-MIXTURE = Mixture(budget=0.8, max_epochs=1.0)
+# The budget is a floor: without it, one tiny source could shrink the whole mixture to a few times its own size.
+MIXTURE = Mixture(budget=0.8, max_epochs=1.0, fill=True)
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,7 +37,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw four fifths of the tokens, thinning large sources most. A null source is a source of its own."""
+    """Thin the larger sources only as far as the weights require. A null source is a source of its own."""
     return mix_sources(docs, MIXTURE)
 
 

@@ -30,12 +30,16 @@ class Mixture:
     ``budget`` is its size as a multiple of the corpus's tokens. The target entropy of the weights lies
     ``flatten`` of the way from that of the natural shares to that of equal shares. The exponent stops short of
     it where a source would be drawn more than ``max_epochs`` times. ``seed`` decides blocks and permutations.
+
+    With ``fill``, ``budget`` is only the least size. The weights are chosen as without it, and the mixture
+    then grows to the largest that meets them within ``max_epochs``.
     """
 
     budget: float = 1.0
     flatten: float = 0.75
     max_epochs: float = 4.0
     seed: int = 0
+    fill: bool = False
 
     def __post_init__(self) -> None:
         if not (0 < self.budget <= self.max_epochs and 0 <= self.flatten <= 1):
@@ -56,6 +60,12 @@ class Mixture:
         target = (1 - self.flatten) * entropy(1) + self.flatten * entropy(0)
         return _lowest(lambda exponent: entropy(exponent) <= target and most_epochs(exponent) <= self.max_epochs)
 
+    def tokens(self, sizes: np.ndarray, sources: np.ndarray, exponent: float) -> float:
+        """How many tokens are drawn from such a corpus at this exponent."""
+        if self.fill and len(sizes):
+            return float(self.max_epochs * (sources @ sizes**exponent) * (sizes ** (1 - exponent)).min())
+        return float(self.budget * (sources @ sizes))
+
 
 def temperature_draws(documents: DataFrame, mixture: Mixture, tokens: Column | None = None) -> DataFrame:
     """One row for each time that a row of ``documents`` (``doc_id``, ``text``, ``source``) is drawn.
@@ -107,7 +117,7 @@ def _with_budgets(sources: DataFrame, mixture: Mixture) -> DataFrame:
     sizes, counts = (histogram[name].to_numpy().astype(float) for name in ("size", "count"))
     exponent = mixture.exponent(sizes, counts) if len(sizes) > 1 else 1.0
     weight = F.pow("size", F.lit(exponent)) / float(counts @ sizes**exponent)
-    budget = weight * float(mixture.budget * (counts @ sizes))
+    budget = weight * mixture.tokens(sizes, counts, exponent)
     return sources.withColumns({"exponent": F.lit(exponent), "weight": weight, "budget": budget})
 
 

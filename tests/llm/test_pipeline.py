@@ -2,10 +2,12 @@ import shutil
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from daybook.llm.mixing import Mixture
 from daybook.llm.queries import read_table
 from daybook.sources.folders import write_table
 from tests.llm.corpus import frame, odd_documents, stated_rows, with_extra_columns
@@ -21,6 +23,25 @@ def ids(rows):
     return {row[0] for row in rows}
 
 
+def source_tokens(rows):
+    totals = Counter()
+    for _, text, _, source, _ in rows:
+        totals[source] += len(text.encode().split()) + 1
+    return totals
+
+
+def assert_largest_mixture(mixed, given):
+    """The smallest source is whole, and each other has its weight's worth beside it, to half a document."""
+    offered, drawn = source_tokens(given), source_tokens(mixed)
+    sizes = np.array(list(offered.values()), float)
+    exponent = Mixture(budget=0.8, max_epochs=1).exponent(sizes, np.ones(len(sizes)))
+    smallest = min(offered, key=offered.get)
+    assert drawn[smallest] == offered[smallest]
+    for source, size in offered.items():
+        longest = max(source_tokens([row])[source] for row in given)
+        assert abs(drawn[source] - sizes.min() * (size / sizes.min()) ** exponent) <= longest / 2
+
+
 def each_stage(spark, documents, data_dir):
     """The rows that each stage makes of the same documents."""
     with ThreadPoolExecutor() as pool:
@@ -46,11 +67,23 @@ def test_each_stage_decides_on_all_that_the_one_before_it_kept(spark, medium_ban
     assert sum((doc_id in ids(good)) == quality for doc_id, quality, _ in labels) > 0.99 * len(labels)
     assert ids(distinct) == {row[1] for row in stated_rows("exact_duplicate_groups", documents=tables[1])}
     assert ids(dissimilar) == {row[2] for row in brute_force([row[:2] for row in distinct])}
-    words = [sum(len(row[1].split()) + 1 for row in rows) for rows in (mixed, dissimilar)]
-    assert words[0] / words[1] == pytest.approx(0.8, abs=0.02)
+    assert_largest_mixture(mixed, dissimilar)
     assert_plan(packed, [row[:2] for row in mixed])
 
 
+@pytest.mark.parametrize(
+    ("sizes", "least_share"),
+    [([100], 1), ([100, 100], 1), ([190, 200, 210], 0.95), ([1, 1000], 0.79)],
+    ids=["one source", "equal sources", "near equal sources", "a tiny source"],
+)
+def test_mixing_drops_only_what_the_weights_require(spark, small_bank, sizes, least_share):
+    sources = [source for source, size in zip([None, "a", "b"], sizes, strict=False) for _ in range(size)]
+    rows = [(i, "ka lo mi", None, source, 8) for i, source in enumerate(sources)]
+    mixed = rows_of(corpus_pipeline.mix(spark, frame(spark, rows, COLUMNS), small_bank))
+    assert len(mixed) == len(ids(mixed)) >= least_share * len(rows)
+    assert_largest_mixture(mixed, rows)
+
+
 def test_each_stage_takes_odd_rows_and_leaves_all_columns_alone(spark, small_bank):
     rows = [(*row, None, None, None) for row in odd_documents()]
     documents = with_extra_columns(frame(spark, rows, COLUMNS), "score", "kept", "leads", "tokens", "length")
