@@ -3,15 +3,18 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, DecimalType, MapType, StringType, StructType
 
 from daybook.session import shuffle_partitions
 
 BROADCAST_ROWS_SETTING = "spark.daybook.maxBroadcastRows"
+BROADCAST_BYTES_SETTING = "spark.daybook.maxBroadcastBytes"
 LEAST_BUSY_ROWS = 10_000
 
-_DEFAULT_BROADCAST_ROWS = "2000000"
+_BROADCAST_DEFAULTS = {BROADCAST_ROWS_SETTING: 2_000_000, BROADCAST_BYTES_SETTING: 128 << 20}
+_SLOT_BYTES = 8
 _REPEATS_PER_CHUNK = 10_000
 _BUCKETS_PER_FREQUENT_KEY = 32
 
@@ -36,17 +39,26 @@ def lookup(
 
 
 def broadcast_if_small(table: DataFrame, source: DataFrame | None = None, growth: int = 1) -> DataFrame:
-    """Mark ``table`` for broadcast if a count proves it small, and else leave it to be shuffled.
+    """Mark ``table`` for broadcast if its rows and bytes prove it small, and else leave it to be shuffled.
 
-    To save computing it twice, count a ``source`` of which it has at most ``growth`` rows per row.
+    To save computing it twice, measure a ``source`` than which it is at most ``growth`` times as large.
     Spark's own choice rests on file sizes, which a database table, for one, does not have.
     """
     return F.broadcast(table) if is_small(table if source is None else source, growth) else table
 
 
 def is_small(rows: DataFrame, growth: int = 1) -> bool:
-    """Whether ``growth`` times as many rows may be broadcast."""
-    return rows.count() * growth <= int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, _DEFAULT_BROADCAST_ROWS))
+    """Whether ``growth`` times as many rows, and as many bytes, may be broadcast."""
+    most_rows, most_bytes = broadcast_limits(rows.sparkSession)
+    packed = rows.select(F.struct("*").alias("row"))
+    count, size = packed.agg(F.count("*"), F.sum(_bytes_of(F.col("row"), rows.schema))).first()
+    return count * growth <= most_rows and (size or 0) * growth <= most_bytes
+
+
+def broadcast_limits(spark: SparkSession) -> tuple[int, int]:
+    """The most rows and the most bytes that one broadcast may hold."""
+    most_rows, most_bytes = (int(spark.conf.get(name, str(value))) for name, value in _BROADCAST_DEFAULTS.items())
+    return most_rows, most_bytes
 
 
 def join_back(rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
@@ -60,10 +72,11 @@ def join_back(rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str
     return lookup(others, groups, keys).unionByName(rows.join(F.broadcast(largest), list(keys)))
 
 
-def repeat_rows(rows: DataFrame, times: Column, index: str = "copy_no") -> DataFrame:
+def repeat_rows(rows: DataFrame, times: Column, index: str = "copy_no", spread_by: Sequence[str] = ()) -> DataFrame:
     """Emit each row ``times`` times, numbered from 1 in ``index``.
 
-    A large count is cut into chunks that are spread over all tasks before they are expanded.
+    A large count is cut into chunks that are spread over all tasks before they are expanded: by a hash
+    of the columns in ``spread_by``, or else of all.
     """
     chunks = (
         rows.withColumn("_times", times.cast("long"))
@@ -71,7 +84,7 @@ def repeat_rows(rows: DataFrame, times: Column, index: str = "copy_no") -> DataF
         .withColumn("_first", F.explode(F.sequence(F.lit(1), "_times", F.lit(_REPEATS_PER_CHUNK))))
     )
     last = F.least(F.col("_first") + (_REPEATS_PER_CHUNK - 1), "_times")
-    spread = chunks.repartition(shuffle_partitions(rows.sparkSession), *chunks.columns)
+    spread = chunks.repartition(shuffle_partitions(rows.sparkSession), *(spread_by or rows.columns), "_first")
     return spread.withColumn(index, F.explode(F.sequence("_first", last))).drop("_times", "_first")
 
 
@@ -107,3 +120,19 @@ def busy_keys(rows: DataFrame, key: str, least_rows: int = LEAST_BUSY_ROWS) -> C
     frequent = frequent_keys(rows, key, share=0.5 / shuffle_partitions(rows.sparkSession))
     busy = [row[key] for row in frequent.where(F.col("key_rows") >= least_rows).collect()]
     return F.col(key).isin(busy) if busy else None
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """About what a value takes in memory. Columns of a fixed width are not read."""
+    if isinstance(kind, StructType):
+        parts = [_bytes_of(value[field.name], field.dataType) for field in kind]
+    elif isinstance(kind, MapType):
+        halves = ((F.map_keys(value), kind.keyType), (F.map_values(value), kind.valueType))
+        parts = [_bytes_of(half, ArrayType(element)) for half, element in halves]
+    elif isinstance(kind, ArrayType):
+        parts = [F.aggregate(value, F.lit(0).cast("long"), lambda size, item: size + _bytes_of(item, kind.elementType))]
+    elif isinstance(kind, StringType | BinaryType):
+        parts = [F.octet_length(value)]
+    else:
+        return F.lit(3 * _SLOT_BYTES if isinstance(kind, DecimalType) else _SLOT_BYTES)
+    return sum(map(F.zeroifnull, parts), F.lit(_SLOT_BYTES).cast("long"))

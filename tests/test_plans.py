@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from daybook import Ledger, Period
 from daybook.catalog import QUERIES
 from daybook.defaults import MONTH
-from daybook.operators.skew import BROADCAST_ROWS_SETTING, broadcast_if_small
+from daybook.operators.skew import BROADCAST_BYTES_SETTING, BROADCAST_ROWS_SETTING, broadcast_if_small
 from daybook.operators.turnover import gross_rub, turnover_mart
 from daybook.operators.valuation import valued_legs
 from daybook.plans.landing import land_postings
@@ -186,3 +186,20 @@ def test_results_are_the_same_under_the_plans_for_huge_tables(spark, configure,
     result = QUERIES[name](spark, broken_bank)
     assert not re.search("Cartesian|NestedLoop|Python", physical_plan(result))
     assert_matches_sql(result, broken_bank, spec_sql(name))
+
+
+@pytest.mark.parametrize(
+    "value",
+    [
+        "repeat('é', width)",
+        "binary(repeat('ab', width))",
+        "array_repeat(id, width)",
+        "array(struct(NULL, array(repeat('ab', width))))",
+        "map(id, repeat('ab', width))",
+    ],
+)
+def test_a_few_wide_rows_are_not_broadcast(spark, configure, value):
+    configure({BROADCAST_BYTES_SETTING: "5000", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    for width, broadcast in ((10, True), (1000, False)):
+        table = spark.range(3).withColumn("width", F.lit(width)).selectExpr("id", value, "string(NULL) AS `a.b`")
+        assert ("Broadcast" in physical_plan(spark.range(9).join(broadcast_if_small(table), "id"))) == broadcast
