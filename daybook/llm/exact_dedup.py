@@ -1,9 +1,10 @@
 """Exact deduplication against a minimal perfect hash of the digests seen so far.
 
-The index is a table with one row per shard: a perfect hash function, and for each of its slots the
-full SHA-256 digest and the locator of the row that stays. Every document is looked up in its shard. It
-is a member only if the slot's digest equals its own in every byte; the others are grouped among
-themselves. Before a row counts as a repeat, its text is compared with that of the row that stays.
+The index is a table with one row per shard: a perfect hash function, and for each of its slots the full
+SHA-256 digest, the locator of the row that stays and the size of its group. Each row of a batch is looked up
+in its shard, and is a member only if the slot's digest equals its own in every byte. Members challenge their
+slot's winner and add to its size. Nonmembers are grouped among themselves and get new slots. Before a row
+counts as a repeat, its text is compared with that of the row that stays.
 """
 
 from __future__ import annotations
@@ -13,22 +14,27 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from daybook.llm.arrays import flat_bytes
 from daybook.llm.perfect_hash import PerfectHash
-from daybook.llm.rows import KEY_TYPE, document_key, fetch_documents, text_or_empty
+from daybook.llm.rows import KEY_TYPE, document_key, keep_documents, text_or_empty
+from daybook.llm.sieve import sparse_lookup
 from daybook.operators.skew import broadcast_if_small, lookup
 from daybook.scratch import checkpointed
 from daybook.session import shuffle_partitions
+from daybook.sources.schemas import no_rows
 
 SHARD_ROWS = 50_000
 
 _WHITE_SPACE = r"[\x20\x09-\x0D]+"
-_WINNER_TYPE = f"struct<key: {KEY_TYPE}, serial: bigint, group_size: bigint>"
-_SHARDS = f"shard long, sizes array<bigint>, bits binary, digests binary, winners array<{_WINNER_TYPE}>"
-_FOUND = f"key {KEY_TYPE}, serial long, chars int, digest binary, winner {_WINNER_TYPE}"
+# Locators sort by their claim to stay: most code points, then smallest id, then first taken in.
+_LOCATOR = f"struct<brevity: int, key: {KEY_TYPE}, batch: int, serial: bigint>"
+_SLOT = f"struct<winner: {_LOCATOR}, first_batch: int, group_size: bigint>"
+_SHARDS = f"shard long, sizes array<bigint>, bits binary, digests binary, slots array<{_SLOT}>"
+_FOUND = f"locator {_LOCATOR}, digest binary, slot {_SLOT}"
 
 
 class StaleIndexError(RuntimeError):
@@ -37,144 +43,209 @@ class StaleIndexError(RuntimeError):
 
 @dataclass(frozen=True)
 class History:
-    """Documents taken in earlier, and the index over their distinct digests."""
+    """Documents taken in earlier, and the index over their distinct digests.
+
+    The index is an ordinary table: write it after a batch and read it for the next. Of the documents, only those
+    that stay are needed.
+    """
 
     documents: DataFrame
     index: DataFrame
 
     @staticmethod
     def of(documents: DataFrame, shard_rows: int = SHARD_ROWS) -> History:
-        """Index ``documents``. The index is an ordinary table: write it once and read it for later batches."""
-        return History(documents, _index(_digests(documents), shard_rows))
+        """Index ``documents`` as the first batch."""
+        return History(documents, _updated(_no_index(documents.sparkSession), _digests(documents, 0), 0, shard_rows)[0])
+
+    def take_in(self, documents: DataFrame, shard_rows: int = SHARD_ROWS) -> Intake:
+        """Add a batch. Its rows are decided as ``exact_duplicates`` would decide them beside all earlier ones."""
+        batch = self.index.agg(F.max("last_batch") + 1).first()[0] or 0
+        rows = _digests(documents, batch)
+        index, displaced = _updated(self.index, rows, batch, shard_rows)
+        found = checkpointed(_look_up(rows, index, shard_rows))
+        _compare_bytes(found, _texts(self.documents, earlier=True).union(_texts(documents, earlier=False)), batch)
+        corpus = self.documents.select("doc_id", "text").union(documents.select("doc_id", "text"))
+        return Intake(_decisions(found), displaced, History(corpus, index))
+
+
+@dataclass(frozen=True)
+class Intake:
+    """The decisions on a batch's rows, the history with the batch in it, and the earlier winners that it beat.
+
+    ``displaced`` gives the ``doc_id`` of each of those, and the ``keep_id`` of the row that now stays instead.
+    """
+
+    decisions: DataFrame
+    displaced: DataFrame
+    history: History
 
 
 def exact_duplicates(documents: DataFrame, history: History | None = None, shard_rows: int = SHARD_ROWS) -> DataFrame:
     """One row per row of ``documents`` (``doc_id``, ``text``), saying which row of its text stays.
 
     The columns are ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``text_sha256``, ``indexed`` and ``key``.
-    Texts are equal when they are identical without their ASCII white space. The row with the most code
-    points stays, then that with the smallest id, null ids last. With a ``history``, a text found there
-    (``indexed``) stays there and has its group size from there. Without, the documents are their own history.
+    Texts are equal when they are identical without their ASCII white space. The row with the most code points
+    stays, then that with the smallest id, null ids last. Winners and sizes count the rows of the ``history`` too,
+    and ``indexed`` tells whether it had the text. Without one, the lower half of the range of ids is the history
+    and the other rows are the batch; the cut decides nothing but ``indexed``.
 
     A null text is empty, and long texts are hashed whole. Of repeated rows exactly one is kept. Other columns
     are ignored, and no rows give no rows. Raises ``StaleIndexError`` if a row that should stay is no longer
     among the history's documents, or has other bytes. A shard holds about ``shard_rows`` digests at most.
     """
-    rows = _digests(documents)
-    found = checkpointed(_look_up(rows, _index(rows, shard_rows) if history is None else history.index, shard_rows))
-    members = found.where("winner IS NOT NULL").withColumn("indexed", F.lit(True))
-    others = found.where("winner IS NULL").drop("winner").withColumn("indexed", F.lit(False))
-    resolved = members.unionByName(checkpointed(lookup(others, _winners(others), ["digest"])))
-    own_winner = F.col("serial") == F.col("winner.serial")
-    resolved = resolved.withColumn("kept", own_winner if history is None else own_winner & ~F.col("indexed"))
-
-    if history is None:
-        _compare_bytes(resolved, documents, documents)
-    else:
-        _compare_bytes(resolved.where("indexed"), documents, history.documents)
-        _compare_bytes(resolved.where("NOT indexed"), documents, documents)
-    return resolved.selectExpr(
-        "key.doc_id",
-        "winner.key.doc_id AS keep_id",
-        "winner.group_size",
-        "kept",
-        "lower(hex(digest)) AS text_sha256",
-        "indexed",
-        "key",
-    )
+    if history is not None:
+        return history.take_in(documents, shard_rows).decisions
+    rows, doc_id = _digests(documents, 0), F.col("locator.key.doc_id")
+    middle = sum(bound or 0 for bound in rows.agg(F.min(doc_id), F.max(doc_id)).first()) // 2
+    dealt = F.col("locator").withField("batch", F.when(doc_id <= middle, 0).otherwise(1))
+    rows = rows.withColumn("locator", dealt.cast(_LOCATOR))
+    index = _no_index(documents.sparkSession)
+    for batch in (0, 1):
+        index, _ = _updated(index, rows.where(F.col("locator.batch") == batch), batch, shard_rows)
+    found = checkpointed(_look_up(rows, index, shard_rows))
+    _compare_bytes(found, _texts(documents, earlier=False), 0)
+    return _decisions(found)
 
 
 def drop_exact_duplicates(documents: DataFrame, history: History | None = None) -> DataFrame:
     """The rows that ``exact_duplicates`` keeps, with all their columns."""
-    return fetch_documents(documents, exact_duplicates(documents, history).where("kept"))
+    copies = exact_duplicates(documents, history).where("group_size > 1")
+    return keep_documents(documents, copies, copies.where("kept"))
 
 
 def _normalised(text: Column) -> Column:
     return F.regexp_replace(text, _WHITE_SPACE, "")
 
 
-def _digests(documents: DataFrame) -> DataFrame:
-    return checkpointed(
-        documents.select(
-            document_key(),
-            F.monotonically_increasing_id().alias("serial"),
-            F.length(text_or_empty()).alias("chars"),
-            F.unhex(F.sha2(_normalised(text_or_empty()), 256)).alias("digest"),
-        )
+def _digests(documents: DataFrame, batch: int) -> DataFrame:
+    locator = F.struct(-F.length(text_or_empty()), document_key(), F.lit(batch), F.monotonically_increasing_id())
+    digest = F.unhex(F.sha2(_normalised(text_or_empty()), 256))
+    return checkpointed(documents.select(locator.cast(_LOCATOR).alias("locator"), digest.alias("digest")))
+
+
+def _texts(documents: DataFrame, earlier: bool) -> DataFrame:
+    return documents.select(document_key(), text_or_empty().alias("text"), F.lit(earlier).alias("earlier"))
+
+
+def _decisions(found: DataFrame) -> DataFrame:
+    return found.selectExpr(
+        "locator.key.doc_id",
+        "slot.winner.key.doc_id AS keep_id",
+        "slot.group_size",
+        "locator = slot.winner AS kept",
+        "lower(hex(digest)) AS text_sha256",
+        "slot.first_batch < locator.batch AS indexed",
+        "locator.key",
     )
 
 
-def _winners(rows: DataFrame) -> DataFrame:
-    best = F.min(F.struct(-F.col("chars"), "key", "serial"))
-    winner = F.struct(best["key"], best["serial"], F.count("*")).cast(_WINNER_TYPE)
-    return rows.groupBy("digest").agg(winner.alias("winner"))
+def _no_index(spark: SparkSession) -> DataFrame:
+    return no_rows(spark, StructType.fromDDL(f"{_SHARDS}, shards long, last_batch int"))
 
 
 def _shard(shards: int) -> Column:
-    return F.pmod(F.xxhash64("digest"), shards)
-
+    return F.conv(F.hex(F.substring("digest", 1, 4)), 16, 10).cast("long") % shards
+
+
+def _updated(index: DataFrame, rows: DataFrame, batch: int, shard_rows: int) -> tuple[DataFrame, DataFrame]:
+    """The index with a batch in it, and the winners that the batch displaced. Shards that grow too large are split."""
+    found = checkpointed(_look_up(rows, index, shard_rows))
+    best, count = F.min("locator").alias("best"), F.count("*").alias("rows")
+    members = found.where("slot IS NOT NULL").groupBy("digest", "slot").agg(best, count)
+    nonmembers = found.where("slot IS NULL").groupBy("digest").agg(best, count)
+    challenged = "struct(least(slot.winner, best), slot.first_batch, slot.group_size + rows)"
+    changes = members.select("digest", F.expr(challenged).cast(_SLOT).alias("slot")).union(
+        nonmembers.select("digest", F.struct("best", F.lit(batch), "rows").cast(_SLOT))
+    )
 
-def _index(rows: DataFrame, shard_rows: int) -> DataFrame:
-    shards = max(shuffle_partitions(rows.sparkSession), math.ceil(rows.count() / shard_rows))
-    built = _winners(rows).withColumn("shard", _shard(shards)).groupBy("shard").applyInArrow(_build_shard, _SHARDS)
-    return checkpointed(built.withColumn("shards", F.lit(shards)))
+    former, stored = index.agg(F.max("shards"), F.sum(F.size("slots"))).first()
+    former = former or shuffle_partitions(rows.sparkSession)
+    most_digests = (stored or 0) + found.where("slot IS NULL").count()
+    shards = former * max(1, math.ceil(most_digests / shard_rows / former))
+    heirs = index.withColumn("heir", F.explode(F.sequence("shard", F.lit(shards - 1), F.lit(former)))).groupBy("heir")
+    built = (
+        changes.withColumn("target", _shard(shards))
+        .groupBy("target")
+        .cogroup(heirs)
+        .applyInArrow(lambda key, new, old: _update_shard(key[0].as_py(), shards, new, old), _SHARDS)
+        .withColumns({"shards": F.lit(shards).cast("long"), "last_batch": F.lit(batch)})
+    )
+    displaced = members.where("best < slot.winner").selectExpr("slot.winner.key.doc_id", "best.key.doc_id AS keep_id")
+    return checkpointed(built), displaced
 
 
 def _look_up(rows: DataFrame, index: DataFrame, shard_rows: int) -> DataFrame:
-    """The rows with the ``winner`` in their slot, or null. A shard with a hot digest is copied to many tasks."""
+    """The rows with the content of their ``slot``, or null. A shard with a hot digest is copied to many tasks."""
     described = index.select("shards").first()
     if described is None:
-        return rows.withColumn("winner", F.lit(None).cast(_WINNER_TYPE))
+        return rows.withColumn("slot", F.lit(None).cast(_SLOT))
     rows = rows.withColumn("shard", _shard(described.shards))
     task_rows = 2 * min(shard_rows, rows.count() // shuffle_partitions(rows.sparkSession) + 1)
     loads = rows.groupBy("shard").agg(F.ceil(F.count("*") / task_rows).alias("salts"))
     loads = broadcast_if_small(checkpointed(loads))
-    probes = lookup(rows, loads, ["shard"]).withColumn("salt", F.pmod(F.xxhash64("serial"), F.col("salts")))
+    probes = lookup(rows, loads, ["shard"]).withColumn("salt", F.pmod(F.xxhash64("locator.serial"), F.col("salts")))
     needed = loads.selectExpr("shard AS asked", "explode(sequence(0, salts - 1)) AS copy")
     copies = index.join(needed, F.col("shard") == F.col("asked"))
     return probes.groupBy("shard", "salt").cogroup(copies.groupBy("asked", "copy")).applyInArrow(_probe_shard, _FOUND)
 
 
-def _compare_bytes(resolved: DataFrame, documents: DataFrame, winners: DataFrame) -> None:
-    """Follow the locators into ``winners`` and compare the texts. Only those of repeats are paired up."""
-    pairs = checkpointed(resolved.where("NOT kept").selectExpr("key", "winner.key AS located").distinct())
-    involved = pairs.select(F.explode(F.array("key", "located")).alias("key")).distinct()
-    involved = broadcast_if_small(involved, pairs, growth=2)
-    texts, originals = (
-        rows.select(document_key(), text_or_empty().alias("text")).join(involved, "key", "semi").dropDuplicates(["key"])
-        for rows in (documents, winners)
+def _compare_bytes(found: DataFrame, texts: DataFrame, first_new_batch: int) -> None:
+    """Follow the locators of repeats into ``texts``, and raise unless all texts of a group are the winner's.
+
+    Only texts with copies are shuffled, and each task sends each of those once.
+    """
+    located = F.struct("slot.winner.key", (F.col("slot.winner.batch") < first_new_batch).alias("earlier"))
+    both_keys = F.explode(F.array("locator.key", "slot.winner.key"))
+    repeats = found.where("locator != slot.winner")
+    involved = checkpointed(repeats.select(both_keys.alias("key"), located.alias("located")).distinct())
+    variants = (
+        sparse_lookup(texts, involved, "key")
+        .where("located IS NOT NULL")
+        .groupBy("located", _normalised(F.col("text")))
+        .agg(F.max(F.struct("key", "earlier") == F.col("located")).alias("of_winner"))
     )
-    paired = lookup(pairs.join(texts, "key", "left"), originals.toDF("located", "original"), ["located"])
-    differing = paired.where(~_normalised(F.col("text")).eqNullSafe(_normalised(F.col("original"))))
-    count, example = differing.agg(F.count("*"), F.min("located.doc_id")).first()
+    groups = variants.select("located", "of_winner").unionByName(involved.select("located"), allowMissingColumns=True)
+    stale = groups.groupBy("located").agg(F.every("of_winner").alias("agrees")).where("agrees IS NOT TRUE")
+    count, example = stale.agg(F.count("*"), F.min("located.key.doc_id")).first()
     if count:
-        raise StaleIndexError(f"{count} repeats differ from the document that should stay, such as from {example}")
+        raise StaleIndexError(f"{count} documents that should stay differ from their repeats, such as {example}")
 
 
 def _words_of(digests: pa.ChunkedArray) -> np.ndarray:
     return flat_bytes(digests.combine_chunks())[0].view("<u8").reshape(-1, 4)
 
 
-def _build_shard(winners: pa.Table) -> pa.Table:
-    digests = _words_of(winners["digest"])
+def _places(digests: np.ndarray, shard: pa.Table) -> np.ndarray:
+    """The slot of each digest in a shard, which may be absent; -1 for a nonmember."""
+    if not len(shard) or not len(shard["slots"][0]):
+        return np.full(len(digests), -1)
+    places = PerfectHash(shard["sizes"][0].as_py(), shard["bits"][0].as_py()).slots(digests)
+    return np.where((_words_of(shard["digests"])[places] == digests).all(axis=1), places, -1)
+
+
+def _probe_shard(probes: pa.Table, shard: pa.Table) -> pa.Table:
+    places = _places(_words_of(probes["digest"]), shard)
+    slots = shard["slots"].combine_chunks().flatten().take(pa.array(places, mask=places < 0))
+    return probes.select(["locator", "digest"]).append_column("slot", slots)
+
+
+def _update_shard(number: int, shards: int, changes: pa.Table, former: pa.Table) -> pa.Table:
+    stored, changed = _words_of(former["digests"]), _words_of(changes["digest"])
+    stays = stored.view(">u4")[:, 0] % shards == number
+    replaced = _places(changed, former)
+    stays[replaced[replaced >= 0]] = False
+    digests = np.vstack([stored[stays], changed])
+    new_slots = changes["slot"].combine_chunks()
+    slots = pa.concat_arrays([former["slots"].combine_chunks().flatten().filter(stays).cast(new_slots.type), new_slots])
+
     function = PerfectHash.build(digests)
-    by_slot = np.argsort(function.slots(digests))
+    by_place = np.argsort(function.slots(digests))
     return pa.table(
         {
-            "shard": winners["shard"][:1],
-            "sizes": [function.sizes],
+            "shard": [number],
+            "sizes": pa.array([function.sizes], pa.list_(pa.int64())),
             "bits": [function.bits],
-            "digests": [digests[by_slot].tobytes()],
-            "winners": pa.ListArray.from_arrays([0, len(by_slot)], winners["winner"].take(by_slot).combine_chunks()),
+            "digests": [digests[by_place].tobytes()],
+            "slots": pa.ListArray.from_arrays([0, len(by_place)], slots.take(by_place)),
         }
     )
-
-
-def _probe_shard(probes: pa.Table, shard: pa.Table) -> pa.Table:
-    slots = np.full(len(probes), -1)
-    if len(shard):
-        digests = _words_of(probes["digest"])
-        slots = PerfectHash(shard["sizes"][0].as_py(), shard["bits"][0].as_py()).slots(digests)
-        slots[(_words_of(shard["digests"])[slots] != digests).any(axis=1)] = -1
-    winners = shard["winners"].combine_chunks().flatten().take(pa.array(slots, mask=slots < 0))
-    return probes.select(["key", "serial", "chars", "digest"]).append_column("winner", winners)

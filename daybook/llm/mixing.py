@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.frames import so_far
-from daybook.llm.rows import document_key, fetch_documents, text_or_empty
+from daybook.llm.rows import document_key, keep_documents, text_or_empty
 from daybook.operators.ordered import with_running_total
 from daybook.operators.skew import broadcast_if_small, lookup, repeat_rows
 from daybook.scratch import checkpointed
@@ -80,6 +80,16 @@ def temperature_draws(documents: DataFrame, mixture: Mixture, tokens: Column | N
     repeated rows are drawn like any other, and equal sources get equal weights. Other columns are ignored, and
     no rows give no rows. The result does not depend on the order or partitioning of the rows.
     """
+    return _draws(_tickets(documents, mixture.seed, tokens), mixture)
+
+
+def mix_sources(documents: DataFrame, mixture: Mixture, tokens: Column | None = None) -> DataFrame:
+    """The rows of ``documents`` with all their columns, each as often as it is among the ``temperature_draws``."""
+    rows = _tickets(documents, mixture.seed, tokens)
+    return keep_documents(documents, rows, _draws(rows, mixture), also=["source"])
+
+
+def _tickets(documents: DataFrame, seed: int, tokens: Column | None) -> DataFrame:
     counted = F.regexp_count(text_or_empty(), F.lit(r"\S+")) + 1 if tokens is None else tokens
     sized = documents.select(
         document_key(["source"]),
@@ -88,8 +98,11 @@ def temperature_draws(documents: DataFrame, mixture: Mixture, tokens: Column | N
     )
     # Repeated rows are numbered, so that they fall into different blocks.
     copies = repeat_rows(sized.groupBy(*sized.columns).count(), F.col("count"))
-    ticket = F.xxhash64("key", "tokens", "copy_no", F.lit(mixture.seed))
-    rows = checkpointed(copies.select(*sized.columns, ticket.alias("ticket")))
+    ticket = F.xxhash64("key", "tokens", "copy_no", F.lit(seed))
+    return checkpointed(copies.select(*sized.columns, ticket.alias("ticket")))
+
+
+def _draws(rows: DataFrame, mixture: Mixture) -> DataFrame:
     sources = rows.groupBy("origin").agg(F.sum("tokens").alias("size"), F.count("*").alias("rows"))
     sources = broadcast_if_small(_with_budgets(checkpointed(sources), mixture))
 
@@ -106,11 +119,6 @@ def temperature_draws(documents: DataFrame, mixture: Mixture, tokens: Column | N
     )
 
 
-def mix_sources(documents: DataFrame, mixture: Mixture, tokens: Column | None = None) -> DataFrame:
-    """The rows of ``documents`` with all their columns, each as often as it is among the ``temperature_draws``."""
-    return fetch_documents(documents, temperature_draws(documents, mixture, tokens), also=["source"])
-
-
 def _with_budgets(sources: DataFrame, mixture: Mixture) -> DataFrame:
     # Sources of equal size share a row. T tokens allow at most sqrt(2T) different sizes, however many sources.
     histogram = sources.groupBy("size").count().toArrow().sort_by("size")

@@ -7,11 +7,26 @@ struct, where their names cannot clash with working columns.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybook.llm.sieve import sparse_lookup
+from daybook.operators.skew import repeat_rows
+from daybook.scratch import checkpointed
+
 KEY_TYPE = "struct<unnumbered: boolean, doc_id: bigint, text_hash: bigint>"
 
+_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
+
+def use_small_arrow_batches(spark: SparkSession) -> None:
+    """Have Spark hand rows to Python a few megabytes at a time, unless the session has a size of its own.
+
+    By default a batch of texts has up to 64 MB, which the JVM holds twice outside its heap and Python once more.
+    """
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES)
+
 
 def text_or_empty() -> Column:
     """The ``text`` column, with null read as empty."""
@@ -36,11 +51,22 @@ def unpacked(rows: DataFrame, results: Mapping[str, Column]) -> DataFrame:
     return computed.select(*(F.col("row")[name].alias(name) for name in carried), *results)
 
 
-def fetch_documents(documents: DataFrame, wanted: DataFrame, also: Sequence[str] = ()) -> DataFrame:
-    """One full row of ``documents`` for each row of ``wanted``, which names it by ``key``.
+def keep_documents(documents: DataFrame, judged: DataFrame, wanted: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """The rows of ``documents``, each ``key`` of ``judged`` as often as ``wanted`` has it, and all others as they are.
 
-    Rows that share a key are folded before the shuffle, always into the same one of them.
+    ``judged`` has a key as often as ``documents`` has. Rows are dropped and multiplied in the task that scans them.
+    Only rows that share their key are shuffled, after each task has folded them, always into the same one.
     """
-    details = F.to_json(F.col("row").dropFields("text"))
-    folded = documents.select(document_key(also), whole_row()).groupBy("key").agg(F.min_by("row", details).alias("row"))
-    return folded.join(wanted.select("key"), "key").select("row.*")
+    marks = judged.selectExpr("key", "1 AS rows", "0 AS times").union(wanted.selectExpr("key", "0", "1"))
+    counts = marks.groupBy("key").agg(F.sum("rows").alias("rows"), F.sum("times").alias("times"))
+    changed = checkpointed(counts.where("times != rows"))
+    marked = sparse_lookup(documents.select(document_key(also), whole_row()), changed, "key")
+
+    shares_key = F.expr("(rows > 1 AND times > 0) IS TRUE")
+    copies = F.explode(F.array_repeat(F.lit(0), F.coalesce("times", F.lit(1)).cast("int")))
+    kept = marked.where(~shares_key).select("row", copies).select("row")
+    if not changed.where(shares_key).isEmpty():
+        one = F.min_by("row", F.to_json(F.col("row").dropFields("text")))
+        folded = marked.where(shares_key).groupBy("key", "times").agg(one.alias("row"))
+        kept = kept.union(repeat_rows(folded, F.col("times"), spread_by=["key"]).select("row"))
+    return kept.select("row.*")

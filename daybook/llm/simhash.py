@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from daybook.llm.arrays import small_batches
 from daybook.llm.components import connected_groups, stars_by_block
 from daybook.llm.gray_index import RANK_SHIFTS, GrayTree
-from daybook.llm.rows import KEY_TYPE, document_key, fetch_documents, text_or_empty
+from daybook.llm.rows import KEY_TYPE, document_key, keep_documents, text_or_empty
 from daybook.operators.ordered import with_position
 from daybook.operators.skew import lookup
 from daybook.scratch import checkpointed
@@ -65,8 +65,8 @@ def simhash_groups(
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """One row, with all its columns, for each of the ``simhash_groups``: that with the smallest id."""
-    leaders = simhash_groups(documents, shingle_words, max_distance).where("leads")
-    return fetch_documents(documents, leaders.select("key").distinct())
+    groups = simhash_groups(documents, shingle_words, max_distance)
+    return keep_documents(documents, groups, groups.where("leads").select("key").distinct())
 
 
 def fingerprint_links(rows: DataFrame, max_distance: int, block_size: int) -> DataFrame:

@@ -1,3 +1,4 @@
+from collections import defaultdict
 from random import Random
 
 import numpy as np
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 from daybook.llm.exact_dedup import History, StaleIndexError, exact_duplicates
 from daybook.llm.perfect_hash import PerfectHash
 from daybook.llm.queries import exact_duplicate_groups, read_table
+from daybook.sources.folders import write_table
 from tests.llm.corpus import NOTHING_IS_SMALL, frame, odd_documents, prose, stated_rows, with_extra_columns
 from tests.results import assert_rows, rows_of
 
@@ -41,25 +43,41 @@ def test_the_corpus_matches_the_statement(spark, medium_bank):
     assert_rows(exact_duplicate_groups(spark, medium_bank), expected)
 
 
-def test_a_stored_index_keeps_its_winners_and_new_texts_group_among_themselves(spark, tmp_path):
+def plain_loop(documents):
+    """Each row's id, the id that stays, its group's size and whether it stays. Of repeated rows the first does."""
+    groups = defaultdict(list)
+    for place, (doc_id, text) in enumerate(documents):
+        solid = "".join(character for character in text or "" if character not in " \t\n\x0b\x0c\r")
+        groups[solid].append((-len(text or ""), doc_id is None, doc_id, place))
+    decided = {row[3]: (row[2], min(rows)[2], len(rows), row == min(rows)) for rows in groups.values() for row in rows}
+    return [decided[place] for place in range(len(documents))]
+
+
+def test_the_corpus_has_members_and_nonmembers_and_equals_a_plain_loop(spark, medium_bank):
+    documents = read_table(spark, medium_bank, "documents").select("doc_id", "text")
+    found = rows_of(exact_duplicates(documents).select(*DECISION))
+    assert_rows([row[:4] for row in found], plain_loop(rows_of(documents)))
+    middle = (min(found)[0] + max(found)[0]) // 2
+    assert {indexed for doc_id, _, _, kept, indexed in found if doc_id > middle and not kept} == {True, False}
+
+
+def test_a_stored_index_takes_in_batches_and_updates_winners_and_sizes(spark, tmp_path):
     random = Random(1)
-    old = [(i, prose(random, 9)) for i in range(200)]
-    new = [(1000 + i, prose(random, 9)) for i in range(200)]
-    earlier = frame(spark, [*old, (500, old[0][1])])
-    History.of(earlier).index.write.parquet(str(tmp_path / "index"))
-    history = History(earlier, spark.read.parquet(str(tmp_path / "index")))
-
-    batch = frame(spark, [(-1, f"{old[0][1]}   "), old[1], *new, (2000, f"{new[0][1]} ")])
-    assert_rows(
-        exact_duplicates(batch, history).select(*DECISION),
-        [
-            (-1, 0, 2, False, True),
-            (1, 1, 1, False, True),
-            (1000, 2000, 2, False, False),
-            (2000, 2000, 2, True, False),
-            *((doc_id, doc_id, 1, True, False) for doc_id, _ in new[1:]),
-        ],
-    )
+    texts = [prose(random, 9) for _ in range(300)]
+    ids = random.sample(range(10_000), 700)
+    rows = [(doc_id, random.choice(texts) + " " * random.randrange(3)) for doc_id in ids]
+    batches = [rows[:40], [*rows[40:400], *rows[:5]], [], [*rows[400:], (None, None), (None, rows[0][1])]]
+
+    seen, history = batches[0], History.of(frame(spark, batches[0]), shard_rows=10)
+    for number, batch in enumerate(batches[1:]):
+        stored = write_table(history.index, str(tmp_path / f"index-{number}"))
+        intake = History(history.documents, stored).take_in(frame(spark, batch), shard_rows=10)
+        before, after = plain_loop(seen), plain_loop([*seen, *batch])
+        assert_rows(intake.decisions.select(*DECISION[:4]), after[len(seen) :])
+        assert_rows(intake.displaced, [new[:2] for old, new in zip(before, after, strict=False) if old[3] > new[3]])
+        seen, history = [*seen, *batch], intake.history
+    sizes = [size for (size,) in rows_of(history.index.select(F.size("slots")))]
+    assert sum(sizes) == sum(row[3] for row in plain_loop(seen)) and max(sizes) < 25
 
 
 def test_nothing_is_dropped_for_a_winner_whose_text_has_changed(spark):
