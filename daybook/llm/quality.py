@@ -1,7 +1,8 @@
 """Scoring the quality of whole documents by attention-based multiple-instance learning.
 
 A document is a bag of passages. The model is fitted on a bounded sample of labelled documents. Scoring
-reads every passage of every document, in the task that scans it, and shuffles nothing.
+reads every passage of every document, in the task that scans it, and shuffles nothing. Python sends back
+the scores alone; the rows wait in the JVM.
 """
 
 from __future__ import annotations
@@ -11,15 +12,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from daybook.functions.frames import before
 from daybook.llm.arrays import small_batches
 from daybook.llm.attention import AttentionModel
 from daybook.llm.passages import FEATURES, encode_passages
-from daybook.llm.rows import text_or_empty, unpacked, whole_row
+from daybook.llm.rows import text_or_empty, unpacked, use_small_arrow_batches, whole_row
 from daybook.scratch import checkpointed
 
 
@@ -49,6 +49,7 @@ class QualityClassifier:
         Null ids, and labels other than 0 and 1, are ignored. Several labels of an id count as their mean, and
         of several texts with one id the last in sort order is used. With nothing to learn, all scores are 0.5.
         """
+        use_small_arrow_batches(documents.sparkSession)
         chosen = checkpointed(
             labels.where(F.col("label").isin(0, 1))
             .groupBy("doc_id")
@@ -79,32 +80,32 @@ class QualityClassifier:
             model = model.trained(bags, sample["label"].to_numpy(), steps, seed)
         return cls(model, passage_words)
 
-    def score(self, documents: DataFrame, keep_text: bool = True) -> DataFrame:
+    def score(self, documents: DataFrame) -> DataFrame:
         """Every row with the ``score`` of its ``text``, from 0 to 1, and the ``attention`` that each passage got.
 
         Null and blank texts are scored as one empty passage, and long texts by all their passages. Equal texts
         get the same score up to rounding, and repeated rows stay. Other columns are kept, unless they have a
-        result's name. Without ``keep_text`` the text is not sent back. No rows give no rows.
+        result's name. No rows give no rows.
         """
-        scored = unpacked(self._scored(documents, keep_text), {name: F.col(name) for name in ("score", "attention")})
-        return scored if keep_text else scored.drop("text")
+        use_small_arrow_batches(documents.sparkSession)
+        judged = documents.select(whole_row(), self._verdict().alias("verdict"))
+        return unpacked(judged, {name: F.col("verdict")[name] for name in ("score", "attention")})
 
     def accepted(self, documents: DataFrame, threshold: float) -> DataFrame:
         """The rows that ``score`` at least ``threshold``, with all their columns unchanged."""
-        return self._scored(documents, keep_text=True).where(F.col("score") >= threshold).select("row.*")
+        use_small_arrow_batches(documents.sparkSession)
+        return documents.where(self._verdict()["score"] >= threshold)
 
-    def _scored(self, documents: DataFrame, keep_text: bool) -> DataFrame:
-        rows = documents.select(whole_row()).select(F.col("row").withField("text", F.lit("")).alias("row"), "row.text")
-        kept = rows.columns if keep_text else ["row"]
-        schema = StructType([*rows.select(*kept).schema, *StructType.fromDDL("score double, attention array<float>")])
+    def _verdict(self) -> Column:
         model, passage_words = self.model, self.passage_words
 
-        def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in small_batches(batches):
-                features, bounds = encode_passages(batch["text"].fill_null(""), passage_words)
-                scores, weights = model.predict(features, bounds)
-                attention = pa.ListArray.from_arrays(bounds, weights.astype(np.float32))
-                yield pa.record_batch([*batch.select(kept).columns, scores, attention], schema.names)
+        def judge(texts: pa.Array) -> pa.Array:
+            features, bounds = encode_passages(texts, passage_words)
+            scores, weights = model.predict(features, bounds)
+            attention = pa.ListArray.from_arrays(bounds, weights.astype(np.float32))
+            return pa.StructArray.from_arrays([scores, attention], ["score", "attention"])
+
+        def judge_in_parts(texts: pa.Array) -> pa.Array:
+            return pa.concat_arrays([judge(part["text"]) for part in small_batches([pa.record_batch({"text": texts})])])
 
-        scored = rows.mapInArrow(predict, schema)
-        return scored.withColumn("row", F.col("row").withField("text", F.col("text"))) if keep_text else scored
+        return F.arrow_udf(judge_in_parts, "struct<score: double, attention: array<float>>")(text_or_empty())

@@ -73,7 +73,7 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score, and whether it passes."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    scored = fit_quality(documents, read_table(spark, data_dir, "labels")).score(documents, keep_text=False)
+    scored = fit_quality(documents, read_table(spark, data_dir, "labels")).score(documents)
     predicted = (F.col("score") >= QUALITY_THRESHOLD).cast("int")
     return scored.select("doc_id", held_out().alias("held_out"), "score", predicted.alias("predicted"))
 
