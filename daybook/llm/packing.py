@@ -30,13 +30,13 @@ _RESULTS = ("sequence_id", "offset", "partition", "partition_sequences", "partit
 
 
 def pack_pieces(
-    pieces: DataFrame, capacity: int = 2048, partition_pieces: int = 4096, min_gain: float = 1e-4
+    pieces: DataFrame, capacity: int = 2048, partition_pieces: int = 4096, min_gain: float = 0.0
 ) -> DataFrame:
     """Every row of ``pieces`` with the ``sequence_id`` and the ``offset`` there at which its ``length`` is placed.
 
     The certificate comes along: the ``partition``, its number of sequences ``partition_sequences``, and
     ``partition_bound``, fewer than which cannot hold its pieces. Exchanges go on until no two partitions have
-    a gap, or one exchange saves no more than ``min_gain`` of all sequences. Every piece is placed either way.
+    a gap, or one saves no more than ``min_gain`` of all sequences: by default, until one saves none.
 
     The result does not depend on the order or partitioning of the rows; a hash settles equal lengths. Repeated
     rows are each placed, and spread over the partitions. A length that is null or outside 1 to ``capacity``

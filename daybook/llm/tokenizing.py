@@ -4,6 +4,7 @@ import codecs
 import json
 import os
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from itertools import chain, islice, pairwise
 from pathlib import Path
 from string import ascii_letters, punctuation
@@ -17,13 +18,15 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from daybook.llm.arrays import binary_array, flat_bytes, offsets_of, small_batches
-from daybook.llm.rows import text_or_empty
+from daybook.llm.rows import text_or_empty, use_small_arrow_batches
+from daybook.llm.word_cache import WordCache
 from daybook.llm.words import Words
+from daybook.llm.workers import one_per_worker
 
 ID_TYPE = np.dtype("<u4")
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
-_BYTES_PER_VOCABULARY = 32 << 20
+_CACHE_BYTES = 24 << 20
 _PIECES_PER_BATCH = 1024
 _WORDS_PER_CALL = 256
 
@@ -67,26 +70,24 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int = 2048
 
     The columns are ``doc_id``, ``piece`` (from 0), ``start`` (the ids before it), ``length`` and ``ids``
     (little-endian unsigned 32-bit). ``tokenizer_file`` is a file of the ``tokenizers`` library. It is read where
-    the job is submitted and broadcast, since a vocabulary does not grow with the data.
+    the job is submitted and broadcast, since a vocabulary does not grow with the data. Each Python worker loads it
+    once and remembers the ids of frequent words, in 24 MB at most.
 
     A null or empty text gives ``end_id`` alone, and long texts are encoded whole. Null ids and repeated rows
     are encoded like any other. Other columns are ignored, and no rows give no rows.
     """
     if capacity < 1:
         raise ValueError("a piece must hold at least one token")
-    definition = documents.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    use_small_arrow_batches(documents.sparkSession)
+    encoder = one_per_worker(documents.sparkSession, partial(Encoder, Path(tokenizer_file).read_text(encoding="utf-8")))
     end = np.array([end_id], ID_TYPE).tobytes()
     piece_bytes = capacity * ID_TYPE.itemsize
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Spark has given this task one core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encoder = None
-        for batch in small_batches(batches, size=_BYTES_PER_VOCABULARY):
-            encoder = encoder or Encoder(definition.value)
+        for batch in small_batches(batches):
             pieces = (
                 (row, number, ids[first : first + piece_bytes])
-                for row, ids in enumerate(ids + end for ids in encoder.encode(batch["text"]))
+                for row, ids in enumerate(ids + end for ids in encoder().encode(batch["text"]))
                 for number, first in enumerate(range(0, len(ids), piece_bytes))
             )
             while some := list(islice(pieces, _PIECES_PER_BATCH)):
@@ -104,13 +105,21 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int = 2048
     return documents.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")).mapInArrow(cut, _PIECES)
 
 
+def load_tokenizer(definition: str) -> Tokenizer:
+    """A tokenizer that encodes whole texts, on the one core that Spark gives a task."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
 class Encoder:
-    """Gives exactly the tokenizer's ids. Where its settings allow, each distinct word is encoded only once."""
+    """Gives exactly the tokenizer's ids. Where its settings allow, it encodes word by word and remembers words."""
 
-    def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+    def __init__(self, definition: str, cache_bytes: int = _CACHE_BYTES) -> None:
+        self._tokenizer = load_tokenizer(definition)
+        self._cache = WordCache(cache_bytes)
         settings = json.loads(definition)
         suffix = settings["model"].get("end_of_word_suffix")
         added = [token["content"] for token in settings["added_tokens"]]
@@ -130,14 +139,12 @@ class Encoder:
         if not self._wordwise:
             yield from chain.from_iterable(self._encode_whole(part).to_pylist() for part in parts)
             return
-        split = [(words.vocabulary, words.ids.astype(np.int32), words.bounds) for words in map(Words, parts)]
-        encoded = _once_each(self._encode_words, pa.concat_arrays([vocabulary for vocabulary, _, _ in split]))
-        for vocabulary, word_ids, bounds in split:
-            data, offsets = flat_bytes(encoded.take(word_ids))
-            yield from (data[first:end].tobytes() for first, end in pairwise(offsets[bounds].tolist()))
-            encoded = encoded[len(vocabulary) :]
-
-    def _encode_words(self, words: pa.Array) -> pa.Array:
+        for words in map(Words, parts):
+            encoded = self._cache.rows(words.vocabulary, self._encode_words)["ids"].combine_chunks()
+            data, offsets = flat_bytes(encoded.take(words.ids))
+            yield from (data[first:end].tobytes() for first, end in pairwise(offsets[words.bounds].tolist()))
+
+    def _encode_words(self, words: pa.Array) -> pa.Table:
         """The splitter parts a plain word into its letters and its closing marks, and both recur in other words."""
         is_plain = pc.match_substring_regex(words.view(pa.large_string()), _PLAIN_WORD).to_numpy(zero_copy_only=False)
         plain = words.filter(is_plain).view(pa.large_string())
@@ -145,7 +152,7 @@ class Encoder:
         marks = _once_each(self._encode_whole, pc.utf8_ltrim(plain, _LETTERS))
         joined = pc.binary_join_element_wise(letters, marks, pa.scalar(b"", pa.large_binary()))
         places = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
-        return pa.concat_arrays([joined, self._encode_whole(words.filter(~is_plain))]).take(places)
+        return pa.table({"ids": pa.concat_arrays([joined, self._encode_whole(words.filter(~is_plain))]).take(places)})
 
     def _encode_whole(self, texts: pa.Array) -> pa.Array:
         encoded = [
