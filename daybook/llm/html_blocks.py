@@ -5,6 +5,7 @@ comment or script that is never closed runs to the end of the page.
 """
 
 import re
+import zlib
 from collections import Counter
 from html import unescape
 from typing import NamedTuple
@@ -30,16 +31,19 @@ _ENDED_BY = {
     "tr": ("td", "th", "tr"),
 }
 
-# Words in class, id and role attributes that name the surroundings of an article, or the article itself.
-_FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary
-    consent contentinfo cookie cookies dialog footer gdpr masthead menu modal nav navbar navigation
-    newsletter notice pagination popup promo related replies share sharing sidebar social sponsor sponsored
-    subscribe toolbar widget""".split()
+# Words in class, id and role attributes that name the surroundings of an article, or the content itself.
+_INTRUSION_WORDS = frozenset("ad ads advert advertisement adverts comment comments replies".split())
+_FURNITURE_WORDS = _INTRUSION_WORDS | frozenset(
+    """alert banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies dialog footer gdpr
+    masthead menu modal nav navbar navigation newsletter notice pagination popup promo related share sharing sidebar
+    social sponsor sponsored subscribe toolbar widget""".split()
 )
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
-# A name with one of these before its last word describes the page, as "has-sidebar" does, and not the element.
-_MODIFIERS = frozenset("category has no tag with without".split())
+# Words that say only where or in what shape something stands, as in "ad-slot" or "userComments".
+_LAYOUT_WORDS = _CONTENT_WORDS | frozenset(
+    """area articles bar block bottom box buttons container form header icons inline inner item items left links list
+    page panel posts right section side signup site slot stories top user wrap wrapper""".split()
+)
 
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z))
@@ -58,7 +62,7 @@ _MENU_LINK_SHARE = 0.8
 
 
 class Block(NamedTuple):
-    """A paragraph, heading or cell. Blocks in the same grouping element share their ``container``."""
+    """A paragraph, heading or cell. ``container`` names its grouping element by its path, alike on every page."""
 
     text: str
     tag: str
@@ -98,7 +102,7 @@ def page_blocks(html: str) -> list[Block]:
             return FURNITURE
         if is_menu and context.content < _ARTICLE_ELEMENT and context.tag != "h1":
             return FURNITURE
-        return ARTICLE if level else PLAIN
+        return ARTICLE if level == _ARTICLE_ELEMENT else PLAIN
 
     return [Block(text, context.tag, context.container, kind(context, is_menu)) for text, context, is_menu in found]
 
@@ -117,7 +121,7 @@ def _article_level(blocks: list[tuple[str, _Context]]) -> int:
 def _read(html: str) -> list[tuple[str, _Context, bool]]:
     """Each block's text, its context, and whether it consists of links."""
     found = []
-    stack, open_elements = [_Context()], Counter()
+    stack, open_elements, children = [_Context()], Counter(), Counter()
     pieces: list[str] = []
     linked: list[str] = []
 
@@ -150,7 +154,11 @@ def _read(html: str) -> list[tuple[str, _Context, bool]]:
             elif name not in _VOID and (name in _BLOCKS or name == "a" or not attributes.endswith("/")):
                 while name in _BLOCKS and (stack[-1].tag == "p" or stack[-1].tag in _ENDED_BY.get(name, ())):
                     close(stack[-1].tag)
-                stack.append(_inside(stack[-1], name, attributes, number))
+                container = stack[-1].container
+                if name in _CONTAINERS:
+                    children[container, name] += 1
+                    container = zlib.crc32(f"/{name}[{children[container, name]}]".encode(), container)
+                stack.append(_inside(stack[-1], name, attributes, number, container))
                 open_elements[name] += 1
         if text and not stack[-1].unseen:
             pieces.append(_decoded(text) if "&" in text else text)
@@ -160,43 +168,53 @@ def _read(html: str) -> list[tuple[str, _Context, bool]]:
     return found
 
 
-def _inside(outer: _Context, name: str, attributes: str, number: int) -> _Context:
-    _, tag, container, furniture, content, linked, unseen = outer
-    words, hidden = _hints(attributes) if attributes and name not in ("html", "body") else (set(), False)
-    hinted = not words.isdisjoint(_FURNITURE_WORDS)
+def _inside(outer: _Context, name: str, attributes: str, number: int, container: int) -> _Context:
+    _, tag, _, furniture, content, linked, unseen = outer
+    names, hidden = _hints(attributes) if attributes and name not in ("html", "body") else ([], False)
+    hinted = bool(names) and any(_names_furniture(*named, name, outer) for named in names)
     if name not in _BLOCKS:
         # In a listing, a "comment" is part of the code.
         unseen = unseen or hidden or (hinted and tag != "pre") or name in _UNSEEN
         linked = linked or (name == "a" and "href" in attributes.lower())
         return _Context(name, tag, container, furniture, content, linked, unseen)
+    words = set().union(*(own for _, own in names))
     if name == "main":
         furniture, content = 0, max(content, _NAMED_CONTENT)
     elif name in _FURNITURE_TAGS or (name == "header" and not content):
         furniture = _DECLARED
-    elif hinted or name == "form" or ("header" in words and not content):
+    elif hinted or name == "form" or ("header" in words and not content and words.isdisjoint(_CONTENT_WORDS)):
         furniture = _DECLARED if furniture == _DECLARED else number
     if name == "article":
         content = _ARTICLE_ELEMENT
     elif name in _CONTAINERS and not words.isdisjoint(_CONTENT_WORDS):
         content = max(content, _NAMED_CONTENT)
-    container = number if name in _CONTAINERS else container
     return _Context(name, name, container, furniture, content, linked, unseen or hidden)
 
 
-def _hints(attributes: str) -> tuple[set[str], bool]:
-    """The words that name an element, and whether it is hidden."""
-    words: set[str] = set()
+def _names_furniture(attribute: str, words: set[str], element: str, outer: _Context) -> bool:
+    """Whether a name as a whole means furniture, as "share-buttons" does and "share-price" does not.
+
+    Ids are also the anchors of headings and sections, which may be about anything, and an article's own classes
+    name its topics. These count only if they announce comments or an advert.
+    """
+    if attribute == "id" and element not in _CONTAINERS:
+        return False
+    is_topical = element == "article" or (attribute == "id" and outer.content == _ARTICLE_ELEMENT)
+    telling = words - _LAYOUT_WORDS
+    return bool(telling) and telling <= (_INTRUSION_WORDS if is_topical else _FURNITURE_WORDS)
+
+
+def _hints(attributes: str) -> tuple[list[tuple[str, set[str]]], bool]:
+    """Each name of an element as its attribute and its words, and whether the element is hidden."""
+    names = []
     hidden = False
     for attribute, value in _ATTRIBUTE.findall(attributes):
         attribute = attribute.lower()
         if attribute in ("class", "id", "role", "itemprop"):
-            for name in value.split():
-                parts = [part.lower() for part in _NAME_WORD.findall(name)]
-                if _MODIFIERS.isdisjoint(parts[:-1]):
-                    words.update(parts)
+            names += [(attribute, set(map(str.lower, _NAME_WORD.findall(name)))) for name in value.split()]
         elif attribute == "hidden" or (attribute == "style" and _INVISIBLE_STYLE.search(value.lower())):
             hidden = True
-    return words, hidden
+    return names, hidden
 
 
 def _decoded(text: str) -> str:

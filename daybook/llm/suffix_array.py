@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 import xxhash
 
 from daybook.llm.arrays import offsets_of, owners, run_bounds
-from daybook.llm.html_blocks import ARTICLE, Block
+from daybook.llm.html_blocks import Block
 from daybook.llm.words import Words, window_hashes
 
 
@@ -31,44 +31,32 @@ def suffix_array(symbols: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarra
 class TokenStream:
     """The blocks of several pages as tokens: for each block its tag, then its words.
 
-    A run is ``length`` consecutive tokens of one page, all inside its marked article or all outside; the two
-    kinds never equal each other. ``starts_run`` tells the tokens at which one starts, and ``digests`` names it
-    alike in every stream of a host.
+    A run is ``length`` consecutive tokens of one page. ``starts_run`` tells the tokens at which one starts, and
+    ``digests`` names it alike in every stream of a host.
     """
 
     def __init__(self, pages: Sequence[Sequence[Block]], length: int, host: int) -> None:
-        blocks = [block for page in pages for block in page]
-        words = Words(pa.array([f"\0{block.tag} {block.text}" for block in blocks], pa.large_string()))
-        self.length = length
-        self.block_bounds = words.bounds
-        self.page_bounds = offsets_of(np.array([len(page) for page in pages]))
-        self.page = owners(words.bounds[self.page_bounds])
-        self.in_article = np.repeat(np.array([block.kind == ARTICLE for block in blocks], bool), np.diff(words.bounds))
-        self.symbols = 2 * words.ids + self.in_article
-
-        stretches = run_bounds(2 * self.page + self.in_article)
-        self.starts_run = np.arange(len(self.symbols)) + length <= np.repeat(stretches[1:], np.diff(stretches))
+        words = Words(pa.array([f"\0{block.tag} {block.text}" for page in pages for block in page], pa.large_string()))
+        self.pages, self.length = pages, length
+        self.symbols, self.block_bounds = words.ids, words.bounds
+        self.page_bounds = offsets_of(np.array([len(page) for page in pages], np.int64))
+        page_starts = words.bounds[self.page_bounds]
+        self.page = owners(page_starts)
+        self.starts_run = np.arange(len(self.symbols)) + length <= page_starts[self.page + 1]
         hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words.distinct()), np.uint64)
-        self.digests = window_hashes(hashes[words.ids] + self.in_article, length).view(np.int64) ^ host
+        self.digests = window_hashes(hashes[words.ids], length).view(np.int64) ^ host
 
-    def distinct_runs(self, contents: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Of each distinct run: its first start, its number of pages, and whether their ``contents`` vary."""
+    def distinct_runs(self, contents: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Of each distinct run: its first start, and whether the ``contents`` of the pages that have it vary."""
         suffixes, ranks = suffix_array(self.symbols, self.length)
         whole = self.starts_run[suffixes]
         suffixes, firsts = suffixes[whole], run_bounds(ranks[whole])[:-1]
-        page = self.page[suffixes]
-        new_page = np.diff(page, prepend=-1) != 0
-        new_page[firsts] = True
-        content = contents[page]
-        varied = np.minimum.reduceat(content, firsts) != np.maximum.reduceat(content, firsts)
-        return suffixes[firsts], np.add.reduceat(new_page, firsts, dtype=np.int64), varied
+        content = contents[self.page[suffixes]]
+        return suffixes[firsts], np.minimum.reduceat(content, firsts) != np.maximum.reduceat(content, firsts)
 
     def covered_by(self, digests: np.ndarray) -> np.ndarray:
-        """Which words lie in a run with one of these digests. Tags count as not covered."""
+        """Which tokens lie in a run with one of these digests."""
         listed = pc.is_in(self.digests, pa.array(digests)).to_numpy(zero_copy_only=False)
         starts = np.flatnonzero(listed & self.starts_run[: len(listed)])
-        covered = np.zeros(len(self.symbols), bool)
-        for offset in range(self.length):
-            covered[starts + offset] = True
-        covered[self.block_bounds[:-1]] = False
-        return covered
+        opened, closed = (np.bincount(ends, minlength=len(self.symbols) + 1) for ends in (starts, starts + self.length))
+        return np.cumsum(opened - closed)[:-1] > 0

@@ -2,6 +2,7 @@
 
 import re
 from html import unescape
+from pathlib import Path
 from random import Random
 
 import numpy as np
@@ -9,16 +10,28 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from daybook.llm.html_blocks import FURNITURE, page_blocks
+from daybook.llm.article_bounds import CoveredPage
+from daybook.llm.html_blocks import FURNITURE, PLAIN, Block, page_blocks
 from daybook.llm.html_extraction import extract_main_text
 from daybook.llm.queries import main_texts, read_table
-from daybook.llm.suffix_array import suffix_array
+from daybook.llm.suffix_array import TokenStream, suffix_array
 from tests.llm.corpus import NOTHING_IS_SMALL, frame, prose, with_extra_columns
 from tests.results import assert_rows, physical_plan, rows_of
 
 PAGES = "page_id long, url string, html string"
 
 
+def marked_article(html):
+    blocks = re.split("</?p>|</?h1>", re.search("<article>(.*)</article>", html, re.DOTALL)[1])
+    texts = (" ".join(unescape(re.sub("<br?>", "", block)).split()) for block in blocks)
+    return "\n\n".join(filter(None, texts))
+
+
+def texts_by_url(spark, pages, **settings):
+    rows = frame(spark, [(0, url, html) for url, html in pages], PAGES)
+    return set(rows_of(extract_main_text(rows, **settings).select("url", "text")))
+
+
 @given(st.lists(st.integers(0, 3), max_size=60), st.integers(1, 70))
 def test_suffixes_are_sorted_and_ranked_to_the_depth(symbols, depth):
     suffixes, ranks = suffix_array(np.array(symbols, np.int64), depth)
@@ -27,6 +40,19 @@ def test_suffixes_are_sorted_and_ranked_to_the_depth(symbols, depth):
     assert len(set(heads)) == len(set(ranks)) == len(set(zip(heads, ranks, strict=True)))
 
 
+@given(st.lists(st.lists(st.text("ab", min_size=1, max_size=9), max_size=3), max_size=5), st.integers(1, 6))
+def test_the_suffix_array_covers_exactly_the_runs_that_a_different_page_has(pages, length):
+    tokens = ["".join(f"<{block}" for block in page) for page in pages]
+
+    def is_repeated(own, start):
+        return 0 <= start <= len(own) - length and any(own[start:][:length] in other for other in set(tokens) - {own})
+
+    stream = TokenStream([[Block(" ".join(block), "p", 0, PLAIN) for block in page] for page in pages], length, 7)
+    starts, varied = stream.distinct_runs(np.array(list(map(tokens.index, tokens)), np.int64))
+    expected = [any(is_repeated(own, at - back) for back in range(length)) for own in tokens for at in range(len(own))]
+    assert stream.covered_by(stream.digests[starts[varied]]).tolist() == expected
+
+
 @pytest.mark.parametrize(
     ("html", "texts"),
     [
@@ -40,9 +66,12 @@ def test_suffixes_are_sorted_and_ranked_to_the_depth(symbols, depth):
         ("<form><h1>Head</h1><p>Body</p><div class='sidebar'>side</div></form>", ["Head", "Body"]),
         ("<ul><li class='promo'>Buy<li>one<li><a href='/'>Home</a></ul>", ["one"]),
         ("<table><tr><td>a<td>b<tr><td>c</table>&#" + "9" * 5000 + ";", ["a", "b", "c", "\ufffd"]),
+        ("<article><p>Up to <span class='share-price'>42 dollars</span> now.", ["Up to 42 dollars now."]),
+        ("<article><h2 id='related-work'>Others</h2><section id='social-policy'>Aid</section>", ["Others", "Aid"]),
+        ("<article class='social'><section id='cookies'>Bake</section><ul class='share-buttons'><li>Post", ["Bake"]),
         ("<div>" * 20_000 + "deep" + "</b>" * 20_000, ["deep"]),
     ],
-    ids=range(11),
+    ids=range(14),
 )
 def test_markup_is_read_into_blocks(html, texts):
     assert [block.text for block in page_blocks(html) if block.kind != FURNITURE] == texts
@@ -58,36 +87,48 @@ def test_boilerplate_without_any_marks_goes_by_repetition_alone(spark, configure
     configure(NOTHING_IS_SMALL)
     random = Random(1)
     top, bottom, appeal, quote, own_words = (prose(random, 12) for _ in range(5))
-    adverts = [prose(random, 10) for _ in range(15)]
+    # The first ten adverts are shown twice and the others once.
+    adverts = [prose(random, 10) for _ in range(20)]
     articles = [[prose(random, 30) for _ in range(3)] for _ in range(30)]
     articles[1][1] = articles[2][1] = quote
     articles[4], articles[6] = articles[3], [*articles[5][:2], articles[5][2] + " edited"]
 
     def page(i, paragraphs):
         first, second, third = paragraphs
-        body = f"<p>{first}<p>{appeal}<p>{second}<p>{third} {bottom}"
-        return f"<div>{top}</div><div>{adverts[i % 15]}</div><div>{body}</div><div>{bottom}</div>"
+        body = f"<p>{first}<div>{appeal}</div><p>{second}<p>{third}"
+        return f"<div>{top}</div><div>{adverts[i % 20]}</div><div>{body}</div><div>{bottom} own{i}</div>"
 
-    pages = [(i, f"http://one.test/{i}", page(i, paragraphs)) for i, paragraphs in enumerate(articles)]
-    pages.append((50, "http://two.test/", f"<div>{top}</div><div>{own_words}</div>"))
-    assert_rows(
-        extract_main_text(frame(spark, pages, PAGES), part_pages=part_pages).select("page_id", "text"),
-        [*enumerate(map("\n\n".join, articles)), (50, f"{top}\n\n{own_words}")],
-    )
+    pages = [(f"http://one.test/{i}", page(i, paragraphs)) for i, paragraphs in enumerate(articles)]
+    pages += [*pages[15:20] * 9, ("http://two.test/", f"<div>{top}</div><div>{own_words}</div>")]
+    expected = {(f"http://one.test/{i}", "\n\n".join([*own, f"own{i}"])) for i, own in enumerate(articles)}
+    expected.add(("http://two.test/", f"{top}\n\n{own_words}"))
+    assert texts_by_url(spark, pages, part_pages=part_pages) == expected
 
 
-@pytest.mark.parametrize("stamp", ["", "<!-- delivery {} -->"], ids=["equal rows", "equal but for a comment"])
-def test_repeated_rows_count_once_towards_the_template_on_whole_and_split_hosts(spark, stamp):
+def test_what_articles_share_is_never_cut_out_of_them(spark):
     random = Random(4)
-    appeal, pages, expected = prose(random, 12), [], []
-    # Delivered three times, 130 pages fit into one part and 140 do not.
-    for host, (size, appealing) in enumerate([(130, 65), (130, 64), (140, 70), (140, 69)]):
-        for i in range(size):
-            url, own = f"http://host{host}.test/{i}", [prose(random, 30), prose(random, 30)]
-            paragraphs = [own[0], appeal, own[1]] if i < appealing else own
-            pages += [(i, url, stamp.format(copy) + "<article><p>" + "<p>".join(paragraphs)) for copy in range(3)]
-            expected += [(url, "\n\n".join(own if 2 * appealing >= size else paragraphs))] * 3
-    assert_rows(extract_main_text(frame(spark, pages, PAGES)).select("url", "text"), expected)
+    menu, phrase, *shared = (prose(random, words) for words in (12, 11, 40, 40, 40))
+    articles = {
+        "phrase": [[f"{prose(random, 27)} {phrase} {prose(random, 27)}"] for _ in range(6)],
+        "paragraphs": [[*shared[:i], prose(random, 40), *shared[i:]] for i in (0, 1, 2, 3, 3, 3)],
+    }
+    cases = [
+        (f"http://{name}.{tag}.test/{i}", f"<div>{menu}</div><{tag}><p>{'<p>'.join(own)}</{tag}>", "\n\n".join(own))
+        for name, of_host in articles.items()
+        for tag in ("article", "div")
+        for i, own in enumerate(of_host)
+    ]
+    assert texts_by_url(spark, [case[:2] for case in cases]) == {case[::2] for case in cases}
+
+
+def test_of_containers_with_equally_many_unique_words_the_longer_and_then_the_earlier_is_the_core():
+    def main_text(*texts):
+        blocks = [Block(text, "div", place, PLAIN) for place, text in enumerate(texts)]
+        covered = [np.array([word.islower() for word in text.split()]) for text in texts]
+        return CoveredPage(blocks, covered).main_text((), ()).text.split("\n\n")
+
+    assert main_text("a b C", "d e f G") == ["C", "d e f G"]
+    assert main_text("a b C", "d e F") == ["a b C", "F"]
 
 
 def test_a_host_of_near_copies_keeps_its_articles(spark):
@@ -116,18 +157,27 @@ def test_odd_rows_each_get_a_text(spark):
 
 
 def test_the_corpus_gives_exactly_its_articles_from_one_shuffle_of_the_pages(spark, medium_bank):
-    def article(html):
-        blocks = re.split("</?p>|</?h1>", re.search("<article>(.*)</article>", html, re.DOTALL)[1])
-        texts = (" ".join(unescape(re.sub("<br?>", "", block)).split()) for block in blocks)
-        return "\n\n".join(filter(None, texts))
-
     result = main_texts(spark, medium_bank)
     found = result.collect()
     pages = rows_of(read_table(spark, medium_bank, "pages"))
-    assert {row.page_id: row.text for row in found} == {page_id: article(html) for page_id, _, html in pages}
+    assert {row.page_id: row.text for row in found} == {page_id: marked_article(html) for page_id, _, html in pages}
     assert sum(row.repeated_words for row in found) > 0
     assert physical_plan(result).count("FileScan") == 1
 
 
+def test_without_their_marks_the_corpus_pages_get_their_articles_from_repeats(spark, medium_bank):
+    def unmarked(html):
+        return re.sub(r' class="\w*"|</?a\b[^>]*>', "", re.sub("(</?)(article|nav|footer)>", r"\1div>", html))
+
+    given = rows_of(read_table(spark, str(Path(medium_bank).with_name("sf0.1")), "pages"))
+    articles = {f"{url}#{page_id}": marked_article(html) for page_id, url, html in given}
+    pages = [(f"{url}#{page_id}", unmarked(html)) for page_id, url, html in given]
+    found = texts_by_url(spark, pages)
+    assert all(articles[url] in text for url, text in found)
+    assert len(found & articles.items()) > 0.9 * len(pages)
+    # No page is as long as this run, so the suffix array finds nothing.
+    assert not texts_by_url(spark, pages[:300], run_tokens=10**6) & articles.items()
+
+
 def test_no_pages_give_no_rows(spark):
     assert extract_main_text(frame(spark, [], PAGES)).isEmpty()
