@@ -32,6 +32,11 @@ def owners(bounds: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
 
 
+def stretch_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The sum of the integers in each stretch of ``bounds``; 0 for an empty one."""
+    return np.diff(offsets_of(values)[bounds])
+
+
 def run_bounds(values: np.ndarray) -> np.ndarray:
     """Where each run of equal values starts, followed by where the last one ends."""
     changes = np.ones(len(values) + 1, bool)

@@ -34,11 +34,10 @@ _WORDS_PER_CALL = 256
 _LETTERS = ascii_letters + "".join(filter(str.isalpha, map(chr, [*range(0xC0, 0x100), *range(0x400, 0x460)])))
 _PLAIN_WORD = f"^[{_LETTERS}]+[[:punct:]]*$"
 
-# The character that stands for each byte in a byte-level vocabulary. The space stays, to separate words.
+# The character that stands for each byte in a byte-level vocabulary.
 _UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
-_BYTE_SYMBOLS = "".join(
-    chr(0x100 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE and byte != 0x20 else byte) for byte in range(0x100)
-)
+BYTE_SYMBOLS = "".join(chr(0x100 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(0x100))
+_SYMBOLS_AND_SPACE = BYTE_SYMBOLS.replace(BYTE_SYMBOLS[0x20], " ")
 
 # The settings of lower-casing tokenizers that drop white space, and so encode each word whatever surrounds it.
 _WORDWISE_SETTINGS = {
@@ -167,7 +166,7 @@ class Encoder:
 
     def _encode_letters(self, words: pa.Array) -> pa.Array:
         """Lower-case letters pass the normaliser and the splitter unchanged, and end in one word-final token."""
-        lines = (codecs.charmap_decode(b" ".join(some), "strict", _BYTE_SYMBOLS)[0] for some in _calls(words))
+        lines = (codecs.charmap_decode(b" ".join(some), "strict", _SYMBOLS_AND_SPACE)[0] for some in _calls(words))
         encodings = (self._merges_only.encode_batch_fast([line], add_special_tokens=False)[0] for line in lines)
         ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), ID_TYPE)
         ends = np.flatnonzero(np.isin(ids, self._final_ids, kind="table")) + 1
