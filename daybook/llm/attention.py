@@ -14,12 +14,12 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from daybook.llm.adam import Layers, descended
 from daybook.llm.arrays import offsets_of, owners
 
 _ENCODING, _ATTENTION = 32, 16
 _BATCH_BAGS = 64
 _LEARNING_RATE, _WEIGHT_DECAY = 0.02, 1e-4
-_MOMENTUM, _SCALE_MOMENTUM = 0.9, 0.99
 
 
 @dataclass(frozen=True)
@@ -44,19 +44,15 @@ class AttentionModel:
     def trained(self, bags: list[np.ndarray], labels: np.ndarray, steps: int, seed: int = 0) -> AttentionModel:
         """The model after ``steps`` Adam steps on random batches, with a rate that falls to zero."""
         random = np.random.default_rng(seed)
-        model = AttentionModel({name: weights.copy() for name, weights in self.layers.items()})
-        means, squares = dict.fromkeys(self.layers, 0.0), dict.fromkeys(self.layers, 0.0)
-        for step in range(1, steps + 1):
+
+        def of_a_batch(layers: Layers) -> Layers:
             chosen = random.integers(len(bags), size=_BATCH_BAGS)
             batch = [bags[i] for i in chosen]
             bounds = offsets_of(np.array([len(bag) for bag in batch]))
-            rate = _LEARNING_RATE * (1 - step / steps) * (1 - _SCALE_MOMENTUM**step) ** 0.5 / (1 - _MOMENTUM**step)
-            for name, gradient in model.gradients(np.vstack(batch), bounds, labels[chosen]).items():
-                gradient += _WEIGHT_DECAY * model.layers[name]
-                means[name] = _MOMENTUM * means[name] + (1 - _MOMENTUM) * gradient
-                squares[name] = _SCALE_MOMENTUM * squares[name] + (1 - _SCALE_MOMENTUM) * gradient**2
-                model.layers[name] -= rate * means[name] / (np.sqrt(squares[name]) + 1e-8)
-        return model
+            gradients = AttentionModel(layers).gradients(np.vstack(batch), bounds, labels[chosen])
+            return {name: gradient + _WEIGHT_DECAY * layers[name] for name, gradient in gradients.items()}
+
+        return AttentionModel(descended(self.layers, of_a_batch, steps, _LEARNING_RATE))
 
     def predict(self, features: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The probability of label 1 for each bag, and the attention weight of each instance."""

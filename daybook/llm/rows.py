@@ -51,6 +51,13 @@ def unpacked(rows: DataFrame, results: Mapping[str, Column]) -> DataFrame:
     return computed.select(*(F.col("row")[name].alias(name) for name in carried), *results)
 
 
+def hashed_sample(rows: DataFrame, size: int) -> DataFrame:
+    """At most ``size`` distinct rows, chosen by a hash of their content. Only about twice as many leave the scan."""
+    tickets = rows.withColumn("_ticket", F.xxhash64(*rows.columns))
+    drawn = tickets.where(F.pmod("_ticket", F.lit(max(rows.count(), 1))) < 2 * size)
+    return drawn.distinct().orderBy("_ticket").limit(size).drop("_ticket")
+
+
 def keep_documents(documents: DataFrame, judged: DataFrame, wanted: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """The rows of ``documents``, each ``key`` of ``judged`` as often as ``wanted`` has it, and all others as they are.
 
