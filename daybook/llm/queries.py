@@ -8,13 +8,17 @@ from pyspark.sql import functions as F
 from daybook.llm.embedding_dedup import embedding_groups
 from daybook.llm.exact_dedup import exact_duplicates
 from daybook.llm.html_extraction import extract_main_text
+from daybook.llm.lexical_search import LexicalIndex
 from daybook.llm.line_dedup import remove_repeated_lines
 from daybook.llm.mixing import Mixture, temperature_draws
 from daybook.llm.packing import packing_plan
+from daybook.llm.personal_data import find_personal_data, fit_personal_data
+from daybook.llm.personal_patterns import KINDS
 from daybook.llm.quality import QualityClassifier
 from daybook.llm.rows import text_or_empty
 from daybook.llm.sharding import assign_shards
 from daybook.llm.simhash import simhash_groups
+from daybook.llm.token_alignment import TokenizerPair, align_tokens
 from daybook.llm.url_filter import judge_urls
 
 QUALITY_THRESHOLD = 0.3
@@ -22,6 +26,8 @@ SHINGLE_WORDS, MAX_BIT_DISTANCE = 3, 3
 COSINE_THRESHOLD = 0.95
 TOKENIZER_FILE, SEQUENCE_TOKENS = "word_bpe_49k.json", 2048
 SHARDS, RECORD_HEADER_BYTES = 24, 8
+ALIGNED_TOKENIZER_FILES = "byte_bpe_50k.json", "piece_bpe_32k.model"
+MATCHES_PER_ITEM = 50
 
 # The crawl policy, as verdict, host and path.
 URL_RULES = (
@@ -53,6 +59,12 @@ def tokenizer_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
+def aligned_tokenizers(folder: str | None = None) -> TokenizerPair:
+    """The two tokenizers to align in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
+    folder = folder or os.environ["TOKENIZER_DIR"]
+    return TokenizerPair(*(os.path.join(folder, name) for name in ALIGNED_TOKENIZER_FILES))
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines and passages that an earlier one has, and where they stood."""
     return remove_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
@@ -117,3 +129,34 @@ def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with its fingerprint and its group of near duplicates."""
     groups = simhash_groups(read_table(spark, data_dir, "documents"), SHINGLE_WORDS, MAX_BIT_DISTANCE)
     return groups.select("doc_id", "fingerprint", "component_id")
+
+
+def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's tokens line up under two tokenizers, and how usual its links are in the corpus."""
+    aligned = align_tokens(read_table(spark, data_dir, "documents"), aligned_tokenizers())
+    return aligned.withColumn("groups_sha256", F.expr("if(n_groups = 0, '', sha2(groups, 256))")).drop("groups")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data. The counts and the digest are of the patterns' spans alone."""
+
+    def written(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(matched, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    matched = F.filter("spans", lambda span: ~span.learnt)
+    return find_personal_data(documents, fit_personal_data(documents)).select(
+        "doc_id",
+        *map(count, KINDS),
+        F.sha2(written(matched), 256).alias("base_sha256"),
+        written(F.col("spans")).alias("spans"),
+    )
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that come closest to each benchmark item, which are the ones to check for contamination."""
+    index = LexicalIndex.build(read_table(spark, data_dir, "documents"))
+    return index.search(read_table(spark, data_dir, "benchmark"), MATCHES_PER_ITEM)
