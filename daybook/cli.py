@@ -14,7 +14,7 @@ from daybook.catalog import QUERIES
 from daybook.controls import marts as mart_controls
 from daybook.controls.sources import key_violations
 from daybook.period import Period
-from daybook.plans import loads, merges, restatements
+from daybook.plans import balance_history, loads, merges, restatements
 from daybook.plans.deliveries import Delivery, StoredSources, load_delivery
 from daybook.plans.landing import LineIntake, land_postings
 from daybook.plans.marts import Marts
@@ -24,8 +24,9 @@ from daybook.session import build_session
 from daybook.sources.files import FORMATS, read_files, read_lines
 from daybook.sources.folders import exists
 from daybook.sources.ledger import Ledger
+from daybook.sources.receipts import RefusedError
 from daybook.sources.schemas import SOURCES, SchemaError, conform
-from daybook.sources.warehouse import BALANCE_TABLE, Warehouse
+from daybook.sources.warehouse import BALANCE_TABLE, UnsettledError, Warehouse
 from daybook.streaming.feeds import read_feed
 from daybook.streaming.marts import maintain_balances
 
@@ -157,9 +158,25 @@ def _merge(run: Run) -> DataFrame:
     options, warehouse = run.options, run.existing_warehouse
     postings = read_files(run.spark, options.postings, options.format)
     batch = Ledger.of(postings, run.source("accounts"), run.source("rates"))
-    changes = merges.merge_postings(warehouse, batch, options.batch, run.period, quarantine=options.quarantine)
-    merges.carry_forward(warehouse, batch.accounts, changes, run.period)
-    return changes
+    return merges.merge_postings(warehouse, batch, options.batch, run.period, quarantine=options.quarantine).changes
+
+
+def _settle(run: Run) -> None:
+    """Finish a job that was stopped while it published, and compact both marts."""
+    merges.settle(run.existing_warehouse)
+
+
+def _history(run: Run) -> None:
+    """Store every version of a range's daily balances, with the days on which it stood."""
+    balance_history.load_balance_history(run.warehouse, run.ledger, run.source("opening"), run.period)
+
+
+def _known(run: Run) -> DataFrame:
+    """List a range's balances as they were known on a day, or those that have changed since an earlier one."""
+    options, warehouse = run.options, run.existing_warehouse.require_settled()
+    if options.since is None:
+        return balance_history.balances_known_on(warehouse, options.on, run.period)
+    return balance_history.balances_restated(warehouse, options.since, options.on, run.period)
 
 
 def _withdraw(run: Run) -> None:
@@ -190,12 +207,12 @@ def _register(run: Run) -> None:
 
 def _listing(run: Run) -> DataFrame:
     """List the whole balance mart in order of day and account."""
-    return balances.numbered_listing(run.existing_warehouse.balance.read())
+    return balances.numbered_listing(run.existing_warehouse.require_settled().balance.read())
 
 
 def _statement(run: Run) -> DataFrame:
     """List one account's balances by day."""
-    return balances.statement(run.existing_warehouse.balance.read(), run.options.account)
+    return balances.statement(run.existing_warehouse.require_settled().balance.read(), run.options.account)
 
 
 def _log(run: Run) -> DataFrame:
@@ -261,7 +278,7 @@ def _parser() -> ArgumentParser:
     command("refresh", _refresh, *loading)
     deliver = command("deliver", _deliver, sources, warehouse, seed)
     deliver.add_argument("--last", type=date.fromisoformat, required=True, help="last day to load")
-    deliver.add_argument("--delivery", required=True, help="name under which the postings are added only once")
+    deliver.add_argument("--delivery", required=True, help="name under which exactly this content is taken in, once")
     deliver.add_argument("--files", help="text files of postings")
     for option in ("--postings", "--account-updates", "--rate-updates"):
         deliver.add_argument(option, help="file or folder with this part of the delivery")
@@ -270,6 +287,11 @@ def _parser() -> ArgumentParser:
     merge = command("merge", _merge, *loading, result)
     merge.add_argument("--postings", required=True, help="file or folder with the batch")
     merge.add_argument("--batch", required=True, help="name under which the batch is applied only once")
+    command("settle", _settle, warehouse)
+    command("history", _history, sources, warehouse, days)
+    known = command("known", _known, warehouse, days, result)
+    known.add_argument("--on", type=date.fromisoformat, required=True, help="day whose knowledge is wanted")
+    known.add_argument("--since", type=date.fromisoformat, help="list only what has changed since this day")
     command("withdraw", _withdraw, warehouse, days)
     follow = command("follow", _follow, sources, warehouse, days)
     follow.add_argument("--feed", required=True, help="folder in which Parquet files of postings arrive")
@@ -301,7 +323,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     try:
         result = options.job(Run(build_session(), options))
-    except (LoadError, SchemaError, UsageError) as error:
+    except (LoadError, RefusedError, SchemaError, UnsettledError, UsageError) as error:
         print(f"daybook: {error}", file=sys.stderr)
         return 1
     if result is not None and options.output is not None:

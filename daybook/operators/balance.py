@@ -44,7 +44,7 @@ def balance_runs(accounts: DataFrame, turnover: DataFrame, previous: DataFrame,
     boundaries and turnover. Idle days do not exist until ``spread_days`` fills them in.
     Each run also carries the ``currency_rk`` and ``side_sign`` of its account version.
     """
-    spans = _carry_spans(accounts, period).selectExpr(
+    spans = carry_spans(accounts, period).selectExpr(
         "account_rk", "valid_from", "struct(valid_to, versions, currency_rk, side_sign, carried_from) AS span"
     )
     movements = turnover.selectExpr(
@@ -92,7 +92,7 @@ def balance_runs(accounts: DataFrame, turnover: DataFrame, previous: DataFrame,
     return runs.where("valid_from <= valid_to")
 
 
-def _carry_spans(accounts: DataFrame, period: Period) -> DataFrame:
+def carry_spans(accounts: DataFrame, period: Period) -> DataFrame:
     """Version spans with ``carried_from``, the day since which the balance has been carried unbroken."""
     timeline = account_timeline()
     carried = (

@@ -1,13 +1,18 @@
-"""The recurring job: take in what was delivered, restate the days that it changes, and load the new days."""
+"""The recurring job: take in what was delivered, restate the days that it changes, and load the new days.
+
+A run costs what its delivery changes. The days of new postings come from the delivery's receipt, and accounts and
+rates are rewritten and compared only if an update to them came.
+"""
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from daybook.operators.balance import seed_candidates
 from daybook.operators.history import merge_account_updates, merge_rate_updates
@@ -15,23 +20,30 @@ from daybook.operators.runs import spread_days
 from daybook.operators.skew import broadcast_if_small, lookup
 from daybook.operators.versions import version_spans
 from daybook.period import ONE_DAY, Period
-from daybook.plans.landing import LineIntake, land_postings, landed_postings
+from daybook.plans.landing import LineIntake, landed_postings
 from daybook.plans.loads import Seed, reload_marts, turnover_of_days
+from daybook.plans.merges import settle
 from daybook.plans.restatements import days_that_differ, days_with_other_rates, seed_quotes_differ
-from daybook.sources.day_table import days_in
-from daybook.sources.folders import entries, make_folder
+from daybook.sources.day_table import DayTable
+from daybook.sources.folders import entries, make_folder, write_table
 from daybook.sources.ledger import Ledger
-from daybook.sources.schemas import DAY, LONG, POSTING_BODY, SOURCES, conform, schema_of
+from daybook.sources.publication import Publication
+from daybook.sources.receipts import Content, Receipts
+from daybook.sources.schemas import LONG, POSTING_BODY, SOURCES, conform, schema_of
 from daybook.sources.warehouse import BALANCE_TABLE, TURNOVER_TABLE, Warehouse
 
-_FIRST = "first"
-_UPDATES = ("account_updates", "rate_updates")
-_SCHEMAS = {**SOURCES, "posting_days": schema_of(on_date=DAY, postings=LONG)}
+# No delivery can have this name.
+_FIRST = "-first"
+# Each versioned table with its updates, the column by which they are merged, and how.
+_VERSIONED = {
+    "accounts": ("account_updates", "account_rk", merge_account_updates),
+    "rates": ("rate_updates", "currency_rk", merge_rate_updates),
+}
 
 
 @dataclass(frozen=True)
 class Delivery:
-    """What arrived for one run; any part may be absent. Postings are stored once per ``name``."""
+    """What arrived for one run, under a ``name`` that stands for exactly this content. Any part may be absent."""
 
     name: str
     postings: DataFrame | None = None
@@ -39,13 +51,18 @@ class Delivery:
     account_updates: DataFrame | None = None
     rate_updates: DataFrame | None = None
 
+    def parts(self) -> dict[str, DataFrame]:
+        """The parts that are present, each under its fixed schema."""
+        given = {name: rows for name, rows in vars(self).items() if isinstance(rows, DataFrame)}
+        return {name: conform(rows, SOURCES[name]) for name, rows in given.items()}
+
 
 class StoredSources:
     """The ledger as delivered so far, under one folder.
 
-    Postings, lines and updates are only ever added. Each run writes an *edition*: the merged accounts and
-    rates, and the number of postings per day. The edition that the marts reflect is recorded after they are
-    published, so a run that fails leaves its changes for the next one to find.
+    Postings, lines and updates are only ever added. The ledger after each delivery is an *edition*, numbered like
+    its receipt. The edition that the marts reflect is recorded after they are published, so a run that fails leaves
+    its changes for the next one to find.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -53,59 +70,88 @@ class StoredSources:
         self.root = root
         self.postings = landed_postings(spark, f"{root}/postings")
         self.lines = LineIntake(spark, f"{root}/lines")
-        for name in _UPDATES:
-            make_folder(spark, f"{root}/{name}")
+        self.receipts = Receipts(spark, f"{root}/receipts")
+        for updates, _, _ in _VERSIONED.values():
+            make_folder(spark, f"{root}/{updates}")
 
     def start_from(self, ledger: Ledger) -> None:
-        """Store the ledger that any loads so far have read, unless one is stored already."""
-        if not entries(self.spark, f"{self.root}/published"):
-            land_postings(ledger.postings, self.postings.path, _FIRST)
-            self.mark_published(self._write_edition(ledger.accounts, ledger.rates), date.max)
-
-    def take_in(self, delivery: Delivery) -> str:
-        """Add a delivery and return the new edition. Updates win by their id, whichever delivery brought them."""
-        first = self.ledger(self.published()[0][0])
-        if delivery.postings is not None:
-            land_postings(delivery.postings, self.postings.path, f"delivery-{delivery.name}")
-        if delivery.posting_lines is not None:
-            self.lines.take_in(delivery.posting_lines)
-        for name in _UPDATES:
-            if (updates := getattr(delivery, name)) is not None:
-                unseen = conform(updates, SOURCES[name]).join(self.table(name), "update_id", "left_anti")
-                unseen.write.mode("append").parquet(f"{self.root}/{name}")
-        accounts = merge_account_updates(first.accounts, self.table("account_updates"))
-        return self._write_edition(accounts, merge_rate_updates(first.rates, self.table("rate_updates")))
-
-    def ledger(self, edition: str) -> Ledger:
-        """All stored postings, with the accounts and rates of an edition."""
-        return Ledger(self._all_postings(), self.table("accounts", edition), self.table("rates", edition))
-
-    def table(self, name: str, edition: str | None = None) -> DataFrame:
-        """The stored updates called ``name``, or that table of an edition."""
-        folder = self.root if edition is None else f"{self.root}/editions/{edition}"
-        return self.spark.read.schema(_SCHEMAS[name]).parquet(f"{folder}/{name}")
-
-    def published(self) -> list[tuple[str, date]]:
-        """The editions that the marts have reflected, each with its last day; the present one comes last."""
-        if not (marks := sorted(entries(self.spark, f"{self.root}/published"))):
+        """Store the ledger that any loads so far have read as edition 0, unless one is stored already."""
+        with Publication(self.spark, self.root) as publication:
+            if not self.receipts:
+                landed = publication.additions_to(self.postings)
+                landed.put_batch(ledger.postings, _FIRST)
+                for name in _VERSIONED:
+                    self._write(publication, name, 0, getattr(ledger, name))
+                self.receipts.add(publication, _FIRST, {}, landed.days())
+
+    def take_in(self, delivery: Delivery) -> int:
+        """Add a delivery as one unit, unless it has been added already, and return the latest edition.
+
+        Other content under a known name raises ``RefusedError`` and changes nothing. Updates win by their id,
+        whichever delivery brought them.
+        """
+        parts = delivery.parts()
+        checksums = {name: Content.of(rows).checksum for name, rows in parts.items()}
+        with Publication(self.spark, self.root) as publication:
+            if not self.receipts.has(delivery.name, checksums):
+                landed = publication.additions_to(self.postings)
+                if "postings" in parts:
+                    landed.put_batch(parts["postings"], delivery.name)
+                days = self.lines.stage(parts["posting_lines"], publication) if "posting_lines" in parts else set()
+                for name, (updates, _, _) in _VERSIONED.items():
+                    if updates in parts:
+                        self._merge_updates(publication, name, parts[updates])
+                self.receipts.add(publication, delivery.name, checksums, days | landed.days())
+        return len(self.receipts) - 1
+
+    def ledger(self, edition: int, days: Collection[date] | None = None) -> Ledger:
+        """The accounts and rates of an edition, with all stored postings or those of ``days``."""
+        delivered, typed = (own.read(days).select(*POSTING_BODY.names) for own in (self.postings, self.lines.postings))
+        return Ledger(delivered.union(typed), self.table("accounts", edition), self.table("rates", edition))
+
+    def table(self, name: str, edition: int) -> DataFrame:
+        """The accounts or the rates of an edition."""
+        return self.spark.read.schema(SOURCES[name]).parquet(f"{self.root}/{name}/{self.last_change(name, edition)}")
+
+    def last_change(self, name: str, edition: int) -> int:
+        """The latest edition, up to this one, that changed the accounts or the rates."""
+        return max(number for number in map(int, entries(self.spark, f"{self.root}/{name}")) if number <= edition)
+
+    def updates(self, name: str, after: int = 0) -> DataFrame:
+        """The stored updates called ``name`` that came after an edition."""
+        schema = StructType([*SOURCES[name], *schema_of(edition=LONG)])
+        stored = self.spark.read.schema(schema).parquet(f"{self.root}/{name}")
+        return stored.where(F.col("edition") > after).drop("edition")
+
+    def published(self) -> tuple[int, date]:
+        """The edition that the marts' finished days reflect, and the last day for which that holds."""
+        if not self.receipts:
             raise ValueError(f"no ledger has been stored in {self.root}")
-        return [(edition, date.fromisoformat(last)) for _, edition, last in (mark.split("=") for mark in marks)]
+        _, edition, last = max(entries(self.spark, f"{self.root}/published"), default=f"=0={date.max}").split("=")
+        return int(edition), date.fromisoformat(last)
 
-    def mark_published(self, edition: str, last: date) -> None:
+    def mark_published(self, edition: int, last: date) -> None:
         """Record that the marts' finished days through ``last`` reflect ``edition``."""
         number = len(entries(self.spark, f"{self.root}/published"))
         make_folder(self.spark, f"{self.root}/published/{number:08}={edition}={last}")
 
-    def _all_postings(self) -> DataFrame:
-        delivered, typed = (table.read().select(*POSTING_BODY.names) for table in (self.postings, self.lines.postings))
-        return delivered.union(typed)
-
-    def _write_edition(self, accounts: DataFrame, rates: DataFrame) -> str:
-        edition = uuid.uuid4().hex
-        days = self._all_postings().groupBy(F.col("oper_date").alias("on_date")).agg(F.count("*").alias("postings"))
-        for name, rows in {"accounts": accounts, "rates": rates, "posting_days": days}.items():
-            conform(rows, _SCHEMAS[name]).write.parquet(f"{self.root}/editions/{edition}/{name}")
-        return edition
+    def _merge_updates(self, publication: Publication, name: str, delivered: DataFrame) -> None:
+        """Store the unseen updates, and merge anew only the accounts or currencies that they name."""
+        (updates, key, merge), edition = _VERSIONED[name], len(self.receipts)
+        earlier = self.updates(updates)
+        ids = broadcast_if_small(delivered.select("update_id"))
+        unseen = delivered.join(lookup(earlier, ids, ["update_id"], how="left_semi"), "update_id", "left_anti")
+        if unseen.isEmpty():
+            return
+        unseen = write_table(unseen, publication.additions(f"{self.root}/{updates}/edition={edition}"))
+        named = broadcast_if_small(unseen.select(key))
+        first, changes = (lookup(rows, named, [key], how="left_semi") for rows in (self.table(name, 0), earlier))
+        merged = conform(merge(first, changes.unionByName(unseen)), SOURCES[name])
+        others = lookup(self.table(name, edition), named, [key], how="left_anti")
+        self._write(publication, name, edition, others.unionByName(merged))
+
+    def _write(self, publication: Publication, name: str, edition: int, rows: DataFrame) -> None:
+        conform(rows, SOURCES[name]).write.parquet(publication.additions(f"{self.root}/{name}/{edition}"))
 
 
 def load_delivery(
@@ -116,34 +162,46 @@ def load_delivery(
     Turnover is loaded for the days that are new or missing, and those whose postings, rates or account
     currencies have changed. Balances are loaded from the first day that any change reaches; those days are
     returned. An unseeded mart is seeded, and so is one whose seed date has other quotes now. All of it is
-    published together or not at all.
+    published together or not at all. A refusal is logged and raised like any other failure.
     """
     period = Period(seed_date + ONE_DAY, last)
-    present, covered_until = sources.published()[-1]
-    editions = present, sources.take_in(delivery)
-    old, new = map(sources.ledger, editions)
-    updated = broadcast_if_small(sources.table("account_updates").select("account_rk"))
-
-    def days_with_other_versions(column: str, open_ended: bool) -> set[date]:
-        histories = (lookup(ledger.accounts, updated, ["account_rk"], how="left_semi") for ledger in (old, new))
-        days = (spread_days(version_spans(history, period, open_ended=open_ended)) for history in histories)
-        return days_that_differ(*(rows.select("on_date", "account_rk", "versions", column) for rows in days))
-
-    turnover_days = {
-        *(day for day in period if day > covered_until),
-        *warehouse.log.unfinished_days(TURNOVER_TABLE, period),
-        *days_in(sources.table("posting_days", editions[1]), "on_date") - warehouse.turnover.days(),
-        *days_that_differ(*(sources.table("posting_days", edition) for edition in editions)),
-        *days_with_other_rates(old.rates, new.rates, period),
-        *days_with_other_versions("currency_rk", open_ended=True),
-    }.intersection(period)
-    if warehouse.is_seeded() and not seed_quotes_differ(old.rates, new.rates, seed_date):
-        missing = {*warehouse.log.unfinished_days(BALANCE_TABLE, period), *set(period) - warehouse.balance.days()}
-        other_sides = days_with_other_versions("side_sign", open_ended=False)
-        seed, reopened = None, period.from_earliest({*turnover_days, *missing, *other_sides})
-    else:
-        seed, reopened = Seed(seed_candidates(opening, new.rates, seed_date), seed_date), period
-    turnover = turnover_of_days(new, turnover_days)
-    reload_marts(warehouse, new.accounts, turnover, turnover_days, reopened, seed=seed, quarantine=True)
-    sources.mark_published(editions[1], last)
+    with warehouse.log.failures_of(TURNOVER_TABLE, BALANCE_TABLE):
+        settle(warehouse)
+        present, covered_until = sources.published()
+        edition = sources.take_in(delivery)
+        turnover_days = {
+            *(day for day in period if day > covered_until),
+            *_missing_days(warehouse, TURNOVER_TABLE, warehouse.turnover, period),
+            *(day for receipt in sources.receipts.read(present + 1) for day in receipt.days if day in period),
+        }
+        balance_days, reseed = _missing_days(warehouse, BALANCE_TABLE, warehouse.balance, period), False
+        if sources.last_change("rates", edition) > present:
+            rates = [sources.table("rates", number) for number in (present, edition)]
+            turnover_days |= days_with_other_rates(*rates, period)
+            reseed = seed_quotes_differ(*rates, seed_date)
+        if sources.last_change("accounts", edition) > present:
+            updated = broadcast_if_small(sources.updates("account_updates", after=present).select("account_rk"))
+            tables = (sources.table("accounts", number) for number in (present, edition))
+            histories = [lookup(accounts, updated, ["account_rk"], how="left_semi") for accounts in tables]
+            turnover_days |= _days_with_other_versions(histories, period, "currency_rk", open_ended=True)
+            balance_days |= _days_with_other_versions(histories, period, "side_sign", open_ended=False)
+
+    ledger = sources.ledger(edition, turnover_days)
+    seed, reopened = None, period.from_earliest(turnover_days | balance_days)
+    if reseed or not warehouse.is_seeded():
+        seed, reopened = Seed(seed_candidates(opening, ledger.rates, seed_date), seed_date), period
+    turnover = turnover_of_days(ledger, turnover_days)
+    reload_marts(warehouse, ledger.accounts, turnover, turnover_days, reopened, seed=seed, quarantine=True)
+    sources.mark_published(edition, last)
     return reopened
+
+
+def _missing_days(warehouse: Warehouse, table_name: str, mart: DayTable, period: Period) -> set[date]:
+    """The days that the log does not show as finished, and those that the mart lacks although they had rows."""
+    finished, stored = warehouse.log.finished_days(table_name, period), mart.days()
+    return {day for day in period if day not in finished or (finished[day] != 0 and day not in stored)}
+
+
+def _days_with_other_versions(histories: list[DataFrame], period: Period, column: str, open_ended: bool) -> set[date]:
+    days = (spread_days(version_spans(history, period, open_ended=open_ended)) for history in histories)
+    return days_that_differ(*(rows.select("on_date", "account_rk", "versions", column) for rows in days))

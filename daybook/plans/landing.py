@@ -1,6 +1,6 @@
 """Taking postings in: from a table into daily partitions, and from delivered text lines."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -9,13 +9,16 @@ from daybook.functions.money import total
 from daybook.operators.legs import side_totals, sided_legs
 from daybook.operators.skew import lookup
 from daybook.scratch import Scratch
-from daybook.sources.day_table import DayTable, days_in
-from daybook.sources.folders import make_folder
-from daybook.sources.schemas import LONG, POSTING_BODY, POSTINGS, TEXT, conform, schema_of
+from daybook.sources.day_table import Day, DayTable, days_in
+from daybook.sources.folders import make_folder, write_table
+from daybook.sources.publication import Publication
+from daybook.sources.receipts import Content, Receipts, RefusedError
+from daybook.sources.schemas import DAY, LONG, POSTING_BODY, POSTINGS, TEXT, conform, schema_of
 
 LINE_KEY = ["file_name", "line_no"]
 TYPED_LINES = StructType([*schema_of(file_name=TEXT, line_no=LONG), *POSTING_BODY])
 MALFORMED_LINES = schema_of(file_name=TEXT, line_no=LONG, line_text=TEXT, reason=TEXT)
+_FILE_DAYS = schema_of(file_name=TEXT, oper_date=DAY)
 
 OK = "ok"
 HARMLESS = ("blank", "header")
@@ -38,19 +41,20 @@ def landed_postings(spark: SparkSession, path: str) -> DayTable:
 def land_postings(postings: DataFrame, path: str, delivery: str | None = None, *, replace: bool = False) -> DayTable:
     """Add a delivery to the postings stored by business day, so that a daily load reads only its own day.
 
-    A day's earlier deliveries stay, unless ``replace`` is set. Landing a ``delivery`` twice changes nothing;
-    without a name, it is known by its content. Postings without a date are kept in a partition of their own.
+    A day's earlier deliveries stay, unless ``replace`` is set. Landing a ``delivery`` twice changes nothing, and
+    other postings under its name raise ``RefusedError``; without a name, it is known by its content. Postings
+    without a date are kept in a partition of their own.
     """
     table, postings = landed_postings(postings.sparkSession, path), conform(postings, POSTINGS)
-    if delivery is None:
-        checksum = F.sum(F.xxhash64(F.struct("*").cast("string")).cast("decimal(38,0)"))
-        delivery = "content-{}-{}".format(*postings.agg(F.count("*"), checksum).first())
-    with Scratch(table.spark) as scratch:
-        if replace:
-            # Nothing is removed until the whole delivery has been read.
-            postings = scratch.table(postings)
-            table.delete(days_in(postings, "oper_date"))
-        table.put_batch(postings, delivery)
+    receipts, (checksum, days) = Receipts(table.spark, f"{path}/_receipts"), Content.of(postings)
+    name = delivery or f"content-{checksum}"
+    with Publication(table.spark, path) as publication:
+        if not receipts.has(name, {"postings": checksum}):
+            if replace:
+                publication.replace(table, postings.withColumn("batch_id", F.lit(name)), days)
+            else:
+                publication.additions_to(table).put_batch(postings, name)
+            receipts.add(publication, name, {"postings": checksum}, days)
     return table
 
 
@@ -88,27 +92,42 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 class LineIntake:
-    """Two tables under one folder: the postings read from text lines, and the malformed lines."""
+    """Three tables under one folder: the postings read from text lines, the malformed lines, and each file's days."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self.spark = spark
+        self.spark, self.root = spark, root
         self.postings = DayTable(spark, f"{root}/postings", TYPED_LINES, "oper_date", LINE_KEY).create()
-        self._malformed_path = f"{root}/malformed_lines"
-        make_folder(spark, self._malformed_path)
+        self._malformed_path, self._files_path = f"{root}/malformed_lines", f"{root}/file_days"
+        for path in (self._malformed_path, self._files_path):
+            make_folder(spark, path)
 
     def malformed(self) -> DataFrame:
         """The quarantined lines, with file, line number, text and reason."""
         return self.spark.read.schema(MALFORMED_LINES).parquet(self._malformed_path)
 
     def take_in(self, lines: DataFrame) -> None:
-        """Store the lines that neither table holds yet, so a file delivered again adds no rows."""
-        stored = self.postings.read().select(*LINE_KEY).unionByName(self.malformed().select(*LINE_KEY))
-        seen = lookup(stored, lines.select("file_name").distinct(), ["file_name"], how="left_semi")
+        """Store the lines that are not stored yet, so a file delivered again adds no rows.
+
+        If a stored line of a file now says something else, nothing is stored and ``RefusedError`` is raised.
+        """
+        with Publication(self.spark, self.root) as publication:
+            self.stage(lines, publication)
+
+    def stage(self, lines: DataFrame, publication: Publication) -> set[Day]:
+        """``take_in`` as part of a larger publication. Returns the days of the new postings."""
         with Scratch(self.spark) as scratch:
-            parsed = scratch.table(parse_lines(lines.join(seen, LINE_KEY, "left_anti")))
-            self.postings.append(parsed.where(F.col("status") == OK))
-            malformed = parsed.where(~F.col("status").isin(OK, *HARMLESS)).withColumnRenamed("status", "reason")
-            malformed.select(*MALFORMED_LINES.names).write.mode("append").parquet(self._malformed_path)
+            parsed = scratch.table(parse_lines(lines))
+            known = parsed.join(self._stored_lines(parsed.select("file_name").distinct()), LINE_KEY, "left")
+            if (altered := known.where(F.col("stored") != _meaning()).first()) is not None:
+                raise RefusedError(f"line {altered.line_no} of {altered.file_name} was taken in with other content")
+
+            new = known.where(F.col("stored").isNull() & ~F.col("status").isin(*HARMLESS))
+            typed, malformed = new.where(F.col("status") == OK), new.where(F.col("status") != OK)
+            publication.additions_to(self.postings).append(typed)
+            reasons = conform(malformed.withColumnRenamed("status", "reason"), MALFORMED_LINES)
+            reasons.write.parquet(publication.additions(self._malformed_path))
+            file_days = write_table(conform(new, _FILE_DAYS).distinct(), publication.additions(self._files_path))
+            return days_in(file_days, "oper_date")
 
     def receipt(self, lines: DataFrame) -> DataFrame:
         """What became of every line: the stored ones, and the blank and header lines among ``lines``."""
@@ -116,3 +135,17 @@ class LineIntake:
         malformed = self.malformed().select(*LINE_KEY, F.col("reason").alias("status"))
         stored = self.postings.read().withColumn("status", F.lit(OK))
         return skipped.unionByName(malformed).unionByName(stored, allowMissingColumns=True)
+
+    def _stored_lines(self, files: DataFrame) -> DataFrame:
+        """What the stored lines of these files meant. Only the days that the files have had are read."""
+        file_days = self.spark.read.schema(_FILE_DAYS).parquet(self._files_path)
+        days = days_in(lookup(file_days, files, ["file_name"], how="left_semi"), "oper_date")
+        stored = self.postings.read(days).withColumn("status", F.lit(OK))
+        if None in days:
+            malformed = self.malformed().withColumnRenamed("reason", "status")
+            stored = stored.unionByName(malformed, allowMissingColumns=True)
+        return lookup(stored, files, ["file_name"], how="left_semi").select(*LINE_KEY, _meaning().alias("stored"))
+
+
+def _meaning() -> Column:
+    return F.struct("status", *POSTING_BODY.names)

@@ -3,9 +3,10 @@
 A load replaces every one of its days, even with no rows, and leaves all other days alone, so
 it can be run again at will. It does not cascade to later days. A null or repeated key fails
 it, or with ``quarantine=True`` is set aside. An amount of 10^15 or more always fails it.
-A failed load is logged with its message, puts back whatever it had written, and raises.
+A failed load is logged with its message, changes no table, and raises.
 """
 
+from collections import Counter
 from collections.abc import Collection
 from dataclasses import dataclass, replace
 from datetime import date
@@ -18,10 +19,20 @@ from daybook.operators.runs import spread_days, spread_days_by_week
 from daybook.operators.turnover import turnover_candidates
 from daybook.period import NO_DAYS, Period, consecutive_periods
 from daybook.plans.merges import settle
-from daybook.plans.staging import CheckedLoad, LoadError, Publication, check_load, fit_rows, narrowed, stage_load
+from daybook.plans.staging import (
+    CheckedLoad,
+    LoadError,
+    check_load,
+    fit_rows,
+    logged_publication,
+    narrowed,
+    publish_load,
+    stage_load,
+)
 from daybook.scratch import Scratch
 from daybook.sources.day_table import DayTable
 from daybook.sources.ledger import Ledger
+from daybook.sources.publication import Publication, finish_stopped
 from daybook.sources.schemas import MART_KEY
 from daybook.sources.warehouse import BALANCE_TABLE, TURNOVER_TABLE, Warehouse
 
@@ -43,14 +54,14 @@ def seed_balances(
     days, and fail the seed if the mart holds their key already.
     """
     settle(warehouse)
-    with Publication(warehouse) as publication:
+    with Scratch(warehouse.spark) as scratch, Publication(warehouse.spark, warehouse.root) as publication:
         candidates = seed_candidates(opening, rates, seed_date)
-        seed = stage_load(candidates, "seed", publication.scratch, quarantine=quarantine)
+        seed = stage_load(candidates, "seed", scratch, quarantine=quarantine)
         other_days = set(seed.row_counts) - {seed_date}
         _reject_stored_keys(warehouse.balance, seed, other_days)
         rows = seed.rows.unionByName(warehouse.balance.read(other_days))
-        publication.publish(warehouse.balance, replace(seed, rows=rows), {seed_date, *other_days})
-        warehouse.mark_seeded(seed_date)
+        publish_load(publication, warehouse, warehouse.balance, replace(seed, rows=rows), {seed_date, *other_days})
+    warehouse.mark_seeded(seed_date)
 
 
 def load_turnover(warehouse: Warehouse, ledger: Ledger, days: Collection[date], *, quarantine: bool = False) -> None:
@@ -96,9 +107,10 @@ def reload_marts(
     if not (days or period or seed):
         return
     loads = {TURNOVER_TABLE: sorted(days), BALANCE_TABLE: period}
-    with Publication(warehouse) as publication, warehouse.log.recording(loads) as counts:
+    counts: dict[str, Counter[date]] = {}
+    with Scratch(warehouse.spark) as scratch, logged_publication(warehouse, loads, counts) as publication:
         settle(warehouse)
-        scratch, staged = publication.scratch, []
+        staged = []
         turnover = warehouse.turnover.read(set(period).difference(days)) if period else None
         previous = warehouse.balance.read([period.eve]) if period else None
         if seed is not None:
@@ -124,7 +136,7 @@ def reload_marts(
         if seed is not None:
             publication.replace(warehouse.quarantine["seed"], None, warehouse.quarantine["seed"].days())
         for mart, load, replaced in staged:
-            publication.publish(mart, load, replaced)
+            publish_load(publication, warehouse, mart, load, replaced)
     if seed is not None:
         warehouse.mark_seeded(seed.on_date)
 
@@ -163,6 +175,7 @@ def resume_month(
     quarantine: bool = False,
 ) -> None:
     """Finish a month's load that stopped, loading only the days that the log does not show as finished."""
+    finish_stopped(warehouse.spark, warehouse.root)
     unfinished = warehouse.log.unfinished_days(TURNOVER_TABLE, period)
     load_turnover(warehouse, ledger, unfinished, quarantine=quarantine)
     resume_balances(warehouse, ledger, opening, seed_date, period, quarantine=quarantine)
@@ -182,6 +195,7 @@ def resume_balances(
     If the mart was never seeded, no balance counts as finished: the seed and all days are loaded as one unit.
     The ledger's postings are not read.
     """
+    finish_stopped(warehouse.spark, warehouse.root)
     if warehouse.is_seeded() or seed_date in warehouse.balance.days():
         for missing in consecutive_periods(warehouse.log.unfinished_days(BALANCE_TABLE, period)):
             load_balances(warehouse, ledger.accounts, missing, quarantine=quarantine)
@@ -204,7 +218,7 @@ def withdraw_days(warehouse: Warehouse, days: Collection[date]) -> None:
     """Remove days from both marts and the quarantine, and log them as withdrawn. Later balances stay as they were."""
     settle(warehouse)
     warehouse.log.withdraw({TURNOVER_TABLE: days, BALANCE_TABLE: days})
-    with Publication(warehouse) as publication:
+    with Publication(warehouse.spark, warehouse.root) as publication:
         for table in (warehouse.turnover, warehouse.balance, *warehouse.quarantine.values()):
             publication.replace(table, None, days)
 

@@ -38,6 +38,7 @@ class Marts:
     @classmethod
     def stored(cls, warehouse: Warehouse, accounts: DataFrame, period: Period) -> Marts:
         """The marts as the loads left them."""
+        warehouse.require_settled()
         spans = version_spans(accounts, period, open_ended=False).drop("versions")
         days = with_span(warehouse.balance.read(period), spans, "on_date")
         runs = days.withColumn("valid_from", F.col("on_date")).withColumnRenamed("on_date", "valid_to")
@@ -81,6 +82,7 @@ class Marts:
 
 def side_by_side(warehouse: Warehouse) -> DataFrame:
     """Both stored marts in one table: a row for each key that either holds."""
+    warehouse.require_settled()
     turnover = warehouse.turnover.read().withColumn("in_turnover", F.lit(True))
     balance = warehouse.balance.read().withColumn("in_balance", F.lit(True))
     flags = ["in_turnover", "in_balance"]

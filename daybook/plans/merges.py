@@ -1,29 +1,63 @@
-"""Adding batches of postings to the stored marts. A batch writes only the rows of its own accounts."""
+"""Adding named batches of postings to both stored marts, each once and as one logged unit.
 
-from pyspark.sql import Column, DataFrame
+The changes to both marts are worked out and checked before either is touched. They are then published together
+with the batch's postings, its receipt and its log records. So a failure leaves no trace but its log record, and a
+merge that was stopped halfway is finished by whichever job comes next.
+"""
+
+from collections import Counter
+from dataclasses import dataclass
+from datetime import date
+from itertools import takewhile
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.money import TOTAL, is_oversized, or_zero, plus
+from daybook.functions.money import is_oversized, or_zero, plus
 from daybook.operators.balance import balance_runs
-from daybook.operators.keys import OVERSIZED, accepted, has_good_key, rejected
+from daybook.operators.keys import OVERSIZED, has_good_key, rejected
 from daybook.operators.legs import account_day_totals, has_movement
 from daybook.operators.runs import spread_days
 from daybook.operators.skew import broadcast_if_small, lookup
 from daybook.operators.turnover import value_totals
-from daybook.period import Period
-from daybook.plans.staging import LoadError, check_load, narrowed
+from daybook.period import ONE_DAY, Period
+from daybook.plans.landing import landed_postings
+from daybook.plans.staging import LoadError, check_load, logged_publication, narrowed
 from daybook.scratch import Scratch
-from daybook.sources.day_table import Day, days_in
-from daybook.sources.journal import Journal
+from daybook.sources.day_table import Day, DayTable, days_in
 from daybook.sources.ledger import Ledger
+from daybook.sources.publication import Progress, Publication, finish_stopped
+from daybook.sources.receipts import Content, Receipts
 from daybook.sources.revised_table import RevisedTable
-from daybook.sources.schemas import BALANCE_AMOUNTS, DAY, LONG, MART_KEY, TEXT, TURNOVER_AMOUNTS, schema_of
-from daybook.sources.warehouse import Warehouse
+from daybook.sources.schemas import BALANCE_AMOUNTS, MART_KEY, POSTINGS, TURNOVER_AMOUNTS, no_rows
+from daybook.sources.warehouse import BALANCE_TABLE, TURNOVER_TABLE, Warehouse
+
+
+class Merged(NamedTuple):
+    """Whether the batch was new, and the turnover rows that it changed when it was.
+
+    These have ``action`` 'insert', 'update' or 'delete' and the new amounts.
+    """
+
+    is_new: bool
+    changes: DataFrame
 
-TURNOVER_CHANGES = schema_of(
-    on_date=DAY, account_rk=LONG, action=TEXT, **dict.fromkeys(TURNOVER_AMOUNTS, TOTAL), row_count=LONG
-)
-_DELETE = "delete"
+
+@dataclass(frozen=True)
+class _MartChange:
+    """The changed keys of a mart as candidates. One that is ``gone`` leaves it, and one that is ``unfit`` too."""
+
+    mart: RevisedTable
+    load_name: str
+    candidates: DataFrame
+
+    def row_counts(self) -> Counter[date]:
+        """How many rows of the mart change on each day that has a candidate."""
+        return Counter(dict(self.candidates.groupBy("on_date").agg(F.count_if(has_good_key())).collect()))
+
+    def fit_rows(self) -> DataFrame:
+        return narrowed(self.candidates).where("NOT gone AND NOT unfit").select(*self.mart.schema.names)
 
 
 def merge_postings(
@@ -34,73 +68,72 @@ def merge_postings(
     *,
     quarantine: bool = False,
     final: bool = True,
-) -> DataFrame:
-    """Add a batch of postings to the stored turnover, without reading any earlier posting.
-
-    Returns the rows that the batch changed, with ``action`` 'insert', 'update' or 'delete' and
-    the new amounts. Rouble amounts are rounded anew from the new totals, so the mart ends up as
-    if it had been loaded from all postings at once. A ``batch_name`` is only ever applied once.
-    With ``period``, postings of other days are ignored.
-
-    A batch that is not ``final`` is one of a series that ``conclude_merges`` ends. It rewrites no day,
-    and quarantines bad keys and oversized totals alike, since a later batch may cancel them.
-    """
+    on_published: Progress | None = None,
+) -> Merged:
+    """Add a batch of postings to the stored marts, without reading any earlier posting.
 
-    def check(changes: DataFrame) -> None:
-        if final:
-            check_load(narrowed(changes.where(F.col("action") != _DELETE)), "turnover", quarantine=quarantine)
+    Rouble amounts are rounded anew from the new totals, and each change is carried through all later stored balances
+    of its account. So the marts end up as if they had been loaded from all postings at once. Only changed days are
+    written and logged. Postings outside ``period`` change nothing; without a period, only turnover is kept.
 
-    with Scratch(warehouse.spark) as scratch:
-        _journal(warehouse).run_once(
-            batch_name,
-            plan=lambda: _plan_merge(warehouse, batch, period, scratch),
-            check=check,
-            apply=lambda changes: _apply_merge(warehouse, changes),
-        )
-    if final:
-        warehouse.turnover.compact()
-    amounts = {name: F.when(F.col("action") != _DELETE, F.col(name)) for name in TURNOVER_AMOUNTS}
-    return accepted(narrowed(_journal(warehouse).changes(batch_name)).withColumns(amounts)).drop("oversized")
-
-
-def carry_forward(
-    warehouse: Warehouse, accounts: DataFrame, changes: DataFrame, period: Period, *, final: bool = True
-) -> None:
-    """Recompute the stored balances of each account whose turnover is in ``changes``, from its first such day on.
+    A known name with the same rows, in any order, is skipped. With other rows it raises ``RefusedError``.
 
-    Balances with a bad key stay left out. Doing this twice is harmless. An oversized balance fails a ``final``
-    batch; otherwise it waits in quarantine, as do those that follow an oversized turnover.
+    A batch that is not ``final`` is one of a feed that ``conclude_merges`` ends. It rewrites no day, leaves its
+    postings to the feed, and quarantines bad keys and oversized totals alike, since a later batch may cancel them.
     """
+    finish_stopped(warehouse.spark, warehouse.root)
+    receipts, report = merged_batches(warehouse), f"{warehouse.root}/merges/changes/{batch_name}"
     with Scratch(warehouse.spark) as scratch:
-        in_period = changes.where(period.holds("on_date"))
-        touched = scratch.table(in_period.groupBy("account_rk").agg(F.min("on_date").alias("changed_from")))
-        touched = broadcast_if_small(touched)
-        held = _oversized(warehouse, "turnover").where(period.holds("on_date"))
-        held = held.groupBy("account_rk").agg(F.min("on_date").alias("held_from"))
-        inputs = (accounts, warehouse.turnover.read(period), warehouse.balance.read([period.eve]))
-        runs = balance_runs(*(lookup(rows, touched, ["account_rk"], how="left_semi") for rows in inputs), period)
-        runs = runs.where(has_good_key("valid_from")).join(touched, "account_rk").join(held, "account_rk", "left")
-        days = spread_days(scratch.table(runs.where("valid_to >= changed_from"))).where("on_date >= changed_from")
-        if final:
-            check_load(narrowed(days), "balance")
-        unfit = is_oversized(*BALANCE_AMOUNTS) | F.expr("(on_date >= held_from) IS TRUE")
-        _revise(warehouse, warehouse.balance, "balance", days.withColumn("unfit", unfit), gone=F.lit(False))
-    if final:
-        warehouse.balance.compact()
+        with warehouse.log.failures_of(TURNOVER_TABLE, BALANCE_TABLE):
+            postings = no_rows(warehouse.spark, POSTINGS).unionByName(batch.postings, allowMissingColumns=True)
+            postings = scratch.table(postings) if final else postings
+            checksum, days = Content.of(postings)
+            if receipts.has(batch_name, {"postings": checksum}):
+                return Merged(False, warehouse.spark.read.parquet(report))
+            if final:
+                settle(warehouse)
+            changes = _plan(warehouse, Ledger(postings, batch.accounts, batch.rates), period, scratch)
+            counts = {table: change.row_counts() for table, change in changes.items()}
+
+        changed_days = {table: sorted(+own) for table, own in counts.items()}
+        with logged_publication(warehouse, changed_days, counts, on_published) as publication:
+            if final:
+                for change in changes.values():
+                    check_load(narrowed(change.candidates.where("NOT gone")), change.load_name, quarantine=quarantine)
+            for table, change in changes.items():
+                _stage(warehouse, publication, change, set(counts[table]), final)
+            if final:
+                publication.additions_to(merged_postings(warehouse)).put_batch(postings, batch_name)
+            _report(changes[TURNOVER_TABLE].candidates).write.parquet(publication.additions(report))
+            receipts.add(publication, batch_name, {"postings": checksum}, days)
+    for change in changes.values():
+        change.mart.compact_if_due()
+    return Merged(True, warehouse.spark.read.parquet(report))
+
+
+def merged_batches(warehouse: Warehouse) -> Receipts:
+    """The name, checksum and days of each batch that was merged."""
+    return Receipts(warehouse.spark, f"{warehouse.root}/merges/receipts")
+
+
+def merged_postings(warehouse: Warehouse) -> DayTable:
+    """The postings of the merged batches, by business day and by name."""
+    return landed_postings(warehouse.spark, f"{warehouse.root}/merges/postings")
 
 
 def conclude_merges(warehouse: Warehouse) -> None:
     """End a series of batches: settle the marts, and fail if an amount is still too large for them."""
     settle(warehouse)
-    for load_name in ("turnover", "balance"):
-        if (held := _oversized(warehouse, load_name).first()) is not None:
-            key = f"(on_date, account_rk) = ({held.on_date}, {held.account_rk})"
-            raise LoadError(f"{load_name} load: amounts of 10^15 or more, such as {key}")
+    for load_name, table in (("turnover", TURNOVER_TABLE), ("balance", BALANCE_TABLE)):
+        with warehouse.log.failures_of(table):
+            if (held := _oversized(warehouse, load_name).first()) is not None:
+                key = f"(on_date, account_rk) = ({held.on_date}, {held.account_rk})"
+                raise LoadError(f"{load_name} load: amounts of 10^15 or more, such as {key}")
 
 
 def settle(warehouse: Warehouse) -> None:
-    """Finish any merge that stopped, so that it cannot undo a later load, and compact both marts."""
-    _journal(warehouse).finish(lambda changes: _apply_merge(warehouse, changes))
+    """Finish any load or merge that was stopped while it published, and compact both marts."""
+    finish_stopped(warehouse.spark, warehouse.root)
     warehouse.turnover.compact()
     warehouse.balance.compact()
 
@@ -112,42 +145,85 @@ def stored_totals(warehouse: Warehouse, days: set[Day]) -> DataFrame:
     return in_mart.select(*columns).union(set_aside.select(*columns))
 
 
-def _journal(warehouse: Warehouse) -> Journal:
-    return Journal(warehouse.spark, f"{warehouse.root}/turnover_merges", TURNOVER_CHANGES)
-
-
 def _oversized(warehouse: Warehouse, load_name: str) -> DataFrame:
-    return warehouse.quarantine[load_name].read().where(F.col("reason") == OVERSIZED)
+    return warehouse.quarantine[load_name].read().where(F.col("reason") == OVERSIZED).select(*MART_KEY)
 
 
-def _plan_merge(warehouse: Warehouse, batch: Ledger, period: Period | None, scratch: Scratch) -> DataFrame:
+def _plan(warehouse: Warehouse, batch: Ledger, period: Period | None, scratch: Scratch) -> dict[str, _MartChange]:
     postings = batch.postings if period is None else batch.postings.where(period.holds("oper_date"))
     added = scratch.table(account_day_totals(postings).where(has_movement()))
-    posted = broadcast_if_small(added.select("account_rk"))
-    stored, accounts = (
-        lookup(rows, posted, ["account_rk"], how="left_semi")
-        for rows in (stored_totals(warehouse, days_in(added, "on_date")), batch.accounts)
-    )
+    days, posted = days_in(added, "on_date"), broadcast_if_small(added.select("account_rk"))
+
+    def of_posted(rows: DataFrame) -> DataFrame:
+        return lookup(rows, posted, ["account_rk"], how="left_semi")
+
+    totals = _new_totals(added, of_posted(stored_totals(warehouse, days)))
+    valued = value_totals(totals, of_posted(batch.accounts), batch.rates, period)
+    unfit = ~F.col("gone") & (~has_good_key() | is_oversized(*TURNOVER_AMOUNTS))
+    turnover = _MartChange(warehouse.turnover, "turnover", scratch.table(valued.withColumn("unfit", unfit)))
+    if period is None:
+        return {TURNOVER_TABLE: turnover}
+
+    carried = _with_later_loads(warehouse, period)
+    keys = turnover.candidates.select(*MART_KEY)
+    unchanged = of_posted(warehouse.turnover.read(carried)).join(keys, MART_KEY, "left_anti")
+    movements = unchanged.unionByName(turnover.fit_rows())
+    runs = balance_runs(of_posted(batch.accounts), movements, of_posted(warehouse.balance.read([period.eve])), carried)
+    held = _oversized(warehouse, "turnover").where(carried.holds("on_date")).join(keys, MART_KEY, "left_anti")
+    held = held.union(turnover.candidates.where(F.col("unfit") & has_good_key()).select(*MART_KEY))
+    stored = of_posted(warehouse.balance.read(carried.from_earliest(days)))
+    balances = _changed_balances(runs, stored, of_posted(_oversized(warehouse, "balance")), held)
+    return {TURNOVER_TABLE: turnover, BALANCE_TABLE: _MartChange(warehouse.balance, "balance", scratch.table(balances))}
+
+
+def _with_later_loads(warehouse: Warehouse, period: Period) -> Period:
+    """The period and the loaded days that follow on from it, whose balances a change reaches as well."""
+    later = Period(period.last + ONE_DAY, max(warehouse.balance.days(), default=period.last))
+    loaded = warehouse.log.finished_days(BALANCE_TABLE, later) if later else {}
+    return Period(period.first, max(takewhile(loaded.__contains__, later), default=period.last))
+
+
+def _new_totals(added: DataFrame, stored: DataFrame) -> DataFrame:
     totals = (
         added.join(stored.toDF(*MART_KEY, "old_credit", "old_debet"), MART_KEY, "left")
         .withColumn("credit_amount", plus(F.col("credit_amount"), or_zero("old_credit")))
         .withColumn("debet_amount", plus(F.col("debet_amount"), or_zero("old_debet")))
     )
-    action = F.when(~has_movement(), _DELETE).when(F.col("old_credit").isNull(), "insert").otherwise("update")
-    changed = totals.withColumn("action", action).drop("old_credit", "old_debet")
-    return value_totals(changed, accounts, batch.rates, period)
+    action = F.when(~has_movement(), "delete").when(F.col("old_credit").isNull(), "insert").otherwise("update")
+    return totals.withColumns({"action": action, "gone": ~has_movement()}).drop("old_credit", "old_debet")
+
 
+def _changed_balances(runs: DataFrame, stored: DataFrame, waiting: DataFrame, held_turnover: DataFrame) -> DataFrame:
+    """The days of ``runs`` that differ from the ``stored`` balance, or whose balance is ``waiting`` in quarantine.
 
-def _apply_merge(warehouse: Warehouse, changes: DataFrame) -> None:
-    gone = F.col("action") == _DELETE
-    unfit = ~gone & (~has_good_key() | is_oversized(*TURNOVER_AMOUNTS))
-    _revise(warehouse, warehouse.turnover, "turnover", changes.withColumn("unfit", unfit), gone)
+    A balance is unfit if it is oversized, or follows turnover that is held in quarantine for its size.
+    """
+    former = stored.select(*MART_KEY, F.struct(*BALANCE_AMOUNTS).alias("old"))
+    same = " AND ".join(["old IS NOT NULL", *(f"old.{name} <=> {name}" for name in BALANCE_AMOUNTS)])
+    held = held_turnover.groupBy("account_rk").agg(F.min("on_date").alias("held_from"))
+    unfit = is_oversized(*BALANCE_AMOUNTS) | F.expr("(on_date >= held_from) IS TRUE")
+    return (
+        spread_days(runs.where(has_good_key("valid_from")).join(held, "account_rk", "left"))
+        .join(former.unionByName(waiting, allowMissingColumns=True), MART_KEY)
+        .withColumns({"unfit": unfit, "gone": F.lit(False)})
+        .where(f"unfit OR NOT ({same})")
+        .select(*MART_KEY, *BALANCE_AMOUNTS, "row_count", "unfit", "gone")
+    )
+
+
+def _stage(warehouse: Warehouse, publication: Publication, change: _MartChange, days: set[date], final: bool) -> None:
+    """Put each key into the mart, or if it is unfit into the quarantine, or if it is gone into neither."""
+    keys, unfit = change.candidates.select(*MART_KEY), change.candidates.where("unfit")
+    quarantine = warehouse.quarantine[change.load_name]
+    listed = quarantine.read(days).join(keys, MART_KEY, "left_semi")
+    if aside := days_in(unfit.select("on_date").union(listed.select("on_date")), "on_date"):
+        publication.replace(quarantine, quarantine.upserted(rejected(unfit, change.load_name), keys, aside), aside)
+    if final:
+        publication.replace(change.mart, change.mart.upserted(change.fit_rows(), keys, days), days)
+    else:
+        change.mart.revise(narrowed(change.candidates).withColumn("removed", F.expr("gone OR unfit")), publication)
 
 
-def _revise(warehouse: Warehouse, mart: RevisedTable, load_name: str, candidates: DataFrame, gone: Column) -> None:
-    """Put each key into the mart, or if it is ``unfit`` into the quarantine, or if it is ``gone`` into neither."""
-    mart.revise(narrowed(candidates).withColumn("removed", gone | F.col("unfit")))
-    quarantine, keys, unfit = warehouse.quarantine[load_name], candidates.select(*MART_KEY), candidates.where("unfit")
-    listed = quarantine.read().join(keys, MART_KEY, "left_semi")
-    if days := days_in(unfit.select("on_date").union(listed.select("on_date")), "on_date"):
-        quarantine.upsert(rejected(unfit, load_name), keys, days)
+def _report(turnover: DataFrame) -> DataFrame:
+    amounts = (F.when(~F.col("gone"), F.col(name)).alias(name) for name in TURNOVER_AMOUNTS)
+    return narrowed(turnover).where(has_good_key()).select(*MART_KEY, "action", *amounts)

@@ -7,6 +7,7 @@ stored. Some replay how the postings arrived, to show what a late delivery did t
 from contextlib import suppress
 from dataclasses import replace
 from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ from daybook.functions.dates import arrival_delay, wall_time
 from daybook.operators.history import merge_account_updates, merge_rate_updates, repair_timeline
 from daybook.period import ONE_DAY, Period
 from daybook.plans import loads, merges, restatements
+from daybook.plans.balance_history import load_balance_history
 from daybook.plans.deliveries import Delivery, StoredSources, load_delivery
 from daybook.plans.landing import LineIntake, land_postings, landing_totals
 from daybook.plans.marts import Marts, changed_rows, control_totals, mart_changes, side_by_side
@@ -34,6 +36,8 @@ from daybook.plans.staging import LoadError
 from daybook.scratch import checkpointed, fresh_path
 from daybook.sources.folders import write_table
 from daybook.sources.ledger import Ledger, read_source
+from daybook.sources.load_log import COMPLETED
+from daybook.sources.receipts import RefusedError
 from daybook.sources.warehouse import Warehouse
 
 TURN_OF_MONTH = Period(date(2018, 1, 25), FOLLOWING_WEEK.last)
@@ -190,7 +194,7 @@ def turnover_late_merge(spark: SparkSession, data_dir: str, period: Period = MON
     ledger = Ledger.read(spark, data_dir)
     warehouse = new_warehouse(spark)
     loads.load_turnover(warehouse, ledger.where(arrival_delay() <= 0), period)
-    return merges.merge_postings(warehouse, ledger.where(arrival_delay() > 0), "late-postings", period)
+    return merges.merge_postings(warehouse, ledger.where(arrival_delay() > 0), "late-postings", period).changes
 
 
 def balance_late_restatement(
@@ -222,16 +226,38 @@ def stale_days_refresh(
     loads.withdraw_days(warehouse, [day])
     before, last_earlier_id = checkpointed(side_by_side(warehouse)), warehouse.log.last_id()
     restatements.refresh_stale_days(warehouse, ledger, period)
+    return _days_since(warehouse, before, last_earlier_id, period).withColumnRenamed("logged", "reloaded")
 
-    key = ["table_name", "on_date"]
-    reloaded = warehouse.log.read().where(F.col("id") > last_earlier_id).select(*key, F.lit(True).alias("reloaded"))
-    return (
-        control_totals(warehouse, period)
-        .join(reloaded, key, "left")
-        .join(changed_rows(before, side_by_side(warehouse)), key, "left")
-        .fillna({"reloaded": False, "changed_rows": 0})
-        .select(*key, "reloaded", "changed_rows", "row_count", "total_rub")
-    )
+
+def late_batches_to_marts(
+    spark: SparkSession, data_dir: str, period: Period = MONTH, closed_at: datetime = MONTH_CLOSED_AT
+) -> DataFrame:
+    """Close a month and offer it four batches; returns what each offer did to each day of both marts.
+
+    The first holds the arrivals of the day after the close, and is stopped between the marts and resumed. Then it is
+    offered again, then all later arrivals under its name, and at last those under a name of their own.
+    """
+    ledger = Ledger.read(spark, data_dir)
+    warehouse = _seeded(spark, data_dir, ledger, period, quarantine=True)
+    loads.load_range(warehouse, ledger.known_at(closed_at), period, quarantine=True)
+    late, later = (ledger.where(F.col("loaded_at") >= wall_time(since)) for since in (closed_at, closed_at + ONE_DAY))
+    first = late.known_at(closed_at + ONE_DAY)
+
+    reports = []
+    for offer_no, (batch, name) in enumerate([(first, "A"), (first, "A"), (later, "A"), (later, "B")], start=1):
+        before, last_earlier_id = checkpointed(side_by_side(warehouse)), warehouse.log.last_id()
+        outcome = _offer(warehouse, batch, name, period, is_stopped=offer_no == 1)
+        days = _days_since(warehouse, before, last_earlier_id, period)
+        reports.append(checkpointed(days.withColumns({"offer_no": F.lit(offer_no), "outcome": F.lit(outcome)})))
+    figures = ["changed_rows", "row_count", "total_rub", "logged"]
+    return reduce(DataFrame.unionByName, reports).select("offer_no", "table_name", "on_date", "outcome", *figures)
+
+
+def balance_version_history(spark: SparkSession, data_dir: str, period: Period = MONTH) -> DataFrame:
+    """Store every version of the period's daily balances with the days on which it stood, and return them."""
+    warehouse = new_warehouse(spark)
+    load_balance_history(warehouse, Ledger.read(spark, data_dir), read_source(spark, data_dir, "opening"), period)
+    return warehouse.balance_history.read()
 
 
 def deliveries_to_marts(
@@ -287,6 +313,36 @@ def _seeded(spark: SparkSession, data_dir: str, ledger: Ledger, period: Period,
     return warehouse
 
 
+def _offer(warehouse: Warehouse, batch: Ledger, name: str, period: Period, is_stopped: bool) -> str:
+    """Merge a batch and say what became of it. If it ``is_stopped``, a newly opened warehouse must finish it."""
+
+    def between_marts(path: str) -> None:
+        if is_stopped and path == warehouse.turnover.path:
+            raise SystemExit
+
+    try:
+        merged = merges.merge_postings(warehouse, batch, name, period, quarantine=True, on_published=between_marts)
+    except SystemExit:
+        merges.settle(Warehouse(warehouse.spark, warehouse.root))
+        return "merged"
+    except RefusedError:
+        return "refused"
+    return "merged" if merged.is_new else "skipped"
+
+
+def _days_since(warehouse: Warehouse, before: DataFrame, last_earlier_id: int, period: Period) -> DataFrame:
+    """Per mart and day: whether a load has been ``logged`` since ``before``, the changed rows and the totals."""
+    key = ["table_name", "on_date"]
+    completed = warehouse.log.read().where((F.col("id") > last_earlier_id) & (F.col("status") == COMPLETED))
+    return (
+        control_totals(warehouse, period)
+        .join(completed.select(*key, F.lit(True).alias("logged")), key, "left")
+        .join(changed_rows(before, side_by_side(warehouse)), key, "left")
+        .fillna({"logged": False, "changed_rows": 0})
+        .select(*key, "logged", "changed_rows", "row_count", "total_rub")
+    )
+
+
 def _as_logged(spark: SparkSession, data_dir: str, ledger: Ledger, period: Period) -> Warehouse:
     """The given log, and the marts that its loads left: each day has the postings that had arrived by its load."""
     log = read_source(spark, data_dir, "load_log")

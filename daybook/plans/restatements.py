@@ -33,6 +33,7 @@ def restate_late_postings(
     Turnover is reloaded for the days of those postings, and balances from the earliest of them.
     Returns the balance rows that changed, with their old and new values.
     """
+    settle(warehouse)
     late = ledger.postings.where(period.holds("oper_date") & (F.col("loaded_at") >= wall_time(closed_at)))
     days = days_in(late, "oper_date")
     reopened = period.from_earliest(days)
@@ -47,6 +48,7 @@ def refresh_stale_days(warehouse: Warehouse, ledger: Ledger, period: Period, *,
     A day is also missing if a mart lacks it although the sources give it rows, whatever the log says.
     Returns the days whose balances were reloaded. Arrival times must be in UTC, as the log's are.
     """
+    settle(warehouse)
     plan = plan_reloads(warehouse.log.read(), ledger.postings, period).collect()
     turnover_days = {day.on_date for day in plan if day.reload_turnover}
     turnover_days |= warehouse.log.withdrawn_days(TURNOVER_TABLE, period)

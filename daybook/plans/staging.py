@@ -1,9 +1,10 @@
 """Check first, publish second: no stored day changes until every new row is known to be fit."""
 
 from collections import Counter
-from collections.abc import Collection, Iterator
-from contextlib import ExitStack, contextmanager
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ from daybook.functions.money import AMOUNT, is_oversized
 from daybook.operators.keys import amount_columns, has_good_key, rejected
 from daybook.scratch import Scratch
 from daybook.sources.day_table import Day, DayTable
+from daybook.sources.load_log import LoadLog
+from daybook.sources.publication import Progress, Publication
 from daybook.sources.warehouse import Warehouse
 
 _FIT = "fit"
@@ -75,40 +78,31 @@ def stage_load(candidates: DataFrame, load_name: str, scratch: Scratch, *, quara
     return check_load(scratch.table(narrowed(candidates)), load_name, quarantine=quarantine)
 
 
-class Publication(ExitStack):
-    """The writes of one job. If its ``with`` block raises, every table gets back the rows that it had.
+def publish_load(
+    publication: Publication, warehouse: Warehouse, mart: DayTable, load: CheckedLoad, days: Collection[Day]
+) -> None:
+    """Make ``days`` of the mart hold exactly the load's rows, and its quarantine the keys that it set aside."""
+    publication.replace(warehouse.quarantine[load.load_name], load.set_aside, days)
+    publication.replace(mart, load.rows, days)
 
-    Spark commits one write to one table. This extends that to all marts and quarantines of a job.
-    """
 
-    def __init__(self, warehouse: Warehouse) -> None:
-        super().__init__()
-        self._warehouse = warehouse
-        self.scratch = self.enter_context(Scratch(warehouse.spark))
-
-    def publish(self, mart: DayTable, load: CheckedLoad, days: Collection[Day]) -> None:
-        """Make ``days`` of the mart hold exactly the load's rows, and its quarantine the keys that it set aside."""
-        self.replace(self._warehouse.quarantine[load.load_name], load.set_aside, {*days, *load.set_aside_days})
-        self.replace(mart, load.rows, days)
-
-    def replace(self, table: DayTable, rows: DataFrame | None, days: Collection[Day]) -> None:
-        """Make ``rows`` the content of ``days``; None empties them."""
-        self.enter_context(self._restored_on_failure(table, days))
-        if rows is None:
-            table.delete(days)
-        else:
-            table.replace(rows, days)
-
-    @contextmanager
-    def _restored_on_failure(self, table: DayTable, days: Collection[Day]) -> Iterator[None]:
-        files = table.files(days)
-        former = self.scratch.table(table.read(days)) if any(files.values()) else None
-        try:
-            yield
-        except Exception:
-            changed = [day for day, names in table.files(days).items() if names != files[day]]
-            if any(files[day] for day in changed):
-                table.replace(former)
-            if added := [day for day in changed if not files[day]]:
-                table.delete(added)
-            raise
+@contextmanager
+def logged_publication(
+    warehouse: Warehouse,
+    days_by_table: Mapping[str, Collection[date]],
+    row_counts: Mapping[str, Counter[date]],
+    on_published: Progress | None = None,
+) -> Iterator[Publication]:
+    """A publication that is logged as one load per table and day. The block may still fill in ``row_counts``.
+
+    The 'completed' records are published with the tables, so they exist exactly if the change does. If the block
+    or the publication raises, every load is recorded as failed and the error goes on to the caller.
+    """
+    loads = warehouse.log.start(days_by_table)
+    try:
+        with Publication(warehouse.spark, warehouse.root, on_published) as publication:
+            yield publication
+            LoadLog(warehouse.spark, publication.additions(warehouse.log.path)).complete(loads, row_counts)
+    except Exception as error:
+        warehouse.log.fail(loads or warehouse.log.start(dict.fromkeys(days_by_table, [None])), error)
+        raise

@@ -49,19 +49,28 @@ class Scratch:
 
     Unlike a checkpoint, a written table has a known size and can be read column by column,
     so Spark plans the joins on it from facts instead of from compounding estimates.
+    The folder is a new one, in the shared folder unless it is to lie ``inside`` another.
     """
 
-    def __init__(self, spark: SparkSession) -> None:
+    def __init__(self, spark: SparkSession, inside: str | None = None) -> None:
         self._spark = spark
-        self._folder = fresh_path(spark, "scratch")
+        self._folder = fresh_path(spark, "scratch") if inside is None else f"{inside}/{uuid.uuid4().hex}"
+
+    def new_path(self) -> str:
+        """A path in the folder that nothing has used yet."""
+        return f"{self._folder}/{uuid.uuid4().hex}"
 
     def table(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` and return them as read back."""
-        return write_table(rows, f"{self._folder}/{uuid.uuid4().hex}")
+        return write_table(rows, self.new_path())
+
+    def close(self) -> None:
+        """Remove the folder."""
+        system, own_folder = file_system(self._spark, self._folder)
+        system.delete(own_folder, True)
 
     def __enter__(self) -> Scratch:
         return self
 
     def __exit__(self, *error: object) -> None:
-        system, own_folder = file_system(self._spark, self._folder)
-        system.delete(own_folder, True)
+        self.close()

@@ -44,6 +44,10 @@ class DayTable:
         make_folder(self.spark, self.path)
         return self
 
+    def at(self, path: str) -> DayTable:
+        """A plain table of the same layout in another folder."""
+        return DayTable(self.spark, path, self.schema, self.day_column, self.sorted_by, rebalances=self.rebalances)
+
     def register(self, name: str) -> None:
         """Enter the table in Spark's catalog if it is absent there, and bring the catalog's list of days up to date."""
         self.spark.sql(
@@ -65,7 +69,7 @@ class DayTable:
         if not wanted:
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*sorted(map(self._folder, wanted))).select(*self.schema.names)
+        return reader.parquet(*sorted(map(self.folder, wanted))).select(*self.schema.names)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to whatever their days hold."""
@@ -77,19 +81,22 @@ class DayTable:
         Spark stages the new files and swaps them in only after the whole query has succeeded,
         so a failing query leaves the table as it was, and ``rows`` may read this table.
         """
-        witnesses = {day: any_entry(self.spark, self._folder(day)) for day in self.days().intersection(days)}
+        witnesses = {day: any_entry(self.spark, self.folder(day)) for day in self.days().intersection(days)}
         self._overwrite(self._writer(rows))
         # Spark touches only the days that it has rows for. One that still has an old file got none.
         self.delete([day for day, file in witnesses.items() if file is None or exists(self.spark, file)])
 
     def upsert(self, rows: DataFrame, keys: DataFrame, days: Collection[Day]) -> None:
         """Drop the stored rows that match ``keys`` and add ``rows``. Only ``days`` are rewritten."""
-        unchanged = self.read(days).join(keys, keys.columns, "left_anti")
-        self.replace(unchanged.unionByName(conform(rows, self.schema)), days)
+        self.replace(self.upserted(rows, keys, days), days)
+
+    def upserted(self, rows: DataFrame, keys: DataFrame, days: Collection[Day]) -> DataFrame:
+        """What ``days`` would hold after ``upsert``."""
+        return self.read(days).join(keys, keys.columns, "left_anti").unionByName(conform(rows, self.schema))
 
     def put_batch(self, rows: DataFrame, batch_id: int | str) -> None:
         """Add rows under their ``batch_id``. Writing the same batch again does not double them."""
-        self._overwrite(self._writer(rows.withColumn("batch_id", F.lit(batch_id)), "batch_id"))
+        self._overwrite(self._writer(rows.withColumn("batch_id", F.lit(batch_id))))
 
     def delete(self, days: Iterable[Day]) -> None:
         """Remove the rows of ``days`` from storage and keep all others."""
@@ -97,7 +104,7 @@ class DayTable:
             return
         blanks = ", ".join(["NULL"] * (len(self.schema) - 1))
         table = self.spark.read.schema(self.schema).parquet(self.path)
-        batches = ", batch_id" if "batch_id" in self.schema.names else ""
+        batches = "".join(f", {name}" for name in self._subpartitions())
         for day in stored:
             value = "NULL" if day is None else f"DATE '{day}'"
             partition = f"PARTITION ({self.day_column} = {value}{batches})"
@@ -106,16 +113,20 @@ class DayTable:
     def files(self, days: Iterable[Day]) -> dict[Day, set[str]]:
         """The names of each day's files. Every write gives new names."""
         stored = self.days()
-        return {day: set(entries(self.spark, self._folder(day))) if day in stored else set() for day in days}
+        return {day: set(entries(self.spark, self.folder(day))) if day in stored else set() for day in days}
 
-    def _folder(self, day: Day) -> str:
+    def folder(self, day: Day) -> str:
+        """Where the files of a day lie."""
         return f"{self.path}/{self.day_column}={day or _NULL_PARTITION}"
 
-    def _writer(self, rows: DataFrame, *subpartitions: str) -> DataFrameWriter:
+    def _subpartitions(self) -> list[str]:
+        return ["batch_id"] if "batch_id" in self.schema.names else []
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
         rows = conform(rows, self.schema)
         # Rebalancing gives a quiet day one file and splits a busy day over many tasks.
         by_day = rows.hint("rebalance", self.day_column) if self.rebalances else rows
-        partitions = [self.day_column, *subpartitions]
+        partitions = [self.day_column, *self._subpartitions()]
         return by_day.sortWithinPartitions(*partitions, *self.sorted_by).write.partitionBy(*partitions)
 
     def _overwrite(self, writer: DataFrameWriter) -> None:

@@ -1,6 +1,5 @@
 """Applying a batch exactly once to plain Parquet tables."""
 
-import re
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -8,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from daybook.sources.folders import entries, make_folder, write_table
+from daybook.sources.folders import entries, make_folder
 from daybook.sources.schemas import conform
 
 ChangeHandler = Callable[[DataFrame], object]
@@ -26,38 +25,24 @@ class Journal:
     path: str
     schema: StructType
 
-    def run_once(
-        self, batch: str, plan: Callable[[], DataFrame], apply: ChangeHandler, check: ChangeHandler | None = None
-    ) -> None:
+    def run_once(self, batch: str, plan: Callable[[], DataFrame], apply: ChangeHandler) -> None:
         """Record the changes from ``plan`` and ``apply`` them, unless the batch has been seen before.
 
-        If ``check`` raises on the recorded changes, nothing is applied and the batch counts as unseen.
+        A batch that a stopped job left recorded is applied first.
         """
-        if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", batch, re.ASCII):
-            raise ValueError(f"a batch name takes only letters, digits, '_', '.' and '-', not {batch!r}")
-        self.finish(apply)
+        for unfinished in set(self._planned()).difference(entries(self.spark, f"{self.path}/applied")):
+            self._apply(unfinished, apply)
         if batch in self._planned():
             return
         # Every attempt gets a folder of its own, so that nothing left by a failed one is ever read.
         attempt = uuid.uuid4().hex
-        changes = write_table(conform(plan(), self.schema), f"{self.path}/changes/{attempt}")
-        if check is not None:
-            check(changes)
+        conform(plan(), self.schema).write.parquet(f"{self.path}/changes/{attempt}")
         make_folder(self.spark, f"{self.path}/planned/{batch}={attempt}")
         self._apply(batch, apply)
 
-    def finish(self, apply: ChangeHandler) -> None:
-        """Apply the batch that a stopped job left recorded, if any. Whatever else writes the tables does this first."""
-        for unfinished in set(self._planned()).difference(entries(self.spark, f"{self.path}/applied")):
-            self._apply(unfinished, apply)
-
-    def changes(self, batch: str) -> DataFrame:
-        """What a batch changed."""
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/changes/{self._planned()[batch]}")
-
     def _planned(self) -> dict[str, str]:
         return dict(name.split("=") for name in entries(self.spark, f"{self.path}/planned"))
 
     def _apply(self, batch: str, apply: ChangeHandler) -> None:
-        apply(self.changes(batch))
+        apply(self.spark.read.schema(self.schema).parquet(f"{self.path}/changes/{self._planned()[batch]}"))
         make_folder(self.spark, f"{self.path}/applied/{batch}")

@@ -32,7 +32,7 @@ class Load:
 
     id: int
     table_name: str
-    on_date: date
+    on_date: date | None
     status: str
     start_time: datetime
     end_time: datetime | None = None
@@ -49,7 +49,9 @@ class LoadLog:
 
     def read(self) -> DataFrame:
         """One row per load, in its latest state."""
-        latest = F.max_by(F.struct(*LOAD_LOG.names), F.col("status") != STARTED)
+        # A load that failed and could not be undone is finished by the next job, and has then completed.
+        progress = F.struct(F.col("status") == COMPLETED, F.col("status") != STARTED)
+        latest = F.max_by(F.struct(*LOAD_LOG.names), progress)
         return self._events().groupBy("id").agg(latest.alias("load")).select("load.*")
 
     def adopt(self, earlier: DataFrame) -> None:
@@ -62,11 +64,15 @@ class LoadLog:
         highest = self._events().select("id").orderBy(F.desc("id")).first()
         return 0 if highest is None else highest.id
 
+    def finished_days(self, table_name: str, period: Period) -> dict[date, int | None]:
+        """The days of ``period`` whose latest load into the table completed, each with the rows that it loaded."""
+        loads = self.read().where((F.col("table_name") == table_name) & period.holds("on_date"))
+        latest = loads.groupBy("on_date").agg(F.max_by(F.struct("status", "rows_loaded"), "id").alias("load"))
+        return dict(latest.where(F.col("load.status") == COMPLETED).select("on_date", "load.rows_loaded").collect())
+
     def unfinished_days(self, table_name: str, period: Period) -> list[date]:
         """The days of ``period`` that were never loaded into the table, or whose latest load did not complete."""
-        loads = self.read().where((F.col("table_name") == table_name) & period.holds("on_date"))
-        latest = loads.groupBy("on_date").agg(F.max_by("status", "id").alias("status"))
-        finished = {row.on_date for row in latest.where(F.col("status") == COMPLETED).collect()}
+        finished = self.finished_days(table_name, period)
         return [day for day in period if day not in finished]
 
     def withdrawn_days(self, table_name: str, period: Period) -> set[date]:
@@ -84,29 +90,30 @@ class LoadLog:
         """Record that these days are to be loaded again."""
         self._record(days_by_table, WITHDRAWN)
 
-    @contextmanager
-    def recording(self, days_by_table: Mapping[str, Iterable[date]]) -> Iterator[dict[str, Counter[date]]]:
-        """Record the loads that the ``with`` block performs.
-
-        The block stores each table's row counts per day in the mapping that it is given.
-        If it raises, every load is recorded as failed and the error goes on to the caller.
-        """
-        loads = self.start(days_by_table)
-        counts: dict[str, Counter[date]] = {}
-        try:
-            yield counts
-        except Exception as error:
-            now, message = _now(), f"{type(error).__name__}: {error}"
-            self._append([replace(load, status=ERROR, end_time=now, error_message=message) for load in loads])
-            raise
+    def complete(self, loads: list[Load], row_counts: Mapping[str, Counter[date]]) -> None:
+        """Record that started loads have completed, with each table's row counts per day."""
         now = _now()
         self._append(
             [
-                replace(load, status=COMPLETED, end_time=now, rows_loaded=counts[load.table_name][load.on_date])
+                replace(load, status=COMPLETED, end_time=now, rows_loaded=row_counts[load.table_name][load.on_date])
                 for load in loads
             ]
         )
 
+    def fail(self, loads: list[Load], error: Exception) -> None:
+        """Record that started loads have failed."""
+        now, message = _now(), f"{type(error).__name__}: {error}"
+        self._append([replace(load, status=ERROR, end_time=now, error_message=message) for load in loads])
+
+    @contextmanager
+    def failures_of(self, *table_names: str) -> Iterator[None]:
+        """For work before any day is begun: if it raises, record a failed load without a day for each table."""
+        try:
+            yield
+        except Exception as error:
+            self.fail(self.start(dict.fromkeys(table_names, [None])), error)
+            raise
+
     def _record(self, days_by_table: Mapping[str, Iterable[date]], status: str) -> list[Load]:
         now, ids = _now(), count(self.last_id() + 1)
         loads = [Load(next(ids), name, day, status, now) for name, days in days_by_table.items() for day in days]

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from daybook.sources.day_table import Day, DayTable
 from daybook.sources.folders import entries, make_folder
+from daybook.sources.publication import Publication
 from daybook.sources.schemas import FLAG, LONG, schema_of
 
 REVISIONS_PER_COMPACTION = 32
@@ -28,13 +29,22 @@ class RevisedTable(DayTable):
     key: Sequence[str] = ()
     newest_by: str | None = None
 
-    def revise(self, rows: DataFrame) -> None:
-        """Store a row for each changed key; one with ``removed`` set takes its key out. Doing so twice is harmless."""
-        numbers = f"{self.path}_revisions/{self._generation()}/numbers"
-        number = len(entries(self.spark, numbers)) + 1
-        make_folder(self.spark, f"{numbers}/{number}")
-        self._revisions().put_batch(rows, number)
-        if number >= REVISIONS_PER_COMPACTION:
+    def revise(self, rows: DataFrame, publication: Publication | None = None) -> None:
+        """Store a row for each changed key; one with ``removed`` set takes its key out. Doing so twice is harmless.
+
+        As part of a ``publication``, the revision waits for it; call ``compact_if_due`` afterwards.
+        """
+        number, folder = self._revision_count() + 1, self._generation_folder()
+        if publication is not None:
+            folder = publication.additions(folder)
+        make_folder(self.spark, f"{folder}/numbers/{number}")
+        self._revisions().at(f"{folder}/rows").put_batch(rows, number)
+        if publication is None:
+            self.compact_if_due()
+
+    def compact_if_due(self) -> None:
+        """Compact once enough revisions have gathered."""
+        if self._revision_count() >= REVISIONS_PER_COMPACTION:
             self.compact()
 
     def compact(self) -> None:
@@ -78,12 +88,17 @@ class RevisedTable(DayTable):
         self._compacted().delete(days)
 
     def _compacted(self) -> DayTable:
-        return DayTable(self.spark, self.path, self.schema, self.day_column, self.sorted_by, rebalances=self.rebalances)
+        return self.at(self.path)
 
     def _generation(self) -> int:
         return max(map(int, entries(self.spark, f"{self.path}_revisions")), default=0)
 
+    def _generation_folder(self) -> str:
+        return f"{self.path}_revisions/{self._generation()}"
+
+    def _revision_count(self) -> int:
+        return len(entries(self.spark, f"{self._generation_folder()}/numbers"))
+
     def _revisions(self) -> DayTable:
         schema = StructType([*self.schema, *schema_of(removed=FLAG, batch_id=LONG)])
-        path = f"{self.path}_revisions/{self._generation()}/rows"
-        return DayTable(self.spark, path, schema, self.day_column, self.sorted_by)
+        return DayTable(self.spark, f"{self._generation_folder()}/rows", schema, self.day_column, self.sorted_by)

@@ -76,6 +76,9 @@ TURNOVER_AMOUNTS = ["credit_amount", "credit_amount_rub", "debet_amount", "debet
 BALANCE_AMOUNTS = ["balance_out", "balance_out_rub"]
 TURNOVER = schema_of(on_date=DAY, account_rk=LONG, **dict.fromkeys(TURNOVER_AMOUNTS, AMOUNT))
 BALANCE = schema_of(on_date=DAY, account_rk=LONG, **dict.fromkeys(BALANCE_AMOUNTS, AMOUNT))
+BALANCE_HISTORY = schema_of(
+    on_date=DAY, account_rk=LONG, known_from=DAY, known_to=DAY, **dict.fromkeys(BALANCE_AMOUNTS, AMOUNT)
+)
 QUARANTINE = schema_of(
     load_name=TEXT,
     on_date=DAY,

@@ -2,24 +2,31 @@
 
 from datetime import date
 from functools import reduce
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.sources.day_table import DayTable
 from daybook.sources.folders import entries, make_folder
 from daybook.sources.load_log import LoadLog
+from daybook.sources.publication import stopped
 from daybook.sources.revised_table import RevisedTable
-from daybook.sources.schemas import BALANCE, MART_KEY, QUARANTINE, TURNOVER
+from daybook.sources.schemas import BALANCE, BALANCE_HISTORY, MART_KEY, QUARANTINE, TURNOVER
 
 # The marts' names, in storage and in the load log.
 TURNOVER_TABLE = "dm_account_turnover_f"
 BALANCE_TABLE = "dm_account_balance_f"
+HISTORY_TABLE = "dm_account_balance_history"
 
 LOAD_NAMES = ("seed", "turnover", "balance")
 
 _EMPTY_SEED = "empty"
 
 
+class UnsettledError(RuntimeError):
+    """A job has published only some of its tables, so the marts may disagree."""
+
+
 class Warehouse:
     """Opening a warehouse creates the marts if they are absent and keeps any stored rows."""
 
@@ -30,9 +37,16 @@ class Warehouse:
             RevisedTable(spark, f"{root}/{name}", schema, sorted_by=["account_rk"], key=MART_KEY).create()
             for name, schema in ((TURNOVER_TABLE, TURNOVER), (BALANCE_TABLE, BALANCE))
         )
+        self.balance_history = DayTable(spark, f"{root}/{HISTORY_TABLE}", BALANCE_HISTORY, sorted_by=["account_rk"])
         self.quarantine = {name: DayTable(spark, f"{root}/quarantine/{name}", QUARANTINE) for name in LOAD_NAMES}
         self.log = LoadLog(spark, f"{root}/load_log")
 
+    def require_settled(self) -> Self:
+        """For readers: raise ``UnsettledError`` rather than show one mart changed and the other not."""
+        if stopped(self.spark, self.root):
+            raise UnsettledError(f"a job is publishing in {self.root}; if it was stopped, 'settle' finishes it")
+        return self
+
     def mark_seeded(self, seed_date: date) -> None:
         """Record that a seed has been stored in full. It may have had no row for its own date."""
         make_folder(self.spark, f"{self.root}/seeded/{seed_date if seed_date in self.balance.days() else _EMPTY_SEED}")

@@ -41,12 +41,13 @@ class DistinctPostings:
         """The stored postings that share a fingerprint with a new one.
 
         Copies share their business day, so only the fingerprints of those days are probed. The other
-        columns are read only from the days and batches that have a hit.
+        columns are read only from the days that have a hit, between the first and the last batch that has one.
         """
         fingerprints = broadcast_if_small(new.select("fingerprint"))
         earlier = self._postings.read(days_in(new, "oper_date")).where(F.col("batch_id") < batch_id)
         matches = earlier.join(fingerprints, "fingerprint", "left_semi")
-        hits = matches.select("oper_date", "batch_id").distinct().collect()
+        hits = matches.groupBy("oper_date").agg(F.min("batch_id"), F.max("batch_id")).collect()
         stored = self._postings.read({hit.oper_date for hit in hits})
-        in_batches = F.col("batch_id").isin(sorted({hit.batch_id for hit in hits}))
+        batches = [batch for hit in hits for batch in hit[1:]]
+        in_batches = F.col("batch_id").between(min(batches, default=0), max(batches, default=0))
         return stored.where(in_batches).join(fingerprints, "fingerprint", "left_semi")

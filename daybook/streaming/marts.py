@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from daybook.period import Period
 from daybook.plans.loads import resume_balances
-from daybook.plans.merges import carry_forward, conclude_merges, merge_postings
+from daybook.plans.merges import conclude_merges, merge_postings
 from daybook.sources.ledger import Ledger
 from daybook.sources.warehouse import Warehouse
 from daybook.streaming.feeds import start
@@ -15,7 +15,7 @@ from daybook.streaming.feeds import start
 
 @dataclass(frozen=True)
 class MartStream:
-    """A running query that keeps marts current. Each batch writes only the rows that it changes."""
+    """A running query that keeps marts current. Each batch writes and logs only what it changes."""
 
     query: StreamingQuery
     warehouse: Warehouse
@@ -52,8 +52,7 @@ def maintain_balances(
     resume_balances(warehouse, feed, opening, period.eve, period, quarantine=True)
 
     def merge(postings: DataFrame, batch_id: int) -> None:
-        changes = merge_postings(warehouse, replace(feed, postings=postings), f"stream-{batch_id}", period, final=False)
-        carry_forward(warehouse, feed.accounts, changes, period, final=False)
+        merge_postings(warehouse, replace(feed, postings=postings), f"stream-{batch_id}", period, final=False)
 
     return MartStream(start(feed.postings, merge, _checkpoint(warehouse), every), warehouse)
 

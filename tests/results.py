@@ -1,10 +1,10 @@
 """Reading results out of Spark and DuckDB, and comparing them without regard to order."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 import duckdb
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from daybook.sources.schemas import SOURCES
 from daybook.specs import expand_sql
@@ -49,3 +49,19 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
 def physical_plan(result: DataFrame) -> str:
     """The plan as it stands: the final one if ``result`` has been collected."""
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def executed_plans(spark: SparkSession, latest: int = 30) -> dict[int, str]:
+    """The final plans of the session's latest executions by number, those behind checkpoints included."""
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    executions = spark._jsparkSession.sharedState().statusStore().executionsList().takeRight(latest)
+    found = (executions.apply(place) for place in range(executions.size()))
+    return {execution.executionId(): execution.physicalPlanDescription() for execution in found}
+
+
+def plans_of(spark: SparkSession, job: Callable[[], object]) -> list[str]:
+    """The plans of everything that a job executes."""
+    last_earlier = max(executed_plans(spark), default=-1)
+    job()
+    plans = (plan for number, plan in executed_plans(spark, 100).items() if number > last_earlier)
+    return [plan.split("== Initial Plan ==")[0] for plan in plans]

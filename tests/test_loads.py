@@ -154,7 +154,7 @@ def test_a_failure_while_publishing_brings_the_old_turnover_back(spark, loaded,
     replace = DayTable.replace
 
     def fail_for_balances(self, rows, days=()):
-        if self.path == loaded.balance.path:
+        if self.path.endswith(BALANCE_TABLE):
             assert {load.status for load in later_loads(loaded)} == {"started"}
             raise OSError("storage is unavailable")
         replace(self, rows, days)

@@ -18,8 +18,9 @@ from daybook.plans.marts import Marts
 from daybook.reports.ledgers import running_totals
 from daybook.reports.turnover import first_of_each_day
 from daybook.sources.schemas import POSTING_BODY
+from daybook.sources.warehouse import BALANCE_TABLE
 from daybook.specs import spec_sql
-from tests.results import assert_matches_sql, physical_plan
+from tests.results import assert_matches_sql, executed_plans, physical_plan, plans_of
 from tests.tables import jan
 
 # No table counts as small, and a partition counts as skewed at a few kilobytes.
@@ -50,14 +51,6 @@ def hot_bank(spark, small_bank, tmp_path_factory):
     return str(folder)
 
 
-def executed_plans(spark):
-    """The final plans of the session's latest executions by number, those behind checkpoints included."""
-    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-    executions = spark._jsparkSession.sharedState().statusStore().executionsList().takeRight(30)
-    latest = (executions.apply(place) for place in range(executions.size()))
-    return {execution.executionId(): execution.physicalPlanDescription() for execution in latest}
-
-
 def scans(result, source):
     return [line for line in physical_plan(result).splitlines() if "FileScan" in line and f"/{source}.parquet" in line]
 
@@ -89,8 +82,8 @@ def test_idle_days_are_filled_in_last_and_nothing_is_broadcast_by_force(spark, c
 
 
 def test_a_balance_load_fills_in_idle_days_after_its_last_shuffle(spark, small_bank, warehouse):
-    load_balances(warehouse, Ledger.read(spark, small_bank).accounts, MONTH)
-    (write,) = (plan for plan in executed_plans(spark).values() if warehouse.balance.path in plan and "Insert" in plan)
+    steps = plans_of(spark, lambda: load_balances(warehouse, Ledger.read(spark, small_bank).accounts, MONTH))
+    (write,) = (plan for plan in steps if f"/{BALANCE_TABLE}" in plan and "Insert" in plan)
     assert write.index("Generate explode(sequence(valid_from") < write.index("Exchange")
     assert {len(names) for names in warehouse.balance.files(MONTH).values()} == {1}
 

@@ -37,7 +37,7 @@ def test_a_merge_inserts_updates_and_deletes_and_is_applied_once(spark, warehous
     updated = (0, 0, Decimal("2.00000002"), Decimal("1.00000001"))
     for _ in range(2):
         assert_rows(
-            merge_postings(warehouse, golden.ledger(spark, batch), "late", PERIOD),
+            merge_postings(warehouse, golden.ledger(spark, batch), "late", PERIOD).changes,
             [
                 (jan(1), 3, "update", *updated),
                 (jan(1), 9, "delete", None, None, None, None),
@@ -73,7 +73,7 @@ def test_a_quarantined_key_leaves_the_quarantine_when_its_totals_return_to_zero(
     accounts = [(1, 10, ASSET_CODE, jan(1), None)] * 2
     for number, (amount, held) in enumerate([(5, [(5,)]), (2, [(7,)]), (-7, [])]):
         batch = golden.ledger(spark, [(jan(1), 1, None, amount, amount)], accounts)
-        assert merge_postings(warehouse, batch, f"batch-{number}", quarantine=True).isEmpty()
+        assert merge_postings(warehouse, batch, f"batch-{number}", quarantine=True).changes.isEmpty()
         assert_rows(warehouse.quarantined().select("credit_amount"), held)
 
 

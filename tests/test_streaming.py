@@ -149,7 +149,7 @@ def test_a_one_row_batch_writes_only_rows_of_its_account(spark, tmp_path, job):
         write_file(feed / name, SOURCES[source], batch)
         running = start_job(read_feed(spark, str(feed), source))
         getattr(running, "query", running).awaitTermination()
-        return set(root.rglob("*.parquet")) - earlier
+        return set(root.rglob("*.parquet")) - earlier - set(root.glob("load_log/*"))
 
     files_written("all.parquet", rows)
     written = [pq.ParquetFile(file).read()["account_rk"] for file in files_written("one.parquet", [rows[7]])]
