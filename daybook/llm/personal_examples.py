@@ -1,7 +1,7 @@
 """Labelled spans of personal data for a corpus that nobody has labelled.
 
-The patterns label a sample of the corpus's own lines. To teach more than the patterns know, made-up data in other
-spellings is written between the words of some lines, and so are look-alikes that are not personal.
+The patterns label a sample of the corpus's own texts. To teach more than the patterns know, made-up data in other
+spellings is written in place of words of some passages, and so are look-alikes that are not personal.
 """
 
 import re
@@ -37,6 +37,7 @@ _LOOK_ALIKES = (
 )
 _SUFFIXES = ("com", "org", "net", "edu", "io", "de", "fr", "es", "co.uk")
 _SURROUNDINGS = (*["{}"] * 10, "{},", "{}.", "({})", "<{}>", '"{}"', "{}!!", "{}?", "{};", "{}***", "{}$$$", "{}&&&")
+_MOST_PASSAGE_LINES = 8
 _SALTED_SHARE, _WORDS_PER_ITEM, _PERSONAL_SHARE = 0.5, 5, 0.55
 
 _EXAMPLES = "text string, spans array<struct<kind: string, start: long, end: long>>"
@@ -44,7 +45,7 @@ _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa
 
 
 def labelled_examples(documents: DataFrame, max_documents: int = 1500) -> DataFrame:
-    """The lines of at most ``max_documents`` distinct texts, drawn by a hash, as ``text`` with their ``spans``.
+    """Passages of at most ``max_documents`` distinct texts, drawn by a hash, as ``text`` with their ``spans``.
 
     A card number is labelled whatever its checksum, since a mistyped one is no less personal.
     """
@@ -55,19 +56,21 @@ def labelled_examples(documents: DataFrame, max_documents: int = 1500) -> DataFr
 def _examples(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for text in batch["text"].to_pylist():
-            random = Random(text)
-            examples = (_labelled(line, random) for line in text.decode(errors="replace").split("\n"))
-            lines, spans = zip(*examples, strict=True)
-            yield pa.record_batch({"text": pa.array(lines, pa.string()), "spans": pa.array(spans, _SPANS)})
+            # Short passages show the model many starts and ends of texts, and longer ones show it line breaks.
+            random, lines = Random(text), text.decode(errors="replace").split("\n")
+            size = random.randint(1, _MOST_PASSAGE_LINES)
+            passages = ("\n".join(lines[first : first + size]) for first in range(0, len(lines), size))
+            texts, spans = zip(*(_labelled(passage, random) for passage in passages), strict=True)
+            yield pa.record_batch({"text": pa.array(texts, pa.string()), "spans": pa.array(spans, _SPANS)})
 
 
-def _labelled(line: str, random: Random) -> tuple[str, list[Span]]:
-    spans = pattern_spans(line, checksums=False)
+def _labelled(passage: str, random: Random) -> tuple[str, list[Span]]:
+    spans = pattern_spans(passage, checksums=False)
     if spans or random.random() > _SALTED_SHARE:
-        return line, spans
-    names = [*re.findall(r"[^\W\d_]{2,12}", line), "".join(random.choices(ascii_lowercase, k=6))]
+        return passage, spans
+    names = re.findall(r"[^\W\d_]{2,12}", passage) or list(_SUFFIXES)
     pieces, length = [], 0
-    for word in line.split(" "):
+    for word, gap in re.findall(r"(\S+)(\s*)", passage):
         if random.randrange(_WORDS_PER_ITEM) == 0:
             kind = random.choice(KINDS) if random.random() < _PERSONAL_SHARE else None
             item = _spelt(random.choice(_SPELLINGS.get(kind, _LOOK_ALIKES)), names, random)
@@ -75,9 +78,9 @@ def _labelled(line: str, random: Random) -> tuple[str, list[Span]]:
             word = before + item + after
             if kind:
                 spans.append(Span(kind, length + len(before), length + len(before) + len(item)))
-        pieces.append(word)
-        length += len(word) + 1
-    return " ".join(pieces), spans
+        pieces.append(word + gap)
+        length += len(pieces[-1])
+    return "".join(pieces), spans
 
 
 def _spelt(spelling: str, names: list[str], random: Random) -> str:

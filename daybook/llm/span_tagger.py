@@ -59,7 +59,7 @@ class SpanTagger:
         kinds: Sequence[str],
         max_windows: int = 24_000,
         hidden: int = 12,
-        steps: int = 800,
+        steps: int = 1200,
         seed: int = 0,
     ) -> SpanTagger:
         """Learn from ``examples``, each a ``text`` with a list of ``spans`` (``kind``, ``start``, ``end``).

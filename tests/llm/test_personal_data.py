@@ -4,6 +4,7 @@ import hashlib
 import re
 from dataclasses import replace
 from itertools import pairwise, product
+from pathlib import Path
 from random import Random
 
 import numpy as np
@@ -55,8 +56,8 @@ def path_score(scores, transitions, path):
 
 
 @pytest.fixture(scope="module")
-def tagger(spark, small_bank):
-    return fit_personal_data(queries.read_table(spark, small_bank, "documents"))
+def tagger(spark, medium_bank):
+    return fit_personal_data(queries.read_table(spark, medium_bank, "documents"))
 
 
 @settings(max_examples=2000)
@@ -112,8 +113,9 @@ def test_an_unseen_corpus_keeps_every_match_gains_its_mistyped_cards_and_leaves_
     spark, medium_bank, tagger, monkeypatch
 ):
     monkeypatch.setattr(queries, "fit_personal_data", lambda documents: tagger)
-    result = queries.personal_data_spans(spark, medium_bank)
-    texts = dict(rows_of(queries.read_table(spark, medium_bank, "documents").select("doc_id", "text")))
+    unseen = str(Path(medium_bank).with_name("sf0.1"))
+    result = queries.personal_data_spans(spark, unseen)
+    texts = dict(rows_of(queries.read_table(spark, unseen, "documents").select("doc_id", "text")))
     cards, clean = [], []
     for doc_id, *counts, digest, spans in rows_of(result):
         base = ["{}:{}:{}".format(*span) for span in plain_matches(texts[doc_id])]
@@ -139,7 +141,8 @@ def test_odd_rows_are_read_whole_and_keep_their_columns(spark, tagger):
 
 def test_masking_leaves_one_mark_for_each_stretch(spark, tagger):
     documents = frame(spark, [(1, "ask ka@10.0.0.1 or call (415) 555-0132 now"), (2, None), (3, "ka@lo.test")])
-    assert_rows(mask_personal_data(documents, tagger), [(1, "ask [EMAIL] or call [PHONE] now"), (2, ""), (3, "[EMAIL]")])
+    masked = [(1, "ask [EMAIL] or call [PHONE] now"), (2, ""), (3, "[EMAIL]")]
+    assert_rows(mask_personal_data(documents, tagger), masked)
 
 
 def test_a_tagger_learns_any_kind_from_a_bounded_sample_and_ignores_unusable_labels(spark, monkeypatch):
