@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from daybook.functions.frames import before, so_far
 from daybook.llm.arrays import owners, run_bounds, small_batches
 from daybook.llm.margins import Text, merged, normalised
-from daybook.llm.rows import document_key, text_or_empty, unpacked, whole_row
+from daybook.llm.rows import document_key, text_or_empty, unpacked, use_small_arrow_batches, whole_row
 from daybook.llm.words import Words, window_hashes
 from daybook.operators.skew import broadcast_if_small, lookup
 from daybook.scratch import checkpointed
@@ -43,7 +43,7 @@ def remove_repeated_lines(
 
     ``text`` is replaced by what is left. ``removed_spans`` lists the cuts as ``start`` and ``end`` in code
     points of the original text, from 0 and end exclusive; ``removed_chars`` is their total. A cut takes the
-    white space that follows it along.
+    white space that follows it along, but one that starts in the middle of a line leaves the line breaks after it.
 
     Units are equal if their words are, after NFKC and case folding. Every line of ``min_line_words`` words
     or more is a unit, so by default every line that is not blank. Every repeat of
@@ -61,6 +61,7 @@ def remove_repeated_lines(
     """
     if min_line_words < 1 or (passage_words is not None and passage_words < 2):
         raise ValueError("a line needs at least one word and a passage at least two")
+    use_small_arrow_batches(documents.sparkSession)
     ranks = (F.lit(0) if rank is None else rank).cast("long").alias("rank")
     key = document_key([] if rank is None else [ranks])
     texts = documents.select(ranks, key, text_or_empty().alias("text"))
@@ -179,7 +180,7 @@ def _read_margins(batches: Iterable[pa.RecordBatch], reach: int) -> Iterator[pa.
 def _cut(texts: pa.Array, edges: pa.Array) -> pa.Array:
     def cut(text: Text, own_edges: list[dict]) -> dict:
         places = [text.widened(edge["place"], edge["opens"], edge["margin"]) for edge in own_edges]
-        spans = merged(zip(places[::2], places[1::2], strict=True))
+        spans = [text.sparing_break(*span) for span in merged(zip(places[::2], places[1::2], strict=True))]
         return {"text": text.without(spans), "spans": spans}
 
     rows = zip(texts, edges, strict=True)

@@ -14,6 +14,8 @@ import xxhash
 Span = tuple[int, int]
 
 _WORD = re.compile(r"(\S+)\s*", re.ASCII)
+_BLANKS = re.compile(r"[^\S\n]*", re.ASCII)
+_BREAK_BACKWARDS = re.compile(r"(?:\s*\n\r?)?", re.ASCII)
 _HASH_BYTES = 4
 
 
@@ -44,6 +46,14 @@ class Text:
             place = past
         return place
 
+    def sparing_break(self, start: int, end: int) -> Span:
+        """A cut without the line breaks at its end, if it starts behind words that stay on their line."""
+        length = len(self._backwards)
+        earlier = _BLANKS.match(self._backwards, length - start).end()
+        if self._backwards[earlier : earlier + 1] in ("", "\n"):
+            return start, end
+        return start, length - _BREAK_BACKWARDS.match(self._backwards, length - end).end()
+
     def without(self, spans: list[Span]) -> bytes:
         """What lies outside ordered, disjoint spans."""
         places = [0, *(place for span in spans for place in span), len(self._forwards)]

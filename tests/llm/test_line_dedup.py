@@ -71,6 +71,13 @@ def test_a_passage_is_cut_whole_although_its_short_lines_are_older_than_it(spark
     assert_rows(found, [*documents[:2], (3, "three four")])
 
 
+def test_a_cut_from_the_middle_of_a_line_does_not_join_paragraphs(spark):
+    later = ["Own words {}\n\nNext heading", "Ours {} \r\n  indented", "Top\n {}\n\nBottom", "Last {}"]
+    documents = enumerate([PASSAGE, *(text.format(PASSAGE) for text in later)])
+    left = [PASSAGE, "Own words \n\nNext heading", "Ours \r\n  indented", "Top\n Bottom", "Last "]
+    assert_rows(remove_repeated_lines(frame(spark, documents)).select("doc_id", "text"), enumerate(left))
+
+
 def test_first_occurrences_and_odd_texts_are_left_alone(results):
     for doc_id in (1, 3, *range(100, 130), *range(9000, 9007)):
         assert of(results, doc_id)
