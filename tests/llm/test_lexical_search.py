@@ -17,6 +17,8 @@ from tests.llm.corpus import NOTHING_IS_SMALL, frame, odd_documents, prose, stat
 from tests.results import assert_rows
 
 ITEMS = "item_id long, text string"
+# Frequencies and norms stay below one of these: the first two give many ties, the last the widest numbers.
+VARIETIES = st.sampled_from([2, 4, 10**9])
 
 
 def posting_lists(frequencies, weights, norms):
@@ -47,7 +49,7 @@ def brute_force(documents, items, k):
 
 
 @settings(deadline=None, max_examples=150)
-@given(st.integers(0, 2**32), st.integers(1, 3000), st.integers(1, 8), st.integers(1, 80), st.sampled_from([2, 4, 10**9]))
+@given(st.integers(0, 2**32), st.integers(1, 3000), st.integers(1, 8), st.integers(1, 80), VARIETIES)
 def test_pruning_never_changes_the_best_documents_or_their_ties(seed, documents, terms, k, variety):
     random = np.random.default_rng(seed)
     held = random.random((terms, documents)) < random.random((terms, 1)) ** 3

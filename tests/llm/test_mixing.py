@@ -1,8 +1,11 @@
+import struct
 from collections import Counter
+from itertools import count
 from random import Random
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from daybook.llm.mixing import Mixture, mix_sources, temperature_draws
@@ -22,13 +25,32 @@ def entropy(exponent):
     return -(shares(SIZES, exponent) * np.log(shares(SIZES, exponent))).sum()
 
 
+def weights_by_scanning(sizes, mixture):
+    """The flattest weights on a fine grid of exponents that keep to the target entropy and the repetition limit."""
+    grid = sizes ** np.linspace(0, 1, 1_000_001)[:, None]
+    grid /= grid.sum(axis=1, keepdims=True)
+    entropies = -(grid * np.log(grid)).sum(axis=1)
+    flat_enough = entropies <= entropies[-1] + mixture.flatten * (entropies[0] - entropies[-1])
+    within_limit = (grid * mixture.budget * sizes.sum() / sizes).max(axis=1) <= mixture.max_epochs
+    return grid[np.argmax(flat_enough & within_limit)]
+
+
+def chained_hash(*values):
+    """Spark's hash of several columns: the bytes of each, seeded by the hash so far. Tuples are 32-bit integers."""
+    state = 42
+    for value in values:
+        packed = struct.pack("<i", *value) if isinstance(value, tuple) else value
+        state = xxhash.xxh64_intdigest(struct.pack("<q", packed) if isinstance(packed, int) else packed, state)
+    return state - (state >> 63 << 64)
+
+
 def assert_mixture(draws, documents, mixture):
     """Each source gets its budget to half a document, and whole epochs before any part of the next."""
     totals = Counter()
     for _, source, tokens in documents:
         totals[source] += tokens
     sizes = np.array(list(totals.values()), float)
-    weights = shares(sizes, mixture.exponent(sizes, np.ones(len(sizes))))
+    weights = weights_by_scanning(sizes, mixture)
     for source, weight in zip(totals, weights, strict=True):
         own = {doc_id: tokens for doc_id, origin, tokens in documents if origin == source}
         drawn = sorted((row for row in draws if row["source"] == source), key=lambda row: row["progress"])
@@ -36,7 +58,7 @@ def assert_mixture(draws, documents, mixture):
         assert abs(sum(own[row["doc_id"]] for row in drawn) - budget) <= max(own.values()) / 2
         assert [row["epoch"] for row in drawn] == [place // len(own) for place in range(len(drawn))]
         assert len({(row["doc_id"], row["epoch"]) for row in drawn}) == len(drawn)
-        assert all(row["weight"] == pytest.approx(weight) for row in drawn)
+        assert all(row["weight"] == pytest.approx(weight, abs=1e-6) for row in drawn)
 
 
 def test_the_exponent_meets_the_target_entropy():
@@ -56,6 +78,32 @@ def test_a_budget_beyond_the_repetition_limit_is_refused():
         Mixture(budget=2, max_epochs=1)
 
 
+def test_the_draws_equal_a_loop_over_permuted_blocks(spark):
+    random, mixture, seed = Random(5), Mixture(seed=3), (3,)
+    documents = [(i, "ka " * random.randrange(40), source) for i, source in enumerate("a" * 700 + "b" * 150 + "c" * 30)]
+
+    def permuted(source):
+        own = [row for row in documents if row[2] == source]
+        for epoch in count():
+            order = []
+            for doc_id, text, _ in own:
+                tokens, name = len(text.split()) + 1, source.encode()
+                ticket = chained_hash((0,), doc_id, chained_hash(text.encode(), name), tokens, 1, seed)
+                turn = chained_hash(name, ticket % -(-len(own) // 64), (epoch,), seed)
+                order.append((turn, chained_hash(ticket, (epoch,)), doc_id, epoch, tokens))
+            yield from (row[2:] for row in sorted(order))
+
+    sizes = np.array([sum(len(text.split()) + 1 for _, text, own in documents if own == source) for source in "abc"])
+    expected = []
+    for source, left in zip("abc", weights_by_scanning(sizes, mixture) * sizes.sum(), strict=True):
+        for doc_id, epoch, tokens in permuted(source):
+            if tokens / 2 >= left:
+                break
+            expected.append((doc_id, epoch))
+            left -= tokens
+    assert_rows(temperature_draws(frame(spark, documents, SOURCED), mixture).select("doc_id", "epoch"), expected)
+
+
 def test_a_hot_and_a_null_source_meet_their_budgets_whatever_the_partitioning(spark, configure):
     random = Random(1)
     sources = ["hot"] * 3000 + ["middle"] * 500 + [None] * 100

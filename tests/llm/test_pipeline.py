@@ -96,5 +96,19 @@ def test_each_stage_takes_odd_rows_and_leaves_all_columns_alone(spark, small_ban
     assert Counter(row[0] for row in results["best_fit_packing"] if row[1] == 0) == Counter(row[0] for row in rows)
 
 
+def test_a_fitted_quality_stage_judges_odd_rows_by_their_text_alone(spark, small_bank):
+    corpus = read_table(spark, small_bank, "documents")
+    labelled = corpus.join(read_table(spark, small_bank, "labels"), "doc_id").where("n_chars > 500")
+    bad, good = (labelled.where(F.col("quality") == label).agg(F.min("text")).first()[0] for label in (0, 1))
+    odd = [*odd_documents(), *[(None, good), (None, bad), (9100, good), (9100, bad)] * 2]
+    documents = corpus.union(frame(spark, [(*row, None, None, None) for row in odd], COLUMNS))
+    documents = with_extra_columns(documents, "score", "verdict")
+    accepted = corpus_pipeline.keep_quality(spark, documents, small_bank)
+    given, kept = Counter(rows_of(documents)), Counter(rows_of(accepted))
+    texts = {row[1] or "" for row in kept}
+    assert kept == {row: copies for row, copies in given.items() if (row[1] or "") in texts}
+    assert good in texts and bad not in texts
+
+
 def test_each_stage_takes_an_empty_table(spark, small_bank):
     assert each_stage(spark, frame(spark, [], COLUMNS), small_bank) == dict.fromkeys(STAGES, [])

@@ -1,4 +1,8 @@
+import math
+import re
 import zlib
+from collections import Counter
+from itertools import pairwise
 from random import Random
 
 import numpy as np
@@ -22,6 +26,55 @@ def is_held_out(doc_id):
     return zlib.crc32(str(doc_id).encode()) % 5 == 0
 
 
+def word_hash(word):
+    """The sum of SplitMix64 over each byte and its place."""
+    total = 0
+    for place, byte in enumerate(word):
+        mixed = place * 256 + byte + 0x9E3779B97F4A7C15
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+            mixed = (mixed ^ mixed >> shift) * factor % 2**64
+        total += mixed
+    return total
+
+
+def passage_features(words, line_breaks):
+    marks = b".,;:'\"()-"
+    kinds = b"[a-z]", b"[A-Z]", b"[0-9]", b"[%s]" % marks, b"[^a-zA-Z0-9\x80-\xff%s]" % marks, b"[\x80-\xff]"
+    counts = [[len(re.findall(kind, word)) for kind in kinds] for word in words]
+    categories = {
+        16: [4 * bool(own[0]) + 8 * bool(own[1]) + min(own[3] + own[4], 3) for own in counts],
+        8: [sum(len(word) >= edge for edge in (2, 3, 5, 7, 10, 14, 20)) for word in words],
+        64: [word_hash(word) % 64 for word in words],
+    }
+    pairs = list(pairwise(words))
+    tallies = [found.count(category) for size, found in categories.items() for category in range(size)]
+    tallies += [len(words) - len(set(words)), max(Counter(words).values(), default=1) - 1]
+    tallies += [len(pairs) - len(set(pairs)), sum(left == right for left, right in pairs), line_breaks]
+    byte_shares = [sum(own[kind] for own in counts) / max(sum(map(len, words)), 1) for kind in range(len(kinds))]
+    shares = [*byte_shares, *(tally / max(len(words), 1) for tally in tallies), 1]
+    return [share * len(words) / (len(words) + 8) for share in shares]
+
+
+def plain_score(layers, text, passage_words):
+    """One passage and one neuron at a time."""
+
+    def layer(name, inputs, squash):
+        return [squash(sum(x * w for x, w in zip([*inputs, 1], weights, strict=True))) for weights in layers[name].T]
+
+    def logistic(value):
+        return 1 / (1 + math.exp(-value))
+
+    spaced = re.findall(rb"(\s*)(\S+)", (text or "").encode().strip())
+    passages, encodings, weights = max(1, math.ceil(len(spaced) / passage_words)), [], []
+    for number in range(passages):
+        own = spaced[number * len(spaced) // passages : (number + 1) * len(spaced) // passages]
+        features = passage_features([word for _, word in own], sum(b"\n" in gap for gap, _ in own))
+        encodings.append(layer("encoder", features, math.tanh))
+        gated = np.multiply(layer("content", encodings[-1], math.tanh), layer("gate", encodings[-1], logistic))
+        weights += layer("attention", gated, math.exp)
+    return layer("output", np.average(encodings, axis=0, weights=weights), logistic)[0]
+
+
 @pytest.fixture
 def samples(monkeypatch):
     """Records the bags and labels of each fit instead of training on them."""
@@ -52,6 +105,17 @@ def test_a_text_has_the_same_passages_alone_and_in_a_batch():
     assert np.array_equal(together, np.vstack([encode_passages(pa.array([text]), 64)[0] for text in texts]))
 
 
+def test_scores_equal_a_plain_loop_over_passages_and_neurons(spark):
+    random, numbers = Random(3), np.random.default_rng(3)
+    shapes = {name: weights.shape for name, weights in AttentionModel.untrained(FEATURES).layers.items()}
+    layers = {name: numbers.normal(0, 0.4, shape) for name, shape in shapes.items()}
+    pieces = ["ka", "ka", "Lo,", "MI!!!", "dé", "(42)", "x" * 25, "$", "\n", "\r\n\n", "\t"]
+    texts = [None, "", "\n", JUNK, *(" ".join(random.choices(pieces, k=size)) for size in range(1, 90, 7))]
+    found = QualityClassifier(AttentionModel(layers), 16).score(frame(spark, enumerate(texts)))
+    expected = {doc_id: plain_score(layers, text, 16) for doc_id, text in enumerate(texts)}
+    assert dict(rows_of(found.select("doc_id", "score"))) == pytest.approx(expected, rel=1e-5)
+
+
 def test_attention_finds_the_one_bad_passage_from_document_labels_and_odd_rows_are_scored(spark):
     random = Random(2)
 

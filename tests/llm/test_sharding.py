@@ -40,6 +40,17 @@ def assert_document_shards(result, documents):
     )
 
 
+def test_the_borders_lie_at_the_exact_weighted_quantiles_up_to_the_tolerance(spark):
+    random, shards = Random(2), 7
+    records = [(i, f"{random.gauss(0, 1):.9f}", random.choice([1, 1, 1, 40])) for i in range(8000)]
+    found = assign_shards(frame(spark, records, RECORDS), F.col("name"), F.col("bytes"), shards)
+    shard_of, total, before = dict(rows_of(found.select("id", "shard"))), sum(row[2] for row in records), 0
+    for record_id, _, size in sorted(records, key=lambda row: row[1]):
+        quantile = (before + size / 2) / total * shards
+        assert int(quantile - 0.01) <= shard_of[record_id] <= int(quantile + 0.01)
+        before += size
+
+
 def test_hot_keys_and_repeated_rows_are_subdivided_and_written_in_key_order(spark, tmp_path):
     random = Random(1)
     records = [
