@@ -37,12 +37,18 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin the larger sources only as far as the weights require. A null source is a source of its own."""
+    """Thin the larger sources only as far as the weights require. A null source is a source of its own.
+
+    Sources of equal size get equal weights. A hash decides which rows stay, for each copy of a repeated row anew.
+    """
     return mix_sources(docs, MIXTURE)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokens of every row, repeated or without an id too, in sequences. Returns a row per piece."""
+    """Place the tokens of every row, repeated or without an id too, in sequences. Returns a row per piece.
+
+    A hash orders pieces of equal length, so the plan does not depend on the order of the rows.
+    """
     return packing_plan(docs, queries.tokenizer_path(), queries.SEQUENCE_TOKENS)
 
 
