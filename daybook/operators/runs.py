@@ -13,6 +13,7 @@ from daybook.functions.frames import so_far
 from daybook.operators.skew import broadcast_if_small, lookup
 
 _LONGEST_SPREAD_RUN = 31
+_ROWS_PER_FILE = 2_000_000
 
 
 def account_timeline() -> WindowSpec:
@@ -56,16 +57,18 @@ def spread_days(runs: DataFrame) -> DataFrame:
     return runs.withColumn("on_date", F.explode(F.sequence("valid_from", "valid_to"))).drop("valid_from", "valid_to")
 
 
-def spread_days_by_week(runs: DataFrame) -> DataFrame:
+def spread_days_by_week(runs: DataFrame, daily_rows: int) -> DataFrame:
     """``spread_days``, laid out for a table that is partitioned by day.
 
     The runs are cut at the ends of weeks and shuffled; their days are filled in afterwards. So a task writes the
-    files of few days however long the period is, and adaptive execution splits a large week over many tasks.
+    files of few days however long the period is. A week of many ``daily_rows`` is split by account over many tasks.
     """
     mondays = F.expr("sequence(trunc(valid_from, 'week'), valid_to, INTERVAL 7 DAYS)")
-    weeks = runs.withColumn("_monday", F.explode(mondays)).hint("rebalance", "_monday")
+    bucket = F.pmod(F.xxhash64("account_rk"), F.lit(daily_rows // _ROWS_PER_FILE + 1))
+    weeks = runs.withColumn("_monday", F.explode(mondays)).withColumn("_bucket", bucket)
+    weeks = weeks.hint("rebalance", "_monday", "_bucket")
     cut = {"valid_from": F.greatest("valid_from", "_monday"), "valid_to": F.least("valid_to", F.date_add("_monday", 6))}
-    return spread_days(weeks.withColumns(cut).drop("_monday"))
+    return spread_days(weeks.withColumns(cut).drop("_monday", "_bucket"))
 
 
 def lookup_among_many_runs(

@@ -129,7 +129,8 @@ def reload_marts(
             runs = balance_runs(accounts, turnover, previous, period).drop("currency_rk", "side_sign")
             runs = scratch.table(narrowed(runs))
             load = check_load(spread_days(runs), "balance", quarantine=quarantine)
-            load = replace(load, rows=spread_days_by_week(fit_rows(runs, "valid_from")))
+            daily_rows = max(load.row_counts.values(), default=0)
+            load = replace(load, rows=spread_days_by_week(fit_rows(runs, "valid_from"), daily_rows))
             staged.append((replace(warehouse.balance, rebalances=False), load, period))
             counts[BALANCE_TABLE] = load.row_counts
 
