@@ -1,4 +1,4 @@
-"""Preparing text corpora for language-model training: extraction, filters, deduplication, mixing and packing.
+"""Preparing text corpora for language-model training: extraction, filters, deduplication, search and packing.
 
 Nothing else in the library depends on this package.
 """

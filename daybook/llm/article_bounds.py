@@ -13,14 +13,16 @@ import zlib
 from collections import defaultdict
 from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass, field
-from itertools import compress
+from itertools import compress, takewhile
 from typing import NamedTuple
 
 import numpy as np
 
-from daybook.llm.html_blocks import PLAIN, Block
+from daybook.llm.html_blocks import BODY, PLAIN, Block
 
 _HEADLINES = ("h1", "h2")
+# A body with fewer unique words is taken for an edited copy of another page.
+_LEAST_OWN_WORDS = 16
 
 
 class SlotUse(NamedTuple):
@@ -100,15 +102,35 @@ class CoveredPage:
         plain = [(number, block) for number, block in enumerate(self._blocks) if block.kind == PLAIN]
         inside = [number for number, block in plain if block.container in chosen]
         tags = set().union(*(self._containers[place].tags for place in chosen))
-        return {number for number, block in plain if inside[0] <= number <= inside[-1] and block.tag in tags}
+        between = {number for number, block in plain if inside[0] <= number <= inside[-1] and block.tag in tags}
+        return between.difference(self._frame())
+
+    def _frame(self) -> Iterator[int]:
+        """The repeated blocks at either end of a page on which no element sets the article apart.
+
+        If some of them are set in another tag than the page's own text, the frame ends with the innermost of those.
+        """
+        repeated, headlines = [covered.all() for covered in self._covered], self._headlines()
+        is_copy = bool(headlines) and all(is_repeated for _, is_repeated in headlines)
+        if is_copy or self._containers.get(BODY, _Container()).unique < _LEAST_OWN_WORDS:
+            return
+        own_tag = self._blocks[np.argmax([np.count_nonzero(~covered) for covered in self._covered])].tag
+        for inwards in (range(len(repeated)), reversed(range(len(repeated)))):
+            edge = list(takewhile(lambda number: repeated[number] and self._blocks[number].container == BODY, inwards))
+            foreign = (depth for depth, number in enumerate(edge, 1) if self._blocks[number].tag != own_tag)
+            yield from edge[: max(foreign, default=len(edge))]
 
     def _headed(self) -> set[int]:
         """The container of the first unique headline. A copy has none, and falls back on an ``h1`` that heads text."""
-        headlines = [
-            (block, covered.all())
+        headlines = self._headlines()
+        own = [place for place, is_repeated in headlines if not is_repeated]
+        heading_text = [place for place, _ in headlines if self._containers[place].tags > {"h1"}]
+        return set((own or heading_text)[:1])
+
+    def _headlines(self) -> list[tuple[int, bool]]:
+        """The container of each headline, and whether the headline is repeated."""
+        return [
+            (block.container, covered.all())
             for block, covered in zip(self._blocks, self._covered, strict=True)
             if block.kind == PLAIN and block.tag in _HEADLINES
         ]
-        own = [block.container for block, is_repeated in headlines if not is_repeated]
-        heading_text = [block.container for block, _ in headlines if self._containers[block.container].tags > {"h1"}]
-        return set((own or heading_text)[:1])

@@ -11,6 +11,8 @@ from html import unescape
 from typing import NamedTuple
 
 PLAIN, ARTICLE, FURNITURE = range(3)
+# The container of the blocks that stand in no grouping element but the body.
+BODY = 0
 
 # Elements of HTML, by how they affect text.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -79,7 +81,7 @@ class _Context(NamedTuple):
 
     name: str = ""
     tag: str = "body"
-    container: int = 0
+    container: int = BODY
     furniture: int = 0
     content: int = 0
     linked: bool = False
@@ -155,7 +157,7 @@ def _read(html: str) -> list[tuple[str, _Context, bool]]:
                 while name in _BLOCKS and (stack[-1].tag == "p" or stack[-1].tag in _ENDED_BY.get(name, ())):
                     close(stack[-1].tag)
                 container = stack[-1].container
-                if name in _CONTAINERS:
+                if name in _CONTAINERS and name != "body":
                     children[container, name] += 1
                     container = zlib.crc32(f"/{name}[{children[container, name]}]".encode(), container)
                 stack.append(_inside(stack[-1], name, attributes, number, container))

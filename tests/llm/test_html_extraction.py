@@ -121,6 +121,18 @@ def test_what_articles_share_is_never_cut_out_of_them(spark):
     assert texts_by_url(spark, [case[:2] for case in cases]) == {case[::2] for case in cases}
 
 
+def test_a_page_without_any_grouping_loses_the_repeats_at_its_ends_and_keeps_those_inside(spark):
+    random = Random(5)
+    top, quote, bottom = (prose(random, 12) for _ in range(3))
+    own = [[prose(random, 20), quote, prose(random, 20)] for _ in range(3)]
+    cases = [
+        *(("plain", f"<body><p>{top}<p>{'<p>'.join(texts)}<p>{bottom}", texts) for texts in own),
+        *(("listed", f"<li>{top}</li><p>{'<p>'.join(texts[:2])}<address>{bottom}", texts[:2]) for texts in own),
+    ]
+    found = texts_by_url(spark, [(f"http://{host}.test/", html) for host, html, _ in cases])
+    assert found == {(f"http://{host}.test/", "\n\n".join(texts)) for host, _, texts in cases}
+
+
 def test_of_containers_with_equally_many_unique_words_the_longer_and_then_the_earlier_is_the_core():
     def main_text(*texts):
         blocks = [Block(text, "div", place, PLAIN) for place, text in enumerate(texts)]
