@@ -63,9 +63,10 @@ class History:
         rows = _digests(documents, batch)
         index, displaced = _updated(self.index, rows, batch, shard_rows)
         found = checkpointed(_look_up(rows, index, shard_rows))
-        _compare_bytes(found, _texts(self.documents, earlier=True).union(_texts(documents, earlier=False)), batch)
+        texts = _texts(self.documents, earlier=True).union(_texts(documents, earlier=False))
+        _compare_bytes(found.unionByName(displaced), texts, batch)
         corpus = self.documents.select("doc_id", "text").union(documents.select("doc_id", "text"))
-        return Intake(_decisions(found), displaced, History(corpus, index))
+        return Intake(_decisions(found), _decisions(displaced).select("doc_id", "keep_id"), History(corpus, index))
 
 
 @dataclass(frozen=True)
@@ -153,10 +154,9 @@ def _updated(index: DataFrame, rows: DataFrame, batch: int, shard_rows: int) ->
     best, count = F.min("locator").alias("best"), F.count("*").alias("rows")
     members = found.where("slot IS NOT NULL").groupBy("digest", "slot").agg(best, count)
     nonmembers = found.where("slot IS NULL").groupBy("digest").agg(best, count)
-    challenged = "struct(least(slot.winner, best), slot.first_batch, slot.group_size + rows)"
-    changes = members.select("digest", F.expr(challenged).cast(_SLOT).alias("slot")).union(
-        nonmembers.select("digest", F.struct("best", F.lit(batch), "rows").cast(_SLOT))
-    )
+    challenged = F.expr("struct(least(slot.winner, best), slot.first_batch, slot.group_size + rows)").cast(_SLOT)
+    founded = F.struct("best", F.lit(batch), "rows").cast(_SLOT)
+    changes = members.select("digest", challenged.alias("slot")).union(nonmembers.select("digest", founded))
 
     former, stored = index.agg(F.max("shards"), F.sum(F.size("slots"))).first()
     former = former or shuffle_partitions(rows.sparkSession)
@@ -170,8 +170,8 @@ def _updated(index: DataFrame, rows: DataFrame, batch: int, shard_rows: int) ->
         .applyInArrow(lambda key, new, old: _update_shard(key[0].as_py(), shards, new, old), _SHARDS)
         .withColumns({"shards": F.lit(shards).cast("long"), "last_batch": F.lit(batch)})
     )
-    displaced = members.where("best < slot.winner").selectExpr("slot.winner.key.doc_id", "best.key.doc_id AS keep_id")
-    return checkpointed(built), displaced
+    displaced = members.where("best < slot.winner").select("slot.winner", "digest", challenged)
+    return checkpointed(built), displaced.toDF("locator", "digest", "slot")
 
 
 def _look_up(rows: DataFrame, index: DataFrame, shard_rows: int) -> DataFrame:
