@@ -1,7 +1,7 @@
 """Small NumPy and Arrow helpers for code that runs inside tasks."""
 
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -13,11 +13,23 @@ _BATCH_BYTES = 2 << 20
 def small_batches(
     batches: Iterable[pa.RecordBatch], column: str = "text", size: int = _BATCH_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``size`` bytes of text, so that memory does not follow Spark's batch size."""
+    """A task's rows in batches of about ``size`` bytes of text, so that memory does not follow Spark's batch size.
+
+    A worker outlives its task, so what Arrow's allocator still holds at the end is given back.
+    """
     for batch in batches:
-        before = offsets_of(pc.binary_length(batch[column]).fill_null(0).to_numpy())[:-1]
-        for first, end in pairwise(run_bounds(before // size).tolist()):
-            yield batch.slice(first, end - first)
+        yield from (batch[part] for part in _parts(batch[column], size))
+    pa.default_memory_pool().release_unused()
+
+
+def small_parts(texts: pa.Array, size: int = _BATCH_BYTES) -> Iterator[pa.Array]:
+    """The same texts in arrays of about ``size`` bytes."""
+    return (texts[part] for part in _parts(texts, size))
+
+
+def _parts(texts: pa.Array, size: int) -> Iterator[slice]:
+    before = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
+    return starmap(slice, pairwise(run_bounds(before // size).tolist()))
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from daybook.llm.arrays import run_bounds, small_batches
+from daybook.llm.arrays import run_bounds, small_parts
 from daybook.llm.personal_examples import labelled_examples
 from daybook.llm.personal_patterns import KINDS, pattern_spans
 from daybook.llm.rows import text_or_empty, unpacked, use_small_arrow_batches, whole_row
@@ -60,8 +60,8 @@ def mask_personal_data(documents: DataFrame, tagger: SpanTagger) -> DataFrame:
 
 def _with_report(documents: DataFrame, tagger: SpanTagger, name: str, report: Report, kind: pa.DataType) -> DataFrame:
     def reports(column: pa.Array) -> Iterator[object]:
-        for part in small_batches([pa.record_batch({"text": column})], size=_BATCH_BYTES):
-            texts = [text.decode(errors="replace") for text in part["text"].to_pylist()]
+        for part in small_parts(column, _BATCH_BYTES):
+            texts = [text.decode(errors="replace") for text in part.to_pylist()]
             for text, tagged in zip(texts, tagger.spans(texts), strict=True):
                 matched = pattern_spans(text)
                 yield report(text, matched, list(_uncovered(text, tagged, matched)))

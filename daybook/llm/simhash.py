@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from daybook.llm.arrays import small_batches
 from daybook.llm.components import connected_groups, stars_by_block
 from daybook.llm.gray_index import RANK_SHIFTS, GrayTree
-from daybook.llm.rows import KEY_TYPE, document_key, keep_documents, text_or_empty
+from daybook.llm.rows import KEY_TYPE, document_key, keep_documents, text_or_empty, use_small_arrow_batches
 from daybook.operators.ordered import with_position
 from daybook.operators.skew import lookup
 from daybook.scratch import checkpointed
@@ -48,10 +48,13 @@ def simhash_groups(
     """
     if shingle_words < 1 or max_distance < 0:
         raise ValueError("a shingle needs at least one word, and the distance cannot be negative")
+    use_small_arrow_batches(documents.sparkSession)
     texts = documents.select(document_key(), text_or_empty().alias("text"))
     fingerprint = partial(_fingerprints, shingle_words=shingle_words)
     rows = checkpointed(texts.mapInArrow(fingerprint, f"key {KEY_TYPE}, node long"))
-    groups = connected_groups(fingerprint_links(rows.selectExpr("node AS fingerprint"), max_distance, block_size))
+    # Searching and contracting in one task would start a second Python worker for each core, and workers stay.
+    links = checkpointed(fingerprint_links(rows.selectExpr("node AS fingerprint"), max_distance, block_size))
+    groups = connected_groups(links)
     grouped = checkpointed(lookup(rows, groups, ["node"]).withColumn("group", F.coalesce("group", "node")))
     leaders = grouped.groupBy("group").agg(F.min("key").alias("leader"))
     return lookup(grouped, leaders, ["group"]).selectExpr(

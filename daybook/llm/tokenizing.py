@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import WhitespaceSplit
 
-from daybook.llm.arrays import binary_array, flat_bytes, offsets_of, small_batches
+from daybook.llm.arrays import binary_array, flat_bytes, offsets_of, small_batches, small_parts
 from daybook.llm.rows import text_or_empty, use_small_arrow_batches
 from daybook.llm.word_cache import WordCache
 from daybook.llm.words import Words
@@ -134,7 +134,7 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
         """The packed ids of each non-null text."""
-        parts = (part["text"] for part in small_batches([pa.record_batch({"text": texts})]))
+        parts = small_parts(texts)
         if not self._wordwise:
             yield from chain.from_iterable(self._encode_whole(part).to_pylist() for part in parts)
             return
