@@ -19,7 +19,7 @@ from daybook.llm.span_tagger import Span
 # Spellings. # is a digit, N a number up to 255, X a hex digit, W a word, S a domain suffix and P a punctuation mark.
 _SPELLINGS = {
     "email": (
-        *("W@W.S", "W.W@W.S", "W_W##@W.W.S", "W.N@W#.W.S", "W+W@W-W.S"),
+        *("W@W.S", "W.W@W.S", "W_W##@W.W.S", "W.N@W#.W.S", "W+W@W-W.S", "W.W@W.W"),
         *("W [at] W [dot] S", "W.W(at)W.S", "W[at]W.S", "W.W (at) W (dot) S"),
     ),
     "ip": ("N.N.N.N", "N.N.N.N", "N.#.#.N", "N[.]N[.]N[.]N", "XXXX:XXX:XXXX::XXXX:XXX", "XXXX:" * 7 + "XXXX"),
@@ -35,7 +35,7 @@ _LOOK_ALIKES = (
     *("#.#.", "v#.#.#", "#.N.#", "X" * 8, "X" * 32, 'W = "' + "X" * 40 + '"', "XXXXXXXX-XXXX-XXXX-XXXX-" + "X" * 12),
     *("@W", "W.S", "www.W.S", "https://W.S/W/N", "W.W(W)", "W_W", "W-W", "W at W", "(W)", "[W]", "P", "PPP", "WPW"),
 )
-_SUFFIXES = ("com", "org", "net", "edu", "io", "de", "fr", "es", "co.uk")
+_SUFFIXES = ("com", "org", "net", "edu", "gov", "info", "io", "de", "fr", "es", "co.uk")
 _SURROUNDINGS = (*["{}"] * 10, "{},", "{}.", "({})", "<{}>", '"{}"', "{}!!", "{}?", "{};", "{}***", "{}$$$", "{}&&&")
 _MOST_PASSAGE_LINES = 8
 _SALTED_SHARE, _WORDS_PER_ITEM, _PERSONAL_SHARE = 0.5, 5, 0.55
