@@ -15,11 +15,12 @@ def small_batches(
 ) -> Iterator[pa.RecordBatch]:
     """A task's rows in batches of about ``size`` bytes of text, so that memory does not follow Spark's batch size.
 
-    A worker outlives its task, so what Arrow's allocator still holds at the end is given back.
+    A worker outlives its task, so what the allocators still hold at the end is given back.
     """
     for batch in batches:
         yield from (batch[part] for part in _parts(batch[column], size))
-    pa.default_memory_pool().release_unused()
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def small_parts(texts: pa.Array, size: int = _BATCH_BYTES) -> Iterator[pa.Array]:

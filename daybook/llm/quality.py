@@ -22,6 +22,9 @@ from daybook.llm.passages import FEATURES, encode_passages
 from daybook.llm.rows import text_or_empty, unpacked, use_small_arrow_batches, whole_row
 from daybook.scratch import checkpointed
 
+# Describing passages takes some thirty times the bytes of their text.
+_BATCH_BYTES = 1 << 20
+
 
 @dataclass(frozen=True)
 class QualityClassifier:
@@ -106,6 +109,6 @@ class QualityClassifier:
             return pa.StructArray.from_arrays([scores, attention], ["score", "attention"])
 
         def judge_in_parts(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays(list(map(judge, small_parts(texts))))
+            return pa.concat_arrays(list(map(judge, small_parts(texts, _BATCH_BYTES))))
 
         return F.arrow_udf(judge_in_parts, "struct<score: double, attention: array<float>>")(text_or_empty())

@@ -26,7 +26,7 @@ from daybook.llm.workers import one_per_worker
 ID_TYPE = np.dtype("<u4")
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
-_CACHE_BYTES = 24 << 20
+_BATCH_BYTES, _CACHE_BYTES = 1 << 20, 24 << 20
 _PIECES_PER_BATCH = 1024
 _WORDS_PER_CALL = 256
 
@@ -83,7 +83,9 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int = 2048
     piece_bytes = capacity * ID_TYPE.itemsize
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
+        # On the allocator that NumPy and the tokenizer use, each can reuse what the others have freed.
+        pa.set_memory_pool(pa.system_memory_pool())
+        for batch in small_batches(batches, size=_BATCH_BYTES):
             pieces = (
                 (row, number, ids[first : first + piece_bytes])
                 for row, ids in enumerate(ids + end for ids in encoder().encode(batch["text"]))
