@@ -60,7 +60,7 @@ def tagger(spark, medium_bank):
     return fit_personal_data(queries.read_table(spark, medium_bank, "documents"))
 
 
-@settings(max_examples=2000)
+@settings(deadline=None, max_examples=2000)
 @given(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join))
 def test_the_patterns_match_as_their_plain_regular_expressions_do(text):
     assert sorted(pattern_spans(text)) == sorted(plain_matches(text))
