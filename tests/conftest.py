@@ -60,6 +60,11 @@ def medium_bank() -> str:
     return _data_folder("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_bank() -> str:
+    return _data_folder("sf0.1")
+
+
 @pytest.fixture(scope="session")
 def unruly_bank(tmp_path_factory: pytest.TempPathFactory) -> str:
     """Sources with every kind of dirt except keys that would fail January's load."""
