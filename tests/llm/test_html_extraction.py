@@ -2,7 +2,6 @@
 
 import re
 from html import unescape
-from pathlib import Path
 from random import Random
 
 import numpy as np
@@ -178,16 +177,16 @@ def test_the_corpus_gives_exactly_its_articles_from_one_shuffle_of_the_pages(spa
     assert physical_plan(result).count("FileScan") == 1
 
 
-def test_without_their_marks_the_corpus_pages_get_their_articles_from_repeats(spark, medium_bank):
+def test_without_their_marks_the_corpus_pages_get_their_articles_from_repeats(spark, large_bank):
     def unmarked(html):
         return re.sub(r' class="\w*"|</?a\b[^>]*>', "", re.sub("(</?)(article|nav|footer)>", r"\1div>", html))
 
-    given = rows_of(read_table(spark, str(Path(medium_bank).with_name("sf0.1")), "pages"))
+    given = rows_of(read_table(spark, large_bank, "pages"))
     articles = {f"{url}#{page_id}": marked_article(html) for page_id, url, html in given}
     pages = [(f"{url}#{page_id}", unmarked(html)) for page_id, url, html in given]
     found = texts_by_url(spark, pages)
     assert all(articles[url] in text for url, text in found)
-    assert len(found & articles.items()) > 0.9 * len(pages)
+    assert len(found & articles.items()) > 0.98 * len(pages)
     # No page is as long as this run, so the suffix array finds nothing.
     assert not texts_by_url(spark, pages[:300], run_tokens=10**6) & articles.items()
 

@@ -4,7 +4,6 @@ import hashlib
 import re
 from dataclasses import replace
 from itertools import pairwise, product
-from pathlib import Path
 from random import Random
 
 import numpy as np
@@ -110,12 +109,11 @@ def test_unusual_spellings_are_found_whole_across_every_seam_and_look_alikes_are
 
 
 def test_an_unseen_corpus_keeps_every_match_gains_its_mistyped_cards_and_leaves_clean_texts_alone(
-    spark, medium_bank, tagger, monkeypatch
+    spark, large_bank, tagger, monkeypatch
 ):
     monkeypatch.setattr(queries, "fit_personal_data", lambda documents: tagger)
-    unseen = str(Path(medium_bank).with_name("sf0.1"))
-    result = queries.personal_data_spans(spark, unseen)
-    texts = dict(rows_of(queries.read_table(spark, unseen, "documents").select("doc_id", "text")))
+    result = queries.personal_data_spans(spark, large_bank)
+    texts = dict(rows_of(queries.read_table(spark, large_bank, "documents").select("doc_id", "text")))
     cards, clean = [], []
     for doc_id, *counts, digest, spans in rows_of(result):
         base = ["{}:{}:{}".format(*span) for span in plain_matches(texts[doc_id])]
