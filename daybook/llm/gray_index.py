@@ -14,6 +14,7 @@ import numpy as np
 
 # A fingerprint's Gray rank is the running parity of its bits, which these shifts add up.
 RANK_SHIFTS = (1, 2, 4, 8, 16, 32)
+HALF_BITS = 32
 
 _PAIRS_AT_ONCE = 1 << 14
 
@@ -56,13 +57,19 @@ class GrayTree:
             self.ones[parents] = self.ones[children] & self.ones[children + 1]
             self.zeros[parents] = self.zeros[children] & self.zeros[children + 1]
 
-    def near(self, other: GrayTree, max_distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """All pairs of a fingerprint here and a different one in ``other`` within the distance, a few at a time."""
+    def near(
+        self, other: GrayTree, max_distance: int, max_leading: int = HALF_BITS
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """All pairs of a fingerprint here and a different one in ``other`` within the distance, a few at a time.
+
+        At most ``max_leading`` of the differing bits may lie in the leading half.
+        """
         waiting = [(np.array([0]), np.array([0]))]
         while waiting:
             here, there = waiting.pop()
             differences = (self.ones[here] & other.zeros[there]) | (self.zeros[here] & other.ones[there])
-            close = np.flatnonzero(np.bitwise_count(differences) <= max_distance)
+            leading = np.bitwise_count(differences >> HALF_BITS)
+            close = np.flatnonzero((np.bitwise_count(differences) <= max_distance) & (leading <= max_leading))
             here, there = here[close], there[close]
             deeper = self.inner[here] | other.inner[there]
             if (linked := ~deeper & (differences[close] != 0)).any():

@@ -4,7 +4,11 @@ The distinct fingerprints are sorted by Gray rank and cut into blocks of equal s
 cluster. The bits that all fingerprints of a block share are factored into its node, and those that
 neighbouring nodes share into their parent. Spark walks these upper levels with joins, dropping each pair
 of nodes that already differ in too many bits. Tasks walk the levels inside the blocks that are left.
-The search is exact: no link within the distance is missed.
+
+Upper nodes know only leading bits, and a block has many partners if all differences may fall there. But two linked
+fingerprints have at most half of their differences in one of their halves. So the index is built twice, once with
+the halves swapped, and each allows only half the distance in its leading half. At a distance of 3, a block's partners
+then grow with the logarithm of the corpus and not with its cube. The search is exact: no link is missed.
 """
 
 import math
@@ -20,7 +24,7 @@ from pyspark.sql import functions as F
 
 from daybook.llm.arrays import small_batches
 from daybook.llm.components import connected_groups, stars_by_block
-from daybook.llm.gray_index import RANK_SHIFTS, GrayTree
+from daybook.llm.gray_index import HALF_BITS, RANK_SHIFTS, GrayTree
 from daybook.llm.rows import KEY_TYPE, document_key, keep_documents, text_or_empty, use_small_arrow_batches
 from daybook.operators.ordered import with_position
 from daybook.operators.skew import lookup
@@ -77,7 +81,22 @@ def fingerprint_links(rows: DataFrame, max_distance: int, block_size: int) -> Da
 
     Each pair of blocks gives stars, not all of its pairs, so a dense cluster yields few links.
     """
-    ordered = with_position(rows.distinct(), [_gray_rank(F.col("fingerprint"))], "position")
+    search = partial(_search_blocks, max_distance=max_distance)
+
+    def links(fingerprints: DataFrame) -> DataFrame:
+        return block_pairs(fingerprints, max_distance, block_size).mapInArrow(search, "source long, target long")
+
+    distinct = checkpointed(rows.distinct())
+    return links(distinct).union(_halves_swapped(links(_halves_swapped(distinct))))
+
+
+def block_pairs(fingerprints: DataFrame, max_distance: int, block_size: int) -> DataFrame:
+    """What one index leaves to search among distinct values of ``fingerprint``, a pair of blocks in each row.
+
+    The block ``right`` comes whole, in ``right_members``. Its partner sends only the ``left_members`` that the
+    shared bits of ``right`` do not rule out.
+    """
+    ordered = with_position(fingerprints, [_gray_rank(F.col("fingerprint"))], "position")
     count = ordered.count()
     block_size = min(block_size, count // _FAN_OUT + 1)
     blocks = checkpointed(
@@ -87,14 +106,21 @@ def fingerprint_links(rows: DataFrame, max_distance: int, block_size: int) -> Da
             F.collect_list("fingerprint").alias("members"),
         )
     )
-    pairs = close_nodes(blocks.drop("members"), math.ceil(count / block_size), max_distance)
-    # The search is costly for its size, so adaptive execution must not merge its tasks.
-    filled = (
-        pairs.join(blocks.selectExpr("node AS left", "members AS left_members"), "left")
-        .repartition(shuffle_partitions(rows.sparkSession), "right")
-        .join(blocks.selectExpr("node AS right", "members AS right_members").hint("merge"), "right")
+    nodes = blocks.drop("members")
+
+    def fits_right(member: Column) -> Column:
+        missing, surplus = F.col("ones").bitwiseAND(F.bitwise_not(member)), F.col("zeros").bitwiseAND(member)
+        return _allowed(missing.bitwiseOR(surplus), max_distance)
+
+    sent = (
+        close_nodes(nodes, math.ceil(count / block_size), max_distance)
+        .join(nodes.withColumnRenamed("node", "right"), "right")
+        .join(blocks.selectExpr("node AS left", "members").hint("merge"), "left")
+        .select("right", F.filter("members", fits_right).alias("left_members"))
     )
-    return filled.mapInArrow(partial(_search_blocks, max_distance=max_distance), "source long, target long")
+    # The search is costly for its size, so adaptive execution must not merge its tasks.
+    spread = sent.repartition(shuffle_partitions(fingerprints.sparkSession), "right")
+    return spread.join(blocks.selectExpr("node AS right", "members AS right_members").hint("merge"), "right")
 
 
 def close_nodes(nodes: DataFrame, count: int, max_distance: int) -> DataFrame:
@@ -112,11 +138,24 @@ def close_nodes(nodes: DataFrame, count: int, max_distance: int) -> DataFrame:
     pairs = above.toDF("left_parent", "right_parent")
     for side in ("left", "right"):
         pairs = pairs.join(children.toDF(*(f"{side}_{name}" for name in children.columns)), f"{side}_parent")
-    differences = F.expr("bit_count((left_ones & right_zeros) | (left_zeros & right_ones))")
-    close = pairs.where("left_node <= right_node").where(differences <= max_distance)
+    differences = F.expr("(left_ones & right_zeros) | (left_zeros & right_ones)")
+    close = pairs.where("left_node <= right_node").where(_allowed(differences, max_distance))
     return close.selectExpr("left_node AS left", "right_node AS right")
 
 
+def _allowed(differences: Column, max_distance: int) -> Column:
+    """Whether an index has to follow these differing bits further."""
+    leading = F.bit_count(F.shiftrightunsigned(differences, HALF_BITS))
+    return (F.bit_count(differences) <= max_distance) & (leading <= max_distance // 2)
+
+
+def _halves_swapped(rows: DataFrame) -> DataFrame:
+    """The two halves of each 64-bit column exchanged. Distances stay, and doing it twice changes nothing."""
+    return rows.withColumns(
+        {name: F.shiftleft(name, HALF_BITS).bitwiseOR(F.shiftrightunsigned(name, HALF_BITS)) for name in rows.columns}
+    )
+
+
 def _gray_rank(fingerprint: Column) -> Column:
     shifts = F.array(*map(F.lit, RANK_SHIFTS))
     rank = F.aggregate(shifts, fingerprint, lambda x, by: x.bitwiseXOR(F.call_function("shiftrightunsigned", x, by)))
@@ -131,9 +170,11 @@ def _search_blocks(batches: Iterable[pa.RecordBatch], max_distance: int) -> Iter
     current, right_tree = None, None
     for batch in batches:
         for row, right in enumerate(batch["right"].to_pylist()):
+            if not len(sent := batch["left_members"][row]):
+                continue
             if right != current:
                 current, right_tree = right, tree(batch["right_members"][row])
-            for nodes, centres in stars_by_block(tree(batch["left_members"][row]).near(right_tree, max_distance)):
+            for nodes, centres in stars_by_block(tree(sent).near(right_tree, max_distance, max_distance // 2)):
                 rays = nodes != centres
                 yield pa.record_batch({"source": centres[rays].view(np.int64), "target": nodes[rays].view(np.int64)})
 

@@ -1,5 +1,5 @@
 import re
-from itertools import combinations
+from itertools import combinations, product
 from random import Random
 
 import numpy as np
@@ -8,7 +8,7 @@ import xxhash
 
 from daybook.llm.gray_index import GrayTree
 from daybook.llm.queries import read_table, simhash_duplicates
-from daybook.llm.simhash import close_nodes, fingerprint_links, simhash_groups
+from daybook.llm.simhash import block_pairs, close_nodes, fingerprint_links, simhash_groups
 from tests.llm.corpus import NOTHING_IS_SMALL, frame, odd_documents, prose, reachable, smallest, with_extra_columns
 from tests.results import assert_rows, physical_plan, rows_of
 
@@ -58,6 +58,24 @@ def test_an_index_of_several_levels_loses_no_link_between_blocks(spark, configur
     assert reachable(values, links) == reachable(values, close_pairs(values))
 
 
+@pytest.mark.parametrize("distance", [1, 3, 4])
+def test_a_link_is_found_however_its_differences_are_divided_between_the_halves(spark, distance):
+    random, values = Random(distance), []
+    for leading, trailing in [*product(range(distance + 2), repeat=2)] * 8:
+        bits = [*random.sample(range(32, 64), leading), *random.sample(range(32), trailing)]
+        value = random.getrandbits(64)
+        values += [value, value ^ sum(1 << bit for bit in bits)]
+    signed = frame(spark, zip(np.array(values, np.uint64).view(np.int64).tolist()), "fingerprint long")
+    links = {tuple(sorted(end % 2**64 for end in link)) for link in rows_of(fingerprint_links(signed, distance, 1000))}
+    assert sorted(links) == close_pairs(values, distance)
+
+
+def test_a_fingerprint_is_sent_to_few_of_a_thousand_blocks(spark):
+    fingerprints = spark.range(30_000).selectExpr("xxhash64(id) AS fingerprint")
+    sent = block_pairs(fingerprints, 3, block_size=30).selectExpr("sum(size(left_members))").first()[0]
+    assert sent / 30_000 < 12
+
+
 def test_upper_nodes_rule_out_all_blocks_whose_shared_bits_are_too_far_apart(spark):
     gray = "id ^ shiftright(id, 1)"
     nodes = spark.range(2048).selectExpr("id AS node", f"{gray} AS ones", f"2047 - ({gray}) AS zeros")
