@@ -6,7 +6,7 @@ rates are rewritten and compared only if an update to them came.
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import date
 
@@ -22,18 +22,18 @@ from daybook.operators.versions import version_spans
 from daybook.period import ONE_DAY, Period
 from daybook.plans.landing import LineIntake, landed_postings
 from daybook.plans.loads import Seed, reload_marts, turnover_of_days
-from daybook.plans.merges import settle
+from daybook.plans.merges import merged_batches, merged_postings, settle
 from daybook.plans.restatements import days_that_differ, days_with_other_rates, seed_quotes_differ
 from daybook.sources.day_table import DayTable
 from daybook.sources.folders import entries, make_folder, write_table
 from daybook.sources.ledger import Ledger
-from daybook.sources.publication import Publication
+from daybook.sources.publication import Publication, finish_stopped
 from daybook.sources.receipts import Content, Receipts
 from daybook.sources.schemas import LONG, POSTING_BODY, SOURCES, conform, schema_of
 from daybook.sources.warehouse import BALANCE_TABLE, TURNOVER_TABLE, Warehouse
 
-# No delivery can have this name.
-_FIRST = "-first"
+# No delivery's name can start like these.
+_FIRST, _MERGED = "-first", "-merged-"
 # Each versioned table with its updates, the column by which they are merged, and how.
 _VERSIONED = {
     "accounts": ("account_updates", "account_rk", merge_account_updates),
@@ -84,6 +84,22 @@ class StoredSources:
                     self._write(publication, name, 0, getattr(ledger, name))
                 self.receipts.add(publication, _FIRST, {}, landed.days())
 
+    def take_over_merges(self, warehouse: Warehouse) -> None:
+        """Add each batch that was merged straight into the marts, once, so that restating its days does not lose it.
+
+        Postings that were both merged and delivered under one name are stored only once.
+        """
+        merged, receipts = merged_postings(warehouse), merged_batches(warehouse)
+        finish_stopped(self.spark, self.root)
+        known = self.receipts.names()
+        for name in sorted(name for name in merged.batch_ids() if _MERGED + name not in known):
+            _, checksums, days = receipts.get(name)
+            with Publication(self.spark, self.root) as publication:
+                if not self._has_postings(name, checksums):
+                    batch = merged.read({*days, None}).where(F.col("batch_id") == name)
+                    publication.additions_to(self.postings).put_batch(batch, _MERGED + name)
+                self.receipts.add(publication, _MERGED + name, checksums, days)
+
     def take_in(self, delivery: Delivery) -> int:
         """Add a delivery as one unit, unless it has been added already, and return the latest edition.
 
@@ -95,7 +111,7 @@ class StoredSources:
         with Publication(self.spark, self.root) as publication:
             if not self.receipts.has(delivery.name, checksums):
                 landed = publication.additions_to(self.postings)
-                if "postings" in parts:
+                if "postings" in parts and not self._has_postings(_MERGED + delivery.name, checksums):
                     landed.put_batch(parts["postings"], delivery.name)
                 days = self.lines.stage(parts["posting_lines"], publication) if "posting_lines" in parts else set()
                 for name, (updates, _, _) in _VERSIONED.items():
@@ -135,6 +151,10 @@ class StoredSources:
         number = len(entries(self.spark, f"{self.root}/published"))
         make_folder(self.spark, f"{self.root}/published/{number:08}={edition}={last}")
 
+    def _has_postings(self, name: str, checksums: Mapping[str, str]) -> bool:
+        receipt = self.receipts.get(name)
+        return receipt is not None and receipt.checksums.get("postings") == checksums["postings"]
+
     def _merge_updates(self, publication: Publication, name: str, delivered: DataFrame) -> None:
         """Store the unseen updates, and merge anew only the accounts or currencies that they name."""
         (updates, key, merge), edition = _VERSIONED[name], len(self.receipts)
@@ -163,11 +183,15 @@ def load_delivery(
     currencies have changed. Balances are loaded from the first day that any change reaches; those days are
     returned. An unseeded mart is seeded, and so is one whose seed date has other quotes now. All of it is
     published together or not at all. A refusal is logged and raised like any other failure.
+
+    Batches that were merged into the marts since the last run become part of the sources, and their days are
+    loaded too. So their postings count from now on, even those outside the period of their merge.
     """
     period = Period(seed_date + ONE_DAY, last)
     with warehouse.log.failures_of(TURNOVER_TABLE, BALANCE_TABLE):
         settle(warehouse)
         present, covered_until = sources.published()
+        sources.take_over_merges(warehouse)
         edition = sources.take_in(delivery)
         turnover_days = {
             *(day for day in period if day > covered_until),

@@ -98,6 +98,11 @@ class DayTable:
         """Add rows under their ``batch_id``. Writing the same batch again does not double them."""
         self._overwrite(self._writer(rows.withColumn("batch_id", F.lit(batch_id))))
 
+    def batch_ids(self) -> set[str]:
+        """The batches that hold rows, from one folder listing per day."""
+        names = set().union(*self.files(self.days()).values())
+        return {name.removeprefix("batch_id=") for name in names if name.startswith("batch_id=")}
+
     def delete(self, days: Iterable[Day]) -> None:
         """Remove the rows of ``days`` from storage and keep all others."""
         if not (stored := self.days().intersection(days)):

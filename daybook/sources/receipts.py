@@ -61,10 +61,18 @@ class Receipts:
         """Whether this content was taken in under this name. Raises ``RefusedError`` if other content was."""
         if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", name, re.ASCII):
             raise RefusedError(f"a batch name takes only letters, digits, '_', '.' and '-', not {name!r}")
-        earlier = [self._read(file) for file in self._files() if file.endswith(f"={name}.json")]
-        if earlier and earlier[0].checksums != checksums:
+        earlier = self.get(name)
+        if earlier is not None and earlier.checksums != checksums:
             raise RefusedError(f"{name!r} was taken in with other content; send the correction under a new name")
-        return bool(earlier)
+        return earlier is not None
+
+    def get(self, name: str) -> Receipt | None:
+        """The receipt of a name, if it has one."""
+        return next((self._read(file) for file in self._files() if file.endswith(f"={name}.json")), None)
+
+    def names(self) -> set[str]:
+        """All names, from one folder listing."""
+        return {file.partition("=")[2].removesuffix(".json") for file in self._files()}
 
     def add(self, publication: Publication, name: str, checksums: Mapping[str, str], days: Collection[Day]) -> None:
         """Make a receipt part of the publication that stores its content."""

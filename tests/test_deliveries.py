@@ -11,6 +11,7 @@ from daybook import Period, Warehouse, read_source
 from daybook.functions.sides import ASSET_CODE
 from daybook.plans.deliveries import Delivery, StoredSources, load_delivery
 from daybook.plans.landing import land_postings
+from daybook.plans.merges import merge_postings
 from daybook.sources import schemas
 from daybook.sources.ledger import Ledger
 from daybook.sources.receipts import RefusedError
@@ -34,6 +35,11 @@ def deliver(warehouse, delivery):
     return load_delivery(warehouse, sources, delivery, golden.opening(warehouse.spark, []), SEED_DATE, jan(4))
 
 
+def merge(warehouse, name, postings, last=4):
+    ledger = golden.ledger(warehouse.spark, [], [(1, 10, ASSET_CODE, LONG_AGO, FAR_OFF)], [])
+    merge_postings(warehouse, replace(ledger, postings=postings), name, Period(jan(1), jan(last)))
+
+
 def stored_files(warehouse):
     return {file for file in Path(warehouse.root).rglob("*.parquet") if file.parent.name != "load_log"}
 
@@ -80,6 +86,21 @@ def test_a_delivery_reads_only_the_postings_of_its_own_days_and_writes_no_accoun
     assert_rows(delivered.balance.read().select("balance_out"), [(0,), (15,), (16,), (17,)])
 
 
+def test_a_merged_batch_outlives_the_restatement_of_its_days_and_is_taken_over_once(spark, delivered):
+    merge(delivered, "d", debits(spark, (2, 100), (4, 200)), last=3)
+    assert deliver(delivered, Delivery("e", debits(spark, (2, 7)))) == Period(jan(2), jan(4))
+    assert_rows(delivered.turnover.read().select("debet_amount"), [(122,), (201,)])
+    assert_rows(delivered.balance.read().select("balance_out"), [(0,), (122,), (122,), (323,)])
+    assert not deliver(delivered, Delivery("nothing"))
+
+
+def test_postings_that_are_merged_and_delivered_under_one_name_count_once_in_either_order(spark, delivered):
+    merge(delivered, "d", debits(spark, (2, 5)))
+    merge(delivered, "urgent", debits(spark, (3, 100)))
+    deliver(delivered, Delivery("urgent", debits(spark, (3, 100))))
+    assert_rows(delivered.balance.read().select("balance_out"), [(0,), (15,), (115,), (116,)])
+
+
 def test_updates_in_any_order_of_deliveries_give_the_tables_of_one_merge(spark, broken_bank, tmp_path):
     sources = StoredSources(spark, str(tmp_path))
     sources.start_from(Ledger.read(spark, broken_bank))
