@@ -13,12 +13,14 @@ _BATCH_BYTES = 2 << 20
 def small_batches(
     batches: Iterable[pa.RecordBatch], column: str = "text", size: int = _BATCH_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """A task's rows in batches of about ``size`` bytes of text, so that memory does not follow Spark's batch size.
-
-    A worker outlives its task, so what the allocators still hold at the end is given back.
-    """
+    """A task's rows in batches of about ``size`` bytes of text, so that memory does not follow Spark's batch size."""
     for batch in batches:
         yield from (batch[part] for part in _parts(batch[column], size))
+    release_idle_memory()
+
+
+def release_idle_memory() -> None:
+    """Give back what the allocators still hold. A worker outlives its task, and would keep it through later stages."""
     for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
         pool.release_unused()
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.frames import before
-from daybook.llm.arrays import small_batches, small_parts
+from daybook.llm.arrays import release_idle_memory, small_batches, small_parts
 from daybook.llm.attention import AttentionModel
 from daybook.llm.passages import FEATURES, encode_passages
 from daybook.llm.rows import text_or_empty, unpacked, use_small_arrow_batches, whole_row
@@ -108,7 +108,9 @@ class QualityClassifier:
             attention = pa.ListArray.from_arrays(bounds, weights.astype(np.float32))
             return pa.StructArray.from_arrays([scores, attention], ["score", "attention"])
 
-        def judge_in_parts(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays(list(map(judge, small_parts(texts, _BATCH_BYTES))))
+        def judge_in_parts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for texts in batches:
+                yield pa.concat_arrays(list(map(judge, small_parts(texts, _BATCH_BYTES))))
+            release_idle_memory()
 
         return F.arrow_udf(judge_in_parts, "struct<score: double, attention: array<float>>")(text_or_empty())
