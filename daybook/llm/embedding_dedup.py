@@ -5,7 +5,7 @@ quantised Gaussian projections, and exact cosines are computed within buckets. A
 first table in which it meets, so tasks emit counts and stars, and pairs never leave them.
 
 Every table shuffles what it buckets. So the buckets are first filled with four-bit codes, whose known error
-proves that most vectors have no partner in any of them. Only the others travel in full, and no link is lost.
+proves that a vector has no partner in most of them. It travels in full only to the others, and no link is lost.
 
 Large groups are handled in three ways. Equal vectors are folded into one. A bucket that is too large is cut
 into tiles that meet two at a time. And vectors within half the threshold angle of a common centre all link
@@ -119,12 +119,11 @@ def _neighbours(distinct: DataFrame, threshold: float, recall: float, tile_size:
     hash_vectors = partial(_hash, tables=tables, centres=centres, threshold=threshold)
     hashed = checkpointed(vectors.mapInArrow(hash_vectors, schema))
 
-    coded = _meetings(hashed, tile_size, "code", "error")
-    suspects = _hold(coded, count * tables.tables // tile_size, partial(_screen, threshold=threshold), "node long")
-    suspects = checkpointed(hashed.drop("code", "error").join(suspects.distinct(), "node", "semi"))
-    whole = _meetings(suspects, tile_size, "copies", "vector", F.slice("buckets", 1, F.col("table")).alias("earlier"))
-    compare = partial(_compare, threshold=threshold)
-    compared = _hold(whole, suspects.count() * tables.tables // tile_size, compare, "node long, links long, centre long")
+    entries = hashed.select("*", F.posexplode("buckets").alias("table", "bucket"))
+    coded, screen = _meetings(entries, tile_size, "table", "code", "error"), partial(_screen, threshold=threshold)
+    visits = _visits(hashed, _hold(coded, count * tables.tables // tile_size, screen, "node long, table int"))
+    whole, compare = _meetings(visits, tile_size, "copies", "vector", "earlier"), partial(_compare, threshold=threshold)
+    compared = _hold(whole, visits.count() // tile_size, compare, "node long, links long, centre long")
 
     members = hashed.where(F.col("crowd") != _NO_CROWD)
     # There are fewer crowds than sampled vectors. Their centres get numbers that no node has.
@@ -132,6 +131,18 @@ def _neighbours(distinct: DataFrame, threshold: float, recall: float, tile_size:
     return compared.union(members.join(crowds, "crowd").selectExpr("node", "size - copies", "-1 - crowd"))
 
 
+def _visits(hashed: DataFrame, suspects: DataFrame) -> DataFrame:
+    """Each vector once for each ``bucket`` in which it is a suspect, with the ``earlier`` of those buckets.
+
+    Linked vectors are suspects wherever they meet, so these buckets suffice to tell where they meet first.
+    """
+    tables = suspects.groupBy("node").agg(F.array_sort(F.collect_set("table")).alias("tables"))
+    route = F.transform("tables", lambda table: F.struct(table.alias("table"), F.col("buckets")[table].alias("bucket")))
+    routed = checkpointed(hashed.join(tables, "node").select("node", "crowd", "copies", "vector", route.alias("route")))
+    stops = routed.select("*", F.posexplode("route.bucket").alias("stop", "bucket"))
+    return stops.withColumn("earlier", F.slice("route", 1, F.col("stop"))).drop("route", "stop")
+
+
 def _hold(meetings: DataFrame, tiles: int, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     """Apply ``work`` to whole meetings, which fill about ``tiles`` tiles in all, a few tiles' worth at a time."""
     tasks = shuffle_partitions(meetings.sparkSession)
@@ -139,9 +150,8 @@ def _hold(meetings: DataFrame, tiles: int, work: Callable[[pa.Table], pa.Table],
     return calls.repartition(tasks, "call").groupBy("call").applyInArrow(lambda rows: work(rows), schema)
 
 
-def _meetings(hashed: DataFrame, tile_size: int, *carried: Column | str) -> DataFrame:
-    """Each vector once for each ``meeting`` of its tile with a tile of the same bucket. ``side`` 0 meets itself."""
-    entries = hashed.select("*", F.posexplode("buckets").alias("table", "bucket"))
+def _meetings(entries: DataFrame, tile_size: int, *carried: Column | str) -> DataFrame:
+    """Each entry once for each ``meeting`` of its tile with a tile of the same ``bucket``. ``side`` 0 meets itself."""
     tiles_by_crowd = F.map_from_entries(F.collect_list(F.struct("crowd", F.ceil(F.col("count") / tile_size))))
     large = (
         entries.groupBy("bucket", "crowd")
@@ -176,8 +186,8 @@ def _meetings(hashed: DataFrame, tile_size: int, *carried: Column | str) -> Data
 
 
 def _screen(rows: pa.Table, threshold: float) -> pa.Table:
-    """The nodes whose codes leave a link possible in one of these meetings."""
-    sides, nodes, crowds, errors = (rows[name].to_numpy() for name in ("side", "node", "crowd", "error"))
+    """The nodes whose codes leave a link possible in one of these meetings, each with that meeting's table."""
+    sides, crowds, errors = (rows[name].to_numpy() for name in ("side", "crowd", "error"))
     codes, suspect = rows["code"].combine_chunks(), np.zeros(len(rows), bool)
     for members in equal_groups(rows["meeting"].to_numpy()):
         if len(members) < 2:
@@ -188,7 +198,7 @@ def _screen(rows: pa.Table, threshold: float) -> pa.Table:
         left, right = near[left], far[right]
         due = _is_due(left, right, side, crowds[members])
         suspect[members[left[due]]] = suspect[members[right[due]]] = True
-    return pa.table({"node": np.unique(nodes[suspect])})
+    return rows.select(["node", "table"]).filter(suspect)
 
 
 def _is_due(left: np.ndarray, right: np.ndarray, side: np.ndarray, crowd: np.ndarray) -> np.ndarray:
@@ -209,7 +219,7 @@ def _compare(rows: pa.Table, threshold: float) -> pa.Table:
         left, right = near[left], far[right]
         new = _is_due(left, right, side, crowds[members])
         if new.any():
-            for buckets in earlier.take(members).flatten().to_numpy().reshape(len(members), -1).T:
+            for buckets in _by_table(earlier.take(members)):
                 new &= buckets[left] != buckets[right]
         if new.any():
             left, right, weights = left[new], right[new], copies[members]
@@ -219,6 +229,15 @@ def _compare(rows: pa.Table, threshold: float) -> pa.Table:
     return pa.table(list(np.hstack(found)), ["node", "links", "centre"])
 
 
+def _by_table(routes: pa.ListArray) -> np.ndarray:
+    """Each vector's bucket in each table that any of them has visited. Its position stands in where it has none."""
+    stops = routes.flatten()
+    tables, places = np.unique(stops.field("table").to_numpy(), return_inverse=True)
+    buckets = np.tile(np.arange(len(routes)), (len(tables), 1))
+    buckets[places, routes.value_parent_indices().to_numpy()] = stops.field("bucket").to_numpy()
+    return buckets
+
+
 def _hash(
     batches: Iterable[pa.RecordBatch], tables: HashTables, centres: list[np.ndarray], threshold: float
 ) -> Iterator[pa.RecordBatch]:

@@ -69,6 +69,16 @@ def test_crowds_tiles_chains_and_copies_match_brute_force_when_nothing_is_broadc
     assert_rows(embedding_groups(rows, recall=1 - 1e-7, tile_size=64), brute_force(vectors))
 
 
+def test_pairs_that_meet_in_few_or_in_most_of_many_tables_are_each_counted_once(spark):
+    first, other = units(np.random.default_rng(5).normal(size=(2, 300, 64)))
+    across = units(other - (other * first).sum(axis=1, keepdims=True) * first)
+    cosines = np.resize([0.949, 0.951, 0.999], (300, 1))
+    sideways = np.sqrt(1 - cosines**2) * across
+    vectors = np.vstack([first, cosines * first + sideways, cosines * first - sideways])
+    rows = frame(spark, enumerate(vectors.tolist()), EMBEDDINGS)
+    assert_rows(embedding_groups(rows, recall=1 - 1e-7, tile_size=16), brute_force(vectors))
+
+
 def test_odd_vectors_link_with_nothing_and_the_threshold_is_sharp(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     rows = [
