@@ -52,6 +52,8 @@ class CoveredPage:
     """A page's blocks, and for each word of each block whether a repeated run covers it."""
 
     def __init__(self, blocks: Sequence[Block], covered: Sequence[np.ndarray]) -> None:
+        if _marks_only_repeats(blocks, covered):
+            blocks = [block._replace(kind=PLAIN) if block.unmarked else block for block in blocks]
         self._blocks, self._covered = blocks, covered
         self._containers: dict[int, _Container] = defaultdict(_Container)
         for block, repeats in zip(blocks, covered, strict=True):
@@ -110,9 +112,10 @@ class CoveredPage:
 
         If some of them are set in another tag than the page's own text, the frame ends with the innermost of those.
         """
+        if self._containers.get(BODY, _Container()).unique < _LEAST_OWN_WORDS:
+            return
         repeated, headlines = [covered.all() for covered in self._covered], self._headlines()
-        is_copy = bool(headlines) and all(is_repeated for _, is_repeated in headlines)
-        if is_copy or self._containers.get(BODY, _Container()).unique < _LEAST_OWN_WORDS:
+        if headlines and all(is_repeated for _, is_repeated in headlines):
             return
         own_tag = self._blocks[np.argmax([np.count_nonzero(~covered) for covered in self._covered])].tag
         for inwards in (range(len(repeated)), reversed(range(len(repeated)))):
@@ -134,3 +137,18 @@ class CoveredPage:
             for block, covered in zip(self._blocks, self._covered, strict=True)
             if block.kind == PLAIN and block.tag in _HEADLINES
         ]
+
+
+def has_choice(blocks: Sequence[Block]) -> bool:
+    """Whether more than one container of a page could turn out to hold its article."""
+    may_overrule = any(block.unmarked and block.tag == "h1" for block in blocks)
+    return len({block.container for block in blocks if block.kind == PLAIN or (may_overrule and block.unmarked)}) > 1
+
+
+def _marks_only_repeats(blocks: Sequence[Block], covered: Sequence[np.ndarray]) -> bool:
+    """Whether all that a page marks as content is repeated, while its own headline and text stand outside the marks."""
+    pairs = list(zip(blocks, covered, strict=True))
+    outside = [(block.tag, np.count_nonzero(~repeats)) for block, repeats in pairs if block.unmarked]
+    if not any(tag == "h1" and own for tag, own in outside) or sum(own for _, own in outside) < _LEAST_OWN_WORDS:
+        return False
+    return all(block.tag != "h1" and repeats.all() for block, repeats in pairs if block.kind == PLAIN)

@@ -10,7 +10,7 @@ from collections import Counter
 from html import unescape
 from typing import NamedTuple
 
-PLAIN, ARTICLE, FURNITURE = range(3)
+PLAIN, FURNITURE = range(2)
 # The container of the blocks that stand in no grouping element but the body.
 BODY = 0
 
@@ -64,12 +64,17 @@ _MENU_LINK_SHARE = 0.8
 
 
 class Block(NamedTuple):
-    """A paragraph, heading or cell. ``container`` names its grouping element by its path, alike on every page."""
+    """A paragraph, heading or cell. ``container`` names its grouping element by its path, alike on every page.
+
+    An ``<article>`` is one container with all that is nested in it. An ``unmarked`` block is furniture for no other
+    reason than that the page marks something else as its content.
+    """
 
     text: str
     tag: str
     container: int
     kind: int
+    unmarked: bool = False
 
 
 class _Context(NamedTuple):
@@ -99,14 +104,14 @@ def page_blocks(html: str) -> list[Block]:
     wrappers = {0} | {element for element in headed if sizes[element] > sizes[0]}
     level = _article_level([(text, context) for text, context, _ in found if context.furniture in wrappers])
 
-    def kind(context: _Context, is_menu: bool) -> int:
-        if context.furniture not in wrappers or context.content < level:
-            return FURNITURE
-        if is_menu and context.content < _ARTICLE_ELEMENT and context.tag != "h1":
-            return FURNITURE
-        return ARTICLE if level == _ARTICLE_ELEMENT else PLAIN
+    def block(text: str, context: _Context, is_links: bool) -> Block:
+        is_menu = is_links and context.content < _ARTICLE_ELEMENT and context.tag != "h1"
+        if is_menu or context.furniture not in wrappers:
+            return Block(text, context.tag, context.container, FURNITURE)
+        unmarked = context.content < level
+        return Block(text, context.tag, context.container, FURNITURE if unmarked else PLAIN, unmarked)
 
-    return [Block(text, context.tag, context.container, kind(context, is_menu)) for text, context, is_menu in found]
+    return [block(*own) for own in found]
 
 
 def _article_level(blocks: list[tuple[str, _Context]]) -> int:
@@ -157,7 +162,7 @@ def _read(html: str) -> list[tuple[str, _Context, bool]]:
                 while name in _BLOCKS and (stack[-1].tag == "p" or stack[-1].tag in _ENDED_BY.get(name, ())):
                     close(stack[-1].tag)
                 container = stack[-1].container
-                if name in _CONTAINERS and name != "body":
+                if name in _CONTAINERS and name != "body" and stack[-1].content < _ARTICLE_ELEMENT:
                     children[container, name] += 1
                     container = zlib.crc32(f"/{name}[{children[container, name]}]".encode(), container)
                 stack.append(_inside(stack[-1], name, attributes, number, container))

@@ -2,12 +2,13 @@
 
 The token streams of a host's pages are joined, and a suffix array finds the long runs that stand on different
 pages. From what those cover, each page's article is located; around it the covered words go and the unique runs
-stay. Markup is the fallback for what never repeats, such as reader comments. And where a page marks its
-``<article>``, that is believed: no repeat is cut out of it, so its words need not enter the suffix array.
+stay. Every visible word takes part, those of an ``<article>`` too, so a marked teaser that the host repeats goes
+like any other repeat. Markup is the fallback for what never repeats, such as reader comments.
 
-A host is dealt into parts of bounded size, each with its own suffix array. Every part reports every distinct run,
-and the reports are merged for the whole host before anything is removed, so the parts change no result. The
-pages are parsed once and shuffled once, as compressed text.
+A host is dealt into parts of bounded size, each with its own suffix array. The parts first exchange short anchors
+of their runs. Each then reports the runs that it repeats itself or whose anchor another part has, and the reports
+are merged for the whole host before anything is removed, so the parts change no result. The pages are parsed once
+and shuffled once, as compressed text.
 """
 
 import json
@@ -20,12 +21,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 import zstandard
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from daybook.llm.arrays import small_batches
-from daybook.llm.article_bounds import CoveredPage
-from daybook.llm.html_blocks import ARTICLE, Block, page_blocks
+from daybook.llm.arrays import offsets_of, run_bounds, small_batches
+from daybook.llm.article_bounds import CoveredPage, has_choice
+from daybook.llm.html_blocks import Block, page_blocks
 from daybook.llm.rows import use_small_arrow_batches
 from daybook.llm.suffix_array import TokenStream
 from daybook.llm.url_filter import url_host
@@ -33,14 +34,21 @@ from daybook.operators.skew import broadcast_if_small, lookup
 from daybook.scratch import checkpointed
 from daybook.session import shuffle_partitions
 
-_PARSED = "page_id long, url string, host long, parts long, content long, copy long, blocks binary, article binary"
-_RUNS = "part long, digest long, content long, varied boolean"
+_PARSED = "page_id long, url string, host long, parts long, content long, copy long, blocks binary"
+_ANCHORS = "host long, bucket long, part long, anchors binary"
+_RUNS = "host long, bucket long, part long, digests binary, contents binary"
+_FACTS = "part long, meaning long, digests binary"
 _SLOT_USES = "part long, digest long, content long, is_core boolean, is_repeat boolean"
 _EXTRACTED = "page_id long, url string, text string, repeated_words long, marked_words long"
 
 # What a digest can stand for on its host.
 _REPEATED_RUN, _ARTICLE_SLOT, _ROTATING_SLOT = range(3)
 _ROTATING_SHARE = 0.1
+# Stands for the content of a run that different pages of one part have.
+_VARIED = -1
+# Every part reports this digest beside its runs. It comes back as repeated if any page of the host has a choice.
+_CHOICE = 0
+_ANCHOR_BITS = 24
 
 
 def extract_main_text(
@@ -60,15 +68,22 @@ def extract_main_text(
     use_small_arrow_batches(pages.sparkSession)
     parsed = _parsed(pages, part_pages, part_bytes)
 
+    def to_parts(facts: DataFrame) -> DataFrame:
+        return facts.repartition(shuffle_partitions(pages.sparkSession), "part")
+
     def by_part() -> GroupedData:
         return parsed.toDF(*parsed.columns).groupBy("part")
 
-    repeats = _repeated_runs(by_part().applyInArrow(lambda part: _distinct_runs(part, run_tokens), _RUNS))
+    anchors = by_part().applyInArrow(lambda part: _anchors(part, run_tokens), _ANCHORS)
+    shared = anchors.groupBy("host", "bucket").applyInArrow(_shared_anchors, _ANCHORS)
+    with_shared = by_part().cogroup(shared.groupBy("part"))
+    runs = with_shared.applyInArrow(lambda part, own: _distinct_runs(part, own, run_tokens), _RUNS)
+    repeats = to_parts(runs.groupBy("host", "bucket").applyInArrow(_repeated_runs, _FACTS))
     with_repeats = by_part().cogroup(repeats.groupBy("part"))
     slots = _known_slots(with_repeats.applyInArrow(lambda part, facts: _slot_uses(part, facts, run_tokens), _SLOT_USES))
     return (
         by_part()
-        .cogroup(repeats.union(slots).groupBy("part"))
+        .cogroup(repeats.union(to_parts(slots)).groupBy("part"))
         .applyInArrow(lambda part, facts: _extract(part, facts, run_tokens), _EXTRACTED)
         .selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars", "repeated_words", "marked_words")
     )
@@ -91,43 +106,47 @@ def _parsed(pages: DataFrame, part_pages: int, part_bytes: int) -> DataFrame:
         .select("page_id", "url", "host", "parts", "html")
         .mapInArrow(_parse, _PARSED)
         .withColumn("part", F.xxhash64("host", F.pmod(ticket, F.col("parts"))))
-        .drop("parts", "copy")
+        .drop("copy")
         .repartition(shuffle_partitions(pages.sparkSession), "part")
     )
 
 
-def _repeated_runs(runs: DataFrame) -> DataFrame:
-    """For each part, those of its runs that stand on different pages anywhere on the host."""
-    is_repeated = F.max("varied") | (F.min("content") != F.max("content"))
-    repeated = runs.groupBy("digest").agg(F.when(is_repeated, _REPEATED_RUN).alias("meaning"))
-    return lookup(runs.select("part", "digest"), repeated.dropna(), ["digest"], how="inner")
-
-
 def _known_slots(uses: DataFrame) -> DataFrame:
-    """For each part, those of its slots that hold the core on most pages, and those whose texts keep coming back."""
-    pages, repeats = F.count("*"), F.count_if("is_repeat")
-    meaning = F.when(2 * F.count_if("is_core") > pages, _ARTICLE_SLOT)
+    """For each part, those of its slots that hold the core on most pages, and those whose texts keep coming back.
+
+    Neither window holds more than one row for each part of a host.
+    """
+    copies = Window.partitionBy("digest", "content", "is_core", "is_repeat").orderBy("part")
+    tallies = (
+        uses.withColumn("counts", F.row_number().over(copies) == 1)
+        .groupBy("part", "digest")
+        .agg(
+            F.expr("count_if(counts) AS pages"),
+            F.expr("count_if(counts AND is_core) AS cores"),
+            F.expr("count_if(counts AND is_repeat) AS repeats"),
+        )
+    )
+    pages, cores, repeats = (F.sum(name).over(Window.partitionBy("digest")) for name in ("pages", "cores", "repeats"))
+    meaning = F.when(2 * cores > pages, _ARTICLE_SLOT)
     meaning = meaning.when((repeats > 1) & (repeats >= _ROTATING_SHARE * pages), _ROTATING_SLOT)
-    slots = uses.drop("part").distinct().groupBy("digest").agg(meaning.alias("meaning"))
-    return lookup(uses.select("part", "digest").distinct(), slots.dropna(), ["digest"], how="inner")
+    digests = F.unhex(F.lpad(F.hex("digest"), 16, "0"))
+    return tallies.select("part", meaning.cast("long").alias("meaning"), digests.alias("digests")).dropna()
 
 
 def _parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     compress, copies = zstandard.ZstdCompressor(level=1).compress, Counter()
 
-    def parse(page_id: int | None, url: bytes | None, html: bytes) -> tuple[int, int, bytes, bytes]:
-        blocks = page_blocks(html.decode(errors="replace"))
-        others = json.dumps([block for block in blocks if block.kind != ARTICLE], ensure_ascii=False).encode()
-        article = "\n\n".join(block.text for block in blocks if block.kind == ARTICLE).encode()
-        content = xxhash.xxh3_64_intdigest(others + article) >> 1
+    def parse(page_id: int | None, url: bytes | None, html: bytes) -> tuple[int, int, bytes]:
+        blocks = json.dumps(page_blocks(html.decode(errors="replace")), ensure_ascii=False).encode()
+        content = xxhash.xxh3_64_intdigest(blocks) >> 1
         copies[page_id, url, content] += 1
-        return content, copies[page_id, url, content], compress(others), article and compress(article)
+        return content, copies[page_id, url, content], compress(blocks)
 
     for batch in small_batches(batches, "html"):
         given = batch["page_id"], batch["url"].cast(pa.binary()), batch["html"].cast(pa.binary())
         added = map(list, zip(*map(parse, *(column.to_pylist() for column in given)), strict=True))
         kept = batch.drop_columns("html")
-        yield pa.record_batch([*kept.columns, *added], [*kept.column_names, "content", "copy", "blocks", "article"])
+        yield pa.record_batch([*kept.columns, *added], [*kept.column_names, "content", "copy", "blocks"])
 
 
 def _stream(part: pa.Table, run_tokens: int, host: int) -> TokenStream:
@@ -137,7 +156,15 @@ def _stream(part: pa.Table, run_tokens: int, host: int) -> TokenStream:
 
 
 def _digests(facts: pa.Table, meaning: int) -> np.ndarray:
-    return facts.filter(pc.equal(facts["meaning"], meaning))["digest"].to_numpy()
+    return _longs(facts.filter(pc.equal(facts["meaning"], meaning))["digests"])
+
+
+def _longs(packed: pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(packed.to_pylist()), ">i8").astype(np.int64)
+
+
+def _packed_longs(values: np.ndarray) -> bytes:
+    return values.astype(">i8").tobytes()
 
 
 def _covered_pages(stream: TokenStream, facts: pa.Table) -> Iterator[CoveredPage]:
@@ -147,29 +174,90 @@ def _covered_pages(stream: TokenStream, facts: pa.Table) -> Iterator[CoveredPage
         yield CoveredPage(blocks, [covered[tag + 1 : end] for tag, end in pairwise(bounds)])
 
 
-def _distinct_runs(part: pa.Table, run_tokens: int) -> pa.Table:
+def _by_bucket(part: pa.Table, buckets: np.ndarray, **packed: list[bytes]) -> pa.Table:
+    owner = {name: pa.repeat(part[name][0], len(buckets)) for name in ("host", "part")}
+    return pa.table({**owner, "bucket": buckets, **{name: pa.array(own, pa.binary()) for name, own in packed.items()}})
+
+
+def _anchor_keys(stream: TokenStream, starts: np.ndarray, parts: int) -> np.ndarray:
+    """A few bits of each run's anchor, under its bucket. A host has a bucket for each part, so buckets stay small."""
+    return (stream.anchors(starts) % (parts << _ANCHOR_BITS)).view(np.int64)
+
+
+def _packed_keys(keys: np.ndarray) -> bytes:
+    """Ascending keys as their gaps, byte plane by byte plane, which leaves about two bytes of each."""
+    gaps = np.diff(keys, prepend=0).astype("<i8")
+    return zstandard.compress(gaps.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def _unpacked_keys(packed: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1).T.flatten().view("<i8"))
+
+
+def _anchors(part: pa.Table, run_tokens: int) -> pa.Table:
+    """The part's distinct anchors by bucket; none if the part is its whole host."""
+    keys = np.empty(0, np.int64)
+    if parts := part["parts"][0].as_py():
+        stream = _stream(part, run_tokens, part["host"][0].as_py())
+        keys = np.sort(_anchor_keys(stream, np.flatnonzero(stream.starts_run), parts))
+        keys = keys[run_bounds(keys)[:-1]]
+    bounds = run_bounds(keys >> _ANCHOR_BITS)
+    packed = [_packed_keys(keys[start:end]) for start, end in pairwise(bounds)]
+    return _by_bucket(part, keys[bounds[:-1]] >> _ANCHOR_BITS, anchors=packed)
+
+
+def _shared_anchors(bucket: pa.Table) -> pa.Table:
+    """Of each part's anchors in a bucket, those that another part has too."""
+    by_part = list(map(_unpacked_keys, bucket["anchors"].to_pylist()))
+    _, places, counts = np.unique(np.concatenate(by_part), return_inverse=True, return_counts=True)
+    is_shared = np.split(counts[places] > 1, np.cumsum([len(own) for own in by_part])[:-1])
+    packed = pa.array([_packed_keys(own[kept]) for own, kept in zip(by_part, is_shared, strict=True)], pa.binary())
+    return bucket.drop_columns("anchors").append_column("anchors", packed).filter([kept.any() for kept in is_shared])
+
+
+def _distinct_runs(part: pa.Table, shared: pa.Table, run_tokens: int) -> pa.Table:
+    """The runs that different pages of the part have, and those that by their ``shared`` anchor another part may."""
     stream, contents = _stream(part, run_tokens, part["host"][0].as_py()), part["content"].to_numpy()
     starts, varied = stream.distinct_runs(contents)
-    return pa.table(
-        {
-            "part": pa.repeat(part["part"][0], len(starts)),
-            "digest": stream.digests[starts],
-            "content": contents[stream.page[starts]],
-            "varied": varied,
-        }
-    )
+    parts, reported = part["parts"][0].as_py() or 1, varied
+    if len(shared):
+        keys = pa.array(np.concatenate(list(map(_unpacked_keys, shared["anchors"].to_pylist()))))
+        reported = varied | pc.is_in(_anchor_keys(stream, starts, parts), keys).to_numpy(zero_copy_only=False)
+    starts, choice = starts[reported], _VARIED if any(map(has_choice, stream.pages)) else 0
+    digests = np.append(stream.digests[starts], _CHOICE)
+    owners = np.append(np.where(varied[reported], _VARIED, contents[stream.page[starts]]), choice)
+    buckets = digests % parts
+    order = np.lexsort([owners, buckets])
+    bounds = run_bounds(buckets[order])
+    packed = {
+        name: [_packed_longs(values[order[start:end]]) for start, end in pairwise(bounds)]
+        for name, values in (("digests", digests), ("contents", owners))
+    }
+    return _by_bucket(part, buckets[order[bounds[:-1]]], **packed)
+
+
+def _repeated_runs(bucket: pa.Table) -> pa.Table:
+    """For each part, those of its runs in a bucket that stand on different pages anywhere on the host."""
+    digests, contents = _longs(bucket["digests"]), _longs(bucket["contents"])
+    _, firsts, places = np.unique(digests, return_index=True, return_inverse=True)
+    is_repeated = np.bincount(places, (contents == _VARIED) | (contents != contents[firsts][places]))[places] > 0
+    bounds = offsets_of(pc.binary_length(bucket["digests"]).to_numpy() // 8)
+    packed = [_packed_longs(digests[start:end][is_repeated[start:end]]) for start, end in pairwise(bounds)]
+    return pa.table({"part": bucket["part"], "meaning": [_REPEATED_RUN] * len(packed), "digests": packed})
 
 
 def _slot_uses(part: pa.Table, facts: pa.Table, run_tokens: int) -> pa.Table:
-    host, unmarked = part["host"][0].as_py(), part.filter(pc.equal(part["article"], b""))
-    pages = _covered_pages(_stream(unmarked, run_tokens, host), facts)
-    uses = [(row, *use) for row, page in enumerate(pages) for use in page.slot_uses()]
-    rows, slots, is_core, is_repeat = np.array(uses, np.int64).reshape(-1, 4).T
+    """What the part's pages have in each slot. Slots decide nothing on a host whose pages have one container each."""
+    host, uses = part["host"][0].as_py(), set()
+    if _CHOICE in _digests(facts, _REPEATED_RUN):
+        pages = zip(part["content"].to_pylist(), _covered_pages(_stream(part, run_tokens, host), facts), strict=True)
+        uses = {(content, *use) for content, page in pages for use in page.slot_uses()}
+    contents, slots, is_core, is_repeat = np.array(list(uses), np.int64).reshape(-1, 4).T
     return pa.table(
         {
             "part": pa.repeat(part["part"][0], len(uses)),
             "digest": slots ^ host,
-            "content": unmarked["content"].to_numpy()[rows],
+            "content": contents,
             "is_core": is_core.astype(bool),
             "is_repeat": is_repeat.astype(bool),
         }
@@ -177,11 +265,7 @@ def _slot_uses(part: pa.Table, facts: pa.Table, run_tokens: int) -> pa.Table:
 
 
 def _extract(part: pa.Table, facts: pa.Table, run_tokens: int) -> pa.Table:
-    host, decompress = part["host"][0].as_py(), zstandard.ZstdDecompressor().decompress
+    host = part["host"][0].as_py()
     slots = [set((_digests(facts, meaning) ^ host).tolist()) for meaning in (_ARTICLE_SLOT, _ROTATING_SLOT)]
-    found = (page.main_text(*slots) for page in _covered_pages(_stream(part, run_tokens, host), facts))
-    results = [
-        (own._replace(text=decompress(article).decode()) if article else own)._asdict()
-        for own, article in zip(found, part["article"].to_pylist(), strict=True)
-    ]
+    results = [page.main_text(*slots)._asdict() for page in _covered_pages(_stream(part, run_tokens, host), facts)]
     return pa.Table.from_pylist(results).append_column("page_id", part["page_id"]).append_column("url", part["url"])

@@ -11,6 +11,8 @@ from daybook.llm.arrays import offsets_of, owners, run_bounds
 from daybook.llm.html_blocks import Block
 from daybook.llm.words import Words, window_hashes
 
+_STRETCHES_PER_RUN = 4
+
 
 def suffix_array(symbols: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """The suffixes in the order of their first ``depth`` symbols, by prefix doubling (Manber and Myers, 1993).
@@ -23,7 +25,10 @@ def suffix_array(symbols: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarra
         step = min(known, depth - known)
         pairs = ranks * (ranks.max(initial=0) + 2)
         pairs[:-step] += ranks[step:] + 1
-        ranks, known = np.unique(pairs, return_inverse=True)[1], known + step
+        known += step
+        # Pairs are in the right order as they are, and need ranking only when two of them would not fit in 63 bits.
+        is_short = known < depth and pairs.max(initial=0) < 1 << 31
+        ranks = pairs if is_short else np.unique(pairs, return_inverse=True)[1]
     ordered = np.sort((ranks << 32) | np.arange(len(ranks)))
     return ordered & 0xFFFFFFFF, ordered >> 32
 
@@ -43,8 +48,17 @@ class TokenStream:
         page_starts = words.bounds[self.page_bounds]
         self.page = owners(page_starts)
         self.starts_run = np.arange(len(self.symbols)) + length <= page_starts[self.page + 1]
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words.distinct()), np.uint64)
-        self.digests = window_hashes(hashes[words.ids], length).view(np.int64) ^ host
+        self._hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words.distinct()), np.uint64)[words.ids]
+        self.digests = window_hashes(self._hashes, length).view(np.int64) ^ host
+
+    def anchors(self, starts: np.ndarray) -> np.ndarray:
+        """For the runs at ``starts``, the least hash of a few shorter stretches inside each (Roberts et al., 2004).
+
+        Equal runs have equal anchors, and so have most runs that overlap, so a stream has far fewer anchors than runs.
+        """
+        count = min(_STRETCHES_PER_RUN, self.length)
+        stretches = window_hashes(self._hashes, self.length - count + 1)
+        return np.minimum.reduce([stretches[starts + shift] for shift in range(count)])
 
     def distinct_runs(self, contents: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Of each distinct run: its first start, and whether the ``contents`` of the pages that have it vary."""

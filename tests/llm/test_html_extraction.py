@@ -105,6 +105,19 @@ def test_boilerplate_without_any_marks_goes_by_repetition_alone(spark, configure
     assert texts_by_url(spark, pages, part_pages=part_pages) == expected
 
 
+@pytest.mark.parametrize("part_pages", [400, 1], ids=["whole hosts", "hosts in many parts"])
+def test_repeats_tell_the_article_from_a_teaser_that_is_marked_as_one(spark, part_pages):
+    random = Random(6)
+    teaser = f"<article><p>{prose(random, 40)}</article>"
+    cases = []
+    for tag in ("article", "div"):
+        for i in range(6):
+            headline, body = prose(random, 5), prose(random, 40)
+            html = f"<{tag}><h1>{headline}</h1><p>{body}</{tag}>{teaser}"
+            cases.append((f"http://{tag}.test/{i}", html, f"{headline}\n\n{body}"))
+    assert texts_by_url(spark, [case[:2] for case in cases], part_pages=part_pages) == {case[::2] for case in cases}
+
+
 def test_what_articles_share_is_never_cut_out_of_them(spark):
     random = Random(4)
     menu, phrase, *shared = (prose(random, words) for words in (12, 11, 40, 40, 40))
