@@ -30,6 +30,7 @@ from daybook.plans.staging import (
     stage_load,
 )
 from daybook.scratch import Scratch
+from daybook.session import bounded_tasks
 from daybook.sources.day_table import DayTable
 from daybook.sources.ledger import Ledger
 from daybook.sources.publication import Publication, finish_stopped
@@ -108,7 +109,11 @@ def reload_marts(
         return
     loads = {TURNOVER_TABLE: sorted(days), BALANCE_TABLE: period}
     counts: dict[str, Counter[date]] = {}
-    with Scratch(warehouse.spark) as scratch, logged_publication(warehouse, loads, counts) as publication:
+    with (
+        Scratch(warehouse.spark) as scratch,
+        logged_publication(warehouse, loads, counts) as publication,
+        bounded_tasks(warehouse.spark, accounts.count() * max(len(days), len(period))),
+    ):
         settle(warehouse)
         staged = []
         turnover = warehouse.turnover.read(set(period).difference(days)) if period else None

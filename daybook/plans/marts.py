@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from datetime import date
 
@@ -12,12 +13,15 @@ from daybook.functions.money import total
 from daybook.operators.balance import balance_runs, seed_candidates
 from daybook.operators.keys import accepted
 from daybook.operators.runs import spread_days
+from daybook.operators.skew import is_small
 from daybook.operators.turnover import gross_rub, turnover_mart
 from daybook.operators.versions import version_spans, with_span
 from daybook.period import Period
 from daybook.scratch import checkpointed
 from daybook.sources.ledger import Ledger, read_source
+from daybook.sources.receipts import Content
 from daybook.sources.schemas import BALANCE, BALANCE_AMOUNTS, MART_KEY, TURNOVER_AMOUNTS
+from daybook.sources.snapshot import Snapshot
 from daybook.sources.warehouse import BALANCE_TABLE, TURNOVER_TABLE, Warehouse
 
 
@@ -101,11 +105,39 @@ def mart_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     return _compared(before, after).select(*MART_KEY, action.alias("action"), *after.columns[len(MART_KEY) :])
 
 
-def changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Per mart and day, how many rows were added, removed or changed between two states of ``side_by_side``."""
-    counts = (F.count_if(name).alias(name) for name in (TURNOVER_TABLE, BALANCE_TABLE))
-    days = _compared(before, after).groupBy("on_date").agg(*counts)
-    return days.unpivot("on_date", None, "table_name", "changed_rows")
+def snapshots(warehouse: Warehouse) -> dict[str, Snapshot]:
+    """Both marts as they stand, by name."""
+    marts = {TURNOVER_TABLE: warehouse.turnover, BALANCE_TABLE: warehouse.balance}
+    return {name: Snapshot(warehouse, mart) for name, mart in marts.items()}
+
+
+def differing_rows(before: Snapshot, suspects: DataFrame | None = None) -> DataFrame:
+    """The rows of a mart that were added, removed or changed since a snapshot, with their old and new amounts.
+
+    Only rewritten days are read. ``suspects`` lists each ``account_rk`` that is expected to differ. The rows of the
+    other accounts are then compared by checksum, which takes no shuffle, and one by one only if that differs.
+    """
+    days = before.rewritten_days()
+    states = before.read(days), before.mart.read(days)
+    if days and suspects is not None and is_small(suspects):
+        old, new = (Content.of(rows.join(F.broadcast(suspects), "account_rk", "left_anti")) for rows in states)
+        if old == new:
+            states = [rows.join(F.broadcast(suspects), "account_rk", "left_semi") for rows in states]
+    amounts = [name for name in before.mart.schema.names if name not in MART_KEY]
+    former = {name: f"old_{name}" for name in ("stored", *amounts)}
+    old, new = (rows.withColumn("stored", F.lit(True)) for rows in states)
+    same = " AND ".join(f"{name} <=> {old_name}" for name, old_name in former.items())
+    both = old.withColumnsRenamed(former).join(new, MART_KEY, "full").where(f"NOT ({same})")
+    return both.select(*MART_KEY, *(column for name in amounts for column in (former[name], name)))
+
+
+def changed_rows(before: Mapping[str, Snapshot], suspects: DataFrame | None = None) -> DataFrame:
+    """Per mart and day, how many ``differing_rows`` there are since the ``snapshots``."""
+    turnover, balance = (
+        differing_rows(snapshot, suspects).select(F.lit(name).alias("table_name"), "on_date")
+        for name, snapshot in before.items()
+    )
+    return turnover.union(balance).groupBy("table_name", "on_date").agg(F.count("*").alias("changed_rows"))
 
 
 def control_totals(warehouse: Warehouse, period: Period | None = None) -> DataFrame:

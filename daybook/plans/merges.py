@@ -6,7 +6,7 @@ merge that was stopped halfway is finished by whichever job comes next.
 """
 
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from itertools import takewhile
 from typing import NamedTuple
@@ -19,12 +19,13 @@ from daybook.operators.balance import balance_runs
 from daybook.operators.keys import OVERSIZED, has_good_key, rejected
 from daybook.operators.legs import account_day_totals, has_movement
 from daybook.operators.runs import spread_days
-from daybook.operators.skew import broadcast_if_small, lookup
+from daybook.operators.skew import is_small, lookup
 from daybook.operators.turnover import value_totals
 from daybook.period import ONE_DAY, Period
 from daybook.plans.landing import landed_postings
 from daybook.plans.staging import LoadError, check_load, logged_publication, narrowed
 from daybook.scratch import Scratch
+from daybook.session import bounded_tasks
 from daybook.sources.day_table import Day, DayTable, days_in
 from daybook.sources.ledger import Ledger
 from daybook.sources.publication import Progress, Publication, finish_stopped
@@ -46,11 +47,15 @@ class Merged(NamedTuple):
 
 @dataclass(frozen=True)
 class _MartChange:
-    """The changed keys of a mart as candidates. One that is ``gone`` leaves it, and one that is ``unfit`` too."""
+    """The changed keys of a mart as candidates. One that is ``gone`` leaves it, and one that is ``unfit`` too.
+
+    ``few_accounts`` lists the accounts of the batch if they are few enough to broadcast.
+    """
 
     mart: RevisedTable
     load_name: str
     candidates: DataFrame
+    few_accounts: DataFrame | None
 
     def row_counts(self) -> Counter[date]:
         """How many rows of the mart change on each day that has a candidate."""
@@ -59,6 +64,17 @@ class _MartChange:
     def fit_rows(self) -> DataFrame:
         return narrowed(self.candidates).where("NOT gone AND NOT unfit").select(*self.mart.schema.names)
 
+    def rewrite(self, publication: Publication, days: set[date]) -> None:
+        """Write ``days`` anew. If the batch has few accounts, the rows of all others are copied without a shuffle."""
+        keys = self.candidates.select(*MART_KEY)
+        if self.few_accounts is None:
+            publication.replace(self.mart, self.mart.upserted(self.fit_rows(), keys, days), days)
+            return
+        stored = self.mart.read(days)
+        own, others = (stored.join(self.few_accounts, "account_rk", how) for how in ("left_semi", "left_anti"))
+        merged = own.join(keys, MART_KEY, "left_anti").unionByName(self.fit_rows()).hint("rebalance", "on_date")
+        publication.replace(replace(self.mart, rebalances=False), others.unionByName(merged), days)
+
 
 def merge_postings(
     warehouse: Warehouse,
@@ -92,11 +108,16 @@ def merge_postings(
                 return Merged(False, warehouse.spark.read.parquet(report))
             if final:
                 settle(warehouse)
-            changes = _plan(warehouse, Ledger(postings, batch.accounts, batch.rates), period, scratch)
+            account_days = batch.accounts.count() * len(period or days)
+            with bounded_tasks(warehouse.spark, account_days):
+                changes = _plan(warehouse, Ledger(postings, batch.accounts, batch.rates), period, scratch)
             counts = {table: change.row_counts() for table, change in changes.items()}
 
         changed_days = {table: sorted(+own) for table, own in counts.items()}
-        with logged_publication(warehouse, changed_days, counts, on_published) as publication:
+        with (
+            logged_publication(warehouse, changed_days, counts, on_published) as publication,
+            bounded_tasks(warehouse.spark, account_days),
+        ):
             if final:
                 for change in changes.values():
                     check_load(narrowed(change.candidates.where("NOT gone")), change.load_name, quarantine=quarantine)
@@ -152,15 +173,16 @@ def _oversized(warehouse: Warehouse, load_name: str) -> DataFrame:
 def _plan(warehouse: Warehouse, batch: Ledger, period: Period | None, scratch: Scratch) -> dict[str, _MartChange]:
     postings = batch.postings if period is None else batch.postings.where(period.holds("oper_date"))
     added = scratch.table(account_day_totals(postings).where(has_movement()))
-    days, posted = days_in(added, "on_date"), broadcast_if_small(added.select("account_rk"))
+    days, posted = days_in(added, "on_date"), scratch.table(added.select("account_rk").distinct())
+    few = F.broadcast(posted) if is_small(posted) else None
 
     def of_posted(rows: DataFrame) -> DataFrame:
-        return lookup(rows, posted, ["account_rk"], how="left_semi")
+        return lookup(rows, posted if few is None else few, ["account_rk"], how="left_semi")
 
     totals = _new_totals(added, of_posted(stored_totals(warehouse, days)))
     valued = value_totals(totals, of_posted(batch.accounts), batch.rates, period)
     unfit = ~F.col("gone") & (~has_good_key() | is_oversized(*TURNOVER_AMOUNTS))
-    turnover = _MartChange(warehouse.turnover, "turnover", scratch.table(valued.withColumn("unfit", unfit)))
+    turnover = _MartChange(warehouse.turnover, "turnover", scratch.table(valued.withColumn("unfit", unfit)), few)
     if period is None:
         return {TURNOVER_TABLE: turnover}
 
@@ -172,8 +194,8 @@ def _plan(warehouse: Warehouse, batch: Ledger, period: Period | None, scratch: S
     held = _oversized(warehouse, "turnover").where(carried.holds("on_date")).join(keys, MART_KEY, "left_anti")
     held = held.union(turnover.candidates.where(F.col("unfit") & has_good_key()).select(*MART_KEY))
     stored = of_posted(warehouse.balance.read(carried.from_earliest(days)))
-    balances = _changed_balances(runs, stored, of_posted(_oversized(warehouse, "balance")), held)
-    return {TURNOVER_TABLE: turnover, BALANCE_TABLE: _MartChange(warehouse.balance, "balance", scratch.table(balances))}
+    balances = scratch.table(_changed_balances(runs, stored, of_posted(_oversized(warehouse, "balance")), held))
+    return {TURNOVER_TABLE: turnover, BALANCE_TABLE: _MartChange(warehouse.balance, "balance", balances, few)}
 
 
 def _with_later_loads(warehouse: Warehouse, period: Period) -> Period:
@@ -219,7 +241,7 @@ def _stage(warehouse: Warehouse, publication: Publication, change: _MartChange,
     if aside := days_in(unfit.select("on_date").union(listed.select("on_date")), "on_date"):
         publication.replace(quarantine, quarantine.upserted(rejected(unfit, change.load_name), keys, aside), aside)
     if final:
-        publication.replace(change.mart, change.mart.upserted(change.fit_rows(), keys, days), days)
+        change.rewrite(publication, days)
     else:
         change.mart.revise(narrowed(change.candidates).withColumn("removed", F.expr("gone OR unfit")), publication)
 

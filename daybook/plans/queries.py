@@ -26,18 +26,20 @@ from daybook.defaults import (
 )
 from daybook.functions.dates import arrival_delay, wall_time
 from daybook.operators.history import merge_account_updates, merge_rate_updates, repair_timeline
+from daybook.operators.legs import posted_accounts
 from daybook.period import ONE_DAY, Period
 from daybook.plans import loads, merges, restatements
 from daybook.plans.balance_history import load_balance_history
 from daybook.plans.deliveries import Delivery, StoredSources, load_delivery
 from daybook.plans.landing import LineIntake, land_postings, landing_totals
-from daybook.plans.marts import Marts, changed_rows, control_totals, mart_changes, side_by_side
+from daybook.plans.marts import Marts, changed_rows, control_totals, mart_changes, side_by_side, snapshots
 from daybook.plans.staging import LoadError
 from daybook.scratch import checkpointed, fresh_path
 from daybook.sources.folders import write_table
 from daybook.sources.ledger import Ledger, read_source
 from daybook.sources.load_log import COMPLETED
 from daybook.sources.receipts import RefusedError
+from daybook.sources.snapshot import Snapshot
 from daybook.sources.warehouse import Warehouse
 
 TURN_OF_MONTH = Period(date(2018, 1, 25), FOLLOWING_WEEK.last)
@@ -224,7 +226,7 @@ def stale_days_refresh(
     ledger = Ledger.read(spark, data_dir)
     warehouse = _as_logged(spark, data_dir, ledger, period)
     loads.withdraw_days(warehouse, [day])
-    before, last_earlier_id = checkpointed(side_by_side(warehouse)), warehouse.log.last_id()
+    before, last_earlier_id = snapshots(warehouse), warehouse.log.last_id()
     restatements.refresh_stale_days(warehouse, ledger, period)
     return _days_since(warehouse, before, last_earlier_id, period).withColumnRenamed("logged", "reloaded")
 
@@ -245,9 +247,10 @@ def late_batches_to_marts(
 
     reports = []
     for offer_no, (batch, name) in enumerate([(first, "A"), (first, "A"), (later, "A"), (later, "B")], start=1):
-        before, last_earlier_id = checkpointed(side_by_side(warehouse)), warehouse.log.last_id()
+        before, last_earlier_id = snapshots(warehouse), warehouse.log.last_id()
         outcome = _offer(warehouse, batch, name, period, is_stopped=offer_no == 1)
-        days = _days_since(warehouse, before, last_earlier_id, period)
+        posted = posted_accounts(batch.postings.where(period.holds("oper_date"))).distinct()
+        days = _days_since(warehouse, before, last_earlier_id, period, posted)
         reports.append(checkpointed(days.withColumns({"offer_no": F.lit(offer_no), "outcome": F.lit(outcome)})))
     figures = ["changed_rows", "row_count", "total_rub", "logged"]
     return reduce(DataFrame.unionByName, reports).select("offer_no", "table_name", "on_date", "outcome", *figures)
@@ -330,14 +333,20 @@ def _offer(warehouse: Warehouse, batch: Ledger, name: str, period: Period, is_st
     return "merged" if merged.is_new else "skipped"
 
 
-def _days_since(warehouse: Warehouse, before: DataFrame, last_earlier_id: int, period: Period) -> DataFrame:
+def _days_since(
+    warehouse: Warehouse,
+    before: dict[str, Snapshot],
+    last_earlier_id: int,
+    period: Period,
+    suspects: DataFrame | None = None,
+) -> DataFrame:
     """Per mart and day: whether a load has been ``logged`` since ``before``, the changed rows and the totals."""
     key = ["table_name", "on_date"]
     completed = warehouse.log.read().where((F.col("id") > last_earlier_id) & (F.col("status") == COMPLETED))
     return (
-        control_totals(warehouse, period)
+        control_totals(warehouse.require_settled(), period)
         .join(completed.select(*key, F.lit(True).alias("logged")), key, "left")
-        .join(changed_rows(before, side_by_side(warehouse)), key, "left")
+        .join(changed_rows(before, suspects), key, "left")
         .fillna({"logged": False, "changed_rows": 0})
         .select(*key, "logged", "changed_rows", "row_count", "total_rub")
     )

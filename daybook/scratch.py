@@ -12,7 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daybook.sources.folders import file_system, write_table
+from daybook.sources.folders import COMPRESSION, file_system, write_table
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -62,7 +62,7 @@ class Scratch:
 
     def table(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` and return them as read back."""
-        return write_table(rows, self.new_path())
+        return write_table(rows, self.new_path(), COMPRESSION)
 
     def close(self) -> None:
         """Remove the folder."""

@@ -1,6 +1,8 @@
 """A Spark session with the settings that the jobs are tuned for."""
 
-from collections.abc import Mapping
+import re
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +22,12 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+TASK_ROWS_SETTING = "spark.daybook.rowsPerTask"
+
+_TASK_ROWS = 250_000
+_LEAST_TASKS_TO_BOUND = 8
+_FILE_BYTES_PER_ROW = 128
+_SHUFFLE_BYTES_PER_ROW = 32
 
 
 def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
@@ -31,3 +39,49 @@ def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks share the work after a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def task_rows(spark: SparkSession) -> int:
+    """About how many rows a task should sort or group at a time."""
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(_TASK_ROWS)))
+
+
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """How many tasks should share so many rows: enough to keep each small, and the cores busy."""
+    return max(rows // task_rows(spark) + 1, min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)))
+
+
+@contextmanager
+def bounded_tasks(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Within the block, a job on tables of so many ``rows`` gets more tasks instead of larger ones.
+
+    Wide decimals take several times more room in memory than on disk, so tasks of Spark's usual size spill.
+    Settings that are tighter already stay, all are put back afterwards, and a small job changes none.
+    """
+    size, wanted = task_rows(spark), {}
+    if rows >= _LEAST_TASKS_TO_BOUND * size:
+        most_bytes = {
+            "spark.sql.files.maxPartitionBytes": _FILE_BYTES_PER_ROW * size,
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": _SHUFFLE_BYTES_PER_ROW * size,
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": _SHUFFLE_BYTES_PER_ROW * size // 4,
+        }
+        wanted = {name: most for name, most in most_bytes.items() if most < _bytes(spark.conf.get(name))}
+        partitions = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+        if rows // size > int(spark.conf.get(partitions, None) or shuffle_partitions(spark)):
+            wanted[partitions] = rows // size
+    former = {name: spark.conf.getAll.get(name) for name in wanted}
+    try:
+        for name, value in wanted.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in former.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def _bytes(setting: str) -> int:
+    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
+    return int(number) << 10 * " kmgtp".index(unit)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from daybook.sources.folders import absolute_path, any_entry, entries, exists, make_folder
+from daybook.sources.folders import COMPRESSION, absolute_path, any_entry, entries, exists, make_folder
 from daybook.sources.schemas import conform, no_rows
 
 Day = date | None
@@ -132,7 +132,8 @@ class DayTable:
         # Rebalancing gives a quiet day one file and splits a busy day over many tasks.
         by_day = rows.hint("rebalance", self.day_column) if self.rebalances else rows
         partitions = [self.day_column, *self._subpartitions()]
-        return by_day.sortWithinPartitions(*partitions, *self.sorted_by).write.partitionBy(*partitions)
+        in_order = by_day.sortWithinPartitions(*partitions, *self.sorted_by)
+        return in_order.write.option("compression", COMPRESSION).partitionBy(*partitions)
 
     def _overwrite(self, writer: DataFrameWriter) -> None:
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)

@@ -5,6 +5,9 @@ from contextlib import closing
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+# Wide decimals are mostly padding, much of which Spark's default codec leaves in.
+COMPRESSION = "zstd"
+
 
 def file_system(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's ``FileSystem`` and ``Path`` objects for ``path``."""
@@ -66,7 +69,7 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
     """Write a new Parquet table and return it as read back. Fails if ``path`` exists."""
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

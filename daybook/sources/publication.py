@@ -31,7 +31,7 @@ class Publication:
 
     Within the block the tables are as they were, so new rows may be computed from them. ``on_published`` is told
     the path of each table once it has changed. Replaced folders are kept under ``_publications/superseded``, where
-    nothing reads them; expiring them is left to the storage's own rules.
+    only a ``Snapshot`` from before reads them; expiring them is left to the storage's own rules.
     """
 
     def __init__(self, spark: SparkSession, root: str, on_published: Progress | None = None) -> None:
@@ -118,6 +118,11 @@ def stopped(spark: SparkSession, root: str) -> list[str]:
     return entries(spark, root + _PENDING)
 
 
+def superseded(spark: SparkSession, root: str) -> set[str]:
+    """For each publication that replaced anything, the folder that holds it, laid out like ``root``."""
+    return {f"{root}{_SUPERSEDED}/{name}" for name in entries(spark, root + _SUPERSEDED) if not name.endswith(".json")}
+
+
 def finish_stopped(spark: SparkSession, root: str) -> None:
     """Make the renames that a killed job left. Every job that writes under ``root`` does this before it reads."""
     for name in stopped(spark, root):
