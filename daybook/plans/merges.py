@@ -18,7 +18,7 @@ from daybook.functions.money import is_oversized, or_zero, plus
 from daybook.operators.balance import balance_runs
 from daybook.operators.keys import OVERSIZED, has_good_key, rejected
 from daybook.operators.legs import account_day_totals, has_movement
-from daybook.operators.runs import spread_days
+from daybook.operators.runs import run_holds
 from daybook.operators.skew import is_small, lookup
 from daybook.operators.turnover import value_totals
 from daybook.period import ONE_DAY, Period
@@ -177,10 +177,12 @@ def _plan(warehouse: Warehouse, batch: Ledger, period: Period | None, scratch: S
     few = F.broadcast(posted) if is_small(posted) else None
 
     def of_posted(rows: DataFrame) -> DataFrame:
-        return lookup(rows, posted if few is None else few, ["account_rk"], how="left_semi")
+        # This only saves work, so it is not worth a shuffle: rows of other accounts find no partner later on.
+        return rows if few is None else lookup(rows, few, ["account_rk"], how="left_semi")
 
+    accounts = lookup(batch.accounts, posted if few is None else few, ["account_rk"], how="left_semi")
     totals = _new_totals(added, of_posted(stored_totals(warehouse, days)))
-    valued = value_totals(totals, of_posted(batch.accounts), batch.rates, period)
+    valued = value_totals(totals, accounts, batch.rates, period)
     unfit = ~F.col("gone") & (~has_good_key() | is_oversized(*TURNOVER_AMOUNTS))
     turnover = _MartChange(warehouse.turnover, "turnover", scratch.table(valued.withColumn("unfit", unfit)), few)
     if period is None:
@@ -190,7 +192,7 @@ def _plan(warehouse: Warehouse, batch: Ledger, period: Period | None, scratch: S
     keys = turnover.candidates.select(*MART_KEY)
     unchanged = of_posted(warehouse.turnover.read(carried)).join(keys, MART_KEY, "left_anti")
     movements = unchanged.unionByName(turnover.fit_rows())
-    runs = balance_runs(of_posted(batch.accounts), movements, of_posted(warehouse.balance.read([period.eve])), carried)
+    runs = balance_runs(accounts, movements, of_posted(warehouse.balance.read([period.eve])), carried)
     held = _oversized(warehouse, "turnover").where(carried.holds("on_date")).join(keys, MART_KEY, "left_anti")
     held = held.union(turnover.candidates.where(F.col("unfit") & has_good_key()).select(*MART_KEY))
     stored = of_posted(warehouse.balance.read(carried.from_earliest(days)))
@@ -224,9 +226,12 @@ def _changed_balances(runs: DataFrame, stored: DataFrame, waiting: DataFrame, he
     same = " AND ".join(["old IS NOT NULL", *(f"old.{name} <=> {name}" for name in BALANCE_AMOUNTS)])
     held = held_turnover.groupBy("account_rk").agg(F.min("on_date").alias("held_from"))
     unfit = is_oversized(*BALANCE_AMOUNTS) | F.expr("(on_date >= held_from) IS TRUE")
+    # The runs lie by account already, so the stored days go to them and they are never spread out and shuffled.
     return (
-        spread_days(runs.where(has_good_key("valid_from")).join(held, "account_rk", "left"))
-        .join(former.unionByName(waiting, allowMissingColumns=True), MART_KEY)
+        runs.where(has_good_key("valid_from"))
+        .join(held, "account_rk", "left")
+        .join(former.unionByName(waiting, allowMissingColumns=True), "account_rk")
+        .where(run_holds(F.col("on_date")))
         .withColumns({"unfit": unfit, "gone": F.lit(False)})
         .where(f"unfit OR NOT ({same})")
         .select(*MART_KEY, *BALANCE_AMOUNTS, "row_count", "unfit", "gone")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from daybook.session import bounded_tasks
 from daybook.sources.day_table import Day, DayTable
 from daybook.sources.folders import entries, make_folder
 from daybook.sources.publication import Publication
@@ -50,7 +51,9 @@ class RevisedTable(DayTable):
     def compact(self) -> None:
         """Rewrite the revised days and start a new generation of revisions. Doing so twice is harmless."""
         if days := self._revisions().days():
-            self._compacted().replace(self.read(days), days)
+            stored = self._compacted()
+            with bounded_tasks(self.spark, stored.read(days).count() + self._revisions().read().count()):
+                stored.replace(self.read(days), days)
             make_folder(self.spark, f"{self.path}_revisions/{self._generation() + 1}")
 
     def days(self) -> set[Day]:

@@ -4,6 +4,7 @@ import pytest
 
 from daybook.catalog import QUERIES
 from daybook.functions.sides import ASSET_CODE
+from daybook.operators.skew import BROADCAST_ROWS_SETTING
 from daybook.plans.marts import changed_rows, snapshots
 from daybook.sources.publication import Publication
 from daybook.sources.schemas import BALANCE
@@ -14,7 +15,7 @@ from tests.tables import jan, table, write_sources
 from tests.work import work_of
 
 ACCOUNTS = 1000
-BALANCES = 31 * ACCOUNTS
+BALANCES = POSTINGS = 31 * ACCOUNTS
 
 
 def bank(folder, postings):
@@ -31,6 +32,17 @@ def quiet_bank(tmp_path_factory):
     return bank(tmp_path_factory.mktemp("quiet"), [(jan(1), 1, 2, 5, 5, arrived) for arrived in arrivals])
 
 
+@pytest.fixture(scope="module")
+def busy_bank(tmp_path_factory):
+    """Every account pays another one on every day."""
+    postings = [
+        (jan(day), (account + day) % ACCOUNTS, account, account * day + 1, account * day + 1, f"{jan(day)} 12:00")
+        for day in range(1, 32)
+        for account in range(ACCOUNTS)
+    ]
+    return bank(tmp_path_factory.mktemp("busy"), postings)
+
+
 @pytest.fixture
 def cost(spark, configure):
     """Runs a query without Spark's own broadcasts, checks its result and returns what it cost."""
@@ -58,3 +70,8 @@ def test_every_changed_row_is_counted_whichever_accounts_were_expected_to_change
     store((jan(1), 0, 1, 2), (jan(1), 1, None, None), (jan(1), 2, 1, 1), (jan(1), 4, None, None))
     counts = changed_rows(before, spark.range(suspects).toDF("account_rk"))
     assert_rows(counts.drop("table_name"), [(jan(1), 2), (jan(2), 1)])
+
+
+def test_a_batch_of_many_accounts_does_not_shuffle_the_marts_just_to_filter_them(cost, configure, busy_bank):
+    configure({BROADCAST_ROWS_SETTING: str(ACCOUNTS // 2)})
+    assert cost("stream_balance_mart", busy_bank).shuffled < 32 * BALANCES
