@@ -12,6 +12,7 @@ from daybook.operators.known_balances import balance_versions
 from daybook.period import Period
 from daybook.plans.staging import logged_publication, stage_load
 from daybook.scratch import Scratch
+from daybook.session import bounded_tasks
 from daybook.sources.ledger import Ledger
 from daybook.sources.schemas import BALANCE, BALANCE_AMOUNTS, MART_KEY, POSTINGS, conform
 from daybook.sources.warehouse import HISTORY_TABLE, Warehouse
@@ -23,7 +24,11 @@ def load_balance_history(warehouse: Warehouse, ledger: Ledger, opening: DataFram
     Bad keys are left out. A version of 10^15 or more fails the load.
     """
     counts = {HISTORY_TABLE: Counter()}
-    with Scratch(warehouse.spark) as scratch, logged_publication(warehouse, {HISTORY_TABLE: period}, counts) as change:
+    with (
+        Scratch(warehouse.spark) as scratch,
+        logged_publication(warehouse, {HISTORY_TABLE: period}, counts) as change,
+        bounded_tasks(warehouse.spark, ledger.accounts.count() * len(period) + ledger.postings.count()),
+    ):
         seed = seed_candidates(opening.where(F.col("on_date") == period.eve), ledger.rates, period.eve)
         arrivals = Ledger(conform(ledger.postings, POSTINGS), ledger.accounts, ledger.rates)
         versions = balance_versions(arrivals, seed.where(has_good_key()), period)

@@ -6,6 +6,7 @@ from daybook.catalog import QUERIES
 from daybook.functions.sides import ASSET_CODE
 from daybook.operators.skew import BROADCAST_ROWS_SETTING
 from daybook.plans.marts import changed_rows, snapshots
+from daybook.session import TASK_ROWS_SETTING
 from daybook.sources.publication import Publication
 from daybook.sources.schemas import BALANCE
 from daybook.specs import spec_sql
@@ -16,6 +17,7 @@ from tests.work import work_of
 
 ACCOUNTS = 1000
 BALANCES = POSTINGS = 31 * ACCOUNTS
+FEW_PARTITIONS = {"spark.sql.shuffle.partitions": "1", TASK_ROWS_SETTING: "2000"}
 
 
 def bank(folder, postings):
@@ -75,3 +77,10 @@ def test_every_changed_row_is_counted_whichever_accounts_were_expected_to_change
 def test_a_batch_of_many_accounts_does_not_shuffle_the_marts_just_to_filter_them(cost, configure, busy_bank):
     configure({BROADCAST_ROWS_SETTING: str(ACCOUNTS // 2)})
     assert cost("stream_balance_mart", busy_bank).shuffled < 32 * BALANCES
+
+
+def test_the_balance_history_gets_more_tasks_instead_of_larger_ones(spark, cost, configure, busy_bank):
+    configure(FEW_PARTITIONS)
+    settings = spark.conf.getAll
+    assert cost("balance_version_history", busy_bank).task_rows < BALANCES / 3
+    assert spark.conf.getAll == settings
