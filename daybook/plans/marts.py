@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from daybook.operators.turnover import gross_rub, turnover_mart
 from daybook.operators.versions import version_spans, with_span
 from daybook.period import Period
 from daybook.scratch import checkpointed
+from daybook.session import tasks_for
 from daybook.sources.ledger import Ledger, read_source
 from daybook.sources.receipts import Content
 from daybook.sources.schemas import BALANCE, BALANCE_AMOUNTS, MART_KEY, TURNOVER_AMOUNTS
@@ -94,15 +96,27 @@ def side_by_side(warehouse: Warehouse) -> DataFrame:
     return both.select(*MART_KEY, *flags, *TURNOVER_AMOUNTS, *BALANCE_AMOUNTS)
 
 
-def mart_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Each key of two states of ``side_by_side`` as it is now, with ``action`` insert, delete, update or keep."""
+def mart_changes(before: Mapping[str, Snapshot]) -> DataFrame:
+    """Each key that either mart holds, or held at the ``snapshots``, with ``action`` insert, delete, update or keep.
+
+    The other columns are those of ``side_by_side``, as they are now. Each old and new row is shuffled once.
+    """
+    parts = []
+    for name, flag in ((TURNOVER_TABLE, "in_turnover"), (BALANCE_TABLE, "in_balance")):
+        for rows, is_new in ((before[name].read(), False), (before[name].mart.read(), True)):
+            parts.append(rows.withColumns({flag: F.lit(True), "is_new": F.lit(is_new)}))
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    flags, amounts = ["in_turnover", "in_balance"], TURNOVER_AMOUNTS + BALANCE_AMOUNTS
+    new = [F.expr(f"first(if(is_new, {name}, NULL), true) AS {name}") for name in flags + amounts]
+    old = [F.expr(f"first(if(is_new, NULL, {name}), true) AS old_{name}") for name in flags + amounts]
+    keys = rows.repartition(tasks_for(rows.sparkSession, rows.count()), *MART_KEY).groupBy(*MART_KEY).agg(*new, *old)
     action = (
-        F.when(~F.col("was_stored"), "insert")
-        .when(~(F.col("in_turnover") | F.col("in_balance")), "delete")
-        .when(F.col(TURNOVER_TABLE) | F.col(BALANCE_TABLE), "update")
-        .otherwise("keep")
+        F.when(F.expr("old_in_turnover IS NULL AND old_in_balance IS NULL"), "insert")
+        .when(F.expr("in_turnover IS NULL AND in_balance IS NULL"), "delete")
+        .when(F.expr(" AND ".join(f"old_{name} <=> {name}" for name in flags + amounts)), "keep")
+        .otherwise("update")
     )
-    return _compared(before, after).select(*MART_KEY, action.alias("action"), *after.columns[len(MART_KEY) :])
+    return keys.select(*MART_KEY, action.alias("action"), *flags, *amounts).fillna(False, subset=flags)
 
 
 def snapshots(warehouse: Warehouse) -> dict[str, Snapshot]:
@@ -155,13 +169,3 @@ def control_totals(warehouse: Warehouse, period: Period | None = None) -> DataFr
         .groupBy("table_name", "on_date")
         .agg(F.count("account_rk").alias("row_count"), total("rub").alias("total_rub"))
     )
-
-
-def _compared(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The later state of every key, with ``was_stored`` and, under each mart's name, whether its row differs."""
-    former = before.select(*MART_KEY, *(F.col(name).alias(f"old_{name}") for name in before.columns[len(MART_KEY) :]))
-    flags = ["in_turnover", "in_balance", "old_in_turnover", "old_in_balance"]
-    columns = {TURNOVER_TABLE: ["in_turnover", *TURNOVER_AMOUNTS], BALANCE_TABLE: ["in_balance", *BALANCE_AMOUNTS]}
-    differs = {mart: ~F.expr(" AND ".join(f"old_{c} <=> {c}" for c in names)) for mart, names in columns.items()}
-    both = former.join(after, MART_KEY, "full").fillna(False, subset=flags)
-    return both.withColumns({**differs, "was_stored": F.expr("old_in_turnover OR old_in_balance")})

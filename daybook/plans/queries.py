@@ -276,12 +276,12 @@ def deliveries_to_marts(
     sources = StoredSources(spark, f"{warehouse.root}/sources")
     sources.start_from(ledger.known_at(closed_at))
     loads.load_month(warehouse, ledger.known_at(closed_at), opening, period.eve, period, quarantine=True)
-    before = checkpointed(side_by_side(warehouse))
+    before = snapshots(warehouse)
 
     others = (read_source(spark, data_dir, name) for name in ("posting_lines", "account_updates", "rate_updates"))
     delivery = Delivery("since-close", ledger.postings.where(F.col("loaded_at") >= wall_time(closed_at)), *others)
     load_delivery(warehouse, sources, delivery, opening, period.eve, day)
-    return mart_changes(before, side_by_side(warehouse))
+    return mart_changes(before)
 
 
 def account_updates_merge(spark: SparkSession, data_dir: str) -> DataFrame:

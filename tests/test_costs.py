@@ -84,3 +84,7 @@ def test_the_balance_history_gets_more_tasks_instead_of_larger_ones(spark, cost,
     settings = spark.conf.getAll
     assert cost("balance_version_history", busy_bank).task_rows < BALANCES / 3
     assert spark.conf.getAll == settings
+
+
+def test_a_delivery_is_compared_with_the_former_marts_in_one_shuffle(cost, quiet_bank):
+    assert cost("deliveries_to_marts", quiet_bank).shuffled < 4 * BALANCES
