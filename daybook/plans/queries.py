@@ -35,9 +35,11 @@ from daybook.plans.landing import LineIntake, land_postings, landing_totals
 from daybook.plans.marts import Marts, changed_rows, control_totals, mart_changes, side_by_side, snapshots
 from daybook.plans.staging import LoadError
 from daybook.scratch import checkpointed, fresh_path
+from daybook.session import bounded_tasks
 from daybook.sources.folders import write_table
 from daybook.sources.ledger import Ledger, read_source
 from daybook.sources.load_log import COMPLETED
+from daybook.sources.publication import Publication
 from daybook.sources.receipts import RefusedError
 from daybook.sources.snapshot import Snapshot
 from daybook.sources.warehouse import Warehouse
@@ -228,7 +230,9 @@ def stale_days_refresh(
     loads.withdraw_days(warehouse, [day])
     before, last_earlier_id = snapshots(warehouse), warehouse.log.last_id()
     restatements.refresh_stale_days(warehouse, ledger, period)
-    return _days_since(warehouse, before, last_earlier_id, period).withColumnRenamed("logged", "reloaded")
+    with bounded_tasks(spark, ledger.accounts.count() * len(period)):
+        days = checkpointed(_days_since(warehouse, before, last_earlier_id, period))
+    return days.withColumnRenamed("logged", "reloaded")
 
 
 def late_batches_to_marts(
@@ -358,15 +362,15 @@ def _as_logged(spark: SparkSession, data_dir: str, ledger: Ledger, period: Perio
     # One row per day of the period.
     plan = checkpointed(plan_reloads(log, ledger.postings.limit(0), period).withColumnRenamed("on_date", "oper_date"))
     seen = ledger.postings.join(F.broadcast(plan), "oper_date").where("loaded_at <= turnover_loaded_at")
-    rebuilt = _seeded(spark, data_dir, ledger, period)
-    loads.load_range(rebuilt, replace(ledger, postings=seen.select(*ledger.postings.columns)), period)
+    warehouse = _seeded(spark, data_dir, ledger, period)
+    # The given log holds these loads already, so they are recorded aside.
+    unlogged = Warehouse(spark, warehouse.root, log_name="rebuild_log")
+    loads.load_range(unlogged, replace(ledger, postings=seen.select(*ledger.postings.columns)), period)
 
-    warehouse, days = new_warehouse(spark), plan.collect()
+    never_loaded = {day.oper_date for day in plan.collect() if day.balance_loaded_at is None}
+    with Publication(spark, warehouse.root) as publication:
+        publication.replace(warehouse.balance, None, never_loaded)
     warehouse.log.adopt(log)
-    warehouse.turnover.append(rebuilt.turnover.read())
-    never_loaded = {day.oper_date for day in days if day.balance_loaded_at is None}
-    warehouse.balance.append(rebuilt.balance.read(rebuilt.balance.days() - never_loaded))
-    warehouse.mark_seeded(period.eve)
     return warehouse
 
 

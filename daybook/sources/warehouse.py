@@ -30,7 +30,7 @@ class UnsettledError(RuntimeError):
 class Warehouse:
     """Opening a warehouse creates the marts if they are absent and keeps any stored rows."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, log_name: str = "load_log") -> None:
         self.spark = spark
         self.root = root
         self.turnover, self.balance = (
@@ -39,7 +39,7 @@ class Warehouse:
         )
         self.balance_history = DayTable(spark, f"{root}/{HISTORY_TABLE}", BALANCE_HISTORY, sorted_by=["account_rk"])
         self.quarantine = {name: DayTable(spark, f"{root}/quarantine/{name}", QUARANTINE) for name in LOAD_NAMES}
-        self.log = LoadLog(spark, f"{root}/load_log")
+        self.log = LoadLog(spark, f"{root}/{log_name}")
 
     def require_settled(self) -> Self:
         """For readers: raise ``UnsettledError`` rather than show one mart changed and the other not."""

@@ -9,6 +9,7 @@ from daybook.plans.marts import changed_rows, snapshots
 from daybook.session import TASK_ROWS_SETTING
 from daybook.sources.publication import Publication
 from daybook.sources.schemas import BALANCE
+from daybook.sources.warehouse import BALANCE_TABLE, TURNOVER_TABLE
 from daybook.specs import spec_sql
 from tests.golden import FAR_OFF, LONG_AGO, SEED_DATE
 from tests.results import assert_matches_sql, assert_rows
@@ -20,11 +21,11 @@ BALANCES = POSTINGS = 31 * ACCOUNTS
 FEW_PARTITIONS = {"spark.sql.shuffle.partitions": "1", TASK_ROWS_SETTING: "2000"}
 
 
-def bank(folder, postings):
+def bank(folder, postings, **others):
     accounts = [(account, 10, ASSET_CODE, LONG_AGO, FAR_OFF) for account in range(ACCOUNTS)]
     opening = [(SEED_DATE, account, 10, account) for account in range(ACCOUNTS)]
     rates = [(10, 2, LONG_AGO, FAR_OFF)]
-    return write_sources(folder, {"postings": postings, "accounts": accounts, "opening": opening, "rates": rates})
+    return write_sources(folder, dict(postings=postings, accounts=accounts, opening=opening, rates=rates, **others))
 
 
 @pytest.fixture(scope="module")
@@ -88,3 +89,11 @@ def test_the_balance_history_gets_more_tasks_instead_of_larger_ones(spark, cost,
 
 def test_a_delivery_is_compared_with_the_former_marts_in_one_shuffle(cost, quiet_bank):
     assert cost("deliveries_to_marts", quiet_bank).shuffled < 4 * BALANCES
+
+
+def test_a_refresh_neither_copies_nor_compares_the_days_that_it_keeps(cost, tmp_path):
+    loads = [(name, jan(day)) for name in (TURNOVER_TABLE, BALANCE_TABLE) for day in range(1, 32)]
+    times = [f"2018-02-01 {number // 60:02}:{number % 60:02}" for number in range(len(loads))]
+    log = [(number, *load, "completed", times[number], times[number], 0, None) for number, load in enumerate(loads)]
+    work = cost("stale_days_refresh", bank(tmp_path, [(jan(1), 1, 2, 5, 5, "2018-01-01 12:00")], load_log=log))
+    assert work.written < 2 * BALANCES and work.shuffled < 2 * BALANCES
