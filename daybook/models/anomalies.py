@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from daybook.functions.money import TOTAL
 from daybook.operators.legs import DEBET
-from daybook.operators.skew import join_back, lookup
+from daybook.operators.skew import for_lookup, frequent_keys, join_back, lookup
 from daybook.operators.valuation import valued_postings
 from daybook.scratch import Scratch, checkpointed
+from daybook.session import task_rows, tasks_for
 from daybook.sources.ledger import Ledger
 from daybook.sources.schemas import POSTINGS
 
@@ -16,6 +17,7 @@ _PRIOR_POSTINGS = 5
 # Even a standing order may vary by about a tenth without being odd.
 _LEAST_SPREAD = 0.1
 _CELL = ["payer", "payee", "hour"]
+_SUMS = {"sizes": "count(size)", "size_sum": "sum(size)", "size_squares": "sum(size * size)"}
 
 
 def score_postings(ledger: Ledger) -> DataFrame:
@@ -27,25 +29,30 @@ def score_postings(ledger: Ledger) -> DataFrame:
     largest. A posting is left out of the habits that it is compared with, so it cannot vouch
     for itself. For an account with few postings, the habits of the whole bank fill in.
     """
-    # Packed into structs, missing accounts are a payer and a payee like any other.
-    postings = checkpointed(
-        valued_postings(ledger, DEBET).select(
-            F.struct("debet_account_rk").alias("payer"),
-            F.struct("credit_account_rk").alias("payee"),
-            "oper_date",
-            "credit_amount",
-            "debet_amount",
-            "loaded_at",
-            F.col("debet_rub").cast(TOTAL).alias("value_rub"),
-            F.log1p(F.abs(F.col("debet_rub").cast("double"))).alias("size"),
-            F.hour("loaded_at").alias("hour"),
-        )
-    )
-    bank = postings.selectExpr("count(*) AS postings", "avg(size) AS mean", "var_pop(size) AS variance").first()
-    with Scratch(postings.sparkSession) as scratch:
-        habits = checkpointed(_habits(postings, bank.postings, scratch))
-    scored = join_back(postings, habits, _CELL, "postings").select(
-        "*", "payer.*", "payee.*", _size_surprise(bank.mean or 0.0, bank.variance or 0.0).alias("amount_surprise")
+    postings = checkpointed(valued_postings(ledger, DEBET).select(*POSTINGS.names, "debet_rub"))
+    described = _described(postings)
+    bank = described.selectExpr("count(*) AS postings", "avg(size) AS mean", "var_pop(size) AS variance").first()
+    hours = described.groupBy("hour").agg(F.count("*").alias("bank_at_hour"))
+    payees = for_lookup(described.groupBy("payee").agg(F.count("*").alias("bank_to_payee")))
+    with_payees = lookup(described, payees, ["payee"]).select(*postings.columns, "bank_to_payee")
+
+    def surprise(habit: str) -> Column:
+        expected = F.col(f"own_{habit}") - 1 + _PRIOR_POSTINGS * F.col(f"bank_{habit}") / bank.postings
+        return F.log((F.col("own") - 1 + _PRIOR_POSTINGS) / expected)
+
+    tasks = tasks_for(postings.sparkSession, bank.postings)
+    if (is_busy := _busy_payers(postings, bank.postings)) is None:
+        counted = _with_habits(with_payees, tasks)
+    else:
+        busy = _with_busy_habits(with_payees.where(is_busy))
+        counted = _with_habits(with_payees.where(~is_busy), tasks).unionByName(busy)
+    # The broadcast holds one row per hour of the day.
+    scored = counted.join(F.broadcast(hours), "hour", "left").select(
+        *POSTINGS.names,
+        F.col("debet_rub").cast(TOTAL).alias("value_rub"),
+        _size_surprise(bank.mean or 0.0, bank.variance or 0.0).alias("amount_surprise"),
+        surprise("at_hour").alias("hour_surprise"),
+        surprise("to_payee").alias("partner_surprise"),
     )
     parts = {name: F.col(f"{name}_surprise") for name in ("amount", "hour", "partner")}
     largest = F.greatest(*parts.values())
@@ -58,31 +65,58 @@ def score_postings(ledger: Ledger) -> DataFrame:
     )
 
 
-def _habits(postings: DataFrame, bank_postings: int, scratch: Scratch) -> DataFrame:
-    """Per payer, payee and hour: the surprise of that hour and of that payee, and the sums of the payer's sizes."""
-    sums = {"sizes": "count(size)", "size_sum": "sum(size)", "size_squares": "sum(size * size)"}
-    totals = [F.expr(total).alias(name) for name, total in {"postings": "count(*)", **sums}.items()]
-    cells = scratch.table(postings.groupBy(*_CELL).agg(*totals))
+def _described(postings: DataFrame) -> DataFrame:
+    # Packed into structs, missing accounts are a payer and a payee like any other.
+    return postings.withColumns(
+        {
+            "payer": F.struct("debet_account_rk"),
+            "payee": F.struct("credit_account_rk"),
+            "hour": F.hour("loaded_at"),
+            "size": F.log1p(F.abs(F.col("debet_rub").cast("double"))),
+        }
+    )
+
+
+def _busy_payers(postings: DataFrame, count: int) -> Column | None:
+    """A test for the payers with more postings than one task should hold; None if there is no such payer."""
+    most, payer = task_rows(postings.sparkSession), F.xxhash64("debet_account_rk")
+    if count <= most:
+        return None
+    busy = [row.payer for row in frequent_keys(postings.select(payer.alias("payer")), "payer", most / count).collect()]
+    return payer.isin(busy) if busy else None
 
-    def tally(name: str, *keys: str) -> DataFrame:
-        return cells.groupBy(*keys).agg(F.sum("postings").alias(name))
 
-    payers = cells.groupBy("payer").agg(F.sum("postings").alias("own"), *(F.sum(name).alias(name) for name in sums))
-    # The window and the broadcast each hold one row per hour of the day.
-    counted = (
-        cells.drop(*sums)
-        .withColumn("own_to_payee", F.sum("postings").over(Window.partitionBy("payer", "payee")))
-        .join(F.broadcast(tally("bank_at_hour", "hour")), "hour")
+def _with_habits(postings: DataFrame, tasks: int) -> DataFrame:
+    """Add the payer's postings in all, at the same hour and to the same payee, and the sums of its sizes.
+
+    One shuffle brings each payer's postings together, and they are counted where they lie.
+    """
+    payer, at_hour, to_payee = (
+        Window.partitionBy("debet_account_rk", *keys) for keys in ([], ["hour"], ["credit_account_rk"])
+    )
+    return _described(postings.repartition(tasks, "debet_account_rk")).select(
+        "*",
+        F.count("*").over(to_payee).alias("own_to_payee"),
+        F.count("*").over(at_hour).alias("own_at_hour"),
+        F.count("*").over(payer).alias("own"),
+        *(F.expr(total).over(payer).alias(name) for name, total in _SUMS.items()),
     )
-    counted = lookup(counted, tally("own_at_hour", "payer", "hour").join(payers, "payer"), ["payer", "hour"])
-    counted = lookup(counted, tally("bank_to_payee", "payee"), ["payee"])
 
-    def surprise(habit: str) -> Column:
-        expected = F.col(f"own_{habit}") - 1 + _PRIOR_POSTINGS * F.col(f"bank_{habit}") / bank_postings
-        return F.log((F.col("own") - 1 + _PRIOR_POSTINGS) / expected)
 
-    surprises = [surprise("at_hour").alias("hour_surprise"), surprise("to_payee").alias("partner_surprise")]
-    return counted.select(*_CELL, "postings", *sums, *surprises)
+def _with_busy_habits(postings: DataFrame) -> DataFrame:
+    """The same for payers that no task could hold: they are counted per payee and hour, and the counts joined back."""
+    postings = _described(checkpointed(postings))
+    totals = [F.expr(total).alias(name) for name, total in {"postings": "count(*)", **_SUMS}.items()]
+    with Scratch(postings.sparkSession) as scratch:
+        cells = scratch.table(postings.groupBy(*_CELL).agg(*totals))
+        sums = (F.sum(name).alias(name) for name in _SUMS)
+        payers = cells.groupBy("payer").agg(F.sum("postings").alias("own"), *sums)
+        hours = cells.groupBy("payer", "hour").agg(F.sum("postings").alias("own_at_hour")).join(payers, "payer")
+        # The window holds one row per hour of the day, and the broadcast as many for each busy payer.
+        to_payee = F.sum("postings").over(Window.partitionBy("payer", "payee"))
+        counted = cells.drop(*_SUMS).withColumn("own_to_payee", to_payee)
+        habits = checkpointed(counted.join(F.broadcast(hours), ["payer", "hour"]))
+    return join_back(postings, habits, _CELL, "postings").drop("postings")
 
 
 def _size_surprise(bank_mean: float, bank_variance: float) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, DecimalType, MapType, StringType, StructType
 
+from daybook.scratch import checkpointed
 from daybook.session import shuffle_partitions
 
 BROADCAST_ROWS_SETTING = "spark.daybook.maxBroadcastRows"
@@ -47,6 +48,18 @@ def broadcast_if_small(table: DataFrame, source: DataFrame | None = None, growth
     return F.broadcast(table) if is_small(table if source is None else source, growth) else table
 
 
+def for_lookup(table: DataFrame, source: DataFrame | None = None, growth: int = 1) -> DataFrame:
+    """Prepare a table with few rows per key, so that the many rows that look it up are never sorted.
+
+    It is broadcast if a ``source`` proves it small, as in ``broadcast_if_small``, or else if it turns out small once
+    it is computed. A large one is shuffled, and each task holds its own share in a hash table.
+    """
+    if source is not None and is_small(source, growth):
+        return F.broadcast(table)
+    table = checkpointed(table)
+    return F.broadcast(table) if is_small(table) else table.hint("shuffle_hash")
+
+
 def is_small(rows: DataFrame, growth: int = 1) -> bool:
     """Whether ``growth`` times as many rows, and as many bytes, may be broadcast."""
     most_rows, most_bytes = broadcast_limits(rows.sparkSession)

@@ -12,7 +12,7 @@ from daybook.sources.schemas import BALANCE
 from daybook.sources.warehouse import BALANCE_TABLE, TURNOVER_TABLE
 from daybook.specs import spec_sql
 from tests.golden import FAR_OFF, LONG_AGO, SEED_DATE
-from tests.results import assert_matches_sql, assert_rows
+from tests.results import assert_matches_sql, assert_rows, rows_of
 from tests.tables import jan, table, write_sources
 from tests.work import work_of
 
@@ -97,3 +97,17 @@ def test_a_refresh_neither_copies_nor_compares_the_days_that_it_keeps(cost, tmp_
     log = [(number, *load, "completed", times[number], times[number], 0, None) for number, load in enumerate(loads)]
     work = cost("stale_days_refresh", bank(tmp_path, [(jan(1), 1, 2, 5, 5, "2018-01-01 12:00")], load_log=log))
     assert work.written < 2 * BALANCES and work.shuffled < 2 * BALANCES
+
+
+def test_postings_are_scored_after_one_shuffle(spark, configure, busy_bank):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert work_of(spark, lambda: rows_of(QUERIES["posting_anomaly_scores"](spark, busy_bank))).shuffled < 2 * POSTINGS
+
+
+def test_payers_that_are_too_busy_for_one_task_get_the_same_scores(spark, configure, tmp_path):
+    payers = [*[1, None] * 60, *range(2, 12), *range(2, 12)]
+    postings = [(jan(1), n % 7 or None, own, n, n or None, f"{jan(1)} 0{n % 5}:00") for n, own in enumerate(payers)]
+    data_dir = bank(tmp_path, postings)
+    expected = rows_of(QUERIES["posting_anomaly_scores"](spark, data_dir))
+    configure({TASK_ROWS_SETTING: "50", BROADCAST_ROWS_SETTING: "0"})
+    assert_rows(QUERIES["posting_anomaly_scores"](spark, data_dir), expected)
