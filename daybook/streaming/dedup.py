@@ -1,14 +1,15 @@
 """Landing the posting feed without redelivered postings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from daybook.operators.skew import broadcast_if_small
 from daybook.scratch import Scratch
+from daybook.session import bounded_tasks
 from daybook.sources.day_table import DayTable, days_in
-from daybook.sources.schemas import LONG, POSTING_BODY, schema_of
+from daybook.sources.schemas import LONG, POSTING_BODY, no_rows, schema_of
 from daybook.streaming.feeds import start
 
 LANDED_POSTINGS = StructType([*POSTING_BODY, *schema_of(fingerprint=LONG, batch_id=LONG)])
@@ -19,7 +20,9 @@ class DistinctPostings:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._root = root
-        self._postings = DayTable(spark, f"{root}/postings", LANDED_POSTINGS, "oper_date", ["fingerprint"]).create()
+        self._postings = DayTable(
+            spark, f"{root}/postings", LANDED_POSTINGS, "oper_date", ["fingerprint"], rebalances=False
+        ).create()
 
     def start(self, postings: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume landing a stream of postings."""
@@ -30,24 +33,37 @@ class DistinctPostings:
         return self._postings.read().drop("fingerprint", "batch_id")
 
     def _land(self, batch: DataFrame, batch_id: int) -> None:
-        with Scratch(batch.sparkSession) as scratch:
-            new = scratch.table(batch.distinct().withColumn("fingerprint", F.xxhash64(*POSTING_BODY.names)))
-            suspects = self._suspects(new, batch_id).select(F.struct(*POSTING_BODY.names).alias("stored"))
+        spark = self._postings.spark
+        # This plans the batch in the table's session instead of the stream's copy of it.
+        new = no_rows(spark, POSTING_BODY).unionByName(batch)
+        with Scratch(spark) as scratch, bounded_tasks(spark, new.count()):
             # The fingerprint merely finds the suspects; the comparison itself is on all columns.
-            first_seen = new.join(suspects, F.struct(*POSTING_BODY.names) == F.col("stored"), "left_anti")
-            self._postings.put_batch(first_seen, batch_id)
+            suspects = self._suspects(new, batch_id, scratch).select(*POSTING_BODY.names, F.lit(True).alias("stored"))
+            copies = new.withColumn("stored", F.lit(False)).unionByName(suspects).groupBy(*POSTING_BODY.names)
+            first_seen = copies.agg(F.max("stored").alias("stored")).where("NOT stored").drop("stored")
+            by_day = first_seen.hint("rebalance", "oper_date")
+            self._postings.put_batch(by_day.select("*", _fingerprint()), batch_id)
 
-    def _suspects(self, new: DataFrame, batch_id: int) -> DataFrame:
+    def _suspects(self, new: DataFrame, batch_id: int, scratch: Scratch) -> DataFrame:
         """The stored postings that share a fingerprint with a new one.
 
         Copies share their business day, so only the fingerprints of those days are probed. The other
         columns are read only from the days that have a hit, between the first and the last batch that has one.
         """
-        fingerprints = broadcast_if_small(new.select("fingerprint"))
-        earlier = self._postings.read(days_in(new, "oper_date")).where(F.col("batch_id") < batch_id)
-        matches = earlier.join(fingerprints, "fingerprint", "left_semi")
+        days = days_in(new, "oper_date") & self._postings.days()
+        earlier = self._postings.read(days).where(F.col("batch_id") < batch_id)
+        if not days:
+            return earlier
+        fingerprints = new.select(_fingerprint())
+        matches = earlier.join(broadcast_if_small(fingerprints.distinct(), fingerprints), "fingerprint", "left_semi")
+        matches = scratch.table(matches.select("oper_date", "batch_id", "fingerprint"))
         hits = matches.groupBy("oper_date").agg(F.min("batch_id"), F.max("batch_id")).collect()
         stored = self._postings.read({hit.oper_date for hit in hits})
         batches = [batch for hit in hits for batch in hit[1:]]
         in_batches = F.col("batch_id").between(min(batches, default=0), max(batches, default=0))
-        return stored.where(in_batches).join(fingerprints, "fingerprint", "left_semi")
+        shared = broadcast_if_small(matches.select("fingerprint"))
+        return stored.where(in_batches).join(shared, "fingerprint", "left_semi")
+
+
+def _fingerprint() -> Column:
+    return F.xxhash64(*POSTING_BODY.names).alias("fingerprint")

@@ -111,3 +111,8 @@ def test_payers_that_are_too_busy_for_one_task_get_the_same_scores(spark, config
     expected = rows_of(QUERIES["posting_anomaly_scores"](spark, data_dir))
     configure({TASK_ROWS_SETTING: "50", BROADCAST_ROWS_SETTING: "0"})
     assert_rows(QUERIES["posting_anomaly_scores"](spark, data_dir), expected)
+
+
+def test_distinct_postings_are_written_once(cost, busy_bank):
+    # The replay of a single file writes them once more.
+    assert cost("stream_posting_dedup", busy_bank).written == 2 * POSTINGS
