@@ -8,13 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from daybook.functions.dates import duration, time_slot
-from daybook.functions.frames import before
+from daybook.functions.frames import before, so_far
 from daybook.functions.money import TOTAL, total
-from daybook.operators.skew import broadcast_if_small, lookup
-from daybook.scratch import Scratch
+from daybook.operators.skew import for_lookup, lookup
+from daybook.session import bounded_tasks
 from daybook.sources.journal import Journal
 from daybook.sources.revised_table import RevisedTable
-from daybook.sources.schemas import DAY, FLAG, LONG, TIME, schema_of
+from daybook.sources.schemas import DAY, FLAG, LONG, TIME, no_rows, schema_of
 from daybook.streaming.feeds import start
 
 SESSIONS = schema_of(
@@ -58,8 +58,11 @@ class DebitBursts:
             # Sessions only grow, so a short one never takes the place of a burst.
             self._bursts.revise(changes.where(F.col("posting_count") >= self._least_postings))
 
-        with Scratch(debits.sparkSession) as scratch:
-            self._journal.run_once(str(batch_id), lambda: self._changes(scratch.table(self._pieces(debits))), store)
+        spark = self._sessions.spark
+        # This plans the batch in the tables' session instead of the stream's copy of it.
+        debits = no_rows(spark, debits.schema).unionByName(debits)
+        with bounded_tasks(spark, debits.count()):
+            self._journal.run_once(str(batch_id), lambda: self._changes(debits), store)
 
     def _pieces(self, debits: DataFrame) -> DataFrame:
         # Debits within one slot as long as the pause always share a session. Adding them up first
@@ -73,32 +76,37 @@ class DebitBursts:
         )
         return pieces.drop("slot")
 
-    def _changes(self, pieces: DataFrame) -> DataFrame:
-        """The sessions that the pieces start or extend, and as ``removed`` those that they absorb."""
-        reach = pieces.groupBy("account_rk").agg(
-            (F.min("first_loaded_at") - duration(self._pause)).alias("since"),
-            (F.max("last_loaded_at") + duration(self._pause)).alias("until"),
+    def _changes(self, debits: DataFrame) -> DataFrame:
+        """The sessions that the debits start or extend, and as ``removed`` those that they absorb."""
+        reach = debits.groupBy(F.col("debet_account_rk").alias("account_rk")).agg(
+            (F.min("loaded_at") - duration(self._pause)).alias("since"),
+            (F.max("loaded_at") + duration(self._pause)).alias("until"),
         )
-        earliest = reach.agg(F.min("since").cast("date")).first()[0] or date.max
+        earliest = debits.agg((F.min("loaded_at") - duration(self._pause)).cast("date")).first()[0] or date.max
         recent = self._sessions.read(day for day in self._sessions.days() if day >= earliest)
         near = F.expr("last_loaded_at >= since AND first_loaded_at <= until")
-        reopened = lookup(recent, broadcast_if_small(reach, pieces), ["account_rk"], near, "left_semi")
-        merged = self._merge(pieces.unionByName(reopened.drop("last_day"))).select(*SESSIONS.names)
-        absorbed = reopened.join(merged, _KEY, "left_anti")
-        return merged.withColumn("removed", F.lit(False)).unionByName(absorbed.withColumn("removed", F.lit(True)))
+        reopened = lookup(recent, for_lookup(reach), ["account_rk"], near, "left_semi")
+        return self._merge(self._pieces(debits).unionByName(reopened, allowMissingColumns=True))
 
     def _merge(self, pieces: DataFrame) -> DataFrame:
+        """Join pieces into sessions, in one shuffle. A piece with a ``last_day`` is a stored session."""
         in_order = Window.partitionBy("account_rk").orderBy("first_loaded_at")
+        whole = Window.partitionBy("account_rk", "session")
         busy_until = F.max("last_loaded_at").over(before(in_order))
-        return (
-            pieces.withColumn("after_pause", F.col("first_loaded_at") > busy_until + duration(self._pause))
-            .withColumn("session", F.count_if("after_pause").over(in_order))
-            .groupBy("account_rk", "session")
-            .agg(
-                F.min("first_loaded_at").alias("first_loaded_at"),
-                F.max("last_loaded_at").alias("last_loaded_at"),
-                F.sum("posting_count").alias("posting_count"),
-                total("debet_amount").alias("debet_amount"),
+        opens = F.coalesce(F.col("first_loaded_at") > busy_until + duration(self._pause), F.lit(True))
+        sessions = (
+            pieces.withColumn("opens", opens)
+            .withColumn("session", F.max(F.when(F.col("opens"), F.col("first_loaded_at"))).over(so_far(in_order)))
+            .select(
+                "*",
+                F.max("last_loaded_at").over(whole).alias("ended_at"),
+                F.sum("posting_count").over(whole).alias("postings"),
+                F.sum("debet_amount").over(whole).cast(TOTAL).alias("amount"),
+                F.max(F.isnull("last_day")).over(whole).alias("has_grown"),
             )
-            .withColumn("last_day", F.col("last_loaded_at").cast("date"))
         )
+        merged = "opens, date(ended_at), account_rk, session, ended_at, postings, amount, false"
+        loses_key = "last_day IS NOT NULL AND (last_day != date(ended_at) OR first_loaded_at != session)"
+        names = ", ".join(SESSIONS.names)
+        changes = f"stack(2, {merged}, {loses_key}, {names}, true) AS (is_due, {names}, removed)"
+        return sessions.where("has_grown").selectExpr(changes).where("is_due").drop("is_due")

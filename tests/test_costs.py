@@ -116,3 +116,9 @@ def test_payers_that_are_too_busy_for_one_task_get_the_same_scores(spark, config
 def test_distinct_postings_are_written_once(cost, busy_bank):
     # The replay of a single file writes them once more.
     assert cost("stream_posting_dedup", busy_bank).written == 2 * POSTINGS
+
+
+def test_sessions_and_those_that_they_absorb_come_from_one_pass(cost, busy_bank):
+    work = cost("stream_account_bursts", busy_bank)
+    # The replay, the journal and the table of sessions.
+    assert work.written == 3 * POSTINGS and work.shuffled < 4 * POSTINGS
