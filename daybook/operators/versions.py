@@ -10,7 +10,7 @@ from daybook.functions.dates import version_end
 from daybook.functions.frames import so_far
 from daybook.functions.sides import side_sign
 from daybook.operators.runs import account_timeline, lookup_among_many_runs, merge_runs, run_holds
-from daybook.operators.skew import broadcast_if_small, lookup
+from daybook.operators.skew import for_lookup, lookup
 from daybook.period import Period
 
 # A version starts at most two spans: one with its start and one after its end.
@@ -62,7 +62,7 @@ def currency_lookup(accounts: DataFrame, period: Period | None = None) -> Callab
     versions = accounts.dropna(subset=["account_rk"]).groupBy("account_rk").count()
     short_period = period is not None and len(period) <= _MOST_SPANS_TO_SCAN
     if short_period or versions.where(F.col("count") * SPANS_PER_VERSION > _MOST_SPANS_TO_SCAN).isEmpty():
-        return partial(with_span, spans=broadcast_if_small(spans, accounts, SPANS_PER_VERSION), day="oper_date")
+        return partial(with_span, spans=for_lookup(spans, accounts, SPANS_PER_VERSION), day="oper_date")
     return lambda legs: lookup_among_many_runs(
         legs, spans, "account_rk", "oper_date", "currency_rk", source=accounts, growth=SPANS_PER_VERSION
     )

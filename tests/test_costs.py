@@ -122,3 +122,8 @@ def test_sessions_and_those_that_they_absorb_come_from_one_pass(cost, busy_bank)
     work = cost("stream_account_bursts", busy_bank)
     # The replay, the journal and the table of sessions.
     assert work.written == 3 * POSTINGS and work.shuffled < 4 * POSTINGS
+
+
+def test_checked_postings_are_not_shuffled_while_the_currency_spans_themselves_are_few(cost, configure, busy_bank):
+    configure({BROADCAST_ROWS_SETTING: str(ACCOUNTS)})
+    assert cost("double_entry_check", busy_bank).shuffled < POSTINGS / 2
