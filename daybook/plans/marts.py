@@ -69,6 +69,10 @@ class Marts:
         """The same marts with the runs computed once, for a report that passes over derived balances twice."""
         return replace(self, runs=checkpointed(self.runs))
 
+    def most_balances(self) -> int:
+        """A bound on the number of the period's balance rows that does not take computing them."""
+        return self.accounts.count() * len(self.period)
+
     def daily_balances(self) -> DataFrame:
         """The period's balance rows, with currency and side."""
         return spread_days(self.runs)

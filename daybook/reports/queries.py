@@ -17,6 +17,7 @@ from daybook.period import Period
 from daybook.plans.marts import Marts
 from daybook.reports import activity, balances, estimates, flows, ledgers, positions, turnover
 from daybook.scratch import fresh_path
+from daybook.session import bounded_tasks
 from daybook.sources.folders import write_table
 from daybook.sources.ledger import Ledger, read_source
 
@@ -39,7 +40,9 @@ def account_statement(
 
 def balance_intervals(spark: SparkSession, data_dir: str, period: Period = MONTH) -> DataFrame:
     """Store the balances as validity intervals, and return these."""
-    return write_table(balances.intervals(Marts.from_folder(spark, data_dir, period)), fresh_path(spark, "intervals"))
+    marts = Marts.from_folder(spark, data_dir, period)
+    with bounded_tasks(spark, marts.most_balances()):
+        return write_table(balances.intervals(marts), fresh_path(spark, "intervals"))
 
 
 def account_month_summary(spark: SparkSession, data_dir: str, period: Period = MONTH) -> DataFrame:

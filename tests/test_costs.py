@@ -127,3 +127,8 @@ def test_sessions_and_those_that_they_absorb_come_from_one_pass(cost, busy_bank)
 def test_checked_postings_are_not_shuffled_while_the_currency_spans_themselves_are_few(cost, configure, busy_bank):
     configure({BROADCAST_ROWS_SETTING: str(ACCOUNTS)})
     assert cost("double_entry_check", busy_bank).shuffled < POSTINGS / 2
+
+
+def test_balance_intervals_get_more_tasks_instead_of_larger_ones(cost, configure, busy_bank):
+    configure(FEW_PARTITIONS)
+    assert cost("balance_intervals", busy_bank).task_rows < BALANCES / 3
