@@ -12,6 +12,7 @@ from daybook.operators.skew import lookup
 from daybook.operators.versions import with_span
 from daybook.period import Period
 from daybook.plans.marts import Marts
+from daybook.session import tasks_for
 from daybook.sources.schemas import BALANCE_AMOUNTS, MART_KEY
 
 
@@ -97,17 +98,24 @@ def rollforward_breaks(marts: Marts) -> DataFrame:
     A reload does not cascade, so the day after a reloaded one is where stale balances begin.
     ``expected_out`` and ``expected_out_rub`` are what the row should hold.
     """
-    days = (
-        marts.daily_balances()
-        .unionByName(marts.opening_balances(), allowMissingColumns=True)
-        .join(marts.turnover, MART_KEY, "left")
+    balances = marts.daily_balances().unionByName(marts.opening_balances(), allowMissingColumns=True)
+    suffixes = ("", "_rub")
+    nets = ((or_zero(f"debet_amount{own}") - or_zero(f"credit_amount{own}")).alias(f"net{own}") for own in suffixes)
+    rows = balances.select(*MART_KEY, "side_sign", "balance_out", "balance_out_rub").unionByName(
+        marts.turnover.select(*MART_KEY, *nets), allowMissingColumns=True
     )
+    # One shuffle puts each day's turnover right before its balance.
+    turnover_first = Window.partitionBy("account_rk").orderBy("on_date", F.isnull("net"))
+    same_day = F.lag("on_date").over(turnover_first) == F.col("on_date")
+    moved = {f"moved{own}": F.when(same_day, F.lag(f"net{own}").over(turnover_first)) for own in suffixes}
+    by_account = rows.repartition(tasks_for(rows.sparkSession, marts.most_balances()), "account_rk")
+    days = by_account.withColumns(moved).where(F.isnull("net"))
     by_day = Window.partitionBy("account_rk").orderBy("on_date")
     follows = F.lag("on_date").over(by_day) == F.date_sub("on_date", 1)
 
     def expected(suffix: str) -> Column:
         brought = or_zero(F.when(follows, F.lag(f"balance_out{suffix}").over(by_day)))
-        net = or_zero(f"debet_amount{suffix}") - or_zero(f"credit_amount{suffix}")
+        net = or_zero(f"moved{suffix}")
         return (brought + signed(F.col("side_sign"), net)).cast(TOTAL).alias(f"expected_out{suffix}")
 
     return (

@@ -14,9 +14,9 @@ from daybook.functions.money import total
 from daybook.operators.balance import balance_runs, seed_candidates
 from daybook.operators.keys import accepted
 from daybook.operators.runs import spread_days
-from daybook.operators.skew import is_small
+from daybook.operators.skew import for_lookup, is_small
 from daybook.operators.turnover import gross_rub, turnover_mart
-from daybook.operators.versions import version_spans, with_span
+from daybook.operators.versions import SPANS_PER_VERSION, version_spans, with_span
 from daybook.period import Period
 from daybook.scratch import checkpointed
 from daybook.session import tasks_for
@@ -46,7 +46,7 @@ class Marts:
         """The marts as the loads left them."""
         warehouse.require_settled()
         spans = version_spans(accounts, period, open_ended=False).drop("versions")
-        days = with_span(warehouse.balance.read(period), spans, "on_date")
+        days = with_span(warehouse.balance.read(period), for_lookup(spans, accounts, SPANS_PER_VERSION), "on_date")
         runs = days.withColumn("valid_from", F.col("on_date")).withColumnRenamed("on_date", "valid_to")
         others = warehouse.balance.read(warehouse.balance.days().difference(period))
         return cls(period, accounts, warehouse.turnover.read(period), runs, others)

@@ -132,3 +132,7 @@ def test_checked_postings_are_not_shuffled_while_the_currency_spans_themselves_a
 def test_balance_intervals_get_more_tasks_instead_of_larger_ones(cost, configure, busy_bank):
     configure(FEW_PARTITIONS)
     assert cost("balance_intervals", busy_bank).task_rows < BALANCES / 3
+
+
+def test_stored_balances_are_rolled_forward_in_one_shuffle(cost, quiet_bank):
+    assert cost("balance_rollforward_breaks", quiet_bank).shuffled < 2 * BALANCES
