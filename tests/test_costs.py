@@ -136,3 +136,8 @@ def test_balance_intervals_get_more_tasks_instead_of_larger_ones(cost, configure
 
 def test_stored_balances_are_rolled_forward_in_one_shuffle(cost, quiet_bank):
     assert cost("balance_rollforward_breaks", quiet_bank).shuffled < 2 * BALANCES
+
+
+def test_currency_flows_shuffle_only_totals_while_the_currency_spans_are_few(cost, configure, busy_bank):
+    configure({BROADCAST_ROWS_SETTING: str(ACCOUNTS)})
+    assert cost("currency_flow_matrix", busy_bank).shuffled < POSTINGS / 2
