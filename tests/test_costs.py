@@ -12,7 +12,7 @@ from daybook.sources.schemas import BALANCE
 from daybook.sources.warehouse import BALANCE_TABLE, TURNOVER_TABLE
 from daybook.specs import spec_sql
 from tests.golden import FAR_OFF, LONG_AGO, SEED_DATE
-from tests.results import assert_matches_sql, assert_rows, rows_of
+from tests.results import assert_matches_sql, assert_rows, physical_plan, rows_of
 from tests.tables import jan, table, write_sources
 from tests.work import work_of
 
@@ -141,3 +141,10 @@ def test_stored_balances_are_rolled_forward_in_one_shuffle(cost, quiet_bank):
 def test_currency_flows_shuffle_only_totals_while_the_currency_spans_are_few(cost, configure, busy_bank):
     configure({BROADCAST_ROWS_SETTING: str(ACCOUNTS)})
     assert cost("currency_flow_matrix", busy_bank).shuffled < POSTINGS / 2
+
+
+def test_legs_are_not_sorted_when_the_accounts_are_too_many_to_broadcast(spark, configure, busy_bank):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", BROADCAST_ROWS_SETTING: str(ACCOUNTS // 2)})
+    legs = QUERIES["posting_legs_valued"](spark, busy_bank)
+    assert "SortMergeJoin" not in physical_plan(legs)
+    assert_matches_sql(legs, busy_bank, spec_sql("posting_legs_valued"))
