@@ -11,17 +11,20 @@ from daybook.functions.dates import wall_time
 from daybook.functions.money import or_par
 from daybook.operators.balance import seed_candidates
 from daybook.operators.keys import has_good_key
+from daybook.operators.legs import posted_accounts
 from daybook.operators.rates import daily_rates, interval_rates
 from daybook.operators.runs import spread_days
 from daybook.operators.turnover import value_totals
 from daybook.operators.versions import version_spans
 from daybook.period import Period
 from daybook.plans.loads import Seed, load_range, reload_marts, turnover_of_days
+from daybook.plans.marts import differing_rows
 from daybook.plans.merges import settle, stored_totals
 from daybook.scratch import checkpointed
 from daybook.sources.day_table import DayTable, days_in
 from daybook.sources.ledger import Ledger
-from daybook.sources.schemas import BALANCE_AMOUNTS, MART_KEY
+from daybook.sources.schemas import MART_KEY
+from daybook.sources.snapshot import Snapshot
 from daybook.sources.warehouse import BALANCE_TABLE, TURNOVER_TABLE, Warehouse
 
 
@@ -37,9 +40,9 @@ def restate_late_postings(
     late = ledger.postings.where(period.holds("oper_date") & (F.col("loaded_at") >= wall_time(closed_at)))
     days = days_in(late, "oper_date")
     reopened = period.from_earliest(days)
-    before = _snapshot(warehouse.balance, reopened, BALANCE_AMOUNTS)
+    before = Snapshot(warehouse, warehouse.balance)
     load_range(warehouse, ledger, reopened, turnover_days=days, quarantine=quarantine)
-    return _differences(before, warehouse.balance.read(reopened), BALANCE_AMOUNTS)
+    return checkpointed(differing_rows(before, posted_accounts(late).distinct()))
 
 
 def refresh_stale_days(warehouse: Warehouse, ledger: Ledger, period: Period, *, quarantine: bool = False) -> Period:

@@ -148,3 +148,7 @@ def test_legs_are_not_sorted_when_the_accounts_are_too_many_to_broadcast(spark,
     legs = QUERIES["posting_legs_valued"](spark, busy_bank)
     assert "SortMergeJoin" not in physical_plan(legs)
     assert_matches_sql(legs, busy_bank, spec_sql("posting_legs_valued"))
+
+
+def test_a_restatement_does_not_shuffle_the_daily_balances_of_other_accounts(cost, quiet_bank):
+    assert cost("balance_late_restatement", quiet_bank).shuffled < 2 * BALANCES
