@@ -152,3 +152,8 @@ def test_legs_are_not_sorted_when_the_accounts_are_too_many_to_broadcast(spark,
 
 def test_a_restatement_does_not_shuffle_the_daily_balances_of_other_accounts(cost, quiet_bank):
     assert cost("balance_late_restatement", quiet_bank).shuffled < 2 * BALANCES
+
+
+def test_the_turnover_stream_gets_more_tasks_instead_of_larger_ones(cost, configure, busy_bank):
+    configure({**FEW_PARTITIONS, TASK_ROWS_SETTING: "1000"})
+    assert cost("stream_turnover_mart", busy_bank).task_rows < BALANCES / 3
