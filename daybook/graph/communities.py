@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.graph.components import regroup, relabel
-from daybook.graph.links import Adjacency, both_ways, payments
+from daybook.graph.links import payments
+from daybook.graph.offers import TIE, Offers
 from daybook.operators.legs import posted_accounts
 from daybook.operators.skew import lookup
 from daybook.scratch import Scratch, checkpointed
+from daybook.session import bounded_tasks
 
 
 def communities(postings: DataFrame, resolution: float = 1.0, tolerance: float = 1e-4) -> DataFrame:
@@ -26,76 +28,77 @@ def communities(postings: DataFrame, resolution: float = 1.0, tolerance: float =
     community then becomes one node of the next level, until a level merges nothing. A higher
     ``resolution`` gives smaller communities.
     """
-    with Scratch(postings.sparkSession) as scratch:
-        dealings = scratch.table(_merged(both_ways(payments(postings, F.lit(1).alias("weight")))))
-        weight = dealings.agg(F.sum("weight")).first()[0] or 1
+    spark = postings.sparkSession
+    with Scratch(spark) as scratch:
+        with bounded_tasks(spark, postings.count()):
+            dealings = scratch.table(_merged(payments(postings, F.lit(1).alias("weight"))))
+        ends = dealings.selectExpr("stack(2, source, target) AS node", "weight")
+        nodes = scratch.table(ends.groupBy("node").agg(F.sum("weight").alias("degree")))
+        weight = nodes.agg(F.sum("degree")).first()[0] or 1
         accounts = posted_accounts(postings).dropna().distinct()
         links, groupings = dealings, [accounts.selectExpr("account_rk AS node", "account_rk AS group")]
         while True:
-            with Adjacency(_with_degrees(links), scratch) as graph:
-                grouping = _move_nodes(graph, resolution / weight, tolerance * weight, scratch)
+            with Offers(nodes, links, scratch) as offers:
+                grouping = _move_nodes(offers, nodes, resolution / weight, tolerance * weight, scratch)
             if grouping is None:
                 break
-            groupings.append(grouping)
-            links = _merged(relabel(graph.links, grouping))
+            groupings.append(grouping.select("node", "group"))
+            nodes = scratch.table(grouping.groupBy(F.col("group").alias("node")).agg(F.sum("degree").alias("degree")))
+            links = scratch.table(_merged(relabel(links, grouping)))
         membership = scratch.table(reduce(lambda upper, lower: regroup(lower, upper), reversed(groupings)))
         return checkpointed(_describe(dealings, membership))
 
 
 def _merged(links: DataFrame) -> DataFrame:
-    return links.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
-
-
-def _with_degrees(links: DataFrame) -> DataFrame:
-    """The links with the ``degree`` of their target, and for every node an empty link to itself."""
-    degrees = links.groupBy("target").agg(F.sum("weight").alias("degree"))
-    return lookup(links, degrees, ["target"]).unionByName(degrees.selectExpr("*", "target AS source", "0L AS weight"))
+    """One link for each pair of different nodes. What stays within a node counts only towards its degree."""
+    pairs = links.where("source != target").groupBy(
+        F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target")
+    )
+    return pairs.agg(F.sum("weight").alias("weight"))
 
 
-def _move_nodes(graph: Adjacency, chance: float, least_gain: float, scratch: Scratch) -> DataFrame | None:
+def _move_nodes(
+    offers: Offers, nodes: DataFrame, chance: float, least_gain: float, scratch: Scratch
+) -> DataFrame | None:
     """Start with every node alone and let nodes move to the neighbouring ``group`` that suits them best.
 
     Returns the best grouping that a pass reached, or None if none beats the lone nodes.
     """
-    nodes = graph.links.where("source = target").selectExpr("source AS node", "degree", "source AS group").distinct()
+    nodes = nodes.withColumn("group", F.col("node"))
     best, best_fit = None, None
     while True:
-        wishes = checkpointed(_wishes(graph, nodes, chance))
+        wishes = checkpointed(_wishes(offers, nodes, chance))
         # What all nodes gain from their groups is the modularity, but for a constant and a factor.
         fit, restless = wishes.agg(F.sum("home_fit"), F.count("wish")).first()
         if best_fit is not None and fit > best_fit:
-            best = nodes.select("node", "group")
+            best = nodes
         if not restless or (best_fit is not None and fit <= best_fit + least_gain):
             return best
         nodes, best_fit = scratch.table(_admit(wishes, chance)), fit
 
 
-def _wishes(graph: Adjacency, nodes: DataFrame, chance: float) -> DataFrame:
-    """Per node, the group that it would rather be in, if any, and the ``benefit`` of moving there.
-
-    A node hears of its neighbours' groups, and of its own over the link to itself.
-    """
+def _wishes(offers: Offers, nodes: DataFrame, chance: float) -> DataFrame:
+    """Per node, the group that it would rather be in, if any, and the ``benefit`` of moving there."""
     groups = nodes.groupBy("group").agg(F.expr("sum(degree) AS group_degree"))
-    members = lookup(nodes.selectExpr("node AS account_rk", "group"), groups, ["group"])
-    offers = (
-        graph.follow(members)
-        .groupBy("target", "degree", "group", "group_degree")
-        .agg(F.expr("sum(if(source = target, 0, weight)) AS weight"), F.expr("max(source = target) AS at_home"))
-    )
+    members = lookup(nodes.select("node", "group"), groups, ["group"])
     # A hash, worth far less than one posting, settles ties the same way on every run.
     choices = (
-        offers.withColumn("fit", F.expr(f"weight - {chance:.17e} * degree * (group_degree - if(at_home, degree, 0))"))
+        offers.shortlist(members, chance)
         .withColumn("gain", F.expr("fit + hash(target, group) * 1e-16"))
         .groupBy("target", "degree")
         .agg(
-            *(F.expr(f"max_by({name}, gain) AS best_{name}") for name in ("group", "group_degree", "gain")),
-            *(F.expr(f"max_by({name}, at_home) AS home_{name}") for name in ("group", "group_degree", "gain", "fit")),
+            F.expr("max(gain) AS best_gain"),
+            *(F.expr(f"max_by({name}, gain) AS best_{name}") for name in ("group", "group_degree")),
+            *(
+                F.expr(f"max(if(at_home, {name}, NULL)) AS home_{name}")
+                for name in ("group", "group_degree", "gain", "fit")
+            ),
         )
     )
     # Nodes move at the same time, so two that dominate their groups might swap for ever. Such a
     # node may only move to a larger group.
     upward = "array(best_group_degree, best_group) > array(home_group_degree, home_group)"
-    wants = f"best_gain > home_gain + 1e-6 AND ({upward} OR home_group_degree > 2 * degree)"
+    wants = f"best_gain > home_gain + {TIE:e} AND ({upward} OR home_group_degree > 2 * degree)"
     return choices.selectExpr(
         "target AS node",
         "degree",
@@ -109,16 +112,18 @@ def _wishes(graph: Adjacency, nodes: DataFrame, chance: float) -> DataFrame:
 def _admit(wishes: DataFrame, chance: float) -> DataFrame:
     """Let each group's keenest applicant in, and those that still benefit if all the others join too."""
     keenest = F.max(F.struct("benefit", "node")).alias("keenest")
-    queues = wishes.groupBy("wish").agg(keenest, F.sum("degree").alias("influx"))
-    moved = F.expr(f"node = keenest.node OR benefit > {chance:.17e} * degree * (influx - degree)")
-    decided = lookup(wishes, queues, ["wish"]).withColumn("moved", moved)
-    return decided.selectExpr("node", "degree", "if(moved, wish, home_group) AS group")
+    applicants = wishes.where("wish IS NOT NULL")
+    queues = applicants.groupBy("wish").agg(keenest, F.sum("degree").alias("influx"))
+    moved = f"node = keenest.node OR benefit > {chance:.17e} * degree * (influx - degree)"
+    decided = lookup(applicants, queues, ["wish"]).selectExpr("node", "degree", f"if({moved}, wish, home_group)")
+    return wishes.where("wish IS NULL").selectExpr("node", "degree", "home_group AS group").union(decided)
 
 
 def _describe(dealings: DataFrame, membership: DataFrame) -> DataFrame:
     internal = F.when(F.col("source") == F.col("target"), F.col("weight")).otherwise(0)
     accounts = (
-        relabel(dealings.withColumn("account_rk", F.col("source")), membership)
+        relabel(dealings.selectExpr("*", "source AS one", "target AS other"), membership)
+        .selectExpr("*", "stack(2, one, other) AS account_rk")
         .groupBy("account_rk")
         .agg(F.sum("weight").alias("posting_count"), (F.sum(internal) / F.sum("weight")).alias("internal_share"))
     )

@@ -9,7 +9,7 @@ from daybook.operators.skew import LEAST_BUSY_ROWS, busy_keys
 from daybook.scratch import Scratch
 from daybook.session import shuffle_partitions
 
-_LEAST_LINKS_PER_TASK = 25_000
+LEAST_LINKS_PER_TASK = 25_000
 
 
 def payments(postings: DataFrame, *kept: Column | str) -> DataFrame:
@@ -41,7 +41,7 @@ class Adjacency:
         self._salts = None if hub is None else F.when(hub, tasks).otherwise(1)
         self._keys = ["source"] if hub is None else ["source", "_salt"]
         salted = self.links if hub is None else self.links.withColumn("_salt", F.pmod(F.hash("target"), self._salts))
-        partitions = min(tasks, self.size // _LEAST_LINKS_PER_TASK + 1)
+        partitions = min(tasks, self.size // LEAST_LINKS_PER_TASK + 1)
         self._partitioned = salted.repartition(partitions, *self._keys).sortWithinPartitions(*self._keys)
 
     def follow(self, accounts: DataFrame) -> DataFrame:

@@ -11,13 +11,15 @@ from daybook.defaults import MONTH
 from daybook.graph.communities import communities
 from daybook.graph.components import components
 from daybook.graph.links import Adjacency
+from daybook.graph.offers import TIE, Offers
 from daybook.graph.rank import flow_rank
 from daybook.graph.rings import daily_rings
 from daybook.graph.tracing import trace_unknown_funds
 from daybook.scratch import Scratch
-from daybook.sources.schemas import ACCOUNTS, POSTING_BODY
+from daybook.sources.schemas import ACCOUNTS, LONG, POSTING_BODY, schema_of
 from tests.results import assert_rows, rows_of, sql_rows
 from tests.tables import jan, table
+from tests.work import work_of
 
 PAYMENTS = "SELECT debet_account_rk, credit_account_rk FROM postings WHERE debet_account_rk <> credit_account_rk"
 POSTED_ACCOUNTS = "SELECT unnest([debet_account_rk, credit_account_rk]) FROM postings EXCEPT SELECT NULL"
@@ -133,6 +135,48 @@ def test_communities_of_a_realistic_bank_hold_every_account_and_rival_sequential
     assert modularity(payments, dict(rows_of(found))) >= 0.98 * modularity(payments, louvain(payments)) > 0.5
 
 
+def test_passes_over_the_communities_do_not_shuffle_a_row_per_link(spark):
+    # Made up: 8 circles of 100 accounts. Everyone has paid everyone else once, and the circle's first 50 times more.
+    pairs = spark.range(800 * 150, numPartitions=2).selectExpr(
+        "id DIV 150 AS debet_account_rk", "id DIV 15000 * 100 + if(id % 150 < 100, id % 150, 0) AS credit_account_rk"
+    )
+    expected = [(own, own // 100 * 100, 100, 2 * 99 + (50 if own % 100 else 50 * 99), 1.0) for own in range(800)]
+    assert work_of(spark, lambda: assert_rows(communities(pairs), expected)).shuffled < 2.5 * 800 * 99
+
+
+def test_every_node_hears_its_best_offer_in_full_although_the_hub_is_spread_over_blocks(spark):
+    random, size, chance = Random(8), 15_000, 1e-5
+    links = {(0, node): random.randrange(1, 4) for node in range(1, size)}
+    links |= {tuple(sorted(random.sample(range(1, size), 2))): random.randrange(1, 4) for _ in range(size)}
+    group = {node: random.randrange(-20, 20) << 40 for node in range(size)}
+    degree, group_degree, ties = Counter(), Counter(), {node: Counter({group[node]: 0}) for node in group}
+    for pair, weight in links.items():
+        for node, other in (pair, pair[::-1]):
+            degree[node] += weight
+            group_degree[group[node]] += weight
+            ties[node][group[other]] += weight
+
+    def fit(node, option):
+        others = group_degree[option] - (option == group[node]) * degree[node]
+        return ties[node][option] - chance * degree[node] * others
+
+    weighted = table(spark, schema_of(source=LONG, target=LONG, weight=LONG), [(*pair, w) for pair, w in links.items()])
+    members = table(
+        spark,
+        schema_of(node=LONG, degree=LONG, group=LONG, group_degree=LONG),
+        [(node, degree[node], own, group_degree[own]) for node, own in group.items()],
+    )
+    with Scratch(spark) as scratch, Offers(members, weighted, scratch) as offers:
+        listed = offers.shortlist(members, chance).select("target", "group", "at_home", "fit", F.spark_partition_id())
+        listed = rows_of(listed)
+    best = {node: max(fit(node, option) for option in options) for node, options in ties.items()}
+    wanted = {(node, option) for node in ties for option in ties[node] if fit(node, option) >= best[node] - TIE}
+    assert wanted <= {offer[:2] for offer in listed}
+    assert all(found == fit(node, option) for node, option, _, found, _ in listed)
+    assert sorted(offer[:2] for offer in listed if offer[2]) == sorted(group.items())
+    assert len({task for node, *_, task in listed if node == 0}) > 1
+
+
 def test_a_hubs_links_are_spread_over_tasks_and_all_followed(spark, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     links = spark.range(240_000).selectExpr("IF(id % 2 = 0, -1, id) AS source", "id AS target")
