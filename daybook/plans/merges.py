@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from daybook.functions.money import is_oversized, or_zero, plus
 from daybook.operators.balance import balance_runs
 from daybook.operators.keys import OVERSIZED, has_good_key, rejected
-from daybook.operators.legs import account_day_totals, has_movement
+from daybook.operators.legs import SIDES, account_day_totals, has_movement
 from daybook.operators.runs import run_holds
 from daybook.operators.skew import is_small, lookup
 from daybook.operators.turnover import value_totals
@@ -27,8 +27,9 @@ from daybook.plans.staging import LoadError, check_load, logged_publication, nar
 from daybook.scratch import Scratch
 from daybook.session import bounded_tasks
 from daybook.sources.day_table import Day, DayTable, days_in
+from daybook.sources.folders import COMPRESSION, move, write_table
 from daybook.sources.ledger import Ledger
-from daybook.sources.publication import Progress, Publication, finish_stopped
+from daybook.sources.publication import Progress, Publication, finish_stopped, staging_folder
 from daybook.sources.receipts import Content, Receipts
 from daybook.sources.revised_table import RevisedTable
 from daybook.sources.schemas import BALANCE_AMOUNTS, MART_KEY, POSTINGS, TURNOVER_AMOUNTS, no_rows
@@ -99,18 +100,19 @@ def merge_postings(
     """
     finish_stopped(warehouse.spark, warehouse.root)
     receipts, report = merged_batches(warehouse), f"{warehouse.root}/merges/changes/{batch_name}"
-    with Scratch(warehouse.spark) as scratch:
+    with Scratch(warehouse.spark) as scratch, staging_folder(warehouse.spark, warehouse.root) as aside:
+        planned = aside.new_path()
         with warehouse.log.failures_of(TURNOVER_TABLE, BALANCE_TABLE):
             postings = no_rows(warehouse.spark, POSTINGS).unionByName(batch.postings, allowMissingColumns=True)
             postings = scratch.table(postings) if final else postings
             checksum, days = Content.of(postings)
             if receipts.has(batch_name, {"postings": checksum}):
-                return Merged(False, warehouse.spark.read.parquet(report))
+                return Merged(False, _report(warehouse.spark.read.parquet(report)))
             if final:
                 settle(warehouse)
             account_days = batch.accounts.count() * len(period or days)
             with bounded_tasks(warehouse.spark, account_days):
-                changes = _plan(warehouse, Ledger(postings, batch.accounts, batch.rates), period, scratch)
+                changes = _plan(warehouse, Ledger(postings, batch.accounts, batch.rates), period, scratch, planned)
             counts = {table: change.row_counts() for table, change in changes.items()}
 
         changed_days = {table: sorted(+own) for table, own in counts.items()}
@@ -125,11 +127,11 @@ def merge_postings(
                 _stage(warehouse, publication, change, set(counts[table]), final)
             if final:
                 publication.additions_to(merged_postings(warehouse)).put_batch(postings, batch_name)
-            _report(changes[TURNOVER_TABLE].candidates).write.parquet(publication.additions(report))
+            move(warehouse.spark, planned, publication.additions(report))
             receipts.add(publication, batch_name, {"postings": checksum}, days)
     for change in changes.values():
         change.mart.compact_if_due()
-    return Merged(True, warehouse.spark.read.parquet(report))
+    return Merged(True, _report(warehouse.spark.read.parquet(report)))
 
 
 def merged_batches(warehouse: Warehouse) -> Receipts:
@@ -161,16 +163,23 @@ def settle(warehouse: Warehouse) -> None:
 
 def stored_totals(warehouse: Warehouse, days: set[Day]) -> DataFrame:
     """The turnover of ``days`` in account currency, that of quarantined keys included."""
-    columns = [*MART_KEY, "credit_amount", "debet_amount"]
-    in_mart, set_aside = (table.read(days) for table in (warehouse.turnover, warehouse.quarantine["turnover"]))
-    return in_mart.select(*columns).union(set_aside.select(*columns))
+    in_mart, set_aside = _totals_by_table(warehouse, days)
+    return in_mart.union(set_aside)
+
+
+def _totals_by_table(warehouse: Warehouse, days: set[Day]) -> list[DataFrame]:
+    tables = (warehouse.turnover, warehouse.quarantine["turnover"])
+    return [table.read(days).select(*MART_KEY, "credit_amount", "debet_amount") for table in tables]
 
 
 def _oversized(warehouse: Warehouse, load_name: str) -> DataFrame:
     return warehouse.quarantine[load_name].read().where(F.col("reason") == OVERSIZED).select(*MART_KEY)
 
 
-def _plan(warehouse: Warehouse, batch: Ledger, period: Period | None, scratch: Scratch) -> dict[str, _MartChange]:
+def _plan(
+    warehouse: Warehouse, batch: Ledger, period: Period | None, scratch: Scratch, planned: str
+) -> dict[str, _MartChange]:
+    """The change to each mart. That to the turnover is written to ``planned``, to be kept as the batch's report."""
     postings = batch.postings if period is None else batch.postings.where(period.holds("oper_date"))
     added = scratch.table(account_day_totals(postings).where(has_movement()))
     days, posted = days_in(added, "on_date"), scratch.table(added.select("account_rk").distinct())
@@ -181,10 +190,11 @@ def _plan(warehouse: Warehouse, batch: Ledger, period: Period | None, scratch: S
         return rows if few is None else lookup(rows, few, ["account_rk"], how="left_semi")
 
     accounts = lookup(batch.accounts, posted if few is None else few, ["account_rk"], how="left_semi")
-    totals = _new_totals(added, of_posted(stored_totals(warehouse, days)))
+    totals = _new_totals(added, *map(of_posted, _totals_by_table(warehouse, days)))
     valued = value_totals(totals, accounts, batch.rates, period)
     unfit = ~F.col("gone") & (~has_good_key() | is_oversized(*TURNOVER_AMOUNTS))
-    turnover = _MartChange(warehouse.turnover, "turnover", scratch.table(valued.withColumn("unfit", unfit)), few)
+    candidates = write_table(valued.withColumn("unfit", unfit), planned, COMPRESSION)
+    turnover = _MartChange(warehouse.turnover, "turnover", candidates, few)
     if period is None:
         return {TURNOVER_TABLE: turnover}
 
@@ -207,9 +217,13 @@ def _with_later_loads(warehouse: Warehouse, period: Period) -> Period:
     return Period(period.first, max(takewhile(loaded.__contains__, later), default=period.last))
 
 
-def _new_totals(added: DataFrame, stored: DataFrame) -> DataFrame:
+def _new_totals(added: DataFrame, in_mart: DataFrame, set_aside: DataFrame) -> DataFrame:
+    # The mart's latest revisions lie sorted by key already. In a union with the quarantine they would move again.
     totals = (
-        added.join(stored.toDF(*MART_KEY, "old_credit", "old_debet"), MART_KEY, "left")
+        added.join(in_mart.toDF(*MART_KEY, "old_credit", "old_debet"), MART_KEY, "left")
+        .join(set_aside.toDF(*MART_KEY, "held_credit", "held_debet"), MART_KEY, "left")
+        .withColumns({f"old_{side}": F.coalesce(f"old_{side}", f"held_{side}") for side in SIDES})
+        .drop("held_credit", "held_debet")
         .withColumn("credit_amount", plus(F.col("credit_amount"), or_zero("old_credit")))
         .withColumn("debet_amount", plus(F.col("debet_amount"), or_zero("old_debet")))
     )
@@ -252,5 +266,8 @@ def _stage(warehouse: Warehouse, publication: Publication, change: _MartChange,
 
 
 def _report(turnover: DataFrame) -> DataFrame:
+    """The changed rows among the turnover candidates of a batch. Older warehouses hold just those rows."""
+    if "row_count" not in turnover.columns:
+        return turnover
     amounts = (F.when(~F.col("gone"), F.col(name)).alias(name) for name in TURNOVER_AMOUNTS)
     return narrowed(turnover).where(has_good_key()).select(*MART_KEY, "action", *amounts)

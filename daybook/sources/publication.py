@@ -37,7 +37,7 @@ class Publication:
     def __init__(self, spark: SparkSession, root: str, on_published: Progress | None = None) -> None:
         self._spark, self._root, self._on_published = spark, root, on_published
         self._name = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
-        self._staging = Scratch(spark, inside=root + _STAGED)
+        self._staging = staging_folder(spark, root)
         self._changes: dict[str, dict[str, str | None]] = {}
         self._additions: dict[str, str] = {}
 
@@ -113,6 +113,11 @@ class Publication:
             yield self._relative(staged), self._relative(path)
 
 
+def staging_folder(spark: SparkSession, root: str) -> Scratch:
+    """A new folder that no reader sees, from which files can be renamed into the tables under ``root``."""
+    return Scratch(spark, inside=root + _STAGED)
+
+
 def stopped(spark: SparkSession, root: str) -> list[str]:
     """The publications under ``root`` that have begun to take effect and have not ended."""
     return entries(spark, root + _PENDING)

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from daybook.session import bounded_tasks
+from daybook.session import bounded_tasks, task_rows
 from daybook.sources.day_table import Day, DayTable
 from daybook.sources.folders import entries, make_folder
 from daybook.sources.publication import Publication
@@ -49,11 +49,19 @@ class RevisedTable(DayTable):
             self.compact()
 
     def compact(self) -> None:
-        """Rewrite the revised days and start a new generation of revisions. Doing so twice is harmless."""
+        """Rewrite the revised days and start a new generation of revisions. Doing so twice is harmless.
+
+        One shuffle and one sort both find the latest rows and lay them out by day. A busy day is cut into shares.
+        """
         if days := self._revisions().days():
-            stored = self._compacted()
-            with bounded_tasks(self.spark, stored.read(days).count() + self._revisions().read().count()):
-                stored.replace(self.read(days), days)
+            stored = replace(self._compacted(), rebalances=False)
+            versions = self._revisions().read().unionByName(stored.read(days), allowMissingColumns=True)
+            counts, size = dict(versions.groupBy(self.day_column).count().collect()), task_rows(self.spark)
+            busy = [F.lit(part) for day, count in counts.items() if count > size for part in (day, count // size + 1)]
+            shares = F.try_element_at(F.create_map(*busy), F.col(self.day_column)) if busy else F.lit(1)
+            versions = versions.withColumn("_share", F.pmod(F.xxhash64(*self.key), shares))
+            with bounded_tasks(self.spark, sum(counts.values())):
+                stored.replace(self._latest(versions.repartition(self.day_column, "_share"), "_share"), days)
             make_folder(self.spark, f"{self.path}_revisions/{self._generation() + 1}")
 
     def days(self) -> set[Day]:
@@ -70,10 +78,7 @@ class RevisedTable(DayTable):
         keys = versions.select(*self.key)
         if self.newest_by is not None:
             versions = versions.unionByName(stored.join(keys, keys.columns, "left_semi"), allowMissingColumns=True)
-        values = F.struct(*(name for name in versions.columns if name not in self.key))
-        latest = versions.groupBy(*self.key).agg(F.max_by(values, self.newest_by or "batch_id").alias("latest"))
-        current = latest.select(*self.key, "latest.*").where("removed IS NOT TRUE").drop("removed", "batch_id")
-        return stored.join(keys, keys.columns, "left_anti").unionByName(current).select(*self.schema.names)
+        return stored.join(keys, keys.columns, "left_anti").select(*self.schema.names).union(self._latest(versions))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to whatever their days hold."""
@@ -90,6 +95,12 @@ class RevisedTable(DayTable):
         self.compact()
         self._compacted().delete(days)
 
+    def _latest(self, versions: DataFrame, *laid_out_by: str) -> DataFrame:
+        """The last version of each key, unless it removes the key. A key has at most one version per revision."""
+        history = Window.partitionBy(*self.key, *laid_out_by).orderBy(self.newest_by or "batch_id")
+        marked = versions.withColumn("_outdated", F.lead(F.lit(True)).over(history))
+        return marked.where("_outdated IS NULL AND removed IS NOT TRUE").select(*self.schema.names)
+
     def _compacted(self) -> DayTable:
         return self.at(self.path)
 

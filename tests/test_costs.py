@@ -157,3 +157,18 @@ def test_a_restatement_does_not_shuffle_the_daily_balances_of_other_accounts(cos
 def test_the_turnover_stream_gets_more_tasks_instead_of_larger_ones(cost, configure, busy_bank):
     configure({**FEW_PARTITIONS, TASK_ROWS_SETTING: "1000"})
     assert cost("stream_turnover_mart", busy_bank).task_rows < BALANCES / 3
+
+
+def test_the_turnover_stream_writes_no_second_copy_of_its_changes(cost, busy_bank):
+    # The replay, the batches' totals, their changes, the revisions and the compacted mart.
+    assert cost("stream_turnover_mart", busy_bank).written < 5.5 * BALANCES
+
+
+def test_revisions_are_compacted_in_one_shuffle(spark, configure, warehouse):
+    configure({TASK_ROWS_SETTING: str(ACCOUNTS // 2)})
+    for amount in (1, 2):
+        rows = table(spark, BALANCE, [(jan(1), account, amount, amount) for account in range(ACCOUNTS // amount)])
+        warehouse.balance.revise(rows.selectExpr("*", f"account_rk = {amount} AS removed"))
+    assert work_of(spark, warehouse.balance.compact).shuffled < 2 * ACCOUNTS
+    latest = {account: 2 if account < ACCOUNTS // 2 else 1 for account in range(ACCOUNTS) if account != 2}
+    assert_rows(warehouse.balance.read(), [(jan(1), account, amount, amount) for account, amount in latest.items()])
