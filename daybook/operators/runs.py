@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from daybook.functions.frames import so_far
-from daybook.operators.skew import broadcast_if_small, lookup
+from daybook.operators.skew import broadcast_if_small, for_lookup, lookup
 
 _LONGEST_SPREAD_RUN = 31
 _ROWS_PER_FILE = 2_000_000
@@ -72,16 +72,24 @@ def spread_days_by_week(runs: DataFrame, daily_rows: int) -> DataFrame:
 
 
 def lookup_among_many_runs(
-    rows: DataFrame, runs: DataFrame, key: str, day: str, value: str, source: DataFrame, growth: int = 1
+    rows: DataFrame,
+    runs: DataFrame,
+    key: str,
+    day: str,
+    value: str,
+    source: DataFrame,
+    growth: int = 1,
+    crowded: Column | bool = True,
 ) -> DataFrame:
     """Add the ``value`` of the key's run that holds the date in ``day``, without going through all its runs.
 
     Short runs are spread over their days and found by equality. Only the long ones, of which a
-    year has room for few, are matched by range. There are at most ``growth`` runs per row of ``source``.
+    year has room for few, are matched by range, and so are all runs of keys that are not ``crowded``.
+    There are at most ``growth`` runs per row of ``source``.
     """
-    short = run_days() <= _LONGEST_SPREAD_RUN
-    calendar = spread_days(runs.where(short)).selectExpr(key, f"on_date AS {day}", value)
-    lasting = runs.where(~short).selectExpr(key, "valid_from", "valid_to", f"{value} AS _lasting")
-    rows = lookup(rows, broadcast_if_small(calendar, source, growth * _LONGEST_SPREAD_RUN), [key, day])
+    spread = (run_days() <= _LONGEST_SPREAD_RUN) & crowded
+    calendar = spread_days(runs.where(spread)).selectExpr(key, f"on_date AS {day}", value)
+    lasting = runs.where(~spread).selectExpr(key, "valid_from", "valid_to", f"{value} AS _lasting")
+    rows = lookup(rows, for_lookup(calendar, source, growth * _LONGEST_SPREAD_RUN), [key, day])
     rows = lookup(rows, broadcast_if_small(lasting, source, growth), [key], run_holds(F.col(day)))
     return rows.withColumn(value, F.coalesce(value, "_lasting")).drop("valid_from", "valid_to", "_lasting")

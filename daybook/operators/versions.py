@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.dates import version_end
@@ -12,6 +12,7 @@ from daybook.functions.sides import side_sign
 from daybook.operators.runs import account_timeline, lookup_among_many_runs, merge_runs, run_holds
 from daybook.operators.skew import for_lookup, lookup
 from daybook.period import Period
+from daybook.scratch import checkpointed
 
 # A version starts at most two spans: one with its start and one after its end.
 SPANS_PER_VERSION = 2
@@ -55,7 +56,8 @@ def currency_lookup(accounts: DataFrame, period: Period | None = None) -> Callab
     """A step that gives legs the ``currency_rk`` of their ``account_rk`` on their ``oper_date``.
 
     A leg is compared with each of its account's spans of one currency, and there is usually
-    only one. If an account has very many versions, a second join keeps that work small.
+    only one. If an account has very many versions, a second join keeps that work small. It lists
+    the days of such accounts only, so it needs no shuffle of its own while they are few.
     """
     known = version_spans(accounts, period, open_ended=True).where(F.col("currency_rk").isNotNull())
     spans = merge_runs(known, ["currency_rk"])
@@ -63,8 +65,10 @@ def currency_lookup(accounts: DataFrame, period: Period | None = None) -> Callab
     short_period = period is not None and len(period) <= _MOST_SPANS_TO_SCAN
     if short_period or versions.where(F.col("count") * SPANS_PER_VERSION > _MOST_SPANS_TO_SCAN).isEmpty():
         return partial(with_span, spans=for_lookup(spans, accounts, SPANS_PER_VERSION), day="oper_date")
+    crowded = F.count("*").over(Window.partitionBy("account_rk")) > _MOST_SPANS_TO_SCAN
+    marked = checkpointed(spans.withColumn("crowded", crowded))
     return lambda legs: lookup_among_many_runs(
-        legs, spans, "account_rk", "oper_date", "currency_rk", source=accounts, growth=SPANS_PER_VERSION
+        legs, marked, "account_rk", "oper_date", "currency_rk", accounts, SPANS_PER_VERSION, F.col("crowded")
     )
 
 

@@ -1,5 +1,7 @@
 """Jobs move no more rows than they need to, in tasks that do not grow with the tables. The bank is made up."""
 
+from datetime import timedelta
+
 import pytest
 
 from daybook.catalog import QUERIES
@@ -21,8 +23,8 @@ BALANCES = POSTINGS = 31 * ACCOUNTS
 FEW_PARTITIONS = {"spark.sql.shuffle.partitions": "1", TASK_ROWS_SETTING: "2000"}
 
 
-def bank(folder, postings, **others):
-    accounts = [(account, 10, ASSET_CODE, LONG_AGO, FAR_OFF) for account in range(ACCOUNTS)]
+def bank(folder, postings, more_versions=(), **others):
+    accounts = [*((account, 10, ASSET_CODE, LONG_AGO, FAR_OFF) for account in range(ACCOUNTS)), *more_versions]
     opening = [(SEED_DATE, account, 10, account) for account in range(ACCOUNTS)]
     rates = [(10, 2, LONG_AGO, FAR_OFF)]
     return write_sources(folder, dict(postings=postings, accounts=accounts, opening=opening, rates=rates, **others))
@@ -172,3 +174,23 @@ def test_revisions_are_compacted_in_one_shuffle(spark, configure, warehouse):
     assert work_of(spark, warehouse.balance.compact).shuffled < 2 * ACCOUNTS
     latest = {account: 2 if account < ACCOUNTS // 2 else 1 for account in range(ACCOUNTS) if account != 2}
     assert_rows(warehouse.balance.read(), [(jan(1), account, amount, amount) for account, amount in latest.items()])
+
+
+@pytest.fixture(scope="module")
+def restless_bank(tmp_path_factory):
+    """Many accounts that are open for only a month, and one that changes its currency daily for 500 days."""
+    days = [jan(1) + timedelta(days=number) for number in range(500)]
+    versions = [(ACCOUNTS, 10 + number % 2, ASSET_CODE, day, day) for number, day in enumerate(days)]
+    versions += [(ACCOUNTS + account, 11, ASSET_CODE, jan(2), jan(30)) for account in range(1, ACCOUNTS)]
+    postings = [
+        (jan(day), ACCOUNTS + account, account, day, 2 * day, f"{jan(day)} 12:00")
+        for day in range(1, 32)
+        for account in range(ACCOUNTS)
+    ]
+    return bank(tmp_path_factory.mktemp("restless"), postings, versions)
+
+
+@pytest.mark.parametrize(("most_broadcast", "shuffles"), [(3 * ACCOUNTS, 0), (ACCOUNTS, 2)])
+def test_one_long_history_costs_currency_flows_no_shuffle(cost, configure, restless_bank, most_broadcast, shuffles):
+    configure({BROADCAST_ROWS_SETTING: str(most_broadcast)})
+    assert cost("currency_flow_matrix", restless_bank).shuffled < (shuffles + 1) * POSTINGS
