@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from daybook.functions.frames import so_far
-from daybook.operators.skew import broadcast_if_small, for_lookup, lookup
+from daybook.operators.skew import for_lookup, lookup
 
 _LONGEST_SPREAD_RUN = 31
 _ROWS_PER_FILE = 2_000_000
@@ -91,5 +91,5 @@ def lookup_among_many_runs(
     calendar = spread_days(runs.where(spread)).selectExpr(key, f"on_date AS {day}", value)
     lasting = runs.where(~spread).selectExpr(key, "valid_from", "valid_to", f"{value} AS _lasting")
     rows = lookup(rows, for_lookup(calendar, source, growth * _LONGEST_SPREAD_RUN), [key, day])
-    rows = lookup(rows, broadcast_if_small(lasting, source, growth), [key], run_holds(F.col(day)))
+    rows = lookup(rows, for_lookup(lasting, source, growth), [key], run_holds(F.col(day)))
     return rows.withColumn(value, F.coalesce(value, "_lasting")).drop("valid_from", "valid_to", "_lasting")

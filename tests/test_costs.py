@@ -194,3 +194,10 @@ def restless_bank(tmp_path_factory):
 def test_one_long_history_costs_currency_flows_no_shuffle(cost, configure, restless_bank, most_broadcast, shuffles):
     configure({BROADCAST_ROWS_SETTING: str(most_broadcast)})
     assert cost("currency_flow_matrix", restless_bank).shuffled < (shuffles + 1) * POSTINGS
+
+
+def test_legs_are_not_sorted_when_an_account_has_a_long_history(spark, configure, restless_bank):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", BROADCAST_ROWS_SETTING: "0"})
+    legs = QUERIES["posting_legs_valued"](spark, restless_bank)
+    assert "SortMergeJoin" not in physical_plan(legs)
+    assert_matches_sql(legs, restless_bank, spec_sql("posting_legs_valued"))
